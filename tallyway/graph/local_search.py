@@ -14,12 +14,13 @@ LABELS_PER_BATCH = 1 << 17
 
 
 class Adjacency:
-    """Arcs between the vertices 0 to `size` - 1, grouped by tail. Arcs of one tail keep their order."""
+    """Numbered arcs between the vertices 0 to `size` - 1, laid out in slots by tail and then by number."""
 
     def __init__(self, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, size: int):
         self.size = size
+        self.tail_of_arc = tails
         self.arcs = np.argsort(tails, kind="stable")
-        self.tails, self.heads, self.weights = tails[self.arcs], heads[self.arcs], weights[self.arcs]
+        self.heads, self.weights = heads[self.arcs], weights[self.arcs]
         self.degree = np.bincount(tails, minlength=size)
         self.first = np.cumsum(self.degree) - self.degree
 
@@ -74,12 +75,12 @@ def grow_trees(
         vertex = frontier % graph.size
         degree = graph.degree[vertex]
         owner = np.repeat(np.arange(len(frontier)), degree)
-        arc = (graph.first[vertex] + degree - np.cumsum(degree))[owner] + np.arange(len(owner))
-        state = (frontier - vertex)[owner] + graph.heads[arc]
-        offer = labels[frontier][owner] + graph.weights[arc]
+        slot = (graph.first[vertex] + degree - np.cumsum(degree))[owner] + np.arange(len(owner))
+        state = (frontier - vertex)[owner] + graph.heads[slot]
+        offer = labels[frontier][owner] + graph.weights[slot]
 
         promising = np.flatnonzero(offer.real <= labels.real[state])
-        state, arc, offer = state[promising], arc[promising], offer[promising]
+        state, arc, offer = state[promising], graph.arcs[slot[promising]], offer[promising]
         better = offer < labels[state]
         np.minimum.at(labels, state, offer)
         best = np.flatnonzero(offer == labels[state])
@@ -133,8 +134,8 @@ def best_paths(
                 pending[pair[trees.tied[base + vertex]]] = True
                 arc = trees.last_arc[base + vertex]
                 place = len(walked) if graph is backward else -len(walked)
-                walked.append(np.stack([pair, np.full(len(pair), place), graph.arcs[arc]]))
-                vertex = graph.tails[arc]
+                walked.append(np.stack([pair, np.full(len(pair), place), arc]))
+                vertex = graph.tail_of_arc[arc]
                 underway = vertex != roots[pair]
                 labels[pair[underway & is_barrier[vertex]]] = UNREACHED
                 walking = underway & ~is_barrier[vertex]

@@ -68,14 +68,24 @@ def rank_saved_counts(
     return _publish_ranking(max_per_word(saved.pairs), k, output)
 
 
-def compact_counts(saved: SavedCounts, output: str, rejected: str | None = None) -> None:
-    """Merge saved counts into one sorted set of count files that keeps each word's largest count."""
+def write_compacted(saved: SavedCounts, output: str, rejected: str | None) -> None:
+    """Write each word's largest count as sorted count files in a new folder."""
     _refuse_existing(saved.pairs.sparkSession, output)
     report_rejected(saved.rejected, "count lines", rejected)
     write_counts(max_per_word(saved.pairs), output)
 
 
-def load_counts(saved: SavedCounts, output: str, rejected: str | None = None) -> None:
-    """Store saved counts as a Parquet table, replacing an earlier load."""
+def compact_counts(spark: SparkSession, counts: str, output: str, rejected: str | None = None) -> None:
+    """Merge many count files into one sorted set that keeps each word's largest count."""
+    write_compacted(read_counts(spark, counts), output, rejected)
+
+
+def write_count_table(saved: SavedCounts, output: str, rejected: str | None) -> None:
+    """Write the accepted pairs as a Parquet table, replacing an earlier one."""
     report_rejected(saved.rejected, "count lines", rejected)
     saved.pairs.write.mode("overwrite").parquet(output)
+
+
+def load_counts(spark: SparkSession, counts: str, output: str, rejected: str | None = None) -> None:
+    """Store count files as a typed Parquet table, replacing an earlier load."""
+    write_count_table(read_counts(spark, counts), output, rejected)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.geo import metres_between
 from tallyway.operators.roads.network import distinct_edges, join_ends, located_nodes, road_edges
-from tallyway.plans.ranking import top_per_group
+from tallyway.plans.ranking import first_per_group
 from tallyway.plans.scratch import materialize
 from tallyway.sinks.versioned import KeyedTable
 
@@ -18,7 +18,7 @@ _CONTENT = {"node_id": f"lat double, lon double, {_TAGS}", "way_id": f"refs arra
 
 def winning_changes(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The highest version of each id in `changes`, where it is higher than the one `stored` has."""
-    newest = top_per_group(changes, [key], [F.desc("version")], 1).drop("position")
+    newest = first_per_group(changes, [key], F.desc("version"))
     known = stored.select(F.col(key).alias("_id"), F.col("version").alias("_version"))
     return newest.join(known, (F.col(key) == F.col("_id")) & (F.col("version") <= F.col("_version")), "left_anti")
 
@@ -44,7 +44,7 @@ class MapTable:
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Store the snapshot, unless that has been done."""
-        once = top_per_group(snapshot, [self.key], [F.desc("version")], 1)
+        once = first_per_group(snapshot, [self.key], F.desc("version"))
         self._table.replace(once.withColumns({"outcome": F.lit("unchanged"), "deleted": F.lit(False)}), "snapshot")
 
     def updates(self, changes: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ class MapTable:
         stored = self._table.read().select(self.key, F.col("version").alias("stored_version"), "outcome")
         outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
         return (
-            top_per_group(changes, [self.key], [F.desc("version")], 1)
+            first_per_group(changes, [self.key], F.desc("version"))
             .join(stored, self.key, "left")
             .where("stored_version is null or version > stored_version")
             .withColumns({"outcome": outcome, "deleted": F.col("change_type") == "delete"})
@@ -81,7 +81,8 @@ def touched_nodes(ways: DataFrame, node_changes: DataFrame, way_changes: DataFra
 def edge_changes(old_edges: DataFrame, nodes: DataFrame, ways: DataFrame, touched: DataFrame) -> DataFrame:
     """The edges that are `added`, `removed` or `resized` on the changed map of `nodes` and `ways`.
 
-    Only the edges at `touched` nodes are rebuilt and compared.
+    An edge whose length changes by no more than the tolerance is `nudged`: not worth reporting, but part of
+    an exact patch. Only the edges at `touched` nodes are rebuilt and compared.
     """
     marks = materialize(touched.withColumn("touched", F.lit(True)))
 
@@ -96,6 +97,7 @@ def edge_changes(old_edges: DataFrame, nodes: DataFrame, ways: DataFrame, touche
         F.when(F.isnull("old_metres"), "added")
         .when(F.isnull("new_metres"), "removed")
         .when(F.abs(F.col("new_metres") - F.col("old_metres")) > TOLERANCE_METRES, "resized")
+        .when(F.col("new_metres") != F.col("old_metres"), "nudged")
     )
     compared = old.join(new, ["src", "dst"], "full").withColumn("effect", effect)
     return compared.where(F.isnotnull("effect")).select("src", "dst", "effect", "old_metres", "new_metres")

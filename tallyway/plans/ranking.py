@@ -16,6 +16,12 @@ def top_per_group(rows: DataFrame, group: list[str], order: list[Column], k: int
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
+def first_per_group(rows: DataFrame, group: list[str], *order: Column | str) -> DataFrame:
+    """The first row of each group, likewise chosen before the shuffle as well."""
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 def running_totals(rows: DataFrame, order: list[Column], **amounts: Column) -> DataFrame:
     """Add a running sum over the whole table for each named integer amount. `order` must have no ties.
 

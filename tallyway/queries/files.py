@@ -77,14 +77,14 @@ def rank_saved_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def max_saved_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the saved counts to the largest of each word, and count the files that had it."""
     saved = parse_counts(read_table(spark, folder, "count_lines"))
-    words.compact_counts(saved, *_output_and_rejected(spark))
+    words.write_compacted(saved, *_output_and_rejected(spark))
     return saved.pairs.groupBy("word").agg(F.max("cnt").alias("cnt"), F.count_distinct("file_id").alias("n_files"))
 
 
 def load_saved_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Load the saved counts into a typed table, and list its pairs together with the rejected lines."""
     output, rejected = _output_and_rejected(spark)
-    words.load_counts(parse_counts(read_table(spark, folder, "count_lines")), output, rejected)
+    words.write_count_table(parse_counts(read_table(spark, folder, "count_lines")), output, rejected)
     broken = spark.read.parquet(rejected).select(
         "file_id", "line_no", F.lit(0).alias("pair_no"), F.col("reason").alias("status")
     )

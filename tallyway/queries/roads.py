@@ -122,7 +122,7 @@ def road_graph_changes(spark: SparkSession, folder: str) -> DataFrame:
     touched = changes.touched_nodes(read_table(spark, folder, "map_ways"), *change_feeds(spark, folder))
     differences = materialize(changes.edge_changes(table.read(), *changed_map(spark, folder), touched))
     changes.patch_edges(table, differences, "feed")
-    return differences
+    return differences.where("effect != 'nudged'")
 
 
 def road_components(spark: SparkSession, folder: str) -> DataFrame:

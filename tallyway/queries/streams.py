@@ -18,7 +18,7 @@ from tallyway.streaming.words import DailyTopWords, NewWords, RunningCommonWords
 
 def _backfill(job: StreamJob, folder: str, table: str) -> DataFrame:
     for stream in replay(read_table(job.spark, folder, table)):
-        job.catch_up(stream)
+        job.run(stream)
     return job.result()
 
 
@@ -31,7 +31,7 @@ def stream_top_common_words(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the ranking of the words that two arriving corpora share."""
     job = RunningCommonWords(spark, scratch_path(spark, "common-words"), read_table(spark, folder, "stop_words"))
     for stream in replay(read_table(spark, folder, "text_lines")):
-        job.catch_up(tag_corpora(stream.where("corpus = 1"), stream.where("corpus = 2")))
+        job.run(tag_corpora(stream.where("corpus = 1"), stream.where("corpus = 2")))
     return job.result()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyway import filesystem
-from tallyway.plans.ranking import top_per_group
+from tallyway.plans.ranking import first_per_group
 
 
 class _Step(NamedTuple):
@@ -112,7 +112,7 @@ class KeyedTable(_SteppedTable):
                 for number, patch in enumerate(patches)
             ),
         )
-        newest = changes if len(patches) == 1 else top_per_group(changes, self.key, [F.desc("_step")], 1)
+        newest = changes if len(patches) == 1 else first_per_group(changes, self.key, F.desc("_step"))
         untouched = base.join(changes, self.key, "left_anti")
         return newest.where(~F.col("_removed")).select(self.columns).unionByName(untouched)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.geo import is_located
 from tallyway.functions.text import parse_decimal, parse_long
-from tallyway.plans.ranking import top_per_group
+from tallyway.plans.ranking import first_per_group
 from tallyway.plans.scratch import materialize
 from tallyway.sources.text_files import read_documents
 
@@ -76,8 +76,7 @@ class MapExtracts:
     def ways(self) -> DataFrame:
         """One row per way id. Of repeats, the first in the first file wins."""
         usable = self.way_elements().where(F.isnotnull("way_id"))
-        first = top_per_group(usable, ["way_id"], [F.col(name) for name in (*_FILE, "place")], 1)
-        return first.select("way_id", "file_id", "refs", "tags")
+        return first_per_group(usable, ["way_id"], *_FILE, "place").select("way_id", "file_id", "refs", "tags")
 
 
 def _parse(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.plans.ranking import running_totals
 from tallyway.session import session_settings
 
 
@@ -16,6 +17,13 @@ def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
     return read_text(spark, path).withColumnRenamed("text", "word")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its `position` from 1 when the files are read one after another in name order."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(place.alias("place"), F.col("value").alias("line"))
+    return running_totals(lines, [F.col("place")], position=F.lit(1)).select("position", "line")
+
+
 def file_identity() -> list[Column]:
     """The columns `file_id` and `file` of a file scan, which together name and order files.
 

@@ -59,9 +59,9 @@ class StreamJob(ABC):
         with session_settings(self.spark, unset):
             return writer.foreachBatch(self._handle).start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        query = self.start(stream)
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """`start` the job and wait for its end."""
+        query = self.start(stream, every)
         query.awaitTermination()
         operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
         if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):

@@ -20,7 +20,7 @@ def replay(table: DataFrame, batches: int = 3) -> Iterator[DataFrame]:
     """Deliver a table to a new folder in `arrived_at` order, yielding that folder's stream after each part.
 
     The parts are about equally large and may have any number of files. Rows that arrived at the same instant
-    stay together. Use it to backfill a job: `for stream in replay(table): job.catch_up(stream)`.
+    stay together. Use it to backfill a job: `for stream in replay(table): job.run(stream)`.
     """
     spark = table.sparkSession
     waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
