@@ -106,7 +106,8 @@ class _Cell:
         shared = self.forward.heads < len(self.ids)
         before = np.cumsum(shared) - shared
         ranks = np.empty(len(shared), np.int64)
-        ranks[self.forward.arcs] = 2 * (before - before[self.forward.first[self.forward.tails]]) + shared
+        first_of_tail = np.repeat(self.forward.first, self.forward.degree)
+        ranks[self.forward.arcs] = 2 * (before - before[first_of_tail]) + shared
         return ranks
 
 
