@@ -14,6 +14,16 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{WORD_SEPARATORS}]+"), 0)
 
 
+def first_word(text: Column | str) -> Column:
+    """The first word of a text, or null, found without splitting the rest."""
+    return F.regexp_substr(text, F.lit(f"[^{WORD_SEPARATORS}]+"))
+
+
+def last_word(text: Column | str) -> Column:
+    """The last word of a text, or null."""
+    return F.reverse(first_word(F.reverse(text)))
+
+
 def fold(token: Column | str) -> Column:
     """A token in lower case, from its first to its last letter, mark or number; empty if it has none."""
     return F.lower(F.regexp_extract(token, f"(?s){_LETTER_MARK_OR_NUMBER}(.*{_LETTER_MARK_OR_NUMBER})?", 0))

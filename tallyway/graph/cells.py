@@ -7,15 +7,17 @@ around it. Dense areas get small boxes and empty areas large ones.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.plans.scratch import stage
 from tallyway.plans.skew import splittable
 
 WHOLE_GLOBE = 1
 
 
-def plan_cells(units: DataFrame, max_vertices: int, may_split: bool) -> DataFrame:
+def plan_cells(units: DataFrame, max_vertices: int, may_split: bool) -> tuple[DataFrame, int]:
     """Map each box in the column `unit`, which has one row per vertex, to the largest box that is not too full.
 
     With `may_split`, a unit that is too full by itself is divided by `split_bits` bits of the vertex ids' hash.
+    Returns the plan and about how many cells it has.
     """
     load = F.col("load")
     around = (
@@ -27,12 +29,14 @@ def plan_cells(units: DataFrame, max_vertices: int, may_split: bool) -> DataFram
     too_full = around.groupBy(F.col("box").alias("full_box")).agg(F.sum(load).alias("total"))
     too_full = splittable(too_full.where(F.col("total") > max_vertices).select("full_box"))
     split_bits = F.greatest(F.ceil(F.log2(load / max_vertices)), F.lit(0)) if may_split else F.lit(0)
-    return (
+    plan = stage(
         around.join(too_full, (F.col("box") == F.col("full_box")) & (F.col("up") > 0), "left_anti")
         .groupBy("unit", "load")
         .agg(F.min("box").alias("box"))
-        .select("unit", "box", split_bits.cast("int").alias("split_bits"))
+        .select("unit", "box", split_bits.cast("int").alias("split_bits")),
+        n_cells=F.approx_count_distinct("box") + F.sum(F.expr("shiftleft(1L, split_bits) - 1")),
     )
+    return plan.rows, plan.metrics["n_cells"]
 
 
 def move_to_cells(rows: DataFrame, plan: DataFrame | None, column: str, vertex: Column) -> DataFrame:

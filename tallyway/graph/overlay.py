@@ -34,11 +34,12 @@ from tallyway.graph.cell_tasks import (
 from tallyway.graph.cells import move_to_cells, plan_cells
 from tallyway.graph.frontier import frontier_routes, frontier_search
 from tallyway.plans.scratch import materialize, stage
-from tallyway.plans.skew import task_count
+from tallyway.plans.skew import broadcast_if_small, task_count
 
 # Weights are snapped to multiples of this. Sums up to 2**27 are then exact in any order, so equal paths
 # compare equal however the graph was cut.
 WEIGHT_STEP = 2.0**-26
+ARCS_PER_PARTITION = 100_000
 
 _ARC = ["src", "dst", "cost", "tie", "first_hop", "turns"]
 _REQUEST = ["origin", "target"]
@@ -55,7 +56,7 @@ class OverlayLimits:
     max_top_arcs: int = 2_000_000  # a larger level that no cut shrinks is searched with joins
     max_gate_share: float = 0.7  # a cut that leaves more of the vertices as gates is not worth a level
     gates_per_task: int = 64
-    searches_per_task: int = 256
+    searches_per_task: int = 2048
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,7 @@ class Level:
 
     arcs: DataFrame
     n_arcs: int
+    n_cells: int = 1
     plan: DataFrame | None = None
     gates: DataFrame | None = None
 
@@ -105,11 +107,11 @@ class Overlay:
         units = vertices.select(F.col("quad").alias("unit"))
         n_vertices, cell_vertices, levels = units.count(), limits.cell_vertices, []
         while n_vertices > max(limits.top_vertices, cell_vertices):
-            plan = materialize(plan_cells(units, cell_vertices, may_split=not levels))
+            plan, n_cells = plan_cells(units, cell_vertices, may_split=not levels)
             placed = stage(_place(arcs, plan))
             gates = stage(_gates(placed.rows))
             if gates.count <= limits.max_gate_share * n_vertices:
-                levels.append(Level(placed.rows, placed.count, plan, gates.rows))
+                levels.append(Level(placed.rows, placed.count, n_cells, plan, gates.rows))
                 between_cells = placed.rows.where("src_cell != dst_cell")
                 arcs = between_cells.unionByName(_shortcuts(levels[-1], traced, limits))
                 units, n_vertices = gates.rows.select(F.col("cell").alias("unit")), gates.count
@@ -205,18 +207,18 @@ class Overlay:
                 if table is not None:
                     table.write.parquet(f"{path}/level-{number}/{name}")
         spark = self.levels[0].arcs.sparkSession
-        sizes = F.lit([level.n_arcs for level in self.levels]).alias("n_arcs")
+        sizes = F.lit([[level.n_arcs, level.n_cells] for level in self.levels]).alias("sizes")
         spark.range(1, numPartitions=1).select(sizes, F.lit(self.traced).alias("traced")).write.json(f"{path}/levels")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, limits: OverlayLimits = OverlayLimits()) -> "Overlay":
         """Read an index that `save` wrote."""
-        sizes, traced = spark.read.json(f"{path}/levels", "n_arcs array<long>, traced boolean").first()
+        sizes, traced = spark.read.json(f"{path}/levels", "sizes array<array<long>>, traced boolean").first()
         levels = []
-        for number, n_arcs in enumerate(sizes):
+        for number, (n_arcs, n_cells) in enumerate(sizes):
             names = ("arcs", "plan", "gates") if number + 1 < len(sizes) else ("arcs",)
             tables = {name: spark.read.parquet(f"{path}/level-{number}/{name}") for name in names}
-            levels.append(Level(n_arcs=n_arcs, **tables))
+            levels.append(Level(n_arcs=n_arcs, n_cells=n_cells, **tables))
         return cls(levels, traced, limits)
 
     def _needs_joins(self, level: Level) -> bool:
@@ -224,22 +226,30 @@ class Overlay:
 
     def _per_cell(self, level: Level, work: DataFrame, search: Column, task: Callable, schema: str) -> DataFrame:
         """Run `task` on each cell that has work. A busy cell is copied to several slices of its searches."""
-        slices = work.groupBy("cell").agg(
-            F.ceil((F.approx_count_distinct(search, 0.1) + 1) / self.limits.searches_per_task).alias("slices")
+        cores = work.sparkSession.sparkContext.defaultParallelism
+        full_tasks = (F.approx_count_distinct(search, 0.1) + 1) / self.limits.searches_per_task
+        to_use_all_cores = F.least(16 * full_tasks, F.lit(2 * cores / level.n_cells))
+        slices = work.groupBy("cell").agg(F.ceil(F.greatest(full_tasks, to_use_all_cores)).alias("slices"))
+        sides = (
+            _copy_to_slices(level, slices),
+            _with_slices(work, level, slices).withColumn("slice", F.pmod(search, F.col("slices"))),
         )
         key = ["cell", "slice"]
-        rows = _copy_to_slices(level.cell_rows(), slices).drop("slices")
-        work = work.join(slices, "cell").withColumn("slice", F.pmod(search, F.col("slices"))).drop("slices")
-        rows, work = (_into_tasks(side.toDF(*side.columns), level, key).groupBy(*key) for side in (rows, work))
+        rows, work = (_into_tasks(side.toDF(*side.columns).drop("slices"), level, key).groupBy(*key) for side in sides)
         return rows.cogroup(work).applyInArrow(task, schema)
 
 
 def _into_tasks(rows: DataFrame, level: Level, key: list[str]) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession, level.n_arcs, 200_000), *key)
+    return rows.repartition(task_count(rows.sparkSession, level.n_arcs, ARCS_PER_PARTITION), *key)
 
 
-def _copy_to_slices(cell_rows: DataFrame, slices: DataFrame) -> DataFrame:
-    return cell_rows.join(slices, "cell").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+def _with_slices(rows: DataFrame, level: Level, slices: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(slices, level.n_cells), "cell")
+
+
+def _copy_to_slices(level: Level, slices: DataFrame) -> DataFrame:
+    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    return _with_slices(level.cell_rows(), level, slices).withColumn("slice", each_slice)
 
 
 def _place(arcs: DataFrame, plan: DataFrame | None) -> DataFrame:
@@ -272,7 +282,7 @@ def _shortcuts(level: Level, traced: bool, limits: OverlayLimits) -> DataFrame:
     slices = level.gates.groupBy("cell").agg(F.ceil(F.count("*") / limits.gates_per_task).alias("slices"))
     key = ["cell", "slice", "slices"]
     return (
-        _into_tasks(_copy_to_slices(level.cell_rows(), slices), level, key)
+        _into_tasks(_copy_to_slices(level, slices), level, key)
         .groupBy(*key)
         .applyInArrow(lambda key, rows: find_shortcuts(key, rows, traced), SHORTCUT_SCHEMA)
         .withColumn("src_cell", F.col("cell"))

@@ -1,6 +1,8 @@
 """How important or well connected each road vertex is."""
 
 import math
+import operator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,30 +19,41 @@ STEPS_PER_CHECKPOINT = 5
 def page_rank(graph: RoadGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each vertex's `score`: how often a random traveller who obeys one-way rules is there.
 
-    A traveller at a vertex with no way out starts again anywhere, so the scores always sum to 1.
+    A traveller restarts anywhere with probability `1 - damping`, and always where there is no way out. How
+    many restart depends on the whole previous step, which would take one Spark job per step. Instead the
+    job follows one even wave of travellers that never restart. The scores are a mix of that wave's `ages`,
+    weighted by how many restarted that many steps before the end.
     """
-    degrees = graph.edges.groupBy("src").agg(F.count("*").alias("degree"))
-    moves = materialize(
-        graph.edges.join(splittable(degrees), "src").select("src", "dst", (1 / F.col("degree")).alias("share"))
-    )
-    flagged = graph.vertices.select("node_id").join(degrees.withColumnRenamed("src", "node_id"), "node_id", "left")
-    stuck_total = F.sum(F.when(F.col("stuck"), F.col("score")).otherwise(0.0))
-    # Scores are kept at a mean of 1 and divided by the number of vertices at the end.
-    state = stage(flagged.select("node_id", F.lit(1.0).alias("score"), F.isnull("degree").alias("stuck")), s=stuck_total)
-    for _ in range(iterations if state.count else 0):
-        restart = 1 - damping + damping * state.metrics["s"] / state.count
-        passed_on = state.rows.join(moves, F.col("node_id") == F.col("src")).select(
-            "dst", damping * F.col("score") * F.col("share"), F.lit(False)
-        )
-        scores = (
-            state.rows.withColumn("score", F.lit(restart))
-            .union(passed_on)
-            .groupBy("node_id")
-            .agg(F.sum("score").alias("score"), F.max("stuck").alias("stuck"))
+    degrees = splittable(graph.edges.groupBy("src").agg(F.count("*").alias("degree")))
+    travel = graph.edges.join(degrees, "src").select("src", "dst", (damping / F.col("degree")).alias("share"))
+    moves = materialize(travel.union(graph.vertices.select("node_id", "node_id", F.lit(None))))
+    stays = F.isnull("share")
+
+    wave, ages, stretches = graph.vertices.select("node_id", F.lit(1.0).alias("age_0")), ["age_0"], []
+    for age in range(1, iterations + 1):
+        arriving = F.sum(F.col(f"age_{age - 1}") * F.coalesce("share", F.lit(0.0))).alias(f"age_{age}")
+        wave = (
+            wave.withColumnRenamed("node_id", "src")
+            .join(moves, "src")
+            .groupBy(F.col("dst").alias("node_id"))
+            .agg(*(F.max(F.when(stays, F.col(name))).alias(name) for name in ages), arriving)
         )
-        previous, state = state, stage(scores, s=stuck_total)
-        previous.discard()
-    return state.rows.select("node_id", (F.col("score") / max(state.count, 1)).alias("score"))
+        ages = [*ages, f"age_{age}"]
+        if age % STEPS_PER_CHECKPOINT == 0 or age == iterations:
+            staged = stage(wave, **{name: F.avg(name) for name in ages})
+            stretches.append((staged, ages))
+            wave, ages = staged.rows, []
+
+    still_travelling = [staged.metrics[name] or 0.0 for staged, names in stretches for name in names]
+    restarts = []
+    for _ in still_travelling:
+        restarts.insert(0, 1.0 - sum(map(operator.mul, restarts, still_travelling[1:])))
+    weights = {f"age_{age}": weight / max(stretches[0][0].count, 1) for age, weight in enumerate(restarts)}
+    parts = (
+        staged.rows.select("node_id", sum(F.col(name) * weights[name] for name in names).alias("score"))
+        for staged, names in stretches
+    )
+    return reduce(DataFrame.union, parts).groupBy("node_id").agg(F.sum("score").alias("score"))
 
 
 def reach_counts(graph: RoadGraph, hops: int = 20, sketch_bits: int = 10) -> DataFrame:

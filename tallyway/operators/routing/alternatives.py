@@ -19,12 +19,13 @@ from tallyway.functions.arrays import last_of
 from tallyway.graph.frontier import TRAIL_TYPE, frontier_search
 from tallyway.operators.roads.network import RoadGraph
 from tallyway.operators.routing.router import Router
+from tallyway.plans.concurrent import side_by_side
 from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import splittable, task_count
 
 FIRST_DETOUR_METRES = 500.0
 WIDENING = 64
-WIDEST_DETOUR_METRES = 1e7
+WIDEST_DETOUR_METRES = 1e6
 MARGIN_METRES = 0.01
 
 _PAIR = ["origin", "target"]
@@ -162,6 +163,7 @@ def alternative_routes(
 
     Each route adds `position` from 1, `metres` and `path`. A request without a route gives no rows.
     """
+    spark = requests.sparkSession
     wanted = materialize(requests.where("src != dst").select("src", "dst").distinct().toDF(*_PAIR))
     router = Router.build(graph, paths=False)
 
@@ -170,7 +172,9 @@ def alternative_routes(
         labels = router.distances(starts, reverse=end == "target")
         return materialize(labels.select("search", "node_id", "cost").toDF(end, "node_id", name))
 
-    from_origin, to_target = distances("origin", "so_far"), distances("target", "to_go")
+    from_origin, to_target = side_by_side(
+        spark, lambda: distances("origin", "so_far"), lambda: distances("target", "to_go")
+    )
     connected = wanted.join(from_origin.toDF(*_PAIR, "best"), _PAIR)
     pairs, results = stage(connected.withColumn("detour", F.lit(FIRST_DETOUR_METRES))), []
     while pairs.count or not results:
@@ -182,7 +186,7 @@ def alternative_routes(
                 results.append(_search_by_joins(too_wide.rows, graph.edges, to_target, k))
                 narrow, fitting = (rows.join(too_wide.rows, _PAIR, "left_anti") for rows in (narrow, fitting))
         found = materialize(
-            narrow.repartition(task_count(requests.sparkSession, corridors.count, max_corridor_edges), *_PAIR)
+            narrow.repartition(task_count(spark, corridors.count, max_corridor_edges), *_PAIR)
             .groupBy(*_PAIR)
             .applyInArrow(lambda key, corridor: _search_corridor(key, corridor, k), _ROUTE_SCHEMA)
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyway.functions.geo import metres_between, tile_index
 from tallyway.operators.roads.changes import TOLERANCE_METRES
 from tallyway.operators.roads.network import RoadGraph, join_ends, located_nodes, way_segments
-from tallyway.operators.routing.router import Router, distinct_requests, route_batch
+from tallyway.operators.routing.router import Router, distinct_requests
 from tallyway.plans.scratch import materialize
 
 
@@ -56,12 +56,11 @@ def edge_load(graph: RoadGraph, requests: DataFrame) -> DataFrame:
     return steps.groupBy("src", "dst").agg(F.sum("n_requests").alias("n_requests"))
 
 
-def compare_routes(old: RoadGraph, new: RoadGraph, requests: DataFrame) -> DataFrame:
-    """Each request's shortest length on two graphs, and the `effect` of going from the old to the new."""
-    requests = materialize(distinct_requests(requests))
+def compare_routes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each request's length in two results of `route_batch`, and the `effect` of going from old to new."""
     before, after = (
-        route_batch(graph, requests, paths=False).select("request_id", F.col("metres").alias(name))
-        for name, graph in (("old_metres", old), ("new_metres", new))
+        routes.select("request_id", F.col("metres").alias(name))
+        for name, routes in (("old_metres", old), ("new_metres", new))
     )
     growth = F.col("new_metres") - F.col("old_metres")
     effect = (

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.words.counting import remove_stopwords, tokenize, word_count
 from tallyway.plans.ranking import top_per_group
-from tallyway.plans.scratch import materialize
-from tallyway.plans.skew import hot_keys, salted_join
+from tallyway.plans.scratch import materialize, stage
+from tallyway.plans.skew import with_group_sum
 
-INDEX_BUCKETS = 16
+INDEX_BUCKETS = 8
 LINE_BLOCK_BITS = 16
 _INDEX_SCHEMA = "word string, file_id long, block long, cnt long, line_nos array<long>, bucket int"
 
@@ -17,10 +17,9 @@ def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), INDEX_BUCKETS).cast("int")
 
 
-def _with_file_count(counts: DataFrame, holders: DataFrame) -> DataFrame:
-    """Add `n_files` to each row of `counts`, from a table with one row per word and file."""
-    totals = holders.groupBy("word").agg(F.count("*").alias("n_files"))
-    return salted_join(counts, totals, "word", hot_keys(totals, "word", "n_files"))
+def _with_file_count(counts: DataFrame) -> DataFrame:
+    """Add `n_files` to a stored table with one row per word and file."""
+    return with_group_sum(counts, "word", F.lit(1), "n_files")
 
 
 def postings(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -50,18 +49,24 @@ def read_index(spark: SparkSession, path: str, word: str | None = None) -> DataF
 
 
 def postings_by_file(blocks: DataFrame) -> DataFrame:
-    """Merge `postings` into one row per word and file, with the number of files that hold the word."""
-    merged = blocks.groupBy("word", "file_id").agg(
-        F.sum("cnt").alias("cnt"), F.sort_array(F.flatten(F.collect_list("line_nos"))).alias("line_nos")
+    """Merge stored `postings` into one row per word and file, with the number of files that hold the word."""
+    long_files = stage(blocks.groupBy("file_id").agg((F.min("block") < F.max("block")).alias("long")).where("long"))
+    if not long_files.count:
+        return _with_file_count(blocks.drop("block"))
+    merged = (
+        blocks.join(long_files.rows, "file_id", "left_semi")
+        .groupBy("word", "file_id")
+        .agg(F.sum("cnt").alias("cnt"), F.sort_array(F.flatten(F.collect_list("line_nos"))).alias("line_nos"))
     )
-    return _with_file_count(merged, blocks.select("word", "file_id").distinct())
+    whole = blocks.join(long_files.rows, "file_id", "left_anti").drop("block")
+    return _with_file_count(materialize(merged).unionByName(whole))
 
 
 def file_keywords(lines: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
     """The `k` words of each file with the highest tf-idf `score`."""
     counts = materialize(word_count(lines, "file_id", stop_words=stop_words))
     all_files = counts.agg(F.count_distinct("file_id")).scalar()
-    scored = _with_file_count(counts, counts).withColumn("score", F.col("cnt") * F.log(all_files / F.col("n_files")))
+    scored = _with_file_count(counts).withColumn("score", F.col("cnt") * F.log(all_files / F.col("n_files")))
     best = top_per_group(scored, ["file_id"], [F.round("score", 6).desc(), F.desc("word")], k)
     return best.select("file_id", "position", "word", "cnt", "score")
 

@@ -116,6 +116,7 @@ def vocabulary_overlap(counts: DataFrame, sources_per_block: int = 64) -> DataFr
                 "bucket": F.pmod(F.xxhash64("word"), buckets),
             }
         )
+        .repartition(2 * buckets * blocks, "low", "high", "bucket")
         .groupBy("low", "high", "bucket")
         .applyInArrow(_multiply_blocks, "a string, b string, shared double, product double")
         .groupBy(F.least("a", "b").alias("source_a"), F.greatest("a", "b").alias("source_b"))

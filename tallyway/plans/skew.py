@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
+MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 50_000
 
 
@@ -17,7 +18,7 @@ def hot_keys(totals: DataFrame, key: str, weight: str, rows_per_salt: int = ROWS
     than a thousandth of the weight.
     """
     salts = F.least(F.ceil(F.col(weight) / rows_per_salt), F.lit(MAX_SALTS))
-    heavy = totals.where(F.col(weight) > rows_per_salt)
+    heavy = totals.where(F.isnotnull(key) & (F.col(weight) > rows_per_salt))
     return heavy.orderBy(F.desc(weight), key).limit(MAX_HOT_KEYS).select(key, salts.alias("_salts"))
 
 
@@ -32,6 +33,28 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, ho
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def with_group_sum(rows: DataFrame, key: str, amount: Column, name: str, max_group: int = 200_000) -> DataFrame:
+    """Add to each row the sum of `amount` over all rows with its non-null key. `rows` is read repeatedly.
+
+    Ordinary groups take one window. The at most `MAX_HOT_KEYS` groups that a sample shows to exceed
+    `max_group` rows are summed in place and their sums broadcast, so their rows are not shuffled at all.
+    """
+    fraction = min(1.0, 50 / max_group)
+    sampled = rows.sample(fraction, seed=0).groupBy(F.xxhash64(key)).count()
+    hot = sampled.where(F.col("count") > fraction * max_group).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    in_window = F.sum(amount).over(Window.partitionBy(key))
+    if not hot:
+        return rows.withColumn(name, in_window)
+    is_hot = F.xxhash64(key).isin([row[0] for row in hot])
+    sums = rows.where(is_hot).groupBy(key).agg(F.sum(amount).alias(name))
+    return rows.where(~is_hot).withColumn(name, in_window).unionByName(rows.join(F.broadcast(sums), key))
+
+
+def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
+    """Broadcast a table of a few numeric columns if its measured row count allows, else make it `splittable`."""
+    return F.broadcast(narrow) if row_count <= MAX_BROADCAST_ROWS else splittable(narrow)
+
+
 def splittable(aggregated: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its grouping key with a side that may be skewed.
 
@@ -47,3 +70,10 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     Adaptive execution sizes partitions by bytes, which would leave such work on too few cores.
     """
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
+def spread_before_growth(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply, without letting adaptive execution merge the partitions."""
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *keys)

@@ -3,12 +3,15 @@
 Each query exports its tables as the files that the job reads, runs the job, and returns what it wrote.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.functions.arrays import join_ids
 from tallyway.functions.tags import tags_as_text
 from tallyway.jobs import maps, words
+from tallyway.plans.concurrent import side_by_side
 from tallyway.plans.scratch import scratch_path
 from tallyway.sinks.export import export_documents, export_lines
 from tallyway.sources.count_files import parse_counts, read_counts
@@ -33,7 +36,7 @@ def count_files(spark: SparkSession, folder: str) -> str:
 
 def map_files(spark: SparkSession, folder: str) -> str:
     """Export the map extracts and return their folder."""
-    return export_documents(use_all_cores(read_table(spark, folder, "map_files")), "xml_text")
+    return export_documents(use_all_cores(read_table(spark, folder, "map_files"), long_rows=True), "xml_text")
 
 
 def request_files(spark: SparkSession, folder: str) -> str:
@@ -42,7 +45,8 @@ def request_files(spark: SparkSession, folder: str) -> str:
 
 
 def _corpora_and_stop_list(spark: SparkSession, folder: str) -> list[str]:
-    return [text_files(spark, folder, 1), text_files(spark, folder, 2), stop_list_file(spark, folder)]
+    corpora = (partial(text_files, spark, folder, corpus) for corpus in (1, 2))
+    return side_by_side(spark, *corpora, partial(stop_list_file, spark, folder))
 
 
 def _output_and_rejected(spark: SparkSession) -> tuple[str, str]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyway.functions.arrays import join_ids
 from tallyway.operators.roads.network import road_edges, road_graph, road_vertices
 from tallyway.operators.routing import alternatives, audit, coverage, demand, profiles, router
+from tallyway.plans.concurrent import side_by_side
 from tallyway.plans.scratch import materialize, scratch_path
 from tallyway.queries.inputs import changed_map, nodes_and_ways, requests, snapshot_graph
 from tallyway.sources.tables import read_table
@@ -108,8 +109,12 @@ def edge_route_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def reroute_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Show which requested routes the map changes make longer, shorter, possible or impossible."""
-    graphs = snapshot_graph(spark, folder), road_graph(*changed_map(spark, folder))
-    return demand.compare_routes(*graphs, requests(spark, folder))
+    old, new = side_by_side(
+        spark,
+        lambda: router.route_batch(snapshot_graph(spark, folder), requests(spark, folder), paths=False),
+        lambda: router.route_batch(road_graph(*changed_map(spark, folder)), requests(spark, folder), paths=False),
+    )
+    return demand.compare_routes(old, new)
 
 
 def validate_saved_routes(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,8 +59,8 @@ def source_vocabulary_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def folded_word_count_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Count the words of documents per language, ignoring case and surrounding punctuation."""
-    documents = use_all_cores(read_table(spark, folder, "documents")).fillna("unknown", ["lang"])
-    return counting.folded_word_count(documents, "lang")
+    documents = use_all_cores(read_table(spark, folder, "documents"), long_rows=True)
+    return counting.folded_word_count(documents.fillna("unknown", ["lang"]), "lang")
 
 
 def word_frequency_ranks(spark: SparkSession, folder: str) -> DataFrame:
