@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.operators.roads.network import RoadGraph, adjacency_list, road_edges, road_graph
 from tallyway.operators.routing.router import Router, format_routes, shortest_path
+from tallyway.plans.concurrent import side_by_side
 from tallyway.plans.scratch import materialize
 from tallyway.sinks.lines import write_adjacency, write_routes
 from tallyway.sinks.quarantine import report_rejected
@@ -82,10 +83,13 @@ def road_routes(
 
     Routes are written in the order of the request files and their pairs, and are also returned.
     """
-    wanted = _accepted_requests(spark, requests, rejected)
-    extracts = _accepted_map(spark, map_path, rejected)
-    _write_adjacency(extracts, adjacency_output)
-    return _write_answers(Router.build(_graph_of(extracts)), wanted, routes_output)
+    extracts, wanted = side_by_side(
+        spark, lambda: _accepted_map(spark, map_path, rejected), lambda: _accepted_requests(spark, requests, rejected)
+    )
+    router, _ = side_by_side(
+        spark, lambda: Router.build(_graph_of(extracts)), lambda: _write_adjacency(extracts, adjacency_output)
+    )
+    return _write_answers(router, wanted, routes_output)
 
 
 def single_route(spark: SparkSession, map_path: str, src: int, dst: int, rejected: str | None = None) -> DataFrame:

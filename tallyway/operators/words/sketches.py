@@ -56,6 +56,8 @@ def frequent_words(lines: DataFrame, stop_words: DataFrame, share: float = 0.001
     summary = (
         tokens.groupBy("shard")
         .agg(F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"), F.count("*").alias("n"))
+        # A grouped aggregate gives no row for no input, where a global one would fail to combine nothing.
+        .groupBy(F.isnotnull("shard"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("n").alias("total_words"),

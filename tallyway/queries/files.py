@@ -130,5 +130,5 @@ def road_adjacency_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def road_routes_job(spark: SparkSession, folder: str) -> DataFrame:
     """From map XML and request files, write the adjacency list and the shortest route for every request."""
-    inputs = map_files(spark, folder), request_files(spark, folder)
+    inputs = side_by_side(spark, partial(map_files, spark, folder), partial(request_files, spark, folder))
     return maps.road_routes(spark, *inputs, scratch_path(spark, "adjacency"), *_output_and_rejected(spark)).drop("file")

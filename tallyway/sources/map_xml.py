@@ -1,15 +1,16 @@
 """Map extracts in OpenStreetMap XML: the `node` and `way` children of each file's root."""
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyway.functions.geo import is_located
 from tallyway.functions.text import parse_decimal, parse_long
 from tallyway.plans.ranking import first_per_group
 from tallyway.plans.scratch import materialize
-from tallyway.sources.text_files import read_documents
+from tallyway.sources.documents import FILE, MAX_WHOLE_FILE_BYTES, read_documents
 
 # Attributes are read as text, so that one unreadable number spoils an element and not its whole file.
 NODE_SCHEMA = "struct<_id: string, _lat: string, _lon: string>"
@@ -17,22 +18,23 @@ WAY_SCHEMA = "struct<_id: string, nd: array<struct<_ref: string>>, tag: array<st
 _ROOT_SCHEMA = f"node array<{NODE_SCHEMA}>, way array<{WAY_SCHEMA}>, _corrupt_record string"
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-_FILE = ["file_id", "file"]
+_ELEMENT_START = re.compile(r"<(?:node|way|relation)[\s/>]")
+_HIDDEN_MARKUP = {"<!--": "-->", "<![CDATA[": "]]>"}
 
 
 @dataclass(frozen=True)
 class MapExtracts:
-    """Parsed map files, one row each. A file that is not well-formed has a `reason` and no elements."""
+    """Parsed map files. A file that is not well-formed has one row with a `reason`, and no elements."""
 
     files: DataFrame
 
     def rejected_files(self) -> DataFrame:
         """The files that are `empty` or `malformed`."""
-        return self.files.where(F.isnotnull("reason")).select(*_FILE, "reason")
+        return self.files.where(F.isnotnull("reason")).select(*FILE, "reason")
 
     def node_elements(self) -> DataFrame:
         """Every node element, with a `reason` if its id or coordinates are unusable."""
-        elements = self.files.select(*_FILE, F.inline("node").alias("raw_id", "raw_lat", "raw_lon"))
+        elements = self.files.select(*FILE, F.inline("node").alias("raw_id", "raw_lat", "raw_lon"))
         typed = elements.withColumns(
             {
                 "node_id": parse_long(F.col("raw_id")),
@@ -60,9 +62,9 @@ class MapExtracts:
         """Every way element with its ordered `refs` and `tags`. An unreadable id or ref is null."""
         refs = F.transform("way.nd._ref", parse_long)
         tags = F.col("way.tag").cast("array<struct<k: string, v: string>>")
-        return self.files.select(*_FILE, F.posexplode("way").alias("place", "way")).select(
-            *_FILE,
-            "place",
+        return self.files.select(*FILE, "piece", F.posexplode("way").alias("index", "way")).select(
+            *FILE,
+            F.struct("piece", "index").alias("place"),
             F.col("way._id").alias("raw_id"),
             parse_long(F.col("way._id")).alias("way_id"),
             F.coalesce(refs, F.array()).alias("refs"),
@@ -76,7 +78,7 @@ class MapExtracts:
     def ways(self) -> DataFrame:
         """One row per way id. Of repeats, the first in the first file wins."""
         usable = self.way_elements().where(F.isnotnull("way_id"))
-        return first_per_group(usable, ["way_id"], *_FILE, "place").select("way_id", "file_id", "refs", "tags")
+        return first_per_group(usable, ["way_id"], *FILE, "place").select("way_id", "file_id", "refs", "tags")
 
 
 def _parse(text: Column) -> Column:
@@ -96,20 +98,61 @@ def _ends_with_root(text: Column) -> Column:
     return F.when(opens_as_usual & closes_as_usual, True).otherwise(_parse(cut_short)["_corrupt_record"].isNotNull())
 
 
-def parse_map_documents(documents: DataFrame) -> MapExtracts:
-    """Parse rows of `file_id`, `file` and `text`. Each file is parsed once, for nodes and ways together."""
+def _parse_documents(documents: DataFrame) -> DataFrame:
+    """Parse each `text` once, for nodes and ways together."""
     text = F.col("text")
-    reason = F.when(text.isNull() | text.rlike(r"\A\s*\z"), "empty").when(
+    reason = F.when(text.rlike(r"\A\s*\z"), "empty").when(
         F.isnotnull("root._corrupt_record") | ~_ends_with_root(text), "malformed"
     )
     checked = documents.withColumn("root", _parse(text)).withColumn("reason", reason)
     elements = (F.when(F.isnull("reason"), F.col("root")[name]).alias(name) for name in ("node", "way"))
-    return MapExtracts(materialize(checked.select(*_FILE, "reason", *elements)))
+    return materialize(checked.select(*FILE, "piece", "reason", *elements))
 
 
-def read_map(spark: SparkSession, path: str) -> MapExtracts:
-    """Read a map file, or every file below a folder."""
-    return parse_map_documents(read_documents(spark, path))
+def _around_whole_elements(text: str) -> list[str]:
+    """Cut a piece of a large file at its first and last element start that is not commented out."""
+
+    def is_visible(at: int) -> bool:
+        for opener, closer in _HIDDEN_MARKUP.items():
+            closes = text.find(closer, at)
+            if text.rfind(opener, 0, at) > text.rfind(closer, 0, at) or text.find(opener, at, closes) < 0 <= closes:
+                return False
+        return True
+
+    starts = [match.start() for match in _ELEMENT_START.finditer(text)]
+    first, last = (next(filter(is_visible, order), None) for order in (starts, reversed(starts)))
+    return [text] if first is None else [text[:first], text[first:last], text[last:]]
+
+
+def _parse_pieces(pieces: DataFrame) -> DataFrame:
+    """Parse large files as many small documents, and reject a file if any of them is malformed.
+
+    The middle part of each piece is whole elements. Only the short ends are shuffled, to be joined to the
+    ends of the neighbouring pieces. A cut in a wrong place can get a file rejected, but never misread.
+    """
+    part, seam = F.element_at("piece", -1), F.col("seam")
+    along_file = Window.partitionBy(*FILE).orderBy("piece")
+    middles = pieces.where(part == 1).withColumn("text", F.concat(F.lit("<osm>"), "text", F.lit("</osm>")))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("piece", "text"))).text, "")
+    rooted = F.concat_ws("", F.when(seam > 0, "<osm>"), joined, F.when(F.bool_and("continued"), "</osm>"))
+    seams = (
+        pieces.where(part != 1)
+        .withColumn("seam", F.count_if(part == 2).over(along_file))
+        .withColumn("continued", F.lead("piece").over(along_file).isNotNull())
+        .groupBy(*FILE, seam)
+        .agg(F.min("piece").alias("piece"), rooted.alias("text"))
+    )
+    parsed = _parse_documents(middles.unionByName(seams.drop("seam")))
+    broken = parsed.where(F.isnotnull("reason")).groupBy(*FILE).agg(F.max("reason").alias("reason"))
+    broken = materialize(broken)
+    return parsed.join(broken, "file", "left_anti").unionByName(broken, allowMissingColumns=True)
+
+
+def read_map(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> MapExtracts:
+    """Read a map file, or every file below a folder. A large file is parsed by many tasks at once."""
+    documents = read_documents(spark, path, "<", _around_whole_elements, max_whole_bytes)
+    parsed = _parse_documents(documents.whole)
+    return MapExtracts(parsed if documents.pieces is None else parsed.unionByName(_parse_pieces(documents.pieces)))
 
 
 def read_osm_nodes(spark: SparkSession, path: str) -> DataFrame:

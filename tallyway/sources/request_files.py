@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyway.functions.arrays import first_of
 from tallyway.functions.text import parse_long
 from tallyway.plans.scratch import materialize
-from tallyway.sources.text_files import read_documents
+from tallyway.sources.documents import FILE, MAX_WHOLE_FILE_BYTES, read_documents
 
-REQUEST_ORDER = ["file_id", "file", "request_no"]
+REQUEST_ORDER = [*FILE, "request_no"]
 
 
 @dataclass(frozen=True)
@@ -20,31 +21,55 @@ class RequestFiles:
     rejected: DataFrame
 
 
-def parse_requests(documents: DataFrame) -> RequestFiles:
-    """Parse the column `text`, one file per row; other columns pass through to both results.
-
-    Reading a file stops silently at the first source that is no integer. If a destination is missing or
-    no integer before that, the file is rejected whole.
-    """
-    carried = [name for name in documents.columns if name != "text"]
+def _with_ids(texts: DataFrame) -> DataFrame:
+    """Each text's `ids`, null where a token is no integer, their `total`, and how many are `read` before a null."""
     ids = F.transform(F.regexp_extract_all("text", F.lit(r"\S+"), 0), parse_long)
-    leading_ids = F.array_position(F.array_append(F.transform("_ids", F.isnull), True), True) - 1
-    parsed = materialize(documents.select(*carried, ids.alias("_ids")).withColumn("_read", leading_ids))
-
-    read = F.col("_read")
-    requests = F.transform(
-        F.filter("_ids", lambda _, i: (i % 2 == 0) & (i < read)),
-        lambda src, i: F.struct(
-            (i + 1).cast("long").alias("request_no"), src.alias("src"), F.get("_ids", 2 * i + 1).alias("dst")
-        ),
-    )
-    reason = F.when(read == F.array_size("_ids"), "missing_destination").otherwise("bad_destination")
-    return RequestFiles(
-        requests=parsed.where(read % 2 == 0).select(*carried, F.inline(requests)),
-        rejected=parsed.where(read % 2 == 1).select(*carried, reason.alias("reason")),
+    read = F.array_position(F.array_append(F.transform("ids", F.isnull), True), True) - 1
+    return texts.select(*FILE, "piece", ids.alias("ids")).withColumns({"total": F.array_size("ids"), "read": read})
+
+
+def _as_part_of_file(pieces: DataFrame) -> DataFrame:
+    """Make `total` and `read` those of the file, add the tokens `before` a piece, and append the one after it."""
+    along_file = Window.partitionBy(*FILE).orderBy("piece")
+    whole_file = along_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_null = F.min(F.when(F.col("read") < F.col("total"), F.col("before") + F.col("read")))
+    context = (
+        pieces.where("total > 0")
+        .withColumn("before", F.sum("total").over(along_file) - F.col("total"))
+        .select(
+            "file",
+            "piece",
+            "before",
+            F.sum("total").over(whole_file).alias("total"),
+            F.coalesce(first_null.over(whole_file), F.sum("total").over(whole_file)).alias("read"),
+            F.lead("first_id").over(along_file).alias("next_id"),
+        )
     )
+    placed = pieces.select(*FILE, "piece", "ids").join(context, ["file", "piece"])
+    return placed.withColumn("ids", F.array_append("ids", F.col("next_id"))).drop("next_id")
 
 
-def read_route_requests(spark: SparkSession, path: str) -> RequestFiles:
-    """Read a request file, or every file below a folder."""
-    return parse_requests(read_documents(spark, path))
+def read_route_requests(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> RequestFiles:
+    """Read a request file, or every file below a folder. Pairs may span or share lines.
+
+    Reading a file stops silently at the first source that is no integer. If a destination is missing or no
+    integer before that, the file is rejected whole.
+    """
+    documents = read_documents(spark, path, "\n", max_whole_bytes=max_whole_bytes)
+    parsed = materialize(_with_ids(documents.whole)).withColumn("before", F.lit(0))
+    if documents.pieces is not None:
+        pieces = materialize(_with_ids(documents.pieces).withColumn("first_id", first_of("ids")))
+        parsed = parsed.unionByName(_as_part_of_file(pieces))
+
+    read, place = F.col("read"), F.col("before") + F.col("index")
+    neighbours = F.arrays_zip(
+        F.slice("ids", 1, F.array_size("ids") - 1).alias("src"), F.slice("ids", 2, F.array_size("ids")).alias("dst")
+    )
+    requests = (
+        parsed.select(*FILE, "read", "before", F.posexplode(F.when(read > 0, neighbours)).alias("index", "pair"))
+        .where((read % 2 == 0) & (place % 2 == 0) & (place < read))
+        .select(*FILE, (F.floor(place / 2) + 1).alias("request_no"), "pair.*")
+    )
+    reason = F.when(read == F.col("total"), "missing_destination").otherwise("bad_destination")
+    rejected = parsed.where((read % 2 == 1) & (F.col("before") == 0)).select(*FILE, reason.alias("reason"))
+    return RequestFiles(requests, rejected)
