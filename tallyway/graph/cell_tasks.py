@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tallyway.graph.local_groups import linked_groups
 from tallyway.graph.local_search import UNREACHED, Adjacency, Paths, best_paths, grow_trees
 
-_PATH_COLUMNS = "cost double, tie double, first_hop long, turns binary, via array<long>"
-SHORTCUT_SCHEMA = f"cell long, src long, dst long, {_PATH_COLUMNS}"
-LEG_SCHEMA = f"origin long, target long, floor double, settled boolean, {SHORTCUT_SCHEMA}"
-LABEL_SCHEMA = "cell long, search long, node_id long, cost double, tie double"
+_ARC_SCHEMA = "src long, dst long, cost double, tie double, first_hop long, turns binary, via array<long>"
+SHORTCUT_SCHEMA = f"{_ARC_SCHEMA}, node_id long, fragment long, load long, cell long"
+LEG_SCHEMA = f"origin long, target long, floor double, fragment long, settled boolean, {_ARC_SCHEMA}"
+LABEL_SCHEMA = "search long, node_id long, cost double, tie double"
 
 _NOTHING = np.empty(0, np.int64)
 
@@ -32,8 +33,7 @@ class _Cell:
     path can lead through the legs of another request.
     """
 
-    def __init__(self, key: tuple, rows: pa.Table, legs: pa.Table | None = None, extra: np.ndarray = _NOTHING):
-        self.cell = key[0].as_py()
+    def __init__(self, rows: pa.Table, legs: pa.Table | None = None, extra: np.ndarray = _NOTHING):
         gates = rows.filter(rows["dst"].is_null()).sort_by("src")
         arcs = rows.filter(rows["dst"].is_valid())
         if legs is not None:
@@ -70,6 +70,13 @@ class _Cell:
     def paths(self, starts: np.ndarray, ends: np.ndarray, barriers: np.ndarray) -> Paths:
         return best_paths(self.forward, self.backward, starts, ends, barriers)
 
+    def fragments(self) -> np.ndarray:
+        """For each vertex that is connected to a gate within the cell, the smallest id of such a gate."""
+        group = linked_groups(self.tails, self.heads, self.size)
+        names = np.full(self.size, np.iinfo(np.int64).max)
+        np.minimum.at(names, group[self.gates], self.ids[self.gates])
+        return names[group]
+
     def as_arcs(self, paths: Paths, traced: bool) -> pa.Table:
         """Each path as one arc of the next level. An origin or target end is null."""
         first, last = paths.arcs[paths.offsets[:-1]], paths.arcs[paths.offsets[1:] - 1]
@@ -83,7 +90,6 @@ class _Cell:
             via = pa.ListArray.from_arrays(offsets - np.arange(count + 1, dtype=np.int32), inner)
         return pa.table(
             {
-                "cell": np.full(count, self.cell),
                 "src": self._real_ids(self.tails[first]),
                 "dst": self._real_ids(self.heads[last]),
                 "cost": paths.labels.real,
@@ -111,17 +117,29 @@ class _Cell:
         return ranks
 
 
-def find_shortcuts(key: tuple, rows: pa.Table, traced: bool) -> pa.Table:
-    """Shortcuts into this slice's share of the gates. A path through a third gate needs none of its own."""
-    cell = _Cell(key, rows)
-    _, slice_no, slices = (part.as_py() for part in key)
+def find_shortcuts(key: tuple, rows: pa.Table, traced: bool, is_box: bool) -> pa.Table:
+    """Shortcuts into this slice's share of the gates, followed by a row that describes each of those gates.
+
+    A path through a third gate needs no shortcut of its own. Only a box falls into several fragments. A
+    higher cell stays whole, which keeps all legs of one origin or target in the same cell.
+    """
+    cell = _Cell(rows)
+    name, slice_no, slices = (part.as_py() for part in key)
     starts, ends = (grid.ravel() for grid in np.meshgrid(cell.gates, cell.gates[slice_no::slices]))
-    return cell.as_arcs(cell.paths(starts[starts != ends], ends[starts != ends], cell.gates), traced)
+    shortcuts = cell.as_arcs(cell.paths(starts[starts != ends], ends[starts != ends], cell.gates), traced)
+
+    fragments = cell.fragments()[cell.gates] if is_box else np.full(len(cell.gates), name)
+    _, which, loads = np.unique(fragments, return_inverse=True, return_counts=True)
+    gates = pa.table(
+        {"node_id": cell.ids[cell.gates], "fragment": fragments, "load": loads[which], "cell": np.full(len(which), name)}
+    )
+    own_gates = gates.take(np.arange(slice_no, len(gates), slices))
+    return pa.concat_tables([shortcuts, own_gates], promote_options="default")
 
 
-def advance_requests(key: tuple, rows: pa.Table, legs: pa.Table, traced: bool, slack: float) -> pa.Table:
+def advance_requests(rows: pa.Table, legs: pa.Table, traced: bool, slack: float) -> pa.Table:
     """Settle the requests that cannot gain by leaving the cell, and extend the others' legs to its gates."""
-    cell = _Cell(key, rows, legs)
+    cell = _Cell(rows, legs)
     requests = (
         legs.select(["origin", "target", "floor"])
         .append_column("leaves", legs["src"].is_null())
@@ -132,8 +150,10 @@ def advance_requests(key: tuple, rows: pa.Table, legs: pa.Table, traced: bool, s
     origin, target = cell.origin_number(_values(requests, "origin")), cell.target_number(_values(requests, "target"))
     leaves, arrives = requests["leaves_any"].to_numpy(), requests["arrives_any"].to_numpy()
 
+    requests = requests.append_column("fragment", [cell.fragments()[np.where(leaves, origin, target)]])
+
     def with_requests(arcs: pa.Table, owners: np.ndarray, settled: bool) -> pa.Table:
-        heading = requests.select(["origin", "target", "floor"]).take(owners)
+        heading = requests.select(["origin", "target", "floor", "fragment"]).take(owners)
         columns = [*heading.columns, np.full(len(owners), settled), *arcs.columns]
         return pa.table(columns, names=[*heading.column_names, "settled", *arcs.column_names])
 
@@ -163,11 +183,9 @@ def advance_requests(key: tuple, rows: pa.Table, legs: pa.Table, traced: bool, s
     return pa.concat_tables([answers, with_requests(extended, owners[found], settled=False)])
 
 
-def spread_labels(
-    key: tuple, rows: pa.Table, seeds: pa.Table, limit: float, reverse: bool, gates_only: bool
-) -> pa.Table:
+def spread_labels(rows: pa.Table, seeds: pa.Table, limit: float, reverse: bool, gates_only: bool) -> pa.Table:
     """The best label that each search's seeds give to the cell's vertices, or only to its gates."""
-    cell = _Cell(key, rows, extra=_values(seeds, "node_id"))
+    cell = _Cell(rows, extra=_values(seeds, "node_id"))
     graph = cell.backward if reverse else cell.forward
     reported = cell.gates if gates_only else np.arange(cell.size)
     vertices, seed_labels = cell.number(_values(seeds, "node_id")), _labels(seeds)
@@ -177,7 +195,6 @@ def spread_labels(
         labels = trees.labels.reshape(len(searches), cell.size)[:, reported]
         search, vertex = np.nonzero((labels != UNREACHED) & (labels.real <= limit))
         columns = {
-            "cell": np.full(len(search), cell.cell),
             "search": searches[search],
             "node_id": cell.ids[reported[vertex]],
             "cost": labels.real[search, vertex],

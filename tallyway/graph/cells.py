@@ -1,51 +1,118 @@
-"""Nested geographic cells of bounded size.
+"""Cutting a graph into nested cells of bounded size.
 
-Cells are boxes of the Z-order hierarchy and are numbered like quad keys: halving a number gives the box
-around it. Dense areas get small boxes and empty areas large ones.
+The lowest cells are geographic boxes. Each higher cell is a group of *fragments*, which are connected parts
+of boxes or whole cells of the level below, chosen for the many arcs between them. So a town that a box
+boundary cut is made whole again, and a vertex with wrong coordinates ends up with its neighbours.
+
+A *plan* maps each `unit`, a quad key on the lowest level and a vertex above it, to its `cell`. Nearby cells
+have nearby numbers.
 """
 
+import heapq
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.plans.scratch import stage
+from tallyway.plans.ranking import top_per_group
 from tallyway.plans.skew import splittable
 
-WHOLE_GLOBE = 1
+PARTNERS_CONSIDERED = 32
+VERTICES_PER_MERGE_TASK = 500_000
 
 
-def plan_cells(units: DataFrame, max_vertices: int, may_split: bool) -> tuple[DataFrame, int]:
-    """Map each box in the column `unit`, which has one row per vertex, to the largest box that is not too full.
+def plan_boxes(vertices: DataFrame, max_vertices: int) -> DataFrame:
+    """Map each `quad` to the largest box around it that is not too full: small in towns, large in the country.
 
-    With `may_split`, a unit that is too full by itself is divided by `split_bits` bits of the vertex ids' hash.
-    Returns the plan and about how many cells it has.
+    A quad that is too full by itself is divided into several `parts` by the hash of the vertex id.
     """
     load = F.col("load")
     around = (
-        units.groupBy("unit")
+        vertices.groupBy(F.col("quad").alias("unit"))
         .agg(F.count("*").alias("load"))
         .withColumn("up", F.explode(F.sequence(F.lit(0), F.length(F.bin("unit")) - 1)))
         .withColumn("box", F.expr("shiftright(unit, up)"))
     )
-    too_full = around.groupBy(F.col("box").alias("full_box")).agg(F.sum(load).alias("total"))
-    too_full = splittable(too_full.where(F.col("total") > max_vertices).select("full_box"))
-    split_bits = F.greatest(F.ceil(F.log2(load / max_vertices)), F.lit(0)) if may_split else F.lit(0)
-    plan = stage(
+    totals = around.groupBy(F.col("box").alias("full_box")).agg(F.sum(load).alias("total"))
+    too_full = splittable(totals.where(F.col("total") > max_vertices).select("full_box"))
+    return (
         around.join(too_full, (F.col("box") == F.col("full_box")) & (F.col("up") > 0), "left_anti")
-        .groupBy("unit", "load")
-        .agg(F.min("box").alias("box"))
-        .select("unit", "box", split_bits.cast("int").alias("split_bits")),
-        n_cells=F.approx_count_distinct("box") + F.sum(F.expr("shiftleft(1L, split_bits) - 1")),
+        .groupBy("unit", F.ceil(load / max_vertices).alias("parts"))
+        .agg(F.expr("shiftleft(min(box), max(up) + 30)").alias("cell"))
+    )
+
+
+def _merge_greedily(batches: Iterator[pa.RecordBatch], max_vertices: int) -> Iterator[pa.RecordBatch]:
+    """Merge the best-connected small groups first (Delling et al., "Graph Partitioning with Natural Cuts")."""
+    fragments = [row for batch in batches for row in batch.to_pylist()]
+    members = {row["fragment"]: [row] for row in fragments}
+    load = {row["fragment"]: row["load"] for row in fragments}
+    arcs = defaultdict(Counter)
+    for row in fragments:
+        for link in row["links"]:
+            if link["partner"] in members:
+                arcs[row["fragment"]][link["partner"]] = arcs[link["partner"]][row["fragment"]] = link["count"]
+
+    def entry(a: int, b: int) -> tuple:
+        return -arcs[a][b] * (load[a] ** -0.5 + load[b] ** -0.5), a, b
+
+    queue = sorted(entry(a, b) for a in arcs for b in arcs[a] if a < b)
+    while queue:
+        _, a, b = best = heapq.heappop(queue)
+        if a not in members or b not in members or load[a] + load[b] > max_vertices:
+            continue
+        if best != entry(a, b):
+            heapq.heappush(queue, entry(a, b))
+            continue
+        small, large = sorted((a, b), key=load.get)
+        members[large] += members.pop(small)
+        load[large] += load[small]
+        for other, count in arcs.pop(small).items():
+            if other in members and other != large:
+                arcs[large][other] = arcs[other][large] = arcs[large][other] + count
+                heapq.heappush(queue, entry(large, other))
+
+    cells = [{"fragment": row["fragment"], "cell": group[0]["number"]} for group in members.values() for row in group]
+    yield pa.RecordBatch.from_pylist(cells, pa.schema({"fragment": pa.int64(), "cell": pa.int64()}))
+
+
+def plan_merges(vertices: DataFrame, n_vertices: int, between_cells: DataFrame, max_vertices: int) -> DataFrame:
+    """Map each vertex to a group of whole fragments that is not too full.
+
+    `vertices` has `node_id`, its `fragment`, that fragment's number of vertices `load` and its old `cell`.
+    A fragment goes to the task that handles the area of its largest partner, or its own area if it is larger.
+    """
+    described = vertices.select("node_id", F.struct("load", "cell", "fragment"))
+    for end in ("src", "dst"):
+        between_cells = between_cells.join(described.toDF(end, f"{end}_side"), end)
+    sides = F.expr("array(struct(src_side as own, dst_side as other), struct(dst_side as own, src_side as other))")
+    links = between_cells.select(F.inline(sides)).groupBy("own", "other").count()
+    merged = (
+        top_per_group(links, ["own"], [F.desc("count"), F.desc("other")], PARTNERS_CONSIDERED)
+        .groupBy("own.fragment", "own.load")
+        .agg(
+            F.max(F.greatest("own", "other")).cell.alias("area"),
+            F.collect_list(F.struct(F.col("other.fragment").alias("partner"), "count")).alias("links"),
+        )
+        .repartitionByRange(math.ceil(n_vertices / VERTICES_PER_MERGE_TASK), "area", "fragment")
+        .sortWithinPartitions("area", "fragment")
+        .withColumn("number", F.monotonically_increasing_id())
+        .mapInArrow(partial(_merge_greedily, max_vertices=max_vertices), "fragment long, cell long")
     )
-    return plan.rows, plan.metrics["n_cells"]
+    units = vertices.select(F.col("node_id").alias("unit"), "fragment", F.lit(1).alias("parts"))
+    return units.join(merged, "fragment").drop("fragment")
 
 
 def move_to_cells(rows: DataFrame, plan: DataFrame | None, column: str, vertex: Column) -> DataFrame:
     """Replace the unit in `column` by its cell. Without a plan there is one cell for everything."""
     if plan is None:
-        return rows.withColumn(column, F.lit(WHOLE_GLOBE).cast("long"))
-    parts = F.expr("shiftleft(1L, split_bits)")
+        return rows.withColumn(column, F.lit(0).cast("long"))
     return (
-        rows.join(plan.withColumnRenamed("unit", column), column)
-        .withColumn(column, F.col("box") * parts + F.pmod(F.xxhash64(vertex), parts))
+        rows.join(plan.select("unit", "cell", "parts").toDF(column, "first_part", "parts"), column)
+        .withColumn(column, F.col("first_part") + F.pmod(F.xxhash64(vertex), F.col("parts")))
         .select(rows.columns)
     )

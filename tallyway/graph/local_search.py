@@ -5,6 +5,7 @@ complex numbers by exactly these two keys.
 """
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -68,8 +69,10 @@ def grow_trees(
 
     np.minimum.at(labels, seeds, seed_labels)
     frontier = np.unique(seeds)
-    while len(frontier):
-        if goals is not None:
+    for step in count():
+        if not len(frontier):
+            break
+        if goals is not None and step % 4 == 0:
             limits = np.maximum.reduceat(labels.real[goals], first_goals)
         frontier = frontier[labels.real[frontier] <= limits[frontier // graph.size]]
         vertex = frontier % graph.size

@@ -18,10 +18,12 @@ a vertex like their full id sequences without spelling those out.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyway.graph.cell_tasks import (
     LABEL_SCHEMA,
@@ -31,7 +33,7 @@ from tallyway.graph.cell_tasks import (
     find_shortcuts,
     spread_labels,
 )
-from tallyway.graph.cells import move_to_cells, plan_cells
+from tallyway.graph.cells import move_to_cells, plan_boxes, plan_merges
 from tallyway.graph.frontier import frontier_routes, frontier_search
 from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import broadcast_if_small, task_count
@@ -50,7 +52,7 @@ _LABEL = ["search", "node_id", "cost", "tie"]
 class OverlayLimits:
     """Bounds on what one task gets. They change the speed, never the answers."""
 
-    cell_vertices: int = 2048  # on the lowest level; doubles with each level
+    cell_vertices: int = 2048  # doubles after each cut that shrinks the graph only a little
     max_cell_vertices: int = 16_384
     top_vertices: int = 4096  # a level this small becomes one cell
     max_top_arcs: int = 2_000_000  # a larger level that no cut shrinks is searched with joins
@@ -104,30 +106,36 @@ class Overlay:
             F.col("src_quad").alias("src_cell"),
             F.col("dst_quad").alias("dst_cell"),
         )
-        units = vertices.select(F.col("quad").alias("unit"))
-        n_vertices, cell_vertices, levels = units.count(), limits.cell_vertices, []
+        n_vertices, cell_vertices, levels = vertices.count(), limits.cell_vertices, []
+        plan_cells = partial(plan_boxes, vertices)
         while n_vertices > max(limits.top_vertices, cell_vertices):
-            plan, n_cells = plan_cells(units, cell_vertices, may_split=not levels)
-            placed = stage(_place(arcs, plan))
+            plan = stage(plan_cells(cell_vertices), cells=F.approx_count_distinct("cell") + F.sum(F.col("parts") - 1))
+            placed = stage(_place(arcs, plan.rows))
             gates = stage(_gates(placed.rows))
-            if gates.count <= limits.max_gate_share * n_vertices:
-                levels.append(Level(placed.rows, placed.count, n_cells, plan, gates.rows))
-                between_cells = placed.rows.where("src_cell != dst_cell")
-                arcs = between_cells.unionByName(_shortcuts(levels[-1], traced, limits))
-                units, n_vertices = gates.rows.select(F.col("cell").alias("unit")), gates.count
+            gate_share = gates.count / n_vertices
+            if gate_share < limits.max_gate_share:
+                levels.append(Level(placed.rows, placed.count, plan.metrics["cells"], plan.rows, gates.rows))
+                n_vertices, reduced = gates.count, _shortcuts(levels[-1], traced, len(levels) == 1, limits)
+                if n_vertices > limits.top_vertices:
+                    reduced = materialize(reduced)
+                between_cells = placed.rows.where("src_cell != dst_cell").select(*_ARC, "via")
+                arcs = between_cells.union(reduced.where("node_id is null").select(between_cells.columns))
+                arcs = arcs.withColumns({"src_cell": F.col("src"), "dst_cell": F.col("dst")})
+                plan_cells = partial(plan_merges, reduced.where("node_id is not null"), n_vertices, between_cells)
             elif cell_vertices >= limits.max_cell_vertices:
                 break
-            cell_vertices = min(2 * cell_vertices, limits.max_cell_vertices)
+            if gate_share > limits.max_gate_share / 3:
+                cell_vertices = min(2 * cell_vertices, limits.max_cell_vertices)
         top = stage(_place(arcs, None))
         return cls([*levels, Level(top.rows, top.count)], traced, limits)
 
-    def routes(self, pairs: DataFrame, slack: float = 0.0) -> DataFrame:
+    def routes(self, pairs: DataFrame, n_pairs: int, slack: float = 0.0) -> DataFrame:
         """The best route for each distinct `origin`, `target` pair that has one: `cost`, `tie` and `path`.
 
         `pairs` also has `origin_quad`, `target_quad` and `floor`, a known lower bound on the cost or 0. With
         `slack`, a request settles for a route that is provably within that share of the best.
         """
-        legs, traced = _first_legs(pairs), self.traced
+        legs, n_legs, traced = _first_legs(pairs), 2 * n_pairs, self.traced
         climbed = []
         for level in self.levels:
             if self._needs_joins(level):
@@ -138,16 +146,19 @@ class Overlay:
                 self._per_cell(
                     level,
                     placed,
+                    n_legs,
                     F.xxhash64(*_REQUEST),
-                    lambda key, rows, work: advance_requests(key, rows, work, traced, slack),
+                    lambda rows, work: advance_requests(rows, work, traced, slack),
                     LEG_SCHEMA,
                 ),
                 open_legs=F.count_if(~F.col("settled")),
             )
             climbed.append((level, legs, advanced.rows.where("settled").select(*_REQUEST, "cost", "tie", "via")))
-            if not advanced.metrics["open_legs"]:
+            if not (n_legs := advanced.metrics["open_legs"]):
                 break
-            legs = advanced.rows.where("not settled").drop("settled")
+            # A leg follows its gate into the next level's cell. A direct leg has none and follows its fragment.
+            legs = advanced.rows.where("not settled").withColumn("cell", F.coalesce("src", "dst", "fragment"))
+            legs = legs.drop("settled", "fragment")
 
         routes = None
         for level, legs, answers in reversed(climbed):
@@ -164,7 +175,7 @@ class Overlay:
         backward.
         """
 
-        def spread(level: Level, labels: DataFrame, gates_only: bool) -> DataFrame:
+        def spread(level: Level, labels: DataFrame, n_labels: int, gates_only: bool) -> DataFrame:
             if self._needs_joins(level):
                 arcs = level.arcs.select("src", "dst", "cost", "tie")
                 arcs = arcs.toDF("dst", "src", "cost", "tie") if reverse else arcs
@@ -172,28 +183,27 @@ class Overlay:
             return self._per_cell(
                 level,
                 labels,
+                n_labels,
                 F.xxhash64("search"),
-                lambda key, rows, work: spread_labels(key, rows, work, limit, reverse, gates_only),
+                lambda rows, work: spread_labels(rows, work, limit, reverse, gates_only),
                 LABEL_SCHEMA,
             )
 
-        labels = seeds.select(
-            F.col("quad").alias("cell"),
-            F.col("search").cast("long"),
-            "node_id",
-            *(F.col(name).cast("double") for name in ("cost", "tie")),
-        )
-        arriving = []
+        weights = (F.col(name).cast("double") for name in ("cost", "tie"))
+        climbing = stage(seeds.select(F.col("search").cast("long"), "node_id", *weights, F.col("quad").alias("cell")))
+        climbed = []
         for level in self.levels:
-            arriving.append(move_to_cells(labels, level.plan, "cell", F.col("node_id")))
+            own = move_to_cells(climbing.rows, level.plan, "cell", F.col("node_id"))
+            climbed.append((level, own, climbing.count))
             if level.gates is not None:
-                labels = materialize(spread(level, arriving[-1], gates_only=True))
-        for level, own in zip(reversed(self.levels), reversed(arriving)):
-            if level.gates is not None:
-                from_above = materialize(labels.select(_LABEL)).join(level.gates.select("node_id", "cell"), "node_id")
-                own = own.unionByName(from_above)
-            labels = spread(level, own, gates_only=False)
-        return labels.select(_LABEL)
+                climbing = stage(spread(level, own, climbing.count, gates_only=True).withColumn("cell", F.col("node_id")))
+
+        labels = spread(*climbed.pop(), gates_only=False)
+        for level, own, n_own in reversed(climbed):
+            above = stage(labels)
+            at_gates = above.rows.join(level.gates.select("node_id", "cell"), "node_id")
+            labels = spread(level, own.unionByName(at_gates), n_own + above.count, gates_only=False)
+        return labels
 
     def shortcuts(self) -> DataFrame:
         """The arcs of every level with its number in `level`. Level 0 is the graph itself."""
@@ -224,7 +234,9 @@ class Overlay:
     def _needs_joins(self, level: Level) -> bool:
         return level.plan is None and level.n_arcs > self.limits.max_top_arcs
 
-    def _per_cell(self, level: Level, work: DataFrame, search: Column, task: Callable, schema: str) -> DataFrame:
+    def _per_cell(
+        self, level: Level, work: DataFrame, n_rows: int, search: Column, task: Callable, schema: str
+    ) -> DataFrame:
         """Run `task` on each cell that has work. A busy cell is copied to several slices of its searches."""
         cores = work.sparkSession.sparkContext.defaultParallelism
         full_tasks = (F.approx_count_distinct(search, 0.1) + 1) / self.limits.searches_per_task
@@ -234,13 +246,15 @@ class Overlay:
             _copy_to_slices(level, slices),
             _with_slices(work, level, slices).withColumn("slice", F.pmod(search, F.col("slices"))),
         )
-        key = ["cell", "slice"]
-        rows, work = (_into_tasks(side.toDF(*side.columns).drop("slices"), level, key).groupBy(*key) for side in sides)
-        return rows.cogroup(work).applyInArrow(task, schema)
+        # Fresh column ids keep Spark from taking the two sides for a self-join.
+        rows, work = (_group_into_tasks(side.toDF(*side.columns), level.n_arcs + 10 * n_rows) for side in sides)
+        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+        return rows.cogroup(work).applyInArrow(lambda cell, share: task(cell, share) if len(share) else nothing, schema)
 
 
-def _into_tasks(rows: DataFrame, level: Level, key: list[str]) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession, level.n_arcs, ARCS_PER_PARTITION), *key)
+def _group_into_tasks(rows: DataFrame, work_in_arcs: int) -> GroupedData:
+    key = ["cell", "slice", "slices"]
+    return rows.repartition(task_count(rows.sparkSession, work_in_arcs, ARCS_PER_PARTITION), *key).groupBy(*key)
 
 
 def _with_slices(rows: DataFrame, level: Level, slices: DataFrame) -> DataFrame:
@@ -278,16 +292,10 @@ def _gates(arcs: DataFrame) -> DataFrame:
     )
 
 
-def _shortcuts(level: Level, traced: bool, limits: OverlayLimits) -> DataFrame:
+def _shortcuts(level: Level, traced: bool, is_lowest: bool, limits: OverlayLimits) -> DataFrame:
     slices = level.gates.groupBy("cell").agg(F.ceil(F.count("*") / limits.gates_per_task).alias("slices"))
-    key = ["cell", "slice", "slices"]
-    return (
-        _into_tasks(_copy_to_slices(level, slices), level, key)
-        .groupBy(*key)
-        .applyInArrow(lambda key, rows: find_shortcuts(key, rows, traced), SHORTCUT_SCHEMA)
-        .withColumn("src_cell", F.col("cell"))
-        .withColumnRenamed("cell", "dst_cell")
-    )
+    tasks = _group_into_tasks(_copy_to_slices(level, slices), level.n_arcs)
+    return tasks.applyInArrow(lambda key, rows: find_shortcuts(key, rows, traced, is_lowest), SHORTCUT_SCHEMA)
 
 
 def _first_legs(pairs: DataFrame) -> DataFrame:

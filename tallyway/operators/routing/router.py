@@ -10,7 +10,7 @@ from tallyway.functions.arrays import join_ids
 from tallyway.functions.geo import metres_between
 from tallyway.graph.overlay import Overlay, OverlayLimits
 from tallyway.operators.roads.network import RoadGraph, join_ends
-from tallyway.plans.scratch import materialize
+from tallyway.plans.scratch import stage
 from tallyway.plans.skew import hot_keys, salted_join
 
 # How routes are written: ids joined by the arrow, or the words for a request without a route.
@@ -51,7 +51,8 @@ class Router:
         """
         demand = requests.groupBy("src", "dst").agg(F.count("*").alias("demand"))
         pair = F.struct("src", "dst").alias("_pair")
-        pairs = materialize(join_ends(demand, self.vertices, "left")).select("*", pair)
+        staged = stage(join_ends(demand, self.vertices, "left"))
+        pairs = staged.rows.select("*", pair)
         searchable = pairs.dropna(subset=["src_quad", "dst_quad"]).select(
             F.col("src").alias("origin"),
             F.col("dst").alias("target"),
@@ -59,7 +60,7 @@ class Router:
             F.col("dst_quad").alias("target_quad"),
             (metres_between("src", "dst") if slack else F.lit(0.0)).alias("floor"),
         )
-        found = self.overlay.routes(searchable, slack).withColumnsRenamed({"origin": "src", "target": "dst"})
+        found = self.overlay.routes(searchable, staged.count, slack).withColumnsRenamed({"origin": "src", "target": "dst"})
         status = (
             F.when(F.isnull("dst_quad"), "unknown_dst")
             .when(F.isnull("src_quad"), "unknown_src")
@@ -79,7 +80,7 @@ class Router:
         if "tie" not in starts.columns:
             starts = starts.withColumn("tie", F.lit(0))
         seeds = starts.join(self.vertices.select("node_id", "quad"), "node_id").withColumn("cost", F.lit(0))
-        return self.overlay.distances(materialize(seeds), limit, reverse)
+        return self.overlay.distances(seeds, limit, reverse)
 
     def save(self, path: str) -> None:
         """Store the router in a new folder, so that later batches need neither the map nor a rebuild."""

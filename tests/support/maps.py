@@ -1,5 +1,6 @@
 """Made-up maps, each as a Spark graph and as a plain one."""
 
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -36,3 +37,13 @@ def tangle(size: int, roads: int, seed: int = 0, one_way_share: float = 0.5) ->
     nodes = [(id_, *((random.random(), random.random()) if id_ % 3 else (0.5, 0.5))) for id_ in range(size)]
     ways = [(random.sample(range(size), 2), ONE_WAY if random.random() < one_way_share else ROAD) for _ in range(roads)]
     return nodes, ways
+
+
+def patchy_grid(side: int, seed: int = 0) -> tuple[list[tuple], list[tuple]]:
+    """A grid with gaps, mostly one-way, in which a few nodes have wrong coordinates far away."""
+    random = Random(seed)
+    ids = dict(zip(product(range(side), repeat=2), random.sample(range(side * side), side * side)))
+    nodes = [(id_, *((0.002 * i, 0.002 * j) if random.random() > 0.03 else (0.0, 50.0))) for (i, j), id_ in ids.items()]
+    streets = [[id_, ids[i + a, j + b]] for (i, j), id_ in ids.items() for a, b in ((0, 1), (1, 0)) if (i + a, j + b) in ids]
+    kept = random.sample(streets, len(streets) * 4 // 5)
+    return nodes, [(random.sample(ends, 2), random.choice([ROAD, ONE_WAY, ONE_WAY])) for ends in kept]

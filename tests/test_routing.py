@@ -13,7 +13,7 @@ from tallyway.queries.routes import route_shortcut_index
 from tests.support import plain
 from tests.support.awkward import ONE_WAY, ROAD
 from tests.support.compare import assert_same_rows, close
-from tests.support.maps import both_graphs, street_grids, tangle
+from tests.support.maps import both_graphs, patchy_grid, street_grids, tangle
 
 TINY = OverlayLimits(cell_vertices=48, top_vertices=8, max_gate_share=0.95, gates_per_task=8, searches_per_task=16)
 
@@ -59,6 +59,14 @@ def test_ties_go_to_fewest_edges_then_smallest_ids_across_levels(spark, grids):
     assert_canonical_routes(spark, router, expected, random_pairs(expected, 300), weight)
 
 
+def test_short_trips_are_exact_among_one_way_streets_and_misplaced_nodes(spark, tmp_path):
+    graph, expected = both_graphs(spark, tmp_path, *patchy_grid(30))
+    cost, weight = in_whole_units(expected, 100)
+    router = Router.build(graph, cost, limits=TINY)
+    nearby = [(src, max(plain.flood(src, expected.exits, 6))) for src in expected.exits]
+    assert_canonical_routes(spark, router, expected, sorted({*nearby, *random_pairs(expected, 50)}), weight)
+
+
 def test_a_stored_router_gives_exact_lengths(spark, grids, deep_router, tmp_path):
     expected = grids[1]
     deep_router.save(str(tmp_path / "index"))
