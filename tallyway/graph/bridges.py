@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyway.graph.groups import LINKS_PER_TASK, both_ways, contract, merge_groups
 from tallyway.graph.local_groups import bridgeless_groups, linked_groups
 from tallyway.graph.overlay import Overlay
+from tallyway.graph.searches import find_distances
 from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import splittable
 
@@ -64,7 +65,7 @@ def _bridges_by_marks(groups: DataFrame, links: DataFrame, links_per_task: int)
     roots = components.where("node_id = group").select(
         "node_id", F.col("group_quad").alias("quad"), *(F.lit(0).alias(name) for name in ("search", "cost", "tie"))
     )
-    depths = materialize(Overlay.build(groups, hops, traced=False).distances(roots)).select("node_id", "cost")
+    depths = materialize(find_distances(Overlay.build(groups, hops, traced=False), roots).select("node_id", "cost"))
     for end in ("src", "dst"):
         links = links.join(depths.toDF(end, f"{end}_depth"), end)
     downward = F.col("src_depth") < F.col("dst_depth")

@@ -1,4 +1,4 @@
-"""What one Spark task does with one cell of an overlay; see `overlay` for the terms.
+"""What one Spark task does with one cell of an overlay; see `overlay` and `searches` for the terms.
 
 Every task gets the cell's rows: its inner arcs, and its gates as rows with a null `dst`.
 """
@@ -15,6 +15,8 @@ SHORTCUT_SCHEMA = f"{_ARC_SCHEMA}, node_id long, fragment long, load long, cell
 LEG_SCHEMA = f"origin long, target long, floor double, fragment long, settled boolean, {_ARC_SCHEMA}"
 LABEL_SCHEMA = "search long, node_id long, cost double, tie double"
 
+LEGS_PER_BATCH = 1 << 20
+
 _NOTHING = np.empty(0, np.int64)
 
 
@@ -130,57 +132,71 @@ def find_shortcuts(key: tuple, rows: pa.Table, traced: bool, is_box: bool) -> pa
 
     fragments = cell.fragments()[cell.gates] if is_box else np.full(len(cell.gates), name)
     _, which, loads = np.unique(fragments, return_inverse=True, return_counts=True)
-    gates = pa.table(
-        {"node_id": cell.ids[cell.gates], "fragment": fragments, "load": loads[which], "cell": np.full(len(which), name)}
-    )
-    own_gates = gates.take(np.arange(slice_no, len(gates), slices))
-    return pa.concat_tables([shortcuts, own_gates], promote_options="default")
-
-
-def advance_requests(rows: pa.Table, legs: pa.Table, traced: bool, slack: float) -> pa.Table:
-    """Settle the requests that cannot gain by leaving the cell, and extend the others' legs to its gates."""
-    cell = _Cell(rows, legs)
-    requests = (
-        legs.select(["origin", "target", "floor"])
-        .append_column("leaves", legs["src"].is_null())
-        .append_column("arrives", legs["dst"].is_null())
-        .group_by(["origin", "target", "floor"], use_threads=False)
-        .aggregate([("leaves", "any"), ("arrives", "any")])
-    )
-    origin, target = cell.origin_number(_values(requests, "origin")), cell.target_number(_values(requests, "target"))
-    leaves, arrives = requests["leaves_any"].to_numpy(), requests["arrives_any"].to_numpy()
-
-    requests = requests.append_column("fragment", [cell.fragments()[np.where(leaves, origin, target)]])
-
-    def with_requests(arcs: pa.Table, owners: np.ndarray, settled: bool) -> pa.Table:
-        heading = requests.select(["origin", "target", "floor", "fragment"]).take(owners)
-        columns = [*heading.columns, np.full(len(owners), settled), *arcs.columns]
-        return pa.table(columns, names=[*heading.column_names, "settled", *arcs.column_names])
-
-    way_out = grow_trees(cell.backward, 1, cell.gates, cell.exit_costs).labels.real[origin]
-    way_in = grow_trees(cell.forward, 1, cell.gates, cell.entry_costs).labels.real[target]
-    good_enough = (1 + slack) * np.maximum(way_out + way_in, _values(requests, "floor"))
-
-    local = np.flatnonzero(leaves & arrives)
-    inside = cell.paths(origin[local], target[local], _NOTHING)
-    final = inside.labels.real < good_enough[local[inside.pairs]]
-    answered = local[inside.pairs[final]]
-    answers = with_requests(cell.as_arcs(inside, traced).filter(final), answered, settled=True)
-
-    is_open = ~(leaves & np.isinf(way_out)) & ~(arrives & np.isinf(way_in))
-    is_open[answered] = False
-    outbound, exits = (grid.ravel() for grid in np.meshgrid(np.flatnonzero(is_open & leaves), cell.gates))
-    inbound, entries = (grid.ravel() for grid in np.meshgrid(np.flatnonzero(is_open & arrives), cell.gates))
-    direct = local[is_open[local]]
+    gates = pa.table({"node_id": cell.ids[cell.gates], "fragment": fragments, "load": loads[which]})
+    gates = gates.append_column("cell", pa.repeat(key[0], len(gates))).take(np.arange(slice_no, len(gates), slices))
+    return pa.concat_tables([shortcuts, gates], promote_options="default")
+
+
+class _Requests:
+    """The requests of some legs. One `leaves` the cell if its origin is here and `arrives` if its target is."""
+
+    def __init__(self, cell: _Cell, legs: pa.Table):
+        heading = ["origin", "target", "floor"]
+        requests = (
+            legs.select(heading)
+            .append_column("leaves", legs["src"].is_null())
+            .append_column("arrives", legs["dst"].is_null())
+            .group_by(heading, use_threads=False)
+            .aggregate([("leaves", "any"), ("arrives", "any")])
+        )
+        self.leaves, self.arrives = requests["leaves_any"].to_numpy(), requests["arrives_any"].to_numpy()
+        self.origin = cell.origin_number(_values(requests, "origin"))
+        self.target = cell.target_number(_values(requests, "target"))
+        self.floor = _values(requests, "floor")
+        fragments = cell.fragments()[np.where(self.leaves, self.origin, self.target)]
+        self._headings = requests.select(heading).append_column("fragment", pa.array(fragments))
+
+    def as_legs(self, arcs: pa.Table, owners: np.ndarray, settled: bool) -> pa.Table:
+        """Rows of `LEG_SCHEMA` from arcs and the request that owns each."""
+        headings = self._headings.take(owners).append_column("settled", pa.repeat(settled, len(owners)))
+        return pa.table([*headings.columns, *arcs.columns], names=[*headings.column_names, *arcs.column_names])
+
+
+def _extend_to_gates(cell: _Cell, requests: _Requests, chosen: np.ndarray, traced: bool) -> pa.Table:
+    """The next level's legs of the `chosen` requests. Requests that share an end share its search."""
+    leaves, arrives = requests.leaves[chosen], requests.arrives[chosen]
+    outbound, exits = (grid.ravel() for grid in np.meshgrid(chosen[leaves], cell.gates))
+    inbound, entries = (grid.ravel() for grid in np.meshgrid(chosen[arrives], cell.gates))
+    direct = chosen[leaves & arrives]
     owners = np.concatenate([outbound, inbound, direct])
-    starts = np.concatenate([origin[outbound], entries, origin[direct]])
-    ends = np.concatenate([exits, target[inbound], target[direct]])
+    starts = np.concatenate([requests.origin[outbound], entries, requests.origin[direct]])
+    ends = np.concatenate([exits, requests.target[inbound], requests.target[direct]])
 
     wanted, pair_of_leg = np.unique(starts * cell.size + ends, return_inverse=True)
     paths = cell.paths(wanted // cell.size, wanted % cell.size, cell.gates)
     found = np.isin(pair_of_leg, paths.pairs)
-    extended = cell.as_arcs(paths, traced).take(np.searchsorted(paths.pairs, pair_of_leg[found]))
-    return pa.concat_tables([answers, with_requests(extended, owners[found], settled=False)])
+    arcs = cell.as_arcs(paths, traced).take(np.searchsorted(paths.pairs, pair_of_leg[found]))
+    return requests.as_legs(arcs, owners[found], settled=False)
+
+
+def advance_requests(rows: pa.Table, legs: pa.Table, traced: bool, slack: float) -> pa.Table:
+    """Settle the requests that cannot gain by leaving the cell, and extend the others' legs to its gates."""
+    cell = _Cell(rows, legs)
+    requests = _Requests(cell, legs)
+    way_out = grow_trees(cell.backward, 1, cell.gates, cell.exit_costs).labels.real[requests.origin]
+    way_in = grow_trees(cell.forward, 1, cell.gates, cell.entry_costs).labels.real[requests.target]
+    good_enough = (1 + slack) * np.maximum(way_out + way_in, requests.floor)
+
+    local = np.flatnonzero(requests.leaves & requests.arrives)
+    inside = cell.paths(requests.origin[local], requests.target[local], _NOTHING)
+    is_final = inside.labels.real < good_enough[local[inside.pairs]]
+    settled = local[inside.pairs[is_final]]
+    answers = requests.as_legs(cell.as_arcs(inside, traced).filter(is_final), settled, settled=True)
+
+    is_trapped = (requests.leaves & np.isinf(way_out)) | (requests.arrives & np.isinf(way_in))
+    going_on = np.setdiff1d(np.flatnonzero(~is_trapped), settled)
+    batches = np.array_split(going_on, 1 + len(going_on) * len(cell.gates) // LEGS_PER_BATCH)
+    return pa.concat_tables([answers, *(_extend_to_gates(cell, requests, batch, traced) for batch in batches)])
 
 
 def spread_labels(rows: pa.Table, seeds: pa.Table, limit: float, reverse: bool, gates_only: bool) -> pa.Table:

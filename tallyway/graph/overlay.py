@@ -1,14 +1,11 @@
-"""A multi-level shortcut index that answers shortest-path questions exactly in a few shuffles.
+"""A multi-level shortcut index, from which `searches` answers shortest-path questions in a few shuffles.
 
 The design follows Delling et al., "Customizable Route Planning" (2011).
 
 - The graph is cut into *cells* of bounded size. A *gate* is a vertex with an arc to or from another cell.
 - A *shortcut* stands for the best path between two gates inside a cell.
-- Gates, shortcuts and the arcs between cells form the next *level*, which is cut into larger cells. Each
+- Gates, shortcuts and the arcs between cells form the next *level*, which is cut into cells again. Each
   level is much smaller than the one below, and the last is a single cell.
-- A request climbs the levels as *legs*: its best paths from the origin to the gates around it (null `src`),
-  from the gates around the target to it (null `dst`), and straight from one to the other (both null). It
-  leaves as soon as no path through a gate can do better, so local requests never reach the top.
 
 Paths are ordered by `cost`, then `tie`, then their sequence of ids. An arc's `via` lists its inner vertices
 on the level below. `first_hop` and `turns`, the rank of the arc taken at each step there, order the arcs of
@@ -25,27 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyway.graph.cell_tasks import (
-    LABEL_SCHEMA,
-    LEG_SCHEMA,
-    SHORTCUT_SCHEMA,
-    advance_requests,
-    find_shortcuts,
-    spread_labels,
-)
+from tallyway.graph.cell_tasks import SHORTCUT_SCHEMA, find_shortcuts
 from tallyway.graph.cells import move_to_cells, plan_boxes, plan_merges
-from tallyway.graph.frontier import frontier_routes, frontier_search
 from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import broadcast_if_small, task_count
 
 # Weights are snapped to multiples of this. Sums up to 2**27 are then exact in any order, so equal paths
 # compare equal however the graph was cut.
 WEIGHT_STEP = 2.0**-26
-ARCS_PER_PARTITION = 100_000
 
-_ARC = ["src", "dst", "cost", "tie", "first_hop", "turns"]
-_REQUEST = ["origin", "target"]
-_LABEL = ["search", "node_id", "cost", "tie"]
+ARC = ["src", "dst", "cost", "tie", "first_hop", "turns"]
+ARCS_PER_PARTITION = 100_000
+WORK_ROWS_PER_PARTITION = 10_000
 
 
 @dataclass(frozen=True)
@@ -61,6 +49,9 @@ class OverlayLimits:
     searches_per_task: int = 2048
 
 
+DEFAULT_LIMITS = OverlayLimits()
+
+
 @dataclass(frozen=True)
 class Level:
     """The arcs of one level with their `src_cell` and `dst_cell`. The top level has no plan and no gates."""
@@ -73,12 +64,16 @@ class Level:
 
     def cell_rows(self) -> DataFrame:
         """What the tasks need of each cell: its inner arcs and its gates."""
-        inner = self.arcs.where("src_cell = dst_cell").select(F.col("src_cell").alias("cell"), *_ARC)
-        no_cost = F.lit(None).cast("double")
+        inner = self.arcs.where("src_cell = dst_cell").select(F.col("src_cell").alias("cell"), *ARC)
         if self.gates is None:
-            return inner.withColumns({"exit_cost": no_cost, "entry_cost": no_cost})
+            return inner.withColumns(dict.fromkeys(["exit_cost", "entry_cost"], F.lit(None).cast("double")))
         return inner.unionByName(self.gates.withColumnRenamed("node_id", "src"), allowMissingColumns=True)
 
+    def sliced_cells(self, slices: DataFrame) -> DataFrame:
+        """The rows of the cells in `slices`, once for each `slice` of the cell."""
+        each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+        return self.cell_rows().join(broadcast_if_small(slices, self.n_cells), "cell").withColumn("slice", each_slice)
+
 
 @dataclass(frozen=True)
 class Overlay:
@@ -90,38 +85,22 @@ class Overlay:
 
     @classmethod
     def build(
-        cls, vertices: DataFrame, edges: DataFrame, traced: bool = True, limits: OverlayLimits = OverlayLimits()
+        cls, vertices: DataFrame, edges: DataFrame, traced: bool = True, limits: OverlayLimits = DEFAULT_LIMITS
     ) -> "Overlay":
         """Index a graph of `node_id`, `quad` vertices and distinct `src`, `dst` edges with their quads.
 
         Each edge has a `cost` and a `tie`. Neither may be negative, and one must be positive.
         """
-        arcs = edges.where("src != dst").select(
-            "src",
-            "dst",
-            *((F.rint(F.col(name) / WEIGHT_STEP) * WEIGHT_STEP).alias(name) for name in ("cost", "tie")),
-            F.col("dst").alias("first_hop"),
-            F.lit(b"").alias("turns"),
-            F.array().cast("array<long>").alias("via"),
-            F.col("src_quad").alias("src_cell"),
-            F.col("dst_quad").alias("dst_cell"),
-        )
-        n_vertices, cell_vertices, levels = vertices.count(), limits.cell_vertices, []
-        plan_cells = partial(plan_boxes, vertices)
+        arcs, n_vertices, plan_cells = _lowest_arcs(edges), vertices.count(), partial(plan_boxes, vertices)
+        levels, cell_vertices = [], limits.cell_vertices
         while n_vertices > max(limits.top_vertices, cell_vertices):
-            plan = stage(plan_cells(cell_vertices), cells=F.approx_count_distinct("cell") + F.sum(F.col("parts") - 1))
-            placed = stage(_place(arcs, plan.rows))
-            gates = stage(_gates(placed.rows))
-            gate_share = gates.count / n_vertices
+            level, n_gates = _cut(arcs, plan_cells(cell_vertices))
+            gate_share = n_gates / n_vertices
             if gate_share < limits.max_gate_share:
-                levels.append(Level(placed.rows, placed.count, plan.metrics["cells"], plan.rows, gates.rows))
-                n_vertices, reduced = gates.count, _shortcuts(levels[-1], traced, len(levels) == 1, limits)
-                if n_vertices > limits.top_vertices:
-                    reduced = materialize(reduced)
-                between_cells = placed.rows.where("src_cell != dst_cell").select(*_ARC, "via")
-                arcs = between_cells.union(reduced.where("node_id is null").select(between_cells.columns))
-                arcs = arcs.withColumns({"src_cell": F.col("src"), "dst_cell": F.col("dst")})
-                plan_cells = partial(plan_merges, reduced.where("node_id is not null"), n_vertices, between_cells)
+                reduced = _reduce_cells(level, traced, is_lowest=not levels, gates_per_task=limits.gates_per_task)
+                will_be_cut = n_gates > limits.top_vertices
+                arcs, plan_cells = _next_graph(level, materialize(reduced) if will_be_cut else reduced, n_gates)
+                levels, n_vertices = [*levels, level], n_gates
             elif cell_vertices >= limits.max_cell_vertices:
                 break
             if gate_share > limits.max_gate_share / 3:
@@ -129,83 +108,30 @@ class Overlay:
         top = stage(_place(arcs, None))
         return cls([*levels, Level(top.rows, top.count)], traced, limits)
 
-    def routes(self, pairs: DataFrame, n_pairs: int, slack: float = 0.0) -> DataFrame:
-        """The best route for each distinct `origin`, `target` pair that has one: `cost`, `tie` and `path`.
+    def needs_joins(self, level: Level) -> bool:
+        """Whether this is a top level too large for a task."""
+        return level.plan is None and level.n_arcs > self.limits.max_top_arcs
 
-        `pairs` also has `origin_quad`, `target_quad` and `floor`, a known lower bound on the cost or 0. With
-        `slack`, a request settles for a route that is provably within that share of the best.
-        """
-        legs, n_legs, traced = _first_legs(pairs), 2 * n_pairs, self.traced
-        climbed = []
-        for level in self.levels:
-            if self._needs_joins(level):
-                climbed.append((level, legs, materialize(frontier_routes(level.arcs.select(_ARC), legs))))
-                break
-            placed = move_to_cells(legs.drop("via"), level.plan, "cell", F.coalesce("src", "dst"))
-            advanced = stage(
-                self._per_cell(
-                    level,
-                    placed,
-                    n_legs,
-                    F.xxhash64(*_REQUEST),
-                    lambda rows, work: advance_requests(rows, work, traced, slack),
-                    LEG_SCHEMA,
-                ),
-                open_legs=F.count_if(~F.col("settled")),
-            )
-            climbed.append((level, legs, advanced.rows.where("settled").select(*_REQUEST, "cost", "tie", "via")))
-            if not (n_legs := advanced.metrics["open_legs"]):
-                break
-            # A leg follows its gate into the next level's cell. A direct leg has none and follows its fragment.
-            legs = advanced.rows.where("not settled").withColumn("cell", F.coalesce("src", "dst", "fragment"))
-            legs = legs.drop("settled", "fragment")
-
-        routes = None
-        for level, legs, answers in reversed(climbed):
-            routes = answers if routes is None else answers.unionByName(routes)
-            if traced and level is not self.levels[0]:
-                routes = _unpack(routes, level.arcs, legs)
-        return routes.withColumnRenamed("via", "path") if traced else routes.drop("via")
-
-    def distances(self, seeds: DataFrame, limit: float = math.inf, reverse: bool = False) -> DataFrame:
-        """For each `search`, the least `cost`, `tie` at every `node_id` that it reaches within `limit`.
-
-        A search starts from all its seeds at once; each has a `node_id`, `quad`, `cost` and `tie`. Labels
-        first climb from gate to gate and then descend into every cell. With `reverse`, arcs are followed
-        backward.
+    def per_cell(
+        self, level: Level, work: DataFrame, n_rows: int, search: Column, task: Callable, schema: str
+    ) -> DataFrame:
+        """Run `task` on each cell's rows together with those of the `n_rows` of `work` that name the `cell`.
+
+        A busy cell is copied to several slices, among which its work is divided by the hash `search`.
         """
+        spark = work.sparkSession
+        full_tasks = (F.approx_count_distinct(search, 0.1) + 1) / self.limits.searches_per_task
+        to_use_all_cores = F.least(16 * full_tasks, F.lit(2 * spark.sparkContext.defaultParallelism / level.n_cells))
+        slices = work.groupBy("cell").agg(F.ceil(F.greatest(full_tasks, to_use_all_cores)).alias("slices"))
+        shares = work.join(broadcast_if_small(slices, level.n_cells), "cell")
+        shares = shares.withColumn("slice", F.pmod(search, F.col("slices")))
 
-        def spread(level: Level, labels: DataFrame, n_labels: int, gates_only: bool) -> DataFrame:
-            if self._needs_joins(level):
-                arcs = level.arcs.select("src", "dst", "cost", "tie")
-                arcs = arcs.toDF("dst", "src", "cost", "tie") if reverse else arcs
-                return frontier_search(arcs, labels, lambda offers, _: offers.where(F.col("cost") <= limit))
-            return self._per_cell(
-                level,
-                labels,
-                n_labels,
-                F.xxhash64("search"),
-                lambda rows, work: spread_labels(rows, work, limit, reverse, gates_only),
-                LABEL_SCHEMA,
-            )
-
-        weights = (F.col(name).cast("double") for name in ("cost", "tie"))
-        climbing = stage(seeds.select(F.col("search").cast("long"), "node_id", *weights, F.col("quad").alias("cell")))
-        climbed = []
-        for level in self.levels:
-            own = move_to_cells(climbing.rows, level.plan, "cell", F.col("node_id"))
-            climbed.append((level, own, climbing.count))
-            if level.gates is not None:
-                climbing = stage(spread(level, own, climbing.count, gates_only=True).withColumn("cell", F.col("node_id")))
-
-        labels = spread(*climbed.pop(), gates_only=False)
-        for level, own, n_own in reversed(climbed):
-            above = stage(labels)
-            at_gates = above.rows.join(level.gates.select("node_id", "cell"), "node_id")
-            labels = spread(level, own.unionByName(at_gates), n_own + above.count, gates_only=False)
-        return labels
-
-    def shortcuts(self) -> DataFrame:
+        tasks = task_count(spark, level.n_arcs, ARCS_PER_PARTITION) + n_rows // WORK_ROWS_PER_PARTITION
+        paired = _by_slice(level.sliced_cells(slices), tasks).cogroup(_by_slice(shares, tasks))
+        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+        return paired.applyInArrow(lambda cell, share: task(cell, share) if len(share) else nothing, schema)
+
+    def all_arcs(self) -> DataFrame:
         """The arcs of every level with its number in `level`. Level 0 is the graph itself."""
         numbered = (level.arcs.withColumn("level", F.lit(number)) for number, level in enumerate(self.levels))
         return reduce(DataFrame.unionByName, numbered)
@@ -216,12 +142,12 @@ class Overlay:
             for name, table in (("arcs", level.arcs), ("plan", level.plan), ("gates", level.gates)):
                 if table is not None:
                     table.write.parquet(f"{path}/level-{number}/{name}")
-        spark = self.levels[0].arcs.sparkSession
-        sizes = F.lit([[level.n_arcs, level.n_cells] for level in self.levels]).alias("sizes")
-        spark.range(1, numPartitions=1).select(sizes, F.lit(self.traced).alias("traced")).write.json(f"{path}/levels")
+        sizes = F.lit([[level.n_arcs, level.n_cells] for level in self.levels])
+        one_row = self.levels[0].arcs.sparkSession.range(1, numPartitions=1)
+        one_row.select(sizes.alias("sizes"), F.lit(self.traced).alias("traced")).write.json(f"{path}/levels")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, limits: OverlayLimits = OverlayLimits()) -> "Overlay":
+    def load(cls, spark: SparkSession, path: str, limits: OverlayLimits = DEFAULT_LIMITS) -> "Overlay":
         """Read an index that `save` wrote."""
         sizes, traced = spark.read.json(f"{path}/levels", "sizes array<array<long>>, traced boolean").first()
         levels = []
@@ -231,39 +157,18 @@ class Overlay:
             levels.append(Level(n_arcs=n_arcs, n_cells=n_cells, **tables))
         return cls(levels, traced, limits)
 
-    def _needs_joins(self, level: Level) -> bool:
-        return level.plan is None and level.n_arcs > self.limits.max_top_arcs
 
-    def _per_cell(
-        self, level: Level, work: DataFrame, n_rows: int, search: Column, task: Callable, schema: str
-    ) -> DataFrame:
-        """Run `task` on each cell that has work. A busy cell is copied to several slices of its searches."""
-        cores = work.sparkSession.sparkContext.defaultParallelism
-        full_tasks = (F.approx_count_distinct(search, 0.1) + 1) / self.limits.searches_per_task
-        to_use_all_cores = F.least(16 * full_tasks, F.lit(2 * cores / level.n_cells))
-        slices = work.groupBy("cell").agg(F.ceil(F.greatest(full_tasks, to_use_all_cores)).alias("slices"))
-        sides = (
-            _copy_to_slices(level, slices),
-            _with_slices(work, level, slices).withColumn("slice", F.pmod(search, F.col("slices"))),
-        )
-        # Fresh column ids keep Spark from taking the two sides for a self-join.
-        rows, work = (_group_into_tasks(side.toDF(*side.columns), level.n_arcs + 10 * n_rows) for side in sides)
-        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
-        return rows.cogroup(work).applyInArrow(lambda cell, share: task(cell, share) if len(share) else nothing, schema)
-
-
-def _group_into_tasks(rows: DataFrame, work_in_arcs: int) -> GroupedData:
-    key = ["cell", "slice", "slices"]
-    return rows.repartition(task_count(rows.sparkSession, work_in_arcs, ARCS_PER_PARTITION), *key).groupBy(*key)
-
-
-def _with_slices(rows: DataFrame, level: Level, slices: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(slices, level.n_cells), "cell")
-
-
-def _copy_to_slices(level: Level, slices: DataFrame) -> DataFrame:
-    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    return _with_slices(level.cell_rows(), level, slices).withColumn("slice", each_slice)
+def _lowest_arcs(edges: DataFrame) -> DataFrame:
+    return edges.where("src != dst").select(
+        "src",
+        "dst",
+        *((F.rint(F.col(name) / WEIGHT_STEP) * WEIGHT_STEP).alias(name) for name in ("cost", "tie")),
+        F.col("dst").alias("first_hop"),
+        F.lit(b"").alias("turns"),
+        F.array().cast("array<long>").alias("via"),
+        F.col("src_quad").alias("src_cell"),
+        F.col("dst_quad").alias("dst_cell"),
+    )
 
 
 def _place(arcs: DataFrame, plan: DataFrame | None) -> DataFrame:
@@ -292,51 +197,32 @@ def _gates(arcs: DataFrame) -> DataFrame:
     )
 
 
-def _shortcuts(level: Level, traced: bool, is_lowest: bool, limits: OverlayLimits) -> DataFrame:
-    slices = level.gates.groupBy("cell").agg(F.ceil(F.count("*") / limits.gates_per_task).alias("slices"))
-    tasks = _group_into_tasks(_copy_to_slices(level, slices), level.n_arcs)
-    return tasks.applyInArrow(lambda key, rows: find_shortcuts(key, rows, traced, is_lowest), SHORTCUT_SCHEMA)
+def _cut(arcs: DataFrame, plan: DataFrame) -> tuple[Level, int]:
+    """The level that a plan of cells makes of a graph, and its number of gates."""
+    cells = stage(plan, number=F.approx_count_distinct("cell") + F.sum(F.col("parts") - 1))
+    placed = stage(_place(arcs, cells.rows))
+    gates = stage(_gates(placed.rows))
+    return Level(placed.rows, placed.count, cells.metrics["number"], cells.rows, gates.rows), gates.count
 
 
-def _first_legs(pairs: DataFrame) -> DataFrame:
-    """Two legs of no cost per request: onto the origin's vertex and off the target's."""
-    nowhere = F.lit(None).cast("long")
-    halves = F.array(
-        F.struct(F.col("origin_quad").alias("cell"), nowhere.alias("src"), F.col("origin").alias("dst")),
-        F.struct(F.col("target_quad").alias("cell"), F.col("target").alias("src"), nowhere.alias("dst")),
-    )
-    return pairs.select(*_REQUEST, "floor", F.inline(halves)).withColumns(
-        {
-            "cost": F.lit(0.0),
-            "tie": F.lit(0.0),
-            "first_hop": F.lit(0).cast("long"),
-            "turns": F.lit(b""),
-            "via": F.array().cast("array<long>"),
-        }
-    )
+def _by_slice(rows: DataFrame, tasks: int) -> GroupedData:
+    key = ["cell", "slice", "slices"]
+    # Fresh column ids keep Spark from taking the two sides of a cogroup for a self-join.
+    return rows.toDF(*rows.columns).repartition(tasks, *key).groupBy(*key)
 
 
-def _unpack(routes: DataFrame, arcs: DataFrame, legs: DataFrame) -> DataFrame:
-    """Rewrite the `via` of routes from one level's vertices to those of the level below."""
-    nowhere = F.lit(None).cast("long")
+def _reduce_cells(level: Level, traced: bool, is_lowest: bool, gates_per_task: int) -> DataFrame:
+    """The rows of `find_shortcuts` for every cell that has gates."""
+    slices = level.gates.groupBy("cell").agg(F.ceil(F.count("*") / gates_per_task).alias("slices"))
+    tasks = task_count(level.arcs.sparkSession, level.n_arcs, ARCS_PER_PARTITION)
+    cells = _by_slice(level.sliced_cells(slices), tasks)
+    return cells.applyInArrow(lambda key, rows: find_shortcuts(key, rows, traced, is_lowest), SHORTCUT_SCHEMA)
 
-    def hop_key(src: Column, dst: Column) -> Column:
-        # Legs belong to one request; all other arcs are shared.
-        is_leg = F.isnull(src) | F.isnull(dst)
-        return F.array(src, dst, *(F.when(is_leg, F.col(name)) for name in _REQUEST)).alias("hop")
 
-    ends = F.arrays_zip(F.array_prepend("via", nowhere).alias("src"), F.col("via").alias("dst"))
-    hops = routes.select(*_REQUEST, "cost", "tie", F.posexplode(ends).alias("place", "ends")).select(
-        *_REQUEST, "cost", "tie", "place", hop_key(F.col("ends.src"), F.col("ends.dst"))
-    )
-    pieces = (
-        legs.select(*_REQUEST, "src", "dst", "via")
-        .unionByName(arcs.select("src", "dst", "via"), allowMissingColumns=True)
-        .select(hop_key(F.col("src"), F.col("dst")), F.array_append("via", F.col("dst")).alias("piece"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "piece")))
-    return (
-        hops.join(pieces, "hop")
-        .groupBy(*_REQUEST, "cost", "tie")
-        .agg(F.array_compact(F.flatten(in_order.piece)).alias("via"))
-    )
+def _next_graph(level: Level, reduced: DataFrame, n_gates: int) -> tuple[DataFrame, Callable[[int], DataFrame]]:
+    """The arcs of the level above, and a function that plans its cells for a given cell size."""
+    between_cells = level.arcs.where("src_cell != dst_cell").select(*ARC, "via")
+    shortcuts, gates = reduced.where("node_id is null"), reduced.where("node_id is not null")
+    arcs = between_cells.union(shortcuts.select(between_cells.columns))
+    unplaced = arcs.withColumns({"src_cell": F.col("src"), "dst_cell": F.col("dst")})
+    return unplaced, partial(plan_merges, gates, n_gates, between_cells)

@@ -7,7 +7,6 @@ large piece is split by what its best-connected vertex reaches and is reached by
 """
 
 import math
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,6 +24,7 @@ from tallyway.graph.groups import (
 )
 from tallyway.graph.local_groups import mutual_groups
 from tallyway.graph.overlay import Overlay, OverlayLimits
+from tallyway.graph.searches import find_distances
 from tallyway.plans.scratch import materialize, stage
 
 
@@ -33,12 +33,12 @@ def reach(arcs: DataFrame, pivots: DataFrame, links_per_task: int = LINKS_PER_TA
 
     `pivots` has `node_id` and `quad`.
     """
-    limits = replace(OverlayLimits(), top_vertices=links_per_task // 4)
+    limits = OverlayLimits(top_vertices=links_per_task // 4)
     hops = arcs.withColumns({"cost": F.lit(1), "tie": F.lit(0)})
     vertices = ends_of(arcs).union(pivots.select("node_id", "quad"))
     overlay = Overlay.build(vertices, hops, traced=False, limits=limits)
     seeds = pivots.withColumns({name: F.lit(0) for name in ("search", "cost", "tie")})
-    found = (overlay.distances(seeds, reverse=up).select("node_id", F.lit(up).alias("up")) for up in (False, True))
+    found = (find_distances(overlay, seeds, reverse=up).withColumn("up", F.lit(up)) for up in (False, True))
     return (
         reduce(DataFrame.union, found)
         .groupBy("node_id")
@@ -53,12 +53,12 @@ def _take_apart(arcs: DataFrame, n_arcs: int, links_per_task: int) -> tuple[Data
     )
     placed = materialize(arcs.join(pieces.withColumnRenamed("node_id", "src"), "src"))
     degrees = placed.groupBy("piece", "src", "src_quad").agg(F.count("*").alias("degree"))
-    candidate = F.struct("degree", F.xxhash64("src"), F.col("src").alias("group"), F.col("src_quad").alias("group_quad"))
+    candidate = F.struct("degree", F.xxhash64("src"), "src", "src_quad")
     large = materialize(
         degrees.groupBy("piece")
         .agg(F.sum("degree").alias("size"), F.max(candidate).alias("pivot"))
         .where(F.col("size") > links_per_task)
-        .select("piece", "pivot.group", "pivot.group_quad")
+        .select("piece", F.col("pivot.src").alias("group"), F.col("pivot.src_quad").alias("group_quad"))
     )
     small = placed.join(large, "piece", "left_anti").repartition(math.ceil(2 * n_arcs / links_per_task), "piece")
     solved = group_within_partitions(small, mutual_groups).drop("visitor")

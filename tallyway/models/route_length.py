@@ -1,6 +1,6 @@
 """How road distance follows straight-line distance, for quoting trips without a search."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.geo import metres_between
@@ -13,6 +13,7 @@ def fit_route_length(graph: RoadGraph, requests: DataFrame) -> DataFrame:
     """One row with the least-squares line of log road metres on log straight metres, and its `rmse`.
 
     It is fitted to the `n_pairs` distinct requested pairs that have a route and lie a metre or more apart.
+    A trip is then quoted as `exp(intercept) * straight ** slope` metres.
     """
     pairs = join_ends(requests.select("src", "dst").distinct(), graph.vertices)
     pairs = pairs.select("src", "dst", metres_between("src", "dst").alias("straight")).where("straight >= 1")
@@ -26,8 +27,3 @@ def fit_route_length(graph: RoadGraph, requests: DataFrame) -> DataFrame:
         (F.avg(y) - slope * F.avg(x)).alias("intercept"),
         F.sqrt(F.abs(unexplained)).alias("rmse"),
     )
-
-
-def quoted_metres(straight_metres: Column, slope: float, intercept: float) -> Column:
-    """The road distance that a fitted line predicts."""
-    return F.exp(F.lit(intercept)) * F.pow(straight_metres, slope)

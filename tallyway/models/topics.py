@@ -1,6 +1,6 @@
 """Topics of files, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyway.operators.words.counting import top_k, word_count
-from tallyway.plans.scratch import materialize, stage
-from tallyway.plans.skew import task_count
+from tallyway.plans.scratch import Staged, materialize, stage
+from tallyway.plans.skew import spread_over_cores
 
-FILES_PER_UPDATE = 50_000
+FILES_PER_CORE = 100
 LABEL_WORDS = 10
 
 
@@ -22,20 +22,37 @@ def _sparse_vector(entries: Column, size: int) -> Column:
     return F.from_json(F.to_json(F.struct(vector.alias("v"))), StructType().add("v", VectorUDT())).v
 
 
+def _file_vectors(counts: DataFrame, vocabulary: Staged) -> DataFrame:
+    """Words are counted before they are gathered, so a file of any length is one vector of bounded size."""
+    known = spread_over_cores(counts.join(F.broadcast(vocabulary.rows), "word"), "file_id")
+    entries = F.sort_array(F.collect_list(F.struct("term", "cnt")))
+    return known.groupBy("file_id").agg(_sparse_vector(entries, vocabulary.count).alias("features"))
+
+
+def _topic_labels(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
+    return (
+        model.describeTopics(LABEL_WORDS)
+        .select(F.col("topic").alias("topic_no"), F.posexplode("termIndices").alias("rank", "term"))
+        .join(vocabulary, "term")
+        .groupBy("topic_no")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word"))).word, " ").alias("top_words"))
+    )
+
+
 def file_topics(
     lines: DataFrame,
     stop_words: DataFrame,
     n_topics: int = 12,
-    vocabulary_size: int = 20_000,
-    iterations: int = 30,
+    vocabulary_size: int = 5000,
+    iterations: int = 20,
     seed: int = 0,
 ) -> DataFrame:
     """One row per file and `topic_no`, with the topic's `weight` in the file and its `top_words`.
 
     The model's vocabulary is the words found in the most files, apart from those in only one file or in
-    more than half of them, which tell files apart too well or not at all. Words are counted before they are
-    gathered, so a file of any length becomes one vector of bounded size. A file's weights sum to 1, and are
-    even if it has none of the vocabulary.
+    more than half of them, which say nothing about topics. It is learned online, from a fresh random batch
+    of files per iteration, and then applied to every file. A file's weights sum to 1, and are even if it
+    has none of the vocabulary.
     """
     files = stage(lines.select("file_id").distinct())
     counts = materialize(word_count(lines, "file_id", stop_words=stop_words))
@@ -43,32 +60,17 @@ def file_topics(
     vocabulary = stage(top_k(spread, vocabulary_size).select("word", (F.col("position") - 1).alias("term")))
     even = F.array_repeat(F.lit(1 / n_topics), n_topics)
     if not vocabulary.count:
-        return files.rows.select("file_id", F.posexplode(even).alias("topic_no", "weight"), F.lit("").alias("top_words"))
-
-    entries = F.sort_array(F.collect_list(F.struct("term", "cnt")))
-    vectors = (
-        counts.join(F.broadcast(vocabulary.rows), "word")
-        .repartition(task_count(lines.sparkSession, files.count, FILES_PER_UPDATE), "file_id")
-        .groupBy("file_id")
-        .agg(_sparse_vector(entries, vocabulary.count).alias("features"))
-    )
-    vectors = materialize(vectors)
-    share_per_update = min(1.0, FILES_PER_UPDATE / files.count)
-    model = LDA(k=n_topics, maxIter=iterations, subsamplingRate=share_per_update, learningOffset=1.0, seed=seed).fit(
-        vectors
-    )
+        unlabelled = F.lit("").alias("top_words")
+        return files.rows.select("file_id", F.posexplode(even).alias("topic_no", "weight"), unlabelled)
 
-    labels = (
-        model.describeTopics(LABEL_WORDS)
-        .select(F.col("topic").alias("topic_no"), F.posexplode("termIndices").alias("rank", "term"))
-        .join(vocabulary.rows, "term")
-        .groupBy("topic_no")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word"))).word, " ").alias("top_words"))
-    )
+    vectors = materialize(_file_vectors(counts, vocabulary))
+    batch_share = min(1.0, FILES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism / files.count)
+    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
+    model = lda.fit(vectors)
     mixes = model.transform(vectors).select("file_id", vector_to_array("topicDistribution").alias("mix"))
     return (
         files.rows.join(mixes, "file_id", "left")
         .select("file_id", F.posexplode(F.coalesce("mix", even)).alias("topic_no", "weight"))
-        .join(F.broadcast(labels), "topic_no")
+        .join(F.broadcast(_topic_labels(model, vocabulary.rows)), "topic_no")
         .select("file_id", "topic_no", "weight", "top_words")
     )

@@ -34,6 +34,7 @@ def page_rank(graph: RoadGraph, iterations: int = 20, damping: float = 0.85) ->
         arriving = F.sum(F.col(f"age_{age - 1}") * F.coalesce("share", F.lit(0.0))).alias(f"age_{age}")
         wave = (
             wave.withColumnRenamed("node_id", "src")
+            .hint("shuffle_hash")
             .join(moves, "src")
             .groupBy(F.col("dst").alias("node_id"))
             .agg(*(F.max(F.when(stays, F.col(name))).alias(name) for name in ages), arriving)
@@ -69,6 +70,7 @@ def reach_counts(graph: RoadGraph, hops: int = 20, sketch_bits: int = 10) -> Dat
         sketches = (
             sketches.withColumnRenamed("node_id", "dst")
             .join(steps, "dst")
+            .hint("rebalance", "src")
             .groupBy(F.col("src").alias("node_id"))
             .agg(F.hll_union_agg("sketch").alias("sketch"))
         )

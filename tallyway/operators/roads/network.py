@@ -14,7 +14,7 @@ from tallyway.functions.arrays import first_of, last_of, length_of, with_success
 from tallyway.functions.geo import is_located, metres_between, quad_key
 from tallyway.functions.tags import first_value, has_key, has_tag
 from tallyway.plans.scratch import materialize
-from tallyway.plans.skew import splittable
+from tallyway.plans.skew import broadcast_if_small, splittable
 
 
 @dataclass(frozen=True)
@@ -172,7 +172,8 @@ def road_graph(nodes: DataFrame, ways: DataFrame, path: str | None = None) -> Ro
 
     edges = road_edges(ways)
     vertices = stored(road_vertices(nodes, edges), "vertices")
-    return RoadGraph(vertices, stored(weighted_edges(distinct_edges(edges), vertices), "edges"))
+    lookup = broadcast_if_small(vertices, vertices.count())
+    return RoadGraph(vertices, stored(weighted_edges(distinct_edges(edges), lookup), "edges"))
 
 
 def vertex_degrees(graph: RoadGraph) -> DataFrame:

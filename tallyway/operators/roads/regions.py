@@ -14,6 +14,7 @@ from tallyway.functions.geo import unit_vector
 from tallyway.operators.roads.connectivity import undirected_links
 from tallyway.operators.roads.network import RoadGraph, join_ends
 from tallyway.plans.scratch import materialize, stage
+from tallyway.plans.skew import broadcast_if_small, spread_over_cores
 
 MIN_REGIONS = 8
 CUT_POSITIONS = 7
@@ -22,85 +23,82 @@ CUT_POSITIONS = 7
 _DIRECTIONS = [(1, 0, 0), (0, 1, 0), (0, 0, 1), (1, 1, 1), (1, 1, -1), (1, -1, 1), (-1, 1, 1)]
 
 
-def _heights() -> Column:
-    """A vertex's height along each direction. A jitter below a centimetre separates vertices in one spot."""
-    point = unit_vector("lat", "lon")
-    jitter = F.xxhash64("node_id") * 2.0**-93
-    return F.array(*(sum((axis * part for axis, part in zip(point, normal)), jitter) for normal in _DIRECTIONS))
-
-
-def _best_cuts(vertices: DataFrame, links: DataFrame, parts: list[int], leeway: float) -> DataFrame:
-    """`direction` and `level` of the best cut of each `region` that is to have one of `parts` parts."""
-    offsets = [leeway * (2 * step / (CUT_POSITIONS - 1) - 1) for step in range(CUT_POSITIONS)]
-    levels = F.coalesce(
-        *(
-            F.percentile_approx(
-                F.when(F.col("parts") == k, F.col("height")), [k // 2 / k * (1 + offset) for offset in offsets], 1000
-            )
-            for k in parts
-        )
-    )
-    candidates = materialize(
+def _heights(prefix: str = "") -> Column:
+    """A point's height along each direction."""
+    along = (" + ".join(f"{part} * {prefix}{axis}" for part, axis in zip(normal, "xyz")) for normal in _DIRECTIONS)
+    return F.array(*map(F.expr, along))
+
+
+def _candidate_cuts(vertices: DataFrame, parts: set[int], leeway: float) -> DataFrame:
+    """The `levels` at which a `region` could be cut in each `direction`, for its number of `parts`."""
+    factors = [1 + leeway * (2 * step / (CUT_POSITIONS - 1) - 1) for step in range(CUT_POSITIONS)]
+
+    def levels(k: int) -> Column:
+        shares = [k // 2 / k * factor for factor in factors]
+        return F.percentile_approx(F.when(F.col("parts") == k, F.col("height")), shares, 1000)
+
+    return (
         vertices.where("parts > 1")
-        .select("region", "parts", F.posexplode("heights").alias("direction", "height"))
+        .select("region", "parts", F.posexplode(_heights()).alias("direction", "height"))
         .groupBy("region", "direction")
-        .agg(levels.alias("levels"))
-    )
-    spans = (
-        join_ends(links, vertices.drop("parts"))
-        .where("src_region = dst_region")
-        .select(
-            F.col("src_region").alias("region"),
-            F.posexplode(F.arrays_zip("src_heights", "dst_heights")).alias("direction", "span"),
-        )
+        .agg(F.coalesce(*map(levels, parts)).alias("levels"))
     )
 
+
+def _best_cuts(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """The `direction` and `level` that cross the fewest links of each `region`; ties go to the most even."""
+
     def crossings(step: int) -> Column:
         level = F.col("levels")[step]
-        return F.count_if((F.col("span.src_heights") <= level) != (F.col("span.dst_heights") <= level))
+        return F.count_if((F.col("span.src") > level) != (F.col("span.dst") > level))
 
     key = ["region", "direction"]
-    counts = spans.join(candidates, key).groupBy(*key).agg(F.array(*map(crossings, range(CUT_POSITIONS))).alias("n"))
-    crossed = F.coalesce(F.col("n")[F.col("step")], F.lit(0))
+    spans = F.arrays_zip(_heights("src_").alias("src"), _heights("dst_").alias("dst"))
+    counts = (
+        links.select("region", F.posexplode(spans).alias("direction", "span"))
+        .join(candidates, key)
+        .groupBy(*key)
+        .agg(F.array(*map(crossings, range(CUT_POSITIONS))).alias("crossings"))
+    )
+    crossed = F.coalesce(F.col("crossings")[F.col("step")], F.lit(0))
+    unevenness = F.abs(F.col("step") - CUT_POSITIONS // 2)
     return (
         candidates.join(counts, key, "left")
         .select("*", F.posexplode("levels").alias("step", "level"))
         .groupBy("region")
-        .agg(F.min(F.struct(crossed, F.abs(F.col("step") - CUT_POSITIONS // 2), "direction", "level")).alias("cut"))
+        .agg(F.min(F.struct(crossed, unevenness, "direction", "level")).alias("cut"))
         .select("region", "cut.direction", "cut.level")
     )
 
 
+def _halve(rows: DataFrame, cuts: DataFrame, *ends: str) -> DataFrame:
+    """Move vertices or links to their half of each cut region. A link that crosses the cut drops out."""
+    sides = [_heights(end)[F.col("direction")] > F.col("level") for end in ends]
+    above, lower_parts = sides[0], F.shiftright("parts", 1)
+    halves = {
+        "region": F.col("region") + F.when(above, lower_parts).otherwise(0),
+        "parts": F.when(~above, lower_parts).otherwise(F.col("parts") - lower_parts),
+    }
+    uncut = rows.join(cuts, "region", "left").where(above.eqNullSafe(sides[-1]))
+    return uncut.withColumns(halves).select(rows.columns)
+
+
 def balanced_regions(graph: RoadGraph, vertices_per_region: int = 8000, imbalance: float = 0.1) -> DataFrame:
     """Each vertex with its `region`, numbered from 0. Sizes stay within about `imbalance` of their mean."""
-    n_vertices = graph.vertices.count()
-    n_regions = max(1, min(MIN_REGIONS, n_vertices // 4), math.ceil(n_vertices / vertices_per_region))
+    # A jitter below a centimetre lets cuts pass between vertices in one spot.
+    jitter = F.xxhash64("node_id") * 2.0**-93
+    axes = [(value + jitter).alias(axis) for axis, value in zip("xyz", unit_vector("lat", "lon"))]
+    points = stage(spread_over_cores(graph.vertices.select("node_id", *axes), "node_id"))
+    n_regions = max(1, min(MIN_REGIONS, points.count // 4), math.ceil(points.count / vertices_per_region))
     depth = math.ceil(math.log2(n_regions))
-    start = [F.lit(0).alias("region"), F.lit(n_regions).alias("parts"), _heights().alias("heights")]
-    state = stage(graph.vertices.select("node_id", *start))
-    links = materialize(undirected_links(graph).select("src", "dst"))
-    parts = {n_regions}
+
+    undivided = {"region": F.lit(0), "parts": F.lit(n_regions)}
+    pairs = spread_over_cores(undirected_links(graph).select("src", "dst"), "src", "dst")
+    links = materialize(join_ends(pairs, points.rows).drop("src", "dst").withColumns(undivided))
+    vertices, parts = materialize(points.rows.withColumns(undivided)), {n_regions}
     for _ in range(depth):
-        cuts = materialize(_best_cuts(state.rows, links, sorted(parts - {1}), imbalance / depth))
-        lower_parts = F.shiftright("parts", 1)
-        above = F.col("heights")[F.col("direction")] > F.col("level")
-        halved = state.rows.join(cuts, "region", "left").withColumns(
-            {
-                "region": F.col("region") + F.when(above, lower_parts).otherwise(0),
-                "parts": F.when(~above, lower_parts).otherwise(F.col("parts") - lower_parts),
-            }
-        )
-        previous, state = state, stage(halved.select(state.rows.columns))
-        previous.discard()
-        parts = {half for k in parts - {1} for half in (k // 2, k - k // 2)}
-    return state.rows.select("node_id", "region")
-
-
-def describe_regions(graph: RoadGraph, regions: DataFrame) -> DataFrame:
-    """Per region: its vertices, the edges that start in it, and those of them that end in another region."""
-    edges = (
-        join_ends(graph.edges, regions)
-        .groupBy(F.col("src_region").alias("region"))
-        .agg(F.count("*").alias("n_edges"), F.count_if(F.col("src_region") != F.col("dst_region")).alias("n_leaving"))
-    )
-    return regions.groupBy("region").agg(F.count("*").alias("n_vertices")).join(edges, "region", "left").fillna(0)
+        candidates = materialize(_candidate_cuts(vertices, parts, imbalance / depth))
+        cuts = broadcast_if_small(materialize(_best_cuts(candidates, links)), n_regions)
+        vertices, links = _halve(vertices, cuts, ""), _halve(links, cuts, "src_", "dst_")
+        parts = {half for k in parts for half in (k // 2, k - k // 2)} - {1}
+    return vertices.select("node_id", "region")

@@ -89,6 +89,7 @@ def _corridors(pairs: DataFrame, edges: DataFrame, from_origin: DataFrame, to_ta
     bound = F.col("best") + F.col("detour") + MARGIN_METRES
     return (
         from_origin.join(pairs, "origin")
+        .where(F.col("so_far") <= bound)
         .join(to_target, ["target", "node_id"])
         .where(F.col("so_far") + F.col("to_go") <= bound)
         .select(*pairs.columns, "so_far", F.col("node_id").alias("src"))

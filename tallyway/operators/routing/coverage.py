@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.tags import has_tag
+from tallyway.graph.overlay import WEIGHT_STEP
 from tallyway.operators.roads.network import RoadGraph, join_ends
 from tallyway.operators.routing.router import Router
 from tallyway.plans.pairs import pair_grid
@@ -46,7 +47,7 @@ def nearest_depot(graph: RoadGraph, depots: DataFrame) -> DataFrame:
     """
     ranked = materialize(running_totals(depots.select("depot_id", "node_id"), [F.col("depot_id")], tie=F.lit(1)))
     # Edges need a positive tie weight. This one is so small that no route adds up to a whole rank.
-    router = Router.build(graph, tie=F.lit(2.0**-26), paths=False)
+    router = Router.build(graph, tie=F.lit(WEIGHT_STEP), paths=False)
     labels = router.distances(ranked.withColumn("search", F.lit(0))).withColumn("tie", F.floor("tie"))
     reached = labels.join(ranked.drop("node_id"), "tie").select("node_id", "depot_id", F.col("cost").alias("metres"))
     return graph.vertices.select("node_id").join(reached, "node_id", "left")
@@ -62,7 +63,7 @@ def catchments(graph: RoadGraph, stops: DataFrame, limits: Sequence[int] = CATCH
     stops = materialize(stops.select("node_id", F.col("node_id").alias("stop")))
     reached = Router.build(graph, paths=False).distances(stops.withColumnRenamed("stop", "search"), max(limits))
 
-    def summary(limit: int):
+    def summary(limit: int) -> Column:
         within = F.col("cost") <= limit
         return F.struct(
             F.lit(limit).alias("limit_metres"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.arrays import join_ids
 from tallyway.functions.geo import metres_between
-from tallyway.graph.overlay import Overlay, OverlayLimits
+from tallyway.graph.overlay import DEFAULT_LIMITS, Overlay, OverlayLimits
+from tallyway.graph.searches import find_distances, find_routes
 from tallyway.operators.roads.network import RoadGraph, join_ends
 from tallyway.plans.scratch import stage
 from tallyway.plans.skew import hot_keys, salted_join
@@ -32,7 +33,7 @@ class Router:
         cost: Column | None = None,
         tie: Column | None = None,
         paths: bool = True,
-        limits: OverlayLimits = OverlayLimits(),
+        limits: OverlayLimits = DEFAULT_LIMITS,
     ) -> "Router":
         """Index the graph. Routes minimise the sum of `cost`, then of `tie`, then their sequence of ids.
 
@@ -60,7 +61,8 @@ class Router:
             F.col("dst_quad").alias("target_quad"),
             (metres_between("src", "dst") if slack else F.lit(0.0)).alias("floor"),
         )
-        found = self.overlay.routes(searchable, staged.count, slack).withColumnsRenamed({"origin": "src", "target": "dst"})
+        found = find_routes(self.overlay, searchable, staged.count, slack)
+        found = found.withColumnsRenamed({"origin": "src", "target": "dst"})
         status = (
             F.when(F.isnull("dst_quad"), "unknown_dst")
             .when(F.isnull("src_quad"), "unknown_src")
@@ -80,7 +82,7 @@ class Router:
         if "tie" not in starts.columns:
             starts = starts.withColumn("tie", F.lit(0))
         seeds = starts.join(self.vertices.select("node_id", "quad"), "node_id").withColumn("cost", F.lit(0))
-        return self.overlay.distances(seeds, limit, reverse)
+        return find_distances(self.overlay, seeds, limit, reverse)
 
     def save(self, path: str) -> None:
         """Store the router in a new folder, so that later batches need neither the map nor a rebuild."""

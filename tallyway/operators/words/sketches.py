@@ -53,9 +53,10 @@ def frequent_words(lines: DataFrame, stop_words: DataFrame, share: float = 0.001
     """
     tracked = F.lit(math.ceil(12 / share))
     tokens = remove_stopwords(tokenize(lines.select("text")), stop_words).select("word", _shard())
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), tracked)
     summary = (
         tokens.groupBy("shard")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"), F.count("*").alias("n"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
         # A grouped aggregate gives no row for no input, where a global one would fail to combine nothing.
         .groupBy(F.isnotnull("shard"))
         .agg(
@@ -79,5 +80,5 @@ def shared_vocabulary(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
         .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
     )
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    return source_pairs(sketches).select(*PAIR, either.alias("union_words"), F.least(both, either).alias("shared_words"))
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")), either)
+    return source_pairs(sketches).select(*PAIR, either.alias("union_words"), both.alias("shared_words"))

@@ -51,8 +51,8 @@ def with_group_sum(rows: DataFrame, key: str, amount: Column, name: str, max_gro
 
 
 def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a table of a few numeric columns if its measured row count allows, else make it `splittable`."""
-    return F.broadcast(narrow) if row_count <= MAX_BROADCAST_ROWS else splittable(narrow)
+    """Broadcast a table of a few numeric columns if its measured row count allows, else shuffle both sides."""
+    return F.broadcast(narrow) if row_count <= MAX_BROADCAST_ROWS else splittable(narrow).hint("merge")
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
@@ -72,8 +72,8 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
 
 
-def spread_before_growth(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply, without letting adaptive execution merge the partitions."""
+def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition few rows ahead of much work, without letting adaptive execution merge the partitions."""
     spark = rows.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(partitions, *keys)

@@ -118,7 +118,8 @@ WITH tagged AS (
     SELECT 'node' AS kind, node_id AS id, unnest(tags) AS tag FROM map_nodes
     UNION SELECT 'way', way_id, unnest(tags) FROM map_ways),
 favourites AS (
-    SELECT kind, tag.k AS tag_key, tag.v AS top_value, count(*) AS n FROM tagged WHERE tag.v IS NOT NULL GROUP BY 1, 2, 3
+    SELECT kind, tag.k AS tag_key, tag.v AS top_value, count(*) AS n
+    FROM tagged WHERE tag.v IS NOT NULL GROUP BY 1, 2, 3
     QUALIFY row_number() OVER (PARTITION BY kind, tag_key ORDER BY n DESC, top_value DESC) = 1),
 by_key AS (
     SELECT kind, tag.k AS tag_key, count(DISTINCT id) AS n_elements, count(DISTINCT tag.v) AS n_values

@@ -28,7 +28,9 @@ def single_shortest_route(spark: SparkSession, folder: str) -> DataFrame:
     """Find the shortest route from the first depot to the second."""
     first_two = read_table(spark, folder, "depots").orderBy("depot_id").limit(2)
     request = first_two.agg(
-        F.min_by("node_id", "depot_id").alias("src"), F.max_by("node_id", "depot_id").alias("dst"), F.count("*").alias("n")
+        F.min_by("node_id", "depot_id").alias("src"),
+        F.max_by("node_id", "depot_id").alias("dst"),
+        F.count("*").alias("n"),
     )
     routes = router.route_batch(snapshot_graph(spark, folder), request.where("n = 2").drop("n"))
     return routes.withColumn("path", router.path_as_text())
@@ -55,7 +57,8 @@ def route_shortcut_index(spark: SparkSession, folder: str) -> DataFrame:
     """Store the shortcut index for later route batches and list its arcs, level by level."""
     path = scratch_path(spark, "route-index")
     router.Router.build(snapshot_graph(spark, folder)).save(path)
-    return router.Router.load(spark, path).overlay.shortcuts().select(
+    arcs = router.Router.load(spark, path).overlay.all_arcs()
+    return arcs.select(
         "level",
         "src",
         "dst",

@@ -73,7 +73,8 @@ class AppendTable(_SteppedTable):
             F.timestamp_micros(F.lit(micros).cast("long")).cast(step.schema[time_column].dataType)
             for micros in step.agg(*map(F.unix_micros, bounds)).first()
         )
-        return self.read().where(F.col(time_column).between(first, last)).join(step, [time_column, *other_keys], "left_semi")
+        in_range = self.read().where(F.col(time_column).between(first, last))
+        return in_range.join(step, [time_column, *other_keys], "left_semi")
 
 
 class KeyedTable(_SteppedTable):

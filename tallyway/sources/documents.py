@@ -92,4 +92,5 @@ def read_documents(
         .select(*_file_identity(), F.col("_metadata.file_block_start").alias("offset"), F.make_valid_utf8("value"))
         .toDF(*FILE, "offset", "value")
     )
-    return Documents(whole, records.mapInArrow(partial(_join_records, separator=separator, divide=divide), _PIECE_SCHEMA))
+    pieces = records.mapInArrow(partial(_join_records, separator=separator, divide=divide), _PIECE_SCHEMA)
+    return Documents(whole, pieces)

@@ -143,8 +143,7 @@ def _parse_pieces(pieces: DataFrame) -> DataFrame:
         .agg(F.min("piece").alias("piece"), rooted.alias("text"))
     )
     parsed = _parse_documents(middles.unionByName(seams.drop("seam")))
-    broken = parsed.where(F.isnotnull("reason")).groupBy(*FILE).agg(F.max("reason").alias("reason"))
-    broken = materialize(broken)
+    broken = materialize(parsed.where(F.isnotnull("reason")).groupBy(*FILE).agg(F.max("reason").alias("reason")))
     return parsed.join(broken, "file", "left_anti").unionByName(broken, allowMissingColumns=True)
 
 

@@ -34,13 +34,14 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, which may keep state."""
+        """The streaming part of the job. Set `keeps_state` if it has stateful operators."""
         return stream
 
     @abstractmethod
@@ -68,9 +69,9 @@ class StreamJob(ABC):
             logger.warning("%d rows came over %d hours out of arrival order and were ignored", dropped, MAX_DELAY_HOURS)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # Staging runs the stateful operators exactly once, even if `process` skips or rereads the batch.
         with short_lived_tables():
-            self.process(stage(batch, self.spark).rows, f"batch-{batch_id}")
+            # Staging runs the stateful operators exactly once, even if `process` skips or rereads the batch.
+            self.process(stage(batch, self.spark).rows if self.keeps_state else batch, f"batch-{batch_id}")
 
 
 class TimelyStreamJob(StreamJob):
@@ -80,6 +81,7 @@ class TimelyStreamJob(StreamJob):
     make Spark drop good rows, and lateness would depend on how the stream was cut into batches.
     """
 
+    keeps_state = True
     schema: str
     row_key: list[str]
     event_time: str

@@ -8,9 +8,12 @@ from pyspark.sql.types import StructType
 
 from tallyway import filesystem
 from tallyway.plans.scratch import scratch_path
+from tallyway.sources.tables import use_all_cores
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that appear at or below `folder`, oldest first."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
@@ -27,7 +30,7 @@ def replay(table: DataFrame, batches: int = 3) -> Iterator[DataFrame]:
     arrival = F.unix_micros("arrived_at")
     cuts = table.agg(F.percentile_approx(arrival, [part / batches for part in range(1, batches + 1)])).first()[0]
     part = sum(((arrival > cut).cast("int") for cut in (cuts or [])[:-1]), F.lit(0))
-    table.withColumn("part", part).write.partitionBy("part").parquet(waiting)
+    use_all_cores(table, long_rows=True).withColumn("part", part).write.partitionBy("part").parquet(waiting)
     for number in range(batches):
         if filesystem.exists(spark, f"{waiting}/part={number}"):
             filesystem.move(spark, f"{waiting}/part={number}", f"{inbox}/{number}")

@@ -24,6 +24,7 @@ class RunningWordCount(StreamJob):
     """Keeps each word's count over the whole stream. A batch writes only the words that it holds."""
 
     output_mode = "update"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -46,6 +47,7 @@ class RunningCommonWords(StreamJob):
     """
 
     output_mode = "update"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: DataFrame, k: int = RANKING_SIZE):
         super().__init__(spark, folder)
@@ -75,14 +77,14 @@ class DailyTopWords(TimelyStreamJob):
         super().__init__(spark, folder)
         self.stop_words, self.k = stop_words, k
         self.counts = AppendTable(spark, f"{folder}/counts", "written_on date, word string, cnt long")
-        self.rankings = KeyedTable(
-            spark, f"{folder}/rankings", "written_on date, position int, word string, cnt long", ["written_on", "position"]
-        )
+        ranking_schema = "written_on date, position int, word string, cnt long"
+        self.rankings = KeyedTable(spark, f"{folder}/rankings", ranking_schema, ["written_on", "position"])
 
     def count(self, timely: DataFrame, label: str) -> None:
         dated = timely.select(utc_date("written_at").alias("written_on"), "text")
         self.counts.append(word_count(dated, "written_on", stop_words=self.stop_words), label)
-        totals = self.counts.read_touched(label, "written_on").groupBy("written_on", "word").agg(F.sum("cnt").alias("cnt"))
+        touched_days = self.counts.read_touched(label, "written_on")
+        totals = touched_days.groupBy("written_on", "word").agg(F.sum("cnt").alias("cnt"))
         self.rankings.upsert(top_per_group(totals, ["written_on"], most_frequent_first(), self.k), label)
 
     def result(self) -> DataFrame:

@@ -51,7 +51,8 @@ def text_tables(random: Random) -> dict[str, list[tuple]]:
     lines += [(11, 1, None, None, None, None, START), (12, 1, 1, "beta", tied, START, START)]
     counts = [f"{random.choice(vocabulary)}\t{random.randint(-3, 40)}" for _ in range(200)]
     counts += [f"{word} 99" for word in ODD_WORDS[-2:]] + ["a 1 b +2\ra 007", "a 1 b", "a 1.0", "a", "", " ", None]
-    counts += [f"big {2**63 - 1}", f"big {2**63}", "big 5", "big -9", "a \N{ARABIC-INDIC DIGIT ONE}", "a 1\v", "a 1\x85"]
+    counts += [f"big {2**63 - 1}", f"big {2**63}", "big 5", "big -9"]
+    counts += ["a \N{ARABIC-INDIC DIGIT ONE}", "a 1\v", "a 1\x85"]
     spellings = "Hello, hello HELLO! (hello) it's --- İstanbul ΟΔΟΣ Straße 3.5% «été» "
     return {
         "text_lines": _with_repeats(lines, random),
@@ -90,9 +91,11 @@ def _snapshot(random: Random) -> tuple[list[tuple], list[tuple]]:
     ]
     nodes, ways = ([row for place in towns for row in place[part]] for part in (0, 1))
     nodes += [(number, 1.0 + number * 0.0005, 1.0 + number % 3 * 0.0007, None) for number in range(1, 30)]
-    nodes += [(40, None, 1.0, None), (41, math.nan, 1.0, [("amenity", "bank")]), (42, 91.0, 0.0, []), (43, 0.0, 181.0, None)]
+    nodes += [(40, None, 1.0, None), (41, math.nan, 1.0, [("amenity", "bank")])]
+    nodes += [(42, 91.0, 0.0, []), (43, 0.0, 181.0, None)]
     nodes += [(node_id, 0.01, 0.01, [("highway", "bus_stop")]) for node_id in (50, 51, 52, 0)]
-    nodes += [(53, 0.01, 0.01005, None), (54, 90.0, -170.0, [("amenity", None)]), (55, -45.0, -179.991, [("amenity", "x")])]
+    nodes += [(53, 0.01, 0.01005, None), (54, 90.0, -170.0, [("amenity", None)])]
+    nodes += [(55, -45.0, -179.991, [("amenity", "x")])]
     nodes += [(56, 20.0, 20.0, [("amenity", "x"), ("amenity", "x"), (None, "y"), None, ("highway", "bus_stop")])]
     ways += [
         ([100, 50, 51, 52, 0, 50, 2**33], ROAD),
@@ -140,7 +143,8 @@ def as_xml(nodes: list[tuple], ways: list[tuple]) -> str:
 
     body = [element("node", tag_elements(tags), id=id_, lat=lat, lon=lon) for id_, lat, lon, tags, *_ in nodes]
     for way_id, refs, tags, *_ in ways:
-        body.append(element("way", "".join(element("nd", ref=ref) for ref in refs or []) + tag_elements(tags), id=way_id))
+        ref_elements = "".join(element("nd", ref=ref) for ref in refs or [])
+        body.append(element("way", ref_elements + tag_elements(tags), id=way_id))
     return '<?xml version="1.0" encoding="UTF-8"?>\n<osm version="0.6">\n' + "".join(body) + "</osm>\n"
 
 
@@ -166,13 +170,15 @@ def map_tables(random: Random) -> dict[str, list[tuple]]:
     nodes, ways = _snapshot(random)
     ids = [node[0] for node in nodes]
     pairs = [(random.choice([100, *ids[:90]]), random.choice(ids)) for _ in range(120)]
-    pairs += [(100, 148)] * 30 + [(None, 100), (100, None), (None, None), (999, 998), (21, 21), (26, 26), (5, 110), (50, 0)]
-    pairs += [(-50, -35), (300, 308), (8, 10), (12, 13)]
+    pairs += [(100, 148)] * 30 + [(None, 100), (100, None), (None, None), (999, 998), (21, 21), (26, 26)]
+    pairs += [(5, 110), (50, 0), (-50, -35), (300, 308), (8, 10), (12, 13)]
     walks = [refs for _, refs, _, _ in ways if refs and None not in refs]
     saved = [(refs[0], refs[-1], " -> ".join(map(str, refs))) for refs in walks + [walk[::-1] for walk in walks]]
     saved += [(src, dst, "No path") for src, dst in pairs[-20:]]
-    saved += [(100, 100, line) for line in ("100", "+100", " 100", "100\n", "", None, "100 ->", "no path", "100 -> 999 -> 100")]
-    bodies = ["100 148\n148 100\n100 148\n", "100\n120 5\v110\f999 1 1 999", "src dst\n1 2", "1 2 # 3 4", "1 2 3", "1 2 3 x"]
+    odd_lines = ("100", "+100", " 100", "100\n", "", None, "100 ->", "no path", "100 -> 999 -> 100")
+    saved += [(100, 100, line) for line in odd_lines]
+    bodies = ["100 148\n148 100\n100 148\n", "100\n120 5\v110\f999 1 1 999", "src dst\n1 2", "1 2 # 3 4"]
+    bodies += ["1 2 3", "1 2 3 x"]
     bodies += [f"+1 -50 {2**63} 1", f"1 {2**63}", "", " \n", None, " ".join(f"{a} {b}" for a, b in pairs[:40])]
 
     def moved(lat, lon, tags):

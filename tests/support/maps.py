@@ -44,6 +44,6 @@ def patchy_grid(side: int, seed: int = 0) -> tuple[list[tuple], list[tuple]]:
     random = Random(seed)
     ids = dict(zip(product(range(side), repeat=2), random.sample(range(side * side), side * side)))
     nodes = [(id_, *((0.002 * i, 0.002 * j) if random.random() > 0.03 else (0.0, 50.0))) for (i, j), id_ in ids.items()]
-    streets = [[id_, ids[i + a, j + b]] for (i, j), id_ in ids.items() for a, b in ((0, 1), (1, 0)) if (i + a, j + b) in ids]
+    streets = [[ids[i, j], ids[there]] for i, j in ids for there in ((i, j + 1), (i + 1, j)) if there in ids]
     kept = random.sample(streets, len(streets) * 4 // 5)
     return nodes, [(random.sample(ends, 2), random.choice([ROAD, ONE_WAY, ONE_WAY])) for ends in kept]

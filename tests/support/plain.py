@@ -96,8 +96,12 @@ class Graph:
         for src, wanted in targets.items():
             best = self.search(src, weight, filter(self.exits.__contains__, wanted)) if src in self.exits else {}
             for dst in wanted:
-                failure = "unknown_dst" if dst not in self.exits else "unreachable" if src in self.exits else "unknown_src"
-                answers[src, dst] = ("ok", best[dst][0], best[dst][2]) if dst in best else (failure, None, None)
+                if dst in best:
+                    answers[src, dst] = "ok", best[dst][0], best[dst][2]
+                elif dst not in self.exits:
+                    answers[src, dst] = "unknown_dst", None, None
+                else:
+                    answers[src, dst] = "unreachable" if src in self.exits else "unknown_src", None, None
         return answers
 
     def cost_of(self, text: str, src: int, dst: int, weight: Callable | None = None) -> float:

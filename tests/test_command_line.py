@@ -147,7 +147,8 @@ def test_routes_from_an_index_follow_numeric_file_order(spark, run, tmp_path):
     assert run("routes-from-index", tmp_path / "index", tmp_path / "requests", tmp_path / "out", *rejected) == 0
     assert written(tmp_path / "out") == "7 -> 8\n7 -> 8\n3 -> 2\n"
     reports = spark.read.parquet(str(tmp_path / "rejected" / "*")).collect()
-    assert {Path(row.file).name: row.reason for row in reports} == {"cut.osm": "malformed", "11.txt": "missing_destination"}
+    reasons = {Path(row.file).name: row.reason for row in reports}
+    assert reasons == {"cut.osm": "malformed", "11.txt": "missing_destination"}
 
 
 def test_a_single_route_is_printed(run, tmp_path, capsys):

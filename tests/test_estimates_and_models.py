@@ -60,7 +60,8 @@ def test_segment_quantiles_have_the_right_rank(spark, folder):
             if a in spots and b in spots:
                 lengths["unknown" if road_class is None else road_class].append(plain.haversine(spots[a], spots[b]))
     rows = sorted(roads.approx_segment_length_quantiles(spark, folder).collect())
-    assert [row[:3] for row in rows] == [(c, pct, len(lengths[c])) for c in sorted(lengths) for pct in (1, 25, 50, 75, 99)]
+    expected = [(name, pct, len(lengths[name])) for name in sorted(lengths) for pct in (1, 25, 50, 75, 99)]
+    assert [row[:3] for row in rows] == expected
     for row in rows:
         ordered, n = sorted(lengths[row.road_class]), row.n_segments
         places = range(bisect_left(ordered, row.metres - 1e-6) + 1, bisect_right(ordered, row.metres + 1e-6) + 1)
@@ -155,8 +156,9 @@ def test_speed_limits_beat_the_class_median(spark, folder):
 def themed_folder(tmp_path_factory):
     """Made-up files that each draw their words from one of three themes."""
     random = Random(3)
+    themes = [[f"{letter}{number}" for number in range(25)] for letter in "abc"]
     lines = [
-        (file_id, line_no, 1, "s", " ".join(f"{'abc'[file_id % 3]}{random.randrange(25)}" for _ in range(12)), START, START)
+        (file_id, line_no, 1, "s", " ".join(random.choices(themes[file_id % 3], k=12)), START, START)
         for file_id in range(90)
         for line_no in range(10)
     ]

@@ -33,8 +33,9 @@ def test_pieces_add_up_to_the_file(spark, tmp_path):
 def test_map_files(spark, awkward_folder, tmp_path):
     first, second = (row["xml_text"] for row in load(awkward_folder, "map_files")[:2])
     hidden = '<!-- <node id="5555" lat="1" lon="1"/> --><![CDATA[<way id="5555"/>]]>'
-    # The last three files are damaged on purpose for the test.
-    texts = [first.replace("<node", f"{hidden}<node"), second, "<osm/>", first[:-900], first * 2, first.replace("</way>", "", 1)]
+    # This damage is made up for the test.
+    damaged = [first[:-900], first * 2, first.replace("</way>", "", 1)]
+    texts = [first.replace("<node", f"{hidden}<node"), second, "<osm/>", *damaged]
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.osm").write_bytes(text.encode())
     (tmp_path / "9.osm.gz").write_bytes(gzip.compress(second.encode()))

@@ -18,6 +18,8 @@ from tests.support import plain
 from tests.support.compare import assert_same_rows
 from tests.support.tables import load, run_sql
 
+ROAD_TRAITS = "way_id long, road_class string, stated_kmh int, traits array<string>"
+
 
 def evaluate(spark, *columns):
     return tuple(spark.range(1).select(*columns).first())
@@ -101,13 +103,13 @@ def test_there_are_no_more_clusters_than_distinct_points(spark, spots):
 
 
 def test_a_saved_speed_model_scores_later_roads(spark, tmp_path):
-    schema = "way_id long, road_class string, stated_kmh int, traits array<string>"
     roads = [(id_, "lane", 50 - 20 * (id_ % 3 == 0), ["gravel"] * (id_ % 3 == 0)) for id_ in range(200)]
-    SpeedModel.fit(spark.createDataFrame(roads, schema)).save(str(tmp_path))
-    later = spark.createDataFrame([(1, "lane", 30, ["gravel", "new"]), (2, "unseen", 50, []), (3, None, 50, [])], schema)
+    SpeedModel.fit(spark.createDataFrame(roads, ROAD_TRAITS)).save(str(tmp_path))
+    unseen = [(1, "lane", 30, ["gravel", "new"]), (2, "unseen", 50, []), (3, None, 50, [])]
+    later = spark.createDataFrame(unseen, ROAD_TRAITS)
     assert prediction_error(SpeedModel.load(spark, str(tmp_path)).predict(later)).first() == (3, 0.0)
 
 
 def test_speeds_are_null_without_any_stated_limit(spark):
-    roads = spark.createDataFrame([(1, "lane", None, [])], "way_id long, road_class string, stated_kmh int, traits array<string>")
+    roads = spark.createDataFrame([(1, "lane", None, [])], ROAD_TRAITS)
     assert SpeedModel.fit(roads).predict(roads).first().predicted_kmh is None

@@ -81,7 +81,8 @@ def test_pairwise_reports_use_only_equi_joins(spark, awkward_folder, capsys, que
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -123,7 +123,8 @@ def test_shortest_path_tree(spark, folder):
     origin = min(demand, key=lambda src: (-demand[src], src), default=None)
     best = graph.search(origin) if demand else {}
     tree = {row.node_id: row for row in routes.shortest_path_tree(spark, folder).collect()}
-    assert_same_rows([row[:3] for row in tree.values()], [(id_, origin, float(label[0])) for id_, label in best.items()])
+    expected = [(id_, origin, float(label[0])) for id_, label in best.items()]
+    assert_same_rows([row[:3] for row in tree.values()], expected)
     children = defaultdict(list)
     for row in tree.values():
         children[row.parent].append(row.node_id)

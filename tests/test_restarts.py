@@ -52,17 +52,17 @@ def table(spark, awkward_folder):
 
 
 @pytest.mark.parametrize(
-    ("job_class", "static", "source", "sql"),
+    ("job_class", "static", "sql"),
     [
-        pytest.param(RunningWordCount, [], "text_lines", streams_sql.STREAM_WORD_COUNT, id="counts"),
-        pytest.param(RunningCommonWords, ["stop_words"], "text_lines", streams_sql.STREAM_TOP_COMMON_WORDS, id="common"),
-        pytest.param(DailyTopWords, ["stop_words"], "text_lines", streams_sql.STREAM_DAILY_TOP_WORDS, id="daily"),
-        pytest.param(NewWords, [], "text_lines", streams_sql.STREAM_NEW_WORDS, id="new"),
+        pytest.param(RunningWordCount, [], streams_sql.STREAM_WORD_COUNT, id="counts"),
+        pytest.param(RunningCommonWords, ["stop_words"], streams_sql.STREAM_TOP_COMMON_WORDS, id="common"),
+        pytest.param(DailyTopWords, ["stop_words"], streams_sql.STREAM_DAILY_TOP_WORDS, id="daily"),
+        pytest.param(NewWords, [], streams_sql.STREAM_NEW_WORDS, id="new"),
     ],
 )
-def test_word_streams_survive_a_crash(spark, awkward_folder, table, tmp_path, job_class, static, source, sql):
+def test_word_streams_survive_a_crash(spark, awkward_folder, table, tmp_path, job_class, static, sql):
     job = job_class(spark, str(tmp_path), *map(table, static))
-    assert_same_rows(replay_with_a_crash(job, table(source)), run_sql(awkward_folder, sql))
+    assert_same_rows(replay_with_a_crash(job, table("text_lines")), run_sql(awkward_folder, sql))
 
 
 def test_demand_survives_a_crash_and_sets_each_late_row_aside_once(spark, awkward_folder, table, tmp_path):

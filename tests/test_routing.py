@@ -22,7 +22,8 @@ def random_pairs(graph, count):
     """A third of the pairs share their origin, a third their destination."""
     random, ids = Random(5), sorted(graph.exits)
     pairs = [(random.choice(ids), random.choice(ids)) for _ in range(count)]
-    return sorted({*pairs, *((ids[7], dst) for _, dst in pairs), *((src, ids[9]) for src, _ in pairs), (ids[0], ids[0])})
+    from_hub, to_hub = [(ids[7], dst) for _, dst in pairs], [(src, ids[9]) for src, _ in pairs]
+    return sorted({*pairs, *from_hub, *to_hub, (ids[0], ids[0])})
 
 
 def as_requests(spark, pairs):
