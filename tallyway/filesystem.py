@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from time import gmtime, strftime
 from uuid import uuid4
 
 from pyspark import SparkContext
@@ -39,6 +42,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new path to write to, and put it in the place of `path` once the `with` block has succeeded.
+
+    A failed run leaves the earlier output as it was. Earlier output is never deleted: it stays next to
+    `path` as `_<name>.replaced-<time>`, a name that Spark and Hadoop skip when they read a folder.
+    """
+    system, location = _resolve(spark, path)
+    target = system.makeQualified(location)
+    beside = f"{target.getParent().toString().rstrip('/')}/_{target.getName()}"
+    run = f"{strftime('%Y%m%dT%H%M%S', gmtime())}-{uuid4().hex[:8]}"
+    yield f"{beside}.new-{run}"
+    if system.exists(target):
+        move(spark, path, f"{beside}.replaced-{run}")
+    move(spark, f"{beside}.new-{run}", target.toString())
+
+
 class TemporaryFolder:
     """A new folder that is removed when the application ends. It only ever removes what it handed out."""
 

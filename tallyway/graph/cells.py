@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyway.plans.ranking import top_per_group
 from tallyway.plans.skew import splittable
 
+# Only the choice of cells looks at so few of a fragment's neighbours. Every arc stays in the graph.
 PARTNERS_CONSIDERED = 32
 VERTICES_PER_MERGE_TASK = 500_000
 
@@ -96,7 +97,7 @@ def plan_merges(vertices: DataFrame, n_vertices: int, between_cells: DataFrame,
         .groupBy("own.fragment", "own.load")
         .agg(
             F.max(F.greatest("own", "other")).cell.alias("area"),
-            F.collect_list(F.struct(F.col("other.fragment").alias("partner"), "count")).alias("links"),
+            F.sort_array(F.collect_list(F.struct(F.col("other.fragment").alias("partner"), "count"))).alias("links"),
         )
         .repartitionByRange(math.ceil(n_vertices / VERTICES_PER_MERGE_TASK), "area", "fragment")
         .sortWithinPartitions("area", "fragment")

@@ -6,6 +6,7 @@ reason, in a subfolder for each kind.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyway.filesystem import replacing
 from tallyway.operators.roads.network import RoadGraph, adjacency_list, road_edges, road_graph
 from tallyway.operators.routing.router import Router, format_routes, shortest_path
 from tallyway.plans.concurrent import side_by_side
@@ -51,19 +52,21 @@ def load_nodes(spark: SparkSession, map_path: str, output: str, rejected: str |
     """Store the validated nodes of overlapping map extracts as one Parquet table, replacing an earlier load."""
     extracts = _accepted_map(spark, map_path, rejected)
     _quarantine(extracts.rejected_nodes(), "nodes", rejected)
-    extracts.nodes().write.mode("overwrite").parquet(output)
+    with replacing(spark, output) as folder:
+        extracts.nodes().write.parquet(folder)
 
 
 def load_ways(spark: SparkSession, map_path: str, output: str, rejected: str | None = None) -> None:
     """Store the ways of overlapping map extracts as one Parquet table, replacing an earlier load."""
     extracts = _accepted_map(spark, map_path, rejected)
     _quarantine(extracts.rejected_ways(), "ways", rejected)
-    extracts.ways().write.mode("overwrite").parquet(output)
+    with replacing(spark, output) as folder:
+        extracts.ways().write.parquet(folder)
 
 
 def load_requests(spark: SparkSession, requests: str, output: str, rejected: str | None = None) -> None:
-    """Store route request files as a Parquet table of numbered pairs, replacing an earlier load."""
-    _accepted_requests(spark, requests, rejected).write.mode("overwrite").parquet(output)
+    """Store route request files as a Parquet table of numbered pairs, in a new folder."""
+    _accepted_requests(spark, requests, rejected).write.parquet(output)
 
 
 def export_adjacency(spark: SparkSession, map_path: str, output: str, rejected: str | None = None) -> None:

@@ -81,11 +81,12 @@ def compact_counts(spark: SparkSession, counts: str, output: str, rejected: str
 
 
 def write_count_table(saved: SavedCounts, output: str, rejected: str | None) -> None:
-    """Write the accepted pairs as a Parquet table, replacing an earlier one."""
+    """Write the accepted pairs as a Parquet table in a new folder."""
+    _refuse_existing(saved.pairs.sparkSession, output)
     report_rejected(saved.rejected, "count lines", rejected)
-    saved.pairs.write.mode("overwrite").parquet(output)
+    saved.pairs.write.parquet(output)
 
 
 def load_counts(spark: SparkSession, counts: str, output: str, rejected: str | None = None) -> None:
-    """Store count files as a typed Parquet table, replacing an earlier load."""
+    """Store count files as a typed Parquet table in a new folder."""
     write_count_table(read_counts(spark, counts), output, rejected)

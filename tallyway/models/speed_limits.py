@@ -98,11 +98,11 @@ class SpeedModel:
         )
 
     def save(self, path: str) -> None:
-        """Store the model below `path`, replacing an earlier one."""
-        self.class_medians.write.mode("overwrite").parquet(f"{path}/class_medians")
+        """Store the model in a new folder."""
+        self.class_medians.write.parquet(f"{path}/class_medians")
         settings = json.dumps({"overall_kmh": self.overall_kmh, "weights": self.weights, "step": self.step})
         one_row = self.class_medians.sparkSession.range(1, numPartitions=1)
-        one_row.select(F.lit(settings)).write.mode("overwrite").text(f"{path}/settings")
+        one_row.select(F.lit(settings)).write.text(f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SpeedModel":

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.filesystem import replacing
 from tallyway.functions.arrays import first_of, last_of, length_of, with_successors
 from tallyway.functions.geo import is_located, metres_between, quad_key
 from tallyway.functions.tags import first_value, has_key, has_tag
-from tallyway.plans.scratch import materialize
+from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import broadcast_if_small, splittable
 
 
@@ -27,9 +28,15 @@ class RoadGraph:
     vertices: DataFrame
     edges: DataFrame
 
+    def save(self, path: str) -> None:
+        """Write both tables below `path`, replacing an earlier graph only once both are complete."""
+        with replacing(self.edges.sparkSession, path) as folder:
+            self.vertices.write.parquet(f"{folder}/vertices")
+            self.edges.write.parquet(f"{folder}/edges")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RoadGraph":
-        """Read a graph that `road_graph` stored."""
+        """Read a graph that `save` wrote."""
         return cls(spark.read.parquet(f"{path}/vertices"), spark.read.parquet(f"{path}/edges"))
 
 
@@ -157,23 +164,21 @@ def weighted_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
-def road_graph(nodes: DataFrame, ways: DataFrame, path: str | None = None) -> RoadGraph:
-    """Build the weighted graph of a map.
+def graph_of_edges(nodes: DataFrame, edges: DataFrame, **merged: Column) -> RoadGraph:
+    """The weighted graph of directed `edges` that may repeat. `merged` are aggregates over an edge's repeats.
 
-    Graph jobs read both tables often, so they are always written: below `path`, where they replace an
-    earlier graph, or else as intermediates.
+    Both tables are materialized, since graph jobs read them often.
     """
+    vertices = stage(road_vertices(nodes, edges))
+    aggregates = [aggregate.alias(name) for name, aggregate in merged.items()]
+    once = edges.groupBy("src", "dst").agg(*aggregates) if merged else distinct_edges(edges)
+    weighted = weighted_edges(once, broadcast_if_small(vertices.rows, vertices.count))
+    return RoadGraph(vertices.rows, materialize(weighted))
 
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        if path is None:
-            return materialize(table)
-        table.write.mode("overwrite").parquet(f"{path}/{name}")
-        return table.sparkSession.read.schema(table.schema).parquet(f"{path}/{name}")
 
-    edges = road_edges(ways)
-    vertices = stored(road_vertices(nodes, edges), "vertices")
-    lookup = broadcast_if_small(vertices, vertices.count())
-    return RoadGraph(vertices, stored(weighted_edges(distinct_edges(edges), lookup), "edges"))
+def road_graph(nodes: DataFrame, ways: DataFrame) -> RoadGraph:
+    """Build the weighted graph of a map's roads."""
+    return graph_of_edges(nodes, road_edges(ways))
 
 
 def vertex_degrees(graph: RoadGraph) -> DataFrame:

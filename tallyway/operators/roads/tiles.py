@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.filesystem import replacing
 from tallyway.functions.geo import tile_index
 from tallyway.operators.roads.network import RoadGraph, join_ends
 
@@ -31,11 +32,10 @@ def write_tiles(graph: RoadGraph, path: str) -> None:
             *graph.edges.columns, leaving.alias("leaving"), *_tile_of("src_")
         ),
     }
-    for name, table in tables.items():
-        clustered = table.repartitionByRange(*TILE, table.columns[0]).sortWithinPartitions(*TILE)
-        clustered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tile_lat").parquet(
-            f"{path}/{name}"
-        )
+    with replacing(graph.edges.sparkSession, path) as folder:
+        for name, table in tables.items():
+            clustered = table.repartitionByRange(*TILE, table.columns[0]).sortWithinPartitions(*TILE)
+            clustered.write.partitionBy("tile_lat").parquet(f"{folder}/{name}")
 
 
 def read_tiles(spark: SparkSession, path: str, tile: tuple[int, int] | None = None) -> RoadGraph:

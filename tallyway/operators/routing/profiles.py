@@ -4,16 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.tags import first_value, has_tag
-from tallyway.operators.roads.network import (
-    RoadGraph,
-    filter_highways,
-    is_oneway,
-    road_vertices,
-    way_edges,
-    weighted_edges,
-)
+from tallyway.operators.roads.network import RoadGraph, filter_highways, graph_of_edges, is_oneway, way_edges
 from tallyway.operators.routing.router import Router
-from tallyway.plans.scratch import materialize
 
 CLOSED_TO_CARS = ("footway", "cycleway", "path", "steps", "pedestrian")
 DEFAULT_KMH = 50.0
@@ -31,9 +23,7 @@ def car_graph(nodes: DataFrame, ways: DataFrame) -> RoadGraph:
     kmh = F.coalesce(stated_speed(), stated_speed(" mph") * KM_PER_MILE, F.lit(DEFAULT_KMH))
     roads = filter_highways(ways).where(~has_tag("highway", *CLOSED_TO_CARS))
     edges = way_edges(roads.select("refs", is_oneway().alias("oneway"), kmh.alias("kmh")))
-    vertices = materialize(road_vertices(nodes, edges))
-    fastest = edges.groupBy("src", "dst").agg(F.max("kmh").alias("kmh"))
-    return RoadGraph(vertices, materialize(weighted_edges(fastest, vertices)))
+    return graph_of_edges(nodes, edges, kmh=F.max("kmh"))
 
 
 def fastest_routes(graph: RoadGraph, requests: DataFrame) -> DataFrame:

@@ -35,9 +35,9 @@ def postings(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def write_index(blocks: DataFrame, path: str) -> None:
-    """Store `postings` in hash buckets, sorted by word within each file, replacing an earlier index."""
+    """Store `postings` in a new folder, in hash buckets that are sorted by word within each file."""
     bucketed = blocks.withColumn("bucket", _bucket(F.col("word"))).sortWithinPartitions("bucket", "word")
-    bucketed.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    bucketed.write.partitionBy("bucket").parquet(path)
 
 
 def read_index(spark: SparkSession, path: str, word: str | None = None) -> DataFrame:

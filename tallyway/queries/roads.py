@@ -33,7 +33,8 @@ def road_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 def road_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Store the weighted road graph and list its edges."""
-    graph = network.road_graph(*nodes_and_ways(spark, folder), path=scratch_path(spark, "road-graph"))
+    graph = snapshot_graph(spark, folder)
+    graph.save(scratch_path(spark, "road-graph"))
     return graph.edges.select("src", "dst", "metres")
 
 

@@ -1,7 +1,4 @@
-"""The streaming jobs, run over a data folder by replaying its tables in arrival order.
-
-Each job is stopped after every part of the replay and resumed from its checkpoint for the next.
-"""
+"""The streaming jobs, run over a data folder by replaying its tables in arrival order."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,55 +7,50 @@ from tallyway.operators.words.corpora import tag_corpora
 from tallyway.plans.scratch import scratch_path
 from tallyway.queries.inputs import snapshot_graph
 from tallyway.sources.tables import read_table
-from tallyway.streaming.job import StreamJob
-from tallyway.streaming.replay import replay
+from tallyway.streaming.replay import backfill
 from tallyway.streaming.roads import AdjacencyUpkeep, OriginDemand, RouteAnswers
 from tallyway.streaming.words import DailyTopWords, NewWords, RunningCommonWords, RunningWordCount
 
 
-def _backfill(job: StreamJob, folder: str, table: str) -> DataFrame:
-    for stream in replay(read_table(job.spark, folder, table)):
-        job.run(stream)
-    return job.result()
-
-
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Keep running word counts as text arrives."""
-    return _backfill(RunningWordCount(spark, scratch_path(spark, "word-count")), folder, "text_lines")
+    job = RunningWordCount(spark, scratch_path(spark, "word-count"))
+    return backfill(job, read_table(spark, folder, "text_lines"))
 
 
 def stream_top_common_words(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the ranking of the words that two arriving corpora share."""
     job = RunningCommonWords(spark, scratch_path(spark, "common-words"), read_table(spark, folder, "stop_words"))
-    for stream in replay(read_table(spark, folder, "text_lines")):
-        job.run(tag_corpora(stream.where("corpus = 1"), stream.where("corpus = 2")))
-    return job.result()
+    lines = read_table(spark, folder, "text_lines")
+    return backfill(job, lines, lambda stream: tag_corpora(stream.where("corpus = 1"), stream.where("corpus = 2")))
 
 
 def stream_daily_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each day's most frequent words despite redelivered and late lines."""
     job = DailyTopWords(spark, scratch_path(spark, "daily-words"), read_table(spark, folder, "stop_words"))
-    return _backfill(job, folder, "text_lines")
+    return backfill(job, read_table(spark, folder, "text_lines"))
 
 
 def stream_new_words(spark: SparkSession, folder: str) -> DataFrame:
     """Announce each word once, when it first arrives."""
-    return _backfill(NewWords(spark, scratch_path(spark, "new-words")), folder, "text_lines")
+    job = NewWords(spark, scratch_path(spark, "new-words"))
+    return backfill(job, read_table(spark, folder, "text_lines"))
 
 
 def stream_route_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Answer route requests as they arrive."""
     job = RouteAnswers(spark, scratch_path(spark, "route-answers"), Router.build(snapshot_graph(spark, folder)))
-    return _backfill(job, folder, "route_requests").withColumn("path", path_as_text())
+    return backfill(job, read_table(spark, folder, "route_requests")).withColumn("path", path_as_text())
 
 
 def stream_origin_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each origin's demand in sliding one-hour windows."""
-    return _backfill(OriginDemand(spark, scratch_path(spark, "origin-demand")), folder, "route_requests")
+    job = OriginDemand(spark, scratch_path(spark, "origin-demand"))
+    return backfill(job, read_table(spark, folder, "route_requests"))
 
 
 def stream_adjacency_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the road adjacency list current as way changes arrive."""
     job = AdjacencyUpkeep(spark, scratch_path(spark, "adjacency"))
     job.start_from(read_table(spark, folder, "map_ways"))
-    return _backfill(job, folder, "way_changes")
+    return backfill(job, read_table(spark, folder, "way_changes"))

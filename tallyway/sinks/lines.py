@@ -4,9 +4,13 @@ Each writer makes a folder whose part files, read in name order, hold the lines
 quoted nor escaped, and there is no header.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.filesystem import replacing
+
 
 def sort_by_key(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Sort across all partitions: numbers by value, strings by UTF-8 bytes."""
@@ -14,17 +18,18 @@ def sort_by_key(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def _write_lines(rows: DataFrame, order: list[str], line: Column | str, path: str, replace: bool) -> None:
-    sort_by_key(rows, *order).select(line).write.mode("overwrite" if replace else "errorifexists").text(path)
+    with replacing(rows.sparkSession, path) if replace else nullcontext(path) as folder:
+        sort_by_key(rows, *order).select(line).write.text(folder)
 
 
 def write_counts(counts: DataFrame, path: str, replace: bool = False) -> None:
-    """Write `word<TAB>count` lines in word order."""
+    """Write `word<TAB>count` lines in word order. The folder must be new, unless `replace` is set."""
     _write_lines(counts, ["word"], F.concat_ws("\t", "word", "cnt"), path, replace)
 
 
-def write_ranking(ranking: DataFrame, path: str, replace: bool = False) -> None:
-    """Write `count<TAB>word` lines, best first."""
-    _write_lines(ranking, ["position"], F.concat_ws("\t", "cnt", "word"), path, replace)
+def write_ranking(ranking: DataFrame, path: str) -> None:
+    """Write `count<TAB>word` lines, best first, to a new folder."""
+    _write_lines(ranking, ["position"], F.concat_ws("\t", "cnt", "word"), path, replace=False)
 
 
 def write_adjacency(adjacency: DataFrame, path: str) -> None:

@@ -11,11 +11,11 @@ logger = logging.getLogger(__name__)
 def report_rejected(rejected: DataFrame, what: str, path: str | None) -> int:
     """Log how many rows were rejected and why, and return that number.
 
-    With a `path`, the rows themselves are kept there as Parquet, replacing an earlier report.
+    With a `path`, the rows themselves are added to the Parquet table there, with the time in `rejected_at`.
     """
     observation = Observation()
     observed = rejected.observe(observation, F.count("reason").alias("n"), F.collect_set("reason").alias("reasons"))
-    observed.write.mode("overwrite").format("parquet" if path else "noop").save(path)
+    observed.withColumn("rejected_at", F.current_timestamp()).write.save(path, "parquet" if path else "noop", "append")
     found = observation.get
     if found["n"]:
         reasons = ", ".join(sorted(found["reasons"]))

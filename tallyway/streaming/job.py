@@ -52,17 +52,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. The query ends when it has caught up, unless `every` is an interval to poll at."""
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume. The query ends when it has caught up, unless `every` is an interval to poll at.
+
+        The first start fixes into how many `partitions` state is divided; by default, as the session shuffles.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        unset = {name: value for name, value in _STREAM_DEFAULTS.items() if not self.spark.conf.get(name, None)}
-        with session_settings(self.spark, unset):
+        settings = {name: value for name, value in _STREAM_DEFAULTS.items() if not self.spark.conf.get(name, None)}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with session_settings(self.spark, settings):
             return writer.foreachBatch(self._handle).start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def run(self, stream: DataFrame, every: str | None = None) -> None:
+    def run(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> None:
         """`start` the job and wait for its end."""
-        query = self.start(stream, every)
+        query = self.start(stream, every, partitions)
         query.awaitTermination()
         operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
         if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):

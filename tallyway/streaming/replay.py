@@ -1,6 +1,6 @@
 """Streams from folders, and stored tables played back as streams."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tallyway import filesystem
 from tallyway.plans.scratch import scratch_path
 from tallyway.sources.tables import use_all_cores
+from tallyway.streaming.job import StreamJob
 
 
 def watch_folder(
@@ -23,7 +24,7 @@ def replay(table: DataFrame, batches: int = 3) -> Iterator[DataFrame]:
     """Deliver a table to a new folder in `arrived_at` order, yielding that folder's stream after each part.
 
     The parts are about equally large and may have any number of files. Rows that arrived at the same instant
-    stay together. Use it to backfill a job: `for stream in replay(table): job.run(stream)`.
+    stay together.
     """
     spark = table.sparkSession
     waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
@@ -35,3 +36,14 @@ def replay(table: DataFrame, batches: int = 3) -> Iterator[DataFrame]:
         if filesystem.exists(spark, f"{waiting}/part={number}"):
             filesystem.move(spark, f"{waiting}/part={number}", f"{inbox}/{number}")
             yield watch_folder(spark, inbox, table.schema)
+
+
+def backfill(job: StreamJob, table: DataFrame, adapt: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Replay a table through a job, stopping and resuming it after each part, and return the job's result.
+
+    `adapt` turns the table's stream into the one that the job expects. State is sized to the table.
+    """
+    partitions = max(job.spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
+    for stream in replay(table):
+        job.run(adapt(stream) if adapt else stream, partitions=partitions)
+    return job.result()

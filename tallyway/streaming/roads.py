@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyway.operators.roads.changes import MapTable
 from tallyway.operators.roads.network import adjacency_list, adjacency_of, both_ends, road_edges
 from tallyway.operators.routing.router import Router, distinct_requests
-from tallyway.plans.scratch import materialize
+from tallyway.plans.scratch import materialize, stage
 from tallyway.sinks.versioned import AppendTable, KeyedTable
 from tallyway.sources.tables import SCHEMAS
 from tallyway.streaming.job import StreamJob, TimelyStreamJob
@@ -22,7 +22,10 @@ class RouteAnswers(StreamJob):
         self.answers = AppendTable(spark, f"{folder}/answers", schema)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        unanswered = distinct_requests(batch).join(self.result(), "request_id", "left_anti")
+        arrived = stage(distinct_requests(batch), self.spark, low=F.min("request_id"), high=F.max("request_id"))
+        # Ids mostly rise, so their range lets the scan skip nearly all earlier answers.
+        answered = self.result().where(F.col("request_id").between(arrived.metrics["low"], arrived.metrics["high"]))
+        unanswered = arrived.rows.join(answered, "request_id", "left_anti")
         self.answers.append(self.router.route(unanswered).withColumnRenamed("cost", "metres"), label)
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyway.functions.geo import haversine_metres
 from tallyway.functions.text import first_word, last_word, parse_long, words_of
 from tallyway.models.origin_clusters import cluster_origins
 from tallyway.models.speed_limits import SpeedModel, prediction_error
-from tallyway.operators.roads.network import RoadGraph, road_graph
+from tallyway.operators.roads.network import RoadGraph
 from tallyway.operators.roads.tiles import read_tiles, write_tiles
 from tallyway.operators.words import files, sketches, sources
 from tallyway.operators.words.counting import top_k
@@ -66,8 +66,9 @@ def test_source_pair_reports_do_not_depend_on_their_tuning(spark, awkward_folder
 
 
 def test_one_word_is_looked_up_in_one_bucket(spark, awkward_folder, tmp_path, capsys):
-    files.write_index(files.postings(*inputs.text_and_stop_words(spark, awkward_folder)), str(tmp_path))
-    found = files.read_index(spark, str(tmp_path), "The")
+    index = str(tmp_path / "index")
+    files.write_index(files.postings(*inputs.text_and_stop_words(spark, awkward_folder)), index)
+    found = files.read_index(spark, index, "The")
     lines = {(row["file_id"], row["line_no"]) for row, kept in plain.kept_words(awkward_folder) if "The" in kept}
     assert_same_rows(found.select("file_id", F.explode("line_nos")), lines)
     found.explain("formatted")
@@ -85,7 +86,7 @@ def test_any_range_of_days_is_estimated_from_the_sketches(spark, awkward_folder)
 
 def test_a_stored_graph_is_replaced_and_can_be_read_tile_by_tile(spark, awkward_folder, empty_folder, tmp_path):
     for folder in (empty_folder, awkward_folder):
-        road_graph(*inputs.nodes_and_ways(spark, folder), path=str(tmp_path / "graph"))
+        inputs.snapshot_graph(spark, folder).save(str(tmp_path / "graph"))
     write_tiles(RoadGraph.load(spark, str(tmp_path / "graph")), str(tmp_path / "tiles"))
     tile = read_tiles(spark, str(tmp_path / "tiles"), (899, 100))
     assert sorted(row.node_id for row in tile.vertices.collect()) == list(range(300, 309))

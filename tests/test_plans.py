@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyway.filesystem import TemporaryFolder
+from tallyway.filesystem import TemporaryFolder, replacing
 from tallyway.plans.pairs import pair_grid
 from tallyway.plans.ranking import running_totals
 from tallyway.plans.scratch import materialize, shared_folder, short_lived_tables
@@ -104,3 +104,16 @@ def test_a_temporary_folder_removes_only_what_it_handed_out(spark, tmp_path):
     (tmp_path / "foreign").write_text("keep")
     TemporaryFolder(spark.sparkContext, str(tmp_path)).discard(str(tmp_path / "foreign"))
     assert (tmp_path / "foreign").exists()
+
+
+def test_output_is_replaced_only_on_success_and_the_earlier_one_is_kept(spark, tmp_path):
+    output = str(tmp_path / "out")
+    spark.range(1).write.parquet(output)
+    with pytest.raises(OSError, match="stopped"), replacing(spark, output) as folder:
+        spark.range(2).write.parquet(folder)
+        raise OSError("stopped")
+    assert spark.read.parquet(output).count() == 1
+    with replacing(spark, output) as folder:
+        spark.range(3).write.parquet(folder)
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 3
+    assert list(tmp_path.glob("_out.replaced-*/part-*"))
