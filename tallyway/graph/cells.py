@@ -63,10 +63,11 @@ def _merge_greedily(batches: Iterator[pa.RecordBatch], max_vertices: int) -> Ite
 
     queue = sorted(entry(a, b) for a in arcs for b in arcs[a] if a < b)
     while queue:
-        _, a, b = best = heapq.heappop(queue)
+        queued_score, a, b = heapq.heappop(queue)
         if a not in members or b not in members or load[a] + load[b] > max_vertices:
             continue
-        if best != entry(a, b):
+        # Scores fade as groups grow. Requeueing at every small change would be quadratic around a hub.
+        if entry(a, b)[0] > 0.8 * queued_score:
             heapq.heappush(queue, entry(a, b))
             continue
         small, large = sorted((a, b), key=load.get)
