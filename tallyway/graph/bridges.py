@@ -59,23 +59,26 @@ def _subtree_totals(forest: DataFrame) -> DataFrame:
     return state.rows.drop("ancestor")
 
 
-def _bridges_by_marks(groups: DataFrame, links: DataFrame, links_per_task: int) -> DataFrame:
-    components = materialize(merge_groups(groups, links, links_per_task=links_per_task))
+def _spanning_forest(groups: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each `node_id` but the roots with its `parent` in a breadth-first tree, and the link that leads there."""
     hops = both_ways(links).withColumns({"cost": F.lit(1), "tie": F.lit(0)})
-    roots = components.where("node_id = group").select(
-        "node_id", F.col("group_quad").alias("quad"), *(F.lit(0).alias(name) for name in ("search", "cost", "tie"))
-    )
-    depths = materialize(find_distances(Overlay.build(groups, hops, traced=False), roots).select("node_id", "cost"))
+    seeds = roots.withColumns(dict.fromkeys(["search", "cost", "tie"], F.lit(0)))
+    depths = materialize(find_distances(Overlay.build(groups, hops, traced=False), seeds).select("node_id", "cost"))
     for end in ("src", "dst"):
         links = links.join(depths.toDF(end, f"{end}_depth"), end)
-    downward = F.col("src_depth") < F.col("dst_depth")
-    child, parent = (F.when(downward, F.col(a)).otherwise(F.col(b)) for a, b in (("dst", "src"), ("src", "dst")))
-    tree = materialize(
+    child, parent = F.expr("if(src_depth < dst_depth, dst, src)"), F.expr("if(src_depth < dst_depth, src, dst)")
+    return (
         links.where("src_depth != dst_depth")
         .groupBy(child.alias("node_id"))
         .agg(F.min(F.struct("node_a", "node_b", parent.alias("parent"))).alias("link"))
         .select("node_id", "link.*")
     )
+
+
+def _bridges_by_marks(groups: DataFrame, links: DataFrame, links_per_task: int) -> DataFrame:
+    components = materialize(merge_groups(groups, links, links_per_task=links_per_task))
+    roots = components.where("node_id = group").select("node_id", F.col("group_quad").alias("quad"))
+    tree = materialize(_spanning_forest(groups, links, roots))
     marks = (
         links.join(tree, ["node_a", "node_b"], "left_anti")
         .select(F.explode(F.array("src", "dst")).alias("node_id"), F.xxhash64("node_a", "node_b").alias("mark"))

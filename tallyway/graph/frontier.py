@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.plans.scratch import stage
+from tallyway.plans.scratch import Staged, stage
 from tallyway.plans.skew import splittable
 
 TRAIL_TYPE = "array<struct<first_hop: long, turns: binary, dst: long>>"
@@ -28,7 +28,7 @@ def frontier_search(
         extended["trail"] = F.array_append("trail", F.struct("first_hop", "turns", "dst"))
     steps = arcs.withColumnsRenamed({"src": "node_id", "cost": "arc_cost", "tie": "arc_tie"})
 
-    def keep_best(candidates: DataFrame):
+    def keep_best(candidates: DataFrame) -> Staged:
         best = candidates.groupBy(*key).agg(F.min(F.struct(*extended, "fresh")).alias("best"))
         return stage(best.select(*key, "best.*"), fresh=F.count_if("fresh"))
 

@@ -107,6 +107,33 @@ class Paths(NamedTuple):
     arcs: np.ndarray
 
 
+def _search_pairs(
+    graph: Adjacency, roots: np.ndarray, leaves: np.ndarray, is_barrier: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Grow a tree from each root and walk back to it from the leaves, all in step.
+
+    Returns each pair's label, which is `UNREACHED` if the walk met a barrier, whether the walk met a tie,
+    and the steps as three rows: the pair, the number of steps before, and the arc.
+    """
+    labels, met_tie = np.full(len(roots), UNREACHED), np.zeros(len(roots), bool)
+    steps = [np.empty((3, 0), np.int64)]
+    for batch, pair, base in graph.batches(roots):
+        vertex, seeds = leaves[pair], np.arange(len(batch)) * graph.size + batch
+        trees = grow_trees(graph, len(batch), seeds, 0j, goals=base + vertex)
+        labels[pair] = trees.labels[base + vertex]
+        walking, walked = labels[pair] != UNREACHED, 0
+        while walking.any():
+            pair, base, vertex = pair[walking], base[walking], vertex[walking]
+            met_tie[pair] |= trees.tied[base + vertex]
+            arc = trees.last_arc[base + vertex]
+            steps.append(np.stack([pair, np.full(len(pair), walked), arc]))
+            vertex, walked = graph.tail_of_arc[arc], walked + 1
+            underway = vertex != roots[pair]
+            labels[pair[underway & is_barrier[vertex]]] = UNREACHED
+            walking = underway & ~is_barrier[vertex]
+    return labels, met_tie, np.hstack(steps)
+
+
 def best_paths(
     forward: Adjacency, backward: Adjacency, starts: np.ndarray, ends: np.ndarray, barriers: np.ndarray
 ) -> Paths:
@@ -119,33 +146,17 @@ def best_paths(
     is_barrier = np.zeros(forward.size, bool)
     is_barrier[barriers] = True
     labels = np.full(len(starts), UNREACHED)
-    steps = [np.empty((3, 0), np.int64)]
-    pending = np.bincount(starts)[starts] <= np.bincount(ends)[ends]
-
-    for graph, roots, leaves in ((forward, starts, ends), (backward, ends, starts)):
-        chosen = np.flatnonzero(pending if graph is backward else ~pending)
-        for batch, items, base in graph.batches(roots[chosen]):
-            pair = chosen[items]
-            vertex = leaves[pair]
-            seeds = np.arange(len(batch)) * graph.size + batch
-            trees = grow_trees(graph, len(batch), seeds, 0j, goals=base + vertex)
-            labels[pair] = trees.labels[base + vertex]
-            walking = labels[pair] != UNREACHED
-            walked = []
-            while walking.any():
-                pair, base, vertex = pair[walking], base[walking], vertex[walking]
-                pending[pair[trees.tied[base + vertex]]] = True
-                arc = trees.last_arc[base + vertex]
-                place = len(walked) if graph is backward else -len(walked)
-                walked.append(np.stack([pair, np.full(len(pair), place), arc]))
-                vertex = graph.tail_of_arc[arc]
-                underway = vertex != roots[pair]
-                labels[pair[underway & is_barrier[vertex]]] = UNREACHED
-                walking = underway & ~is_barrier[vertex]
-            found = np.hstack([steps[0], *walked])
-            final = (labels[found[0]] != UNREACHED) & ((graph is backward) | ~pending[found[0]])
-            steps.append(found[:, final])
-
-    pair, place, arc = np.hstack(steps)
+    from_end = np.bincount(starts)[starts] <= np.bincount(ends)[ends]
+
+    chosen = np.flatnonzero(~from_end)
+    labels[chosen], met_tie, (pair, place, arc) = _search_pairs(forward, starts[chosen], ends[chosen], is_barrier)
+    forward_steps = np.stack([chosen[pair], -place, arc])[:, ~met_tie[pair]]
+    from_end[chosen[met_tie]] = True
+
+    chosen = np.flatnonzero(from_end)
+    labels[chosen], _, (pair, place, arc) = _search_pairs(backward, ends[chosen], starts[chosen], is_barrier)
+    steps = np.hstack([forward_steps, np.stack([chosen[pair], place, arc])])
+
+    pair, place, arc = steps[:, labels[steps[0]] != UNREACHED]
     pairs, lengths = np.unique(pair, return_counts=True)
     return Paths(pairs, labels[pairs], np.append(0, np.cumsum(lengths)), arc[np.lexsort((place, pair))])

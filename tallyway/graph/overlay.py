@@ -48,6 +48,12 @@ class OverlayLimits:
     gates_per_task: int = 64
     searches_per_task: int = 2048
 
+    @classmethod
+    def for_reuse(cls, n_vertices: int) -> "OverlayLimits":
+        """Limits that give even a small graph shortcuts, which pays off for an index that is stored."""
+        cell_vertices = min(cls.cell_vertices, max(16, n_vertices // 8))
+        return cls(cell_vertices=cell_vertices, top_vertices=min(cls.top_vertices, n_vertices // 2))
+
 
 DEFAULT_LIMITS = OverlayLimits()
 

@@ -7,6 +7,7 @@ reason, in a subfolder for each kind.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.filesystem import replacing
+from tallyway.graph.overlay import OverlayLimits
 from tallyway.operators.roads.network import RoadGraph, adjacency_list, road_edges, road_graph
 from tallyway.operators.routing.router import Router, format_routes, shortest_path
 from tallyway.plans.concurrent import side_by_side
@@ -102,7 +103,8 @@ def single_route(spark: SparkSession, map_path: str, src: int, dst: int, rejecte
 
 def build_route_index(spark: SparkSession, map_path: str, output: str, rejected: str | None = None) -> None:
     """Store a map's road graph with its shortcuts in a new folder, for later batches of requests."""
-    Router.build(_graph_of(_accepted_map(spark, map_path, rejected))).save(output)
+    graph = _graph_of(_accepted_map(spark, map_path, rejected))
+    Router.build(graph, limits=OverlayLimits.for_reuse(graph.vertices.count())).save(output)
 
 
 def answer_from_index(

@@ -1,7 +1,6 @@
 """How important or well connected each road vertex is."""
 
 import math
-import operator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,28 @@ from tallyway.plans.ranking import running_totals
 from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import splittable
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 7
+
+
+def _advance_wave(wave: DataFrame, moves: DataFrame, age: int) -> DataFrame:
+    """Add the column `age_<age>`: the travellers one step on. A move with a null `share` keeps older columns."""
+    older = (F.max(F.when(F.isnull("share"), F.col(name))).alias(name) for name in wave.columns[1:])
+    arriving = F.sum(F.col(f"age_{age - 1}") * F.coalesce("share", F.lit(0.0)))
+    return (
+        wave.withColumnRenamed("node_id", "src")
+        .hint("shuffle_hash")
+        .join(moves, "src")
+        .groupBy(F.col("dst").alias("node_id"))
+        .agg(*older, arriving.alias(f"age_{age}"))
+    )
+
+
+def _restart_shares(surviving: list[float]) -> list[float]:
+    """The share of travellers that restarted 0, 1, 2... steps before the end, given what survives that long."""
+    shares = []
+    for _ in surviving:
+        shares.insert(0, 1.0 - sum(share * survivors for share, survivors in zip(shares, surviving[1:])))
+    return shares
 
 
 def page_rank(graph: RoadGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -21,40 +41,29 @@ def page_rank(graph: RoadGraph, iterations: int = 20, damping: float = 0.85) ->
 
     A traveller restarts anywhere with probability `1 - damping`, and always where there is no way out. How
     many restart depends on the whole previous step, which would take one Spark job per step. Instead the
-    job follows one even wave of travellers that never restart. The scores are a mix of that wave's `ages`,
-    weighted by how many restarted that many steps before the end.
+    job follows one even wave of travellers that never restart. The scores are a mix of that wave at each
+    age, weighted by how many restarted that many steps before the end.
     """
     degrees = splittable(graph.edges.groupBy("src").agg(F.count("*").alias("degree")))
     travel = graph.edges.join(degrees, "src").select("src", "dst", (damping / F.col("degree")).alias("share"))
     moves = materialize(travel.union(graph.vertices.select("node_id", "node_id", F.lit(None))))
-    stays = F.isnull("share")
-
-    wave, ages, stretches = graph.vertices.select("node_id", F.lit(1.0).alias("age_0")), ["age_0"], []
-    for age in range(1, iterations + 1):
-        arriving = F.sum(F.col(f"age_{age - 1}") * F.coalesce("share", F.lit(0.0))).alias(f"age_{age}")
-        wave = (
-            wave.withColumnRenamed("node_id", "src")
-            .hint("shuffle_hash")
-            .join(moves, "src")
-            .groupBy(F.col("dst").alias("node_id"))
-            .agg(*(F.max(F.when(stays, F.col(name))).alias(name) for name in ages), arriving)
-        )
-        ages = [*ages, f"age_{age}"]
-        if age % STEPS_PER_CHECKPOINT == 0 or age == iterations:
-            staged = stage(wave, **{name: F.avg(name) for name in ages})
-            stretches.append((staged, ages))
-            wave, ages = staged.rows, []
-
-    still_travelling = [staged.metrics[name] or 0.0 for staged, names in stretches for name in names]
-    restarts = []
-    for _ in still_travelling:
-        restarts.insert(0, 1.0 - sum(map(operator.mul, restarts, still_travelling[1:])))
-    weights = {f"age_{age}": weight / max(stretches[0][0].count, 1) for age, weight in enumerate(restarts)}
-    parts = (
-        staged.rows.select("node_id", sum(F.col(name) * weights[name] for name in names).alias("score"))
-        for staged, names in stretches
+
+    wave, stretches = graph.vertices.select("node_id", F.lit(1.0).alias("age_0")), []
+    for first in range(0, iterations + 1, STEPS_PER_CHECKPOINT):
+        ages = range(first, min(first + STEPS_PER_CHECKPOINT, iterations + 1))
+        for age in ages:
+            wave = _advance_wave(wave, moves, age) if age else wave
+        staged = stage(wave, surviving=F.array(*(F.coalesce(F.avg(f"age_{age}"), F.lit(0.0)) for age in ages)))
+        stretches.append((staged, ages))
+        wave = staged.rows.select("node_id", f"age_{ages[-1]}")
+
+    shares = _restart_shares([mean for staged, _ in stretches for mean in staged.metrics["surviving"]])
+    mixes = (
+        staged.rows.select("node_id", sum(F.col(f"age_{age}") * shares[age] for age in ages) / staged.count)
+        for staged, ages in stretches
     )
-    return reduce(DataFrame.union, parts).groupBy("node_id").agg(F.sum("score").alias("score"))
+    parts = reduce(DataFrame.union, mixes).toDF("node_id", "part")
+    return parts.groupBy("node_id").agg(F.sum("part").alias("score"))
 
 
 def reach_counts(graph: RoadGraph, hops: int = 20, sketch_bits: int = 10) -> DataFrame:

@@ -39,9 +39,8 @@ def strong_components(graph: RoadGraph, links_per_task: int = LINKS_PER_TASK) ->
         .otherwise("apart")
     )
     related = sizes.join(sides.withColumnRenamed("node_id", "group"), "group", "left")
-    return with_group_columns(members, materialize(related.select(*sizes.columns, relation.alias("relation")))).drop(
-        "group"
-    )
+    described = materialize(related.select(*sizes.columns, relation.alias("relation")))
+    return with_group_columns(members, described).drop("group")
 
 
 def critical_links(graph: RoadGraph, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -64,39 +63,40 @@ def _passing_vertices(graph: RoadGraph) -> DataFrame:
     return around.where(~F.col("loop") & (two_way | one_way)).select("node_id", F.lit(True).alias("passing"))
 
 
-def contract_chains(graph: RoadGraph, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Replace each run of shape points by one link from `src` through `first_hop` to `dst`.
-
-    A chain is a connected group of passing vertices, so no walk along it is needed. It has one run per
-    direction, and its runs are equally long. A ring with no other vertex keeps its smallest id.
-    """
-    marked = join_ends(graph.edges, materialize(_passing_vertices(graph)), "left")
-    edges = materialize(marked.fillna(False, ["src_passing", "dst_passing"]))
-    inner = edges.where("src_passing and dst_passing")
-    chains = merge_groups(graph.vertices, inner, links_per_task=links_per_task).select("node_id", "group")
-
+def _summarise_chains(edges: DataFrame, chains: DataFrame) -> DataFrame:
+    """Per chain: the number and length of all its edges, the edge that `starts` each of its runs, and an `exit`."""
     edge = F.struct("src", "dst")
-    entering, leaving = F.when(~F.col("src_passing"), edge), F.when(~F.col("dst_passing"), edge)
     member = F.when(F.col("src_passing"), F.col("src")).when(F.col("dst_passing"), F.col("dst"))
-    summary = (
+    entries = F.collect_list(F.when(~F.col("src_passing"), edge))
+    to_smaller_neighbour, to_larger_neighbour = F.min(edge), F.min_by(edge, F.struct("src", F.bitwise_not("dst")))
+    from_smallest_id = F.array_distinct(F.array(to_smaller_neighbour, to_larger_neighbour))
+    return (
         edges.withColumn("node_id", member)
         .join(chains, "node_id")
         .groupBy("group")
         .agg(
             F.count("*").alias("n_edges"),
             F.sum("metres").alias("metres"),
-            F.collect_list(entering).alias("entries"),
-            F.max(leaving.dst).alias("exit"),
-            F.min(edge).alias("ring_start"),
-            F.min(F.struct("src", F.bitwise_not("dst"), edge.alias("edge"))).edge.alias("ring_start_back"),
+            F.when(F.array_size(entries) > 0, entries).otherwise(from_smallest_id).alias("starts"),
+            F.max(F.when(~F.col("dst_passing"), F.col("dst"))).alias("exit"),
         )
     )
-    is_ring = F.isnull("exit")
-    starts = F.when(is_ring, F.array_distinct(F.array("ring_start", "ring_start_back"))).otherwise(F.col("entries"))
+
+
+def contract_chains(graph: RoadGraph, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Replace each run of shape points by one link from `src` through `first_hop` to `dst`.
+
+    A chain is a connected group of passing vertices, so no walk along it is needed. It has one run per
+    direction; they are equally long and each ends where the other starts. A ring keeps its smallest id.
+    """
+    marked = join_ends(graph.edges, materialize(_passing_vertices(graph)), "left")
+    edges = materialize(marked.fillna(False, ["src_passing", "dst_passing"]))
+    chains = merge_groups(graph.vertices, edges.where("src_passing and dst_passing"), links_per_task=links_per_task)
+
     directions = F.array_size("starts")
     far_end = F.when(directions == 2, F.get("starts", 1 - F.col("run")).src).otherwise(F.coalesce("exit", "start.src"))
     runs = (
-        summary.withColumn("starts", starts)
+        _summarise_chains(edges, chains)
         .select("*", F.posexplode("starts").alias("run", "start"))
         .select(
             "start.src",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyway.functions.arrays import first_of, last_of, length_of
@@ -14,7 +14,7 @@ from tallyway.plans.skew import splittable
 PERCENTILES = (1, 25, 50, 75, 99)
 
 
-def _along_way() -> Window:
+def _along_way() -> WindowSpec:
     return Window.partitionBy("way_id").orderBy("place")
 
 

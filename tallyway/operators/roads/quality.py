@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.arrays import join_ids, length_of, with_successors
@@ -16,7 +16,7 @@ def road_faults(nodes: DataFrame, ways: DataFrame) -> DataFrame:
     """One row per road and `fault` that it has; `n` says how often. Sound roads give no rows."""
     roads = filter_highways(ways).select("way_id", "refs", F.col("tags.k").alias("keys")).distinct()
 
-    def repeats(items):
+    def repeats(items: Column) -> Column:
         """The elements that equal their successor."""
         return F.filter(with_successors(items, "this", "next"), lambda pair: pair["this"] == pair["next"])["this"]
 

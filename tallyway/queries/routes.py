@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.functions.arrays import join_ids
+from tallyway.graph.overlay import OverlayLimits
 from tallyway.operators.roads.network import road_edges, road_graph, road_vertices
 from tallyway.operators.routing import alternatives, audit, coverage, demand, profiles, router
 from tallyway.plans.concurrent import side_by_side
@@ -55,8 +56,8 @@ def approx_route_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_shortcut_index(spark: SparkSession, folder: str) -> DataFrame:
     """Store the shortcut index for later route batches and list its arcs, level by level."""
-    path = scratch_path(spark, "route-index")
-    router.Router.build(snapshot_graph(spark, folder)).save(path)
+    graph, path = snapshot_graph(spark, folder), scratch_path(spark, "route-index")
+    router.Router.build(graph, limits=OverlayLimits.for_reuse(graph.vertices.count())).save(path)
     arcs = router.Router.load(spark, path).overlay.all_arcs()
     return arcs.select(
         "level",
