@@ -14,7 +14,7 @@ a vertex like their full id sequences without spelling those out.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tallyway.graph.cell_tasks import SHORTCUT_SCHEMA, find_shortcuts
 from tallyway.graph.cells import move_to_cells, plan_boxes, plan_merges
+from tallyway.plans.pruning import pruning_filter
 from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import broadcast_if_small, task_count
 
@@ -47,6 +48,7 @@ class OverlayLimits:
     max_gate_share: float = 0.7  # a cut that leaves more of the vertices as gates is not worth a level
     gates_per_task: int = 64
     searches_per_task: int = 2048
+    max_unpruned_arcs: int = 20_000_000  # on a larger level, a small batch reads only its own cells
 
     @classmethod
     def for_reuse(cls, n_vertices: int) -> "OverlayLimits":
@@ -132,7 +134,10 @@ class Overlay:
         shares = work.join(broadcast_if_small(slices, level.n_cells), "cell")
         shares = shares.withColumn("slice", F.pmod(search, F.col("slices")))
 
-        tasks = task_count(spark, level.n_arcs, ARCS_PER_PARTITION) + n_rows // WORK_ROWS_PER_PARTITION
+        if level.n_arcs > self.limits.max_unpruned_arcs:
+            level = replace(level, arcs=level.arcs.where(pruning_filter("src_cell", work.select("cell"))))
+        arcs_read = level.n_arcs * min(n_rows, level.n_cells) // level.n_cells
+        tasks = task_count(spark, arcs_read, ARCS_PER_PARTITION) + n_rows // WORK_ROWS_PER_PARTITION
         paired = _by_slice(level.sliced_cells(slices), tasks).cogroup(_by_slice(shares, tasks))
         nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
         return paired.applyInArrow(lambda cell, share: task(cell, share) if len(share) else nothing, schema)
@@ -145,7 +150,8 @@ class Overlay:
     def save(self, path: str) -> None:
         """Write the index to a new folder. The list of levels goes last, so a stopped write cannot be loaded."""
         for number, level in enumerate(self.levels):
-            for name, table in (("arcs", level.arcs), ("plan", level.plan), ("gates", level.gates)):
+            by_cell = level.arcs.orderBy("src_cell", "src", "dst")
+            for name, table in (("arcs", by_cell), ("plan", level.plan), ("gates", level.gates)):
                 if table is not None:
                     table.write.parquet(f"{path}/level-{number}/{name}")
         sizes = F.lit([[level.n_arcs, level.n_cells] for level in self.levels])

@@ -14,7 +14,7 @@ KM_PER_MILE = 1.609344
 
 def stated_speed(unit: str = "") -> Column:
     """The number in a way's first `maxspeed` tag if it is one to three digits above 0 followed by `unit`."""
-    number = F.regexp_extract(first_value("maxspeed"), rf"\A([0-9]{{1,3}}){unit}\z", 1).try_cast("int")
+    number = F.regexp_substr(first_value("maxspeed"), F.lit(rf"\A[0-9]{{1,3}}(?={unit}\z)")).cast("int")
     return F.when(number > 0, number)
 
 

@@ -11,6 +11,7 @@ from tallyway.functions.geo import metres_between
 from tallyway.graph.overlay import DEFAULT_LIMITS, Overlay, OverlayLimits
 from tallyway.graph.searches import find_distances, find_routes
 from tallyway.operators.roads.network import RoadGraph, join_ends
+from tallyway.plans.pruning import pruning_filter
 from tallyway.plans.scratch import stage
 from tallyway.plans.skew import hot_keys, salted_join
 
@@ -52,7 +53,7 @@ class Router:
         """
         demand = requests.groupBy("src", "dst").agg(F.count("*").alias("demand"))
         pair = F.struct("src", "dst").alias("_pair")
-        staged = stage(join_ends(demand, self.vertices, "left"))
+        staged = stage(join_ends(demand, self._vertices_for(demand), "left"))
         pairs = staged.rows.select("*", pair)
         searchable = pairs.dropna(subset=["src_quad", "dst_quad"]).select(
             F.col("src").alias("origin"),
@@ -86,13 +87,18 @@ class Router:
 
     def save(self, path: str) -> None:
         """Store the router in a new folder, so that later batches need neither the map nor a rebuild."""
-        self.vertices.write.parquet(f"{path}/vertices")
+        self.vertices.orderBy("node_id").write.parquet(f"{path}/vertices")
         self.overlay.save(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Router":
+    def load(cls, spark: SparkSession, path: str, limits: OverlayLimits = DEFAULT_LIMITS) -> "Router":
         """Read a router that `save` wrote."""
-        return cls(spark.read.parquet(f"{path}/vertices"), Overlay.load(spark, path))
+        return cls(spark.read.parquet(f"{path}/vertices"), Overlay.load(spark, path, limits))
+
+    def _vertices_for(self, pairs: DataFrame) -> DataFrame:
+        if self.overlay.levels[0].n_arcs <= self.overlay.limits.max_unpruned_arcs:
+            return self.vertices
+        return self.vertices.where(pruning_filter("node_id", pairs.select(F.explode(F.array("src", "dst")))))
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

@@ -12,15 +12,16 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.functions.text import parse_long
 from tallyway.session import session_settings
 
 MAX_WHOLE_FILE_BYTES = 16 * 2**20
 FILE = ["file_id", "file"]
 
-_PIECE_SCHEMA = "file_id long, file string, piece array<long>, text string"
+_PIECE_SCHEMA = "file string, piece array<long>, text string"
 
 Divider = Callable[[str], list[str]]
 
@@ -37,11 +38,10 @@ class Documents:
     pieces: DataFrame | None
 
 
-def _file_identity() -> list[Column]:
-    path = F.col("_metadata.file_path")
+def _with_file_id(rows: DataFrame) -> DataFrame:
     patterns = (r"/file_id=(-?[0-9]+)/[^/]*$", r"/([0-9]+)(\.[^/]*)?$")
-    number = F.coalesce(*(F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in patterns))
-    return [number.alias("file_id"), path.alias("file")]
+    number = F.coalesce(*(parse_long(F.regexp_extract("file", pattern, 1)) for pattern in patterns))
+    return rows.select(number.alias("file_id"), "*")
 
 
 def _scan(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
@@ -56,17 +56,13 @@ def _join_records(batches: Iterator[pa.RecordBatch], separator: str, divide: Div
     for batch in batches:
         changes = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "offset"))
         for start, end in pairwise([0, *np.flatnonzero(pc.or_(*changes)) + 1, len(batch)]):
-            byte_range = _, offset = batch["file"][start], batch["offset"][start].as_py()
+            byte_range = file, offset = batch["file"][start].as_py(), batch["offset"][start].as_py()
             opens_file = offset == 0 and byte_range != previous_range
             records = batch["value"][start:end].to_pylist()
             parts = divide(separator.join(records if opens_file else ["", *records]))
             number, previous_range = next(numbers), byte_range
-            yield (
-                batch.select(FILE)
-                .take([start] * len(parts))
-                .append_column("piece", pa.array([offset, number, part] for part in range(len(parts))))
-                .append_column("text", pa.array(parts))
-            )
+            pieces = [[offset, number, part] for part in range(len(parts))]
+            yield pa.record_batch({"file": [file] * len(parts), "piece": pieces, "text": parts})
 
 
 def read_documents(
@@ -80,17 +76,16 @@ def read_documents(
 
     Large files are cut only in front of a `separator`, and `divide` may cut each piece further.
     """
-    is_large = F.col("_metadata.file_size") > max_whole_bytes
+    file, is_large = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size") > max_whole_bytes
     files = _scan(spark, path, wholetext=True)
     no_piece = F.array().cast("array<long>").alias("piece")
-    whole = files.where(~is_large).select(*_file_identity(), no_piece, F.col("value").alias("text"))
+    whole = _with_file_id(files.where(~is_large).select(file, no_piece, F.col("value").alias("text")))
     if not files.where(is_large).rdd.getNumPartitions():
         return Documents(whole, None)
-    records = (
+    pieces = (
         _scan(spark, path, lineSep=separator)
         .where(is_large)
-        .select(*_file_identity(), F.col("_metadata.file_block_start").alias("offset"), F.make_valid_utf8("value"))
-        .toDF(*FILE, "offset", "value")
+        .select(file, F.col("_metadata.file_block_start").alias("offset"), F.make_valid_utf8("value").alias("value"))
+        .mapInArrow(partial(_join_records, separator=separator, divide=divide), _PIECE_SCHEMA)
     )
-    pieces = records.mapInArrow(partial(_join_records, separator=separator, divide=divide), _PIECE_SCHEMA)
-    return Documents(whole, pieces)
+    return Documents(whole, _with_file_id(pieces))

@@ -68,12 +68,13 @@ def test_short_trips_are_exact_among_one_way_streets_and_misplaced_nodes(spark,
     assert_canonical_routes(spark, router, expected, sorted({*nearby, *random_pairs(expected, 50)}), weight)
 
 
-def test_a_stored_router_gives_exact_lengths(spark, grids, deep_router, tmp_path):
+def test_a_stored_router_gives_exact_lengths_from_pruned_scans(spark, grids, deep_router, tmp_path):
     expected = grids[1]
     deep_router.save(str(tmp_path / "index"))
-    pairs = random_pairs(expected, 100)
+    pairs = [*random_pairs(expected, 100), (None, 5), (5, None)]
     answers = expected.answers(pairs)
-    routes = Router.load(spark, str(tmp_path / "index")).route(as_requests(spark, pairs))
+    stored = Router.load(spark, str(tmp_path / "index"), OverlayLimits(max_unpruned_arcs=0))
+    routes = stored.route(as_requests(spark, pairs))
     assert_same_rows(
         routes.select("src", "dst", "status", "cost"),
         [(*pair, status, None if cost is None else float(cost)) for pair, (status, cost, _) in answers.items()],
