@@ -77,10 +77,16 @@ class Level:
             return inner.withColumns(dict.fromkeys(["exit_cost", "entry_cost"], F.lit(None).cast("double")))
         return inner.unionByName(self.gates.withColumnRenamed("node_id", "src"), allowMissingColumns=True)
 
-    def sliced_cells(self, slices: DataFrame) -> DataFrame:
-        """The rows of the cells in `slices`, once for each `slice` of the cell."""
-        each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        return self.cell_rows().join(broadcast_if_small(slices, self.n_cells), "cell").withColumn("slice", each_slice)
+    def slicing(self, load: DataFrame, slices: Column) -> Callable[[DataFrame], DataFrame]:
+        """A function that adds to rows their cell's number of `slices`, an aggregate over the cell's `load`.
+
+        It drops the rows of cells without any load.
+        """
+        if self.plan is None:
+            number = F.lit(load.agg(slices).first()[0]).cast("long")
+            return lambda rows: rows.withColumn("slices", number)
+        counts = broadcast_if_small(load.groupBy("cell").agg(slices.alias("slices")), self.n_cells)
+        return lambda rows: rows.join(counts, "cell")
 
 
 @dataclass(frozen=True)
@@ -130,15 +136,14 @@ class Overlay:
         spark = work.sparkSession
         full_tasks = (F.approx_count_distinct(search, 0.1) + 1) / self.limits.searches_per_task
         to_use_all_cores = F.least(16 * full_tasks, F.lit(2 * spark.sparkContext.defaultParallelism / level.n_cells))
-        slices = work.groupBy("cell").agg(F.ceil(F.greatest(full_tasks, to_use_all_cores)).alias("slices"))
-        shares = work.join(broadcast_if_small(slices, level.n_cells), "cell")
-        shares = shares.withColumn("slice", F.pmod(search, F.col("slices")))
+        with_slices = level.slicing(work, F.ceil(F.greatest(full_tasks, to_use_all_cores)))
+        shares = with_slices(work).withColumn("slice", F.pmod(search, F.col("slices")))
 
         if level.n_arcs > self.limits.max_unpruned_arcs:
             level = replace(level, arcs=level.arcs.where(pruning_filter("src_cell", work.select("cell"))))
         arcs_read = level.n_arcs * min(n_rows, level.n_cells) // level.n_cells
         tasks = task_count(spark, arcs_read, ARCS_PER_PARTITION) + n_rows // WORK_ROWS_PER_PARTITION
-        paired = _by_slice(level.sliced_cells(slices), tasks).cogroup(_by_slice(shares, tasks))
+        paired = _copy_per_slice(with_slices(level.cell_rows()), tasks).cogroup(_by_slice(shares, tasks))
         nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
         return paired.applyInArrow(lambda cell, share: task(cell, share) if len(share) else nothing, schema)
 
@@ -223,11 +228,15 @@ def _by_slice(rows: DataFrame, tasks: int) -> GroupedData:
     return rows.toDF(*rows.columns).repartition(tasks, *key).groupBy(*key)
 
 
+def _copy_per_slice(rows: DataFrame, tasks: int) -> GroupedData:
+    return _by_slice(rows.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))), tasks)
+
+
 def _reduce_cells(level: Level, traced: bool, is_lowest: bool, gates_per_task: int) -> DataFrame:
     """The rows of `find_shortcuts` for every cell that has gates."""
-    slices = level.gates.groupBy("cell").agg(F.ceil(F.count("*") / gates_per_task).alias("slices"))
+    with_slices = level.slicing(level.gates, F.ceil(F.count("*") / gates_per_task))
     tasks = task_count(level.arcs.sparkSession, level.n_arcs, ARCS_PER_PARTITION)
-    cells = _by_slice(level.sliced_cells(slices), tasks)
+    cells = _copy_per_slice(with_slices(level.cell_rows()), tasks)
     return cells.applyInArrow(lambda key, rows: find_shortcuts(key, rows, traced, is_lowest), SHORTCUT_SCHEMA)
 
 

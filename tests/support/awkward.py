@@ -9,7 +9,7 @@ START = datetime(2025, 3, 1, tzinfo=UTC)
 ROAD = [("highway", "residential")]
 ONE_WAY = [*ROAD, ("oneway", "yes")]
 
-# The last two sort one way round by code point and the other way round in UTF-16.
+# The order of the last two by code point is the opposite of that in UTF-16.
 ODD_WORDS = [
     *("the", "The", "the,", '"quoted', "back\\slash", "\\N", "null", "NaN", "7", "-", "...", "x" * 3000),
     *("no\N{NO-BREAK SPACE}break", "tab\vbed", "caf\xe9", "cafe\N{COMBINING ACUTE ACCENT}", "line\N{LINE SEPARATOR}"),

@@ -12,7 +12,7 @@ from tallyway.plans.pairs import pair_grid
 from tallyway.plans.ranking import running_totals
 from tallyway.plans.scratch import materialize, shared_folder, short_lived_tables
 from tallyway.plans.skew import hot_keys, salted_join, with_group_sum
-from tallyway.queries import roads, words
+from tallyway.queries import roads, routes, words
 from tallyway.session import session_settings
 from tests.support.compare import assert_same_rows
 
@@ -73,10 +73,21 @@ def test_rankings_per_group_are_cut_before_the_shuffle(spark, awkward_folder, ca
     assert "WindowGroupLimit" in plan and ", Partial" in plan
 
 
-@pytest.mark.parametrize("query", [words.source_vocabulary_overlap, roads.unjoined_dead_ends])
-def test_pairwise_reports_use_only_equi_joins(spark, awkward_folder, capsys, query):
-    plan = plan_of(query(spark, awkward_folder), capsys)
-    assert "Cartesian" not in plan and "NestedLoop" not in plan
+@pytest.mark.parametrize(
+    "query", [words.source_vocabulary_overlap, roads.unjoined_dead_ends, routes.route_batch, routes.nearest_depot]
+)
+def test_every_step_uses_only_equi_joins(spark, awkward_folder, capsys, monkeypatch, query):
+    frame_class = type(spark.range(1))
+    observe = frame_class.observe
+
+    def explain_before_staging(rows, *arguments):
+        rows.explain()
+        return observe(rows, *arguments)
+
+    monkeypatch.setattr(frame_class, "observe", explain_before_staging)
+    plans = plan_of(query(spark, awkward_folder), capsys)
+    assert plans.count("== Physical Plan ==") > 1
+    assert "Cartesian" not in plans and "NestedLoop" not in plans
 
 
 def test_a_cluster_must_name_its_shared_folder():
