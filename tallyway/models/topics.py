@@ -22,6 +22,16 @@ def _sparse_vector(entries: Column, size: int) -> Column:
     return F.from_json(F.to_json(F.struct(vector.alias("v"))), StructType().add("v", VectorUDT())).v
 
 
+def _vocabulary(counts: DataFrame, max_files: float, size: int) -> DataFrame:
+    """`word` and `term` number of the words in the most files, without background words found in too many.
+
+    Where most shared words exceed `max_files`, the text has few topics and their median applies instead.
+    """
+    shared = counts.groupBy("word").agg(F.count("*").alias("cnt")).where("cnt > 1")
+    ceiling = F.greatest(F.lit(max_files), shared.agg(F.percentile_approx("cnt", 0.5)).scalar())
+    return top_k(shared.where(F.col("cnt") <= ceiling), size).select("word", (F.col("position") - 1).alias("term"))
+
+
 def _file_vectors(counts: DataFrame, vocabulary: Staged) -> DataFrame:
     """Words are counted before they are gathered, so a file of any length is one vector of bounded size."""
     known = spread_over_cores(counts.join(F.broadcast(vocabulary.rows), "word"), "file_id")
@@ -49,15 +59,13 @@ def file_topics(
 ) -> DataFrame:
     """One row per file and `topic_no`, with the topic's `weight` in the file and its `top_words`.
 
-    The model's vocabulary is the words found in the most files, apart from those in only one file or in
-    more than half of them, which say nothing about topics. It is learned online, from a fresh random batch
-    of files per iteration, and then applied to every file. A file's weights sum to 1, and are even if it
-    has none of the vocabulary.
+    The model knows `vocabulary_size` words, each in no more files than two topics would account for. It is
+    learned online, from a fresh random batch of files per iteration, and then applied to every file. A
+    file's weights sum to 1, and are even if it has none of the vocabulary.
     """
     files = stage(lines.select("file_id").distinct())
     counts = materialize(word_count(lines, "file_id", stop_words=stop_words))
-    spread = counts.groupBy("word").agg(F.count("*").alias("cnt")).where(F.col("cnt").between(2, files.count / 2))
-    vocabulary = stage(top_k(spread, vocabulary_size).select("word", (F.col("position") - 1).alias("term")))
+    vocabulary = stage(_vocabulary(counts, 2 * files.count / n_topics, vocabulary_size))
     even = F.array_repeat(F.lit(1 / n_topics), n_topics)
     if not vocabulary.count:
         unlabelled = F.lit("").alias("top_words")

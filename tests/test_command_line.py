@@ -2,11 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyway.cli import main
 from tallyway.streaming.words import RunningWordCount
-from tests.support.awkward import START
+from tests.support.awkward import ROAD, START
 from tests.support.tables import write_table
 
 MAP = """<?xml version="1.0" encoding="UTF-8"?>
@@ -167,3 +168,41 @@ def test_a_stream_command_resumes_where_it_stopped(spark, run, tmp_path):
 def test_a_named_query_is_written(spark, run, awkward_folder, tmp_path):
     assert run("query", "top_common_words", awkward_folder, "--output", tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20
+
+
+def test_load_commands_write_typed_tables(spark, run, tmp_path):
+    map_file = write(tmp_path / "map.osm", MAP)
+    loads = {
+        "load-nodes": (map_file, 11),
+        "load-ways": (map_file, 10),
+        "load-requests": (write(tmp_path / "requests.txt", "1 2\n3\n4 stop 5"), 2),
+        "load-counts": (write(tmp_path / "counts.txt", "a 1 b 2\nc\nd\t4"), 3),
+    }
+    for command, (source, rows) in loads.items():
+        assert run(command, source, tmp_path / command) == 0
+        assert spark.read.parquet(str(tmp_path / command)).count() == rows
+
+
+def test_every_stream_command_processes_its_inbox(run, corpora, tmp_path):
+    arrivals = {
+        "text_lines": (1, 1, 1, "s", "the cat", START, START),
+        "route_requests": (1, 1, 4, START, START),
+        "map_ways": (1, [1, 2], ROAD, 1),
+        "way_changes": (1, [1, 3], ROAD, 2, "modify", START),
+    }
+    for name, row in arrivals.items():
+        (tmp_path / name).mkdir()
+        write_table(tmp_path / name / "0.parquet", name, [row])
+    text, requests, ways, changes = (tmp_path / name for name in arrivals)
+    assert run("build-index", write(tmp_path / "map.osm", MAP), tmp_path / "index") == 0
+    commands = {
+        "stream-common-words": ([text, text, corpora[2]], "ranking", "word", "cat"),
+        "stream-daily-words": ([text, corpora[2]], "rankings", "word", "cat"),
+        "stream-new-words": ([text], "vocabulary", "word", "the"),
+        "stream-routes": ([tmp_path / "index", requests], "answers", "path", [1, 2, 3, 4]),
+        "stream-demand": ([requests], "demand", "n_requests", 1),
+        "stream-adjacency": ([ways, changes], "adjacency", "line", "1 3"),
+    }
+    for command, (inputs, table, column, value) in commands.items():
+        assert run(command, *inputs, tmp_path / command) == 0
+        assert value in pq.read_table(tmp_path / command / table, columns=[column])[column].to_pylist()
