@@ -13,6 +13,7 @@ from tallyway.functions.tags import tags_as_text
 from tallyway.jobs import maps, words
 from tallyway.plans.concurrent import side_by_side
 from tallyway.plans.scratch import scratch_path
+from tallyway.queries.inputs import text_lines
 from tallyway.sinks.export import export_documents, export_lines
 from tallyway.sources.count_files import parse_counts, read_counts
 from tallyway.sources.tables import read_table, use_all_cores
@@ -20,7 +21,7 @@ from tallyway.sources.tables import read_table, use_all_cores
 
 def text_files(spark: SparkSession, folder: str, corpus: int | None = None) -> str:
     """Export all text, or one corpus, and return its folder."""
-    lines = use_all_cores(read_table(spark, folder, "text_lines"))
+    lines = text_lines(spark, folder)
     return export_lines(lines if corpus is None else lines.where(F.col("corpus") == corpus), "text")
 
 
@@ -36,12 +37,13 @@ def count_files(spark: SparkSession, folder: str) -> str:
 
 def map_files(spark: SparkSession, folder: str) -> str:
     """Export the map extracts and return their folder."""
-    return export_documents(use_all_cores(read_table(spark, folder, "map_files"), long_rows=True), "xml_text")
+    extracts = use_all_cores(read_table(spark, folder, "map_files"), "file_id", long_rows=True)
+    return export_documents(extracts, "xml_text")
 
 
 def request_files(spark: SparkSession, folder: str) -> str:
     """Export the request files and return their folder."""
-    return export_documents(use_all_cores(read_table(spark, folder, "request_files")), "body")
+    return export_documents(use_all_cores(read_table(spark, folder, "request_files"), "file_id"), "body")
 
 
 def _corpora_and_stop_list(spark: SparkSession, folder: str) -> list[str]:

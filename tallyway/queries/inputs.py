@@ -10,7 +10,7 @@ from tallyway.sources.tables import read_table, use_all_cores
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of text."""
-    return use_all_cores(read_table(spark, folder, "text_lines"))
+    return use_all_cores(read_table(spark, folder, "text_lines"), "text")
 
 
 def text_and_stop_words(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -59,7 +59,7 @@ def source_vocabulary_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def folded_word_count_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Count the words of documents per language, ignoring case and surrounding punctuation."""
-    documents = use_all_cores(read_table(spark, folder, "documents"), long_rows=True)
+    documents = use_all_cores(read_table(spark, folder, "documents"), "doc_id", long_rows=True)
     return counting.folded_word_count(documents.fillna("unknown", ["lang"]), "lang")
 
 

@@ -32,11 +32,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def use_all_cores(scan: DataFrame, long_rows: bool = False) -> DataFrame:
-    """Spread a scan of fewer tasks than cores over all of them, ahead of costly per-row work.
+def use_all_cores(scan: DataFrame, by: str, long_rows: bool = False) -> DataFrame:
+    """Spread a scan of fewer tasks than cores over all of them by a column's hash, ahead of costly work.
 
     A larger scan is parallel already and is not shuffled. Tables with `long_rows` have so few row groups
     that a single full wave of tasks may be mostly idle too.
     """
     cores, tasks = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    return scan.repartition(cores) if tasks < cores or (long_rows and tasks == cores) else scan
+    return scan.repartition(cores, by) if tasks < cores or (long_rows and tasks == cores) else scan

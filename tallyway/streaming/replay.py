@@ -31,7 +31,8 @@ def replay(table: DataFrame, batches: int = 3) -> Iterator[DataFrame]:
     arrival = F.unix_micros("arrived_at")
     cuts = table.agg(F.percentile_approx(arrival, [part / batches for part in range(1, batches + 1)])).first()[0]
     part = sum(((arrival > cut).cast("int") for cut in (cuts or [])[:-1]), F.lit(0))
-    use_all_cores(table, long_rows=True).withColumn("part", part).write.partitionBy("part").parquet(waiting)
+    parts = use_all_cores(table, "arrived_at", long_rows=True).withColumn("part", part)
+    parts.write.partitionBy("part").parquet(waiting)
     for number in range(batches):
         if filesystem.exists(spark, f"{waiting}/part={number}"):
             filesystem.move(spark, f"{waiting}/part={number}", f"{inbox}/{number}")
