@@ -72,8 +72,11 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or of cores if that is larger."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition few rows ahead of much work, without letting adaptive execution merge the partitions."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
