@@ -4,7 +4,7 @@ Writing a table cuts lineage in a way that survives the loss of any executor. It
 size of the data, so that later joins broadcast a side only when it really is small.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -91,3 +91,12 @@ def short_lived_tables() -> Iterator[None]:
         for staged in _short_lived.get():
             staged.discard()
         _short_lived.reset(token)
+
+
+def stage_result(compute: Callable[[], DataFrame]) -> Staged:
+    """Stage what `compute` returns, and discard every table that it staged on the way."""
+    with short_lived_tables():
+        result = stage(compute())
+        _short_lived.get().pop()
+    _short_lived.get([]).append(result)
+    return result
