@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyway.llm.buffers import binary_column, flat_bytes, text_slices
 from tallyway.llm.documents import training_sample, utf8_texts
+from tallyway.llm.sharing import share
 
 UNDETERMINED = "und"
 SLICE_BYTES = 1 << 18
@@ -138,13 +139,13 @@ def _predict(batches: Iterator[pa.RecordBatch], shared: Broadcast, min_lead: flo
     model = shared.value
     names, weights = np.array([*model.languages, UNDETERMINED], object), model.weights.astype(np.float64)
     for batch in text_slices(batches, SLICE_BYTES, len(weights)):
-        nearest, share, lead = model.decode(ngram_profiles(batch["text"], model.feature_bits) @ weights + model.bias)
+        nearest, belief, lead = model.decode(ngram_profiles(batch["text"], model.feature_bits) @ weights + model.bias)
         known = batch["has_letter"].to_numpy(False) & bool(model.languages)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "lang_pred": pa.array(names[np.where(known, nearest, -1)], pa.string()),
-                "score": np.where(known, share, 0.0).round(9),
+                "score": np.where(known, belief, 0.0).round(9),
                 "ambiguous": known & (lead < min_lead),
             }
         )
@@ -157,6 +158,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     language that sorts first. A text that is null or has no letter is `und` with score 0, and so is every text
     if the model had nothing to learn from. Repeated rows each get their row.
     """
-    predict = partial(_predict, shared=docs.sparkSession.sparkContext.broadcast(model), min_lead=min_lead)
+    predict = partial(_predict, shared=share(docs.sparkSession, model), min_lead=min_lead)
     texts = utf8_texts(docs).withColumn("has_letter", _has_letter())
     return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double, ambiguous boolean")

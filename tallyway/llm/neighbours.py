@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.llm.buffers import offsets_of, run_starts
+from tallyway.llm.sharing import share
 from tallyway.plans.ranking import first_per_group, top_per_group
 from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import broadcast_if_small
@@ -102,14 +103,14 @@ def build_index(
     root of the row count many, but at most one per eight of those. Lists are laid end to end and cut into shards
     of about `shard_rows`, so a list of any size is spread over tasks.
     """
-    context = embeddings.sparkSession.sparkContext
+    spark = embeddings.sparkSession
     vectors = stage(usable_vectors(embeddings), dimensions=F.max(F.array_size("embedding")))
     dimensions = vectors.metrics["dimensions"] or 1
     sample = vectors.rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(max_training_rows).toArrow()
     n_lists = max(1, min(math.isqrt(vectors.count), max_training_rows // 8))
     centroids = _k_means(_matrix(sample, dimensions), n_lists) if vectors.count else np.zeros((1, dimensions))
     schema = vectors.rows.withColumn("list", F.lit(0).cast("long")).schema
-    listed = materialize(vectors.rows.mapInArrow(partial(_assign, centroids=context.broadcast(centroids)), schema))
+    listed = materialize(vectors.rows.mapInArrow(partial(_assign, centroids=share(spark, centroids)), schema))
     vectors.discard()
     counts = dict(listed.groupBy("list").count().collect())
     sizes = np.array([counts.get(number, 0) for number in range(len(centroids))], np.int64)
@@ -117,7 +118,7 @@ def build_index(
     place = F.lit(offsets_of(sizes))[number] + F.pmod(F.xxhash64("vec_id"), F.lit(sizes)[number])
     rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions, dimensions))).Q
     layout = Layout(centroids, rotation, offsets_of(sizes), shard_rows)
-    return VectorIndex(listed.withColumn("shard", F.floor(place / shard_rows)), context.broadcast(layout))
+    return VectorIndex(listed.withColumn("shard", F.floor(place / shard_rows)), share(spark, layout))
 
 
 def _ranks_of_true_neighbours(

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyway.llm.buffers import binary_column, bounded_slices, flat_bytes, offsets_of, ranges
+from tallyway.llm.sharing import share
 
 SLICE_BYTES = 1 << 19
 CACHE_SLOT_BITS = 21
@@ -55,7 +56,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Broadcast:
     """An `Encoder` that each Python worker keeps from task to task. Only the tokenizer file is sent."""
-    return spark.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id))
+    return share(spark, Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id))
 
 
 def _split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
