@@ -53,6 +53,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int, row_bytes: in
             yield from (batch[rows] for rows in bounded_slices(sizes, max_bytes))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with batches joined until they have `n_rows`."""
+    held = []
+    for batch in batches:
+        held += [batch] if batch.num_rows else []
+        if sum(map(len, held)) >= n_rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by the integer `key`, in batches that never divide one of its values."""
     held = []

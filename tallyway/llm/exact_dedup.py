@@ -6,7 +6,8 @@ Sanders, Schlag and Müller, "Communication Efficient Algorithms for Fundamental
 """
 
 import math
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.llm import golomb
-from tallyway.llm.buffers import offsets_of, run_starts
+from tallyway.llm.buffers import gathered, offsets_of, run_starts
 from tallyway.llm.documents import WHITE_SPACE, identified, join_few, keep_representatives, text_or_empty, without_ids
 from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import hot_keys, salted_join, shuffle_width
 
-ROWS_PER_SENDER = 2_000_000
+ROWS_PER_SENDER = 500_000
+ROWS_PER_OWNER = 2_000_000
 BYTES_PER_SALT = 1 << 18
 
+_SENDERS = "doc_ids array<long>, copies array<long>, messages array<struct<owner: long, first: long, coded: binary>>"
+
 
 def _normalised(docs: DataFrame) -> DataFrame:
     body = reduce(lambda text, space: F.replace(text, F.lit(space)), WHITE_SPACE, text_or_empty())
@@ -29,11 +33,18 @@ def _normalised(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), n_points.alias("n_points"), body.cast("binary").alias("body"))
 
 
-def _send(local: pa.Table, per_owner: int) -> pa.Table:
-    prints = np.unique(local["fingerprint"].to_numpy())
-    starts = run_starts(prints // per_owner)
-    messages = [golomb.encode(share) for share in np.split(prints, starts[1:])]
-    return pa.table({"owner": prints[starts] // per_owner, "sender": local["sender"][: len(starts)], "coded": messages})
+def _as_one_row(**columns: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()})
+
+
+def _send(batches: Iterator[pa.RecordBatch], per_owner: int) -> Iterator[pa.RecordBatch]:
+    """A row per sender: its `messages`, and the ids and number of `copies` behind each fingerprint in them."""
+    for local in gathered(batches, ROWS_PER_SENDER):
+        prints, copies = np.unique(local["fingerprint"].to_numpy(), return_counts=True)
+        firsts = run_starts(prints // per_owner)
+        coded = pa.array([golomb.encode(share) for share in np.split(prints, firsts[1:])])
+        messages = pa.StructArray.from_arrays([prints[firsts] // per_owner, firsts, coded], ["owner", "first", "coded"])
+        yield _as_one_row(doc_ids=local.sort_by("fingerprint")["doc_id"], copies=pa.array(copies), messages=messages)
 
 
 def _answer(messages: pa.Table) -> pa.Table:
@@ -41,29 +52,32 @@ def _answer(messages: pa.Table) -> pa.Table:
     _, which, senders = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
     repeated = np.split(senders[which] > 1, offsets_of([len(prints) for prints in received])[1:-1])
     bitmaps = [np.packbits(flags).tobytes() for flags in repeated]
-    return pa.table({"owner": messages["owner"], "sender": messages["sender"], "bitmap": bitmaps})
+    return messages.select(["sender", "first"]).append_column("bitmap", pa.array(bitmaps))
 
 
-def _read_answers(local: pa.Table, answers: pa.Table, per_owner: int) -> pa.Table:
-    prints, which, here = np.unique(local["fingerprint"].to_numpy(), return_inverse=True, return_counts=True)
-    sent = np.diff(run_starts(prints // per_owner), append=len(prints))
-    bitmaps = (np.frombuffer(bitmap, np.uint8) for bitmap in answers.sort_by("owner")["bitmap"].to_pylist())
-    elsewhere = np.concatenate([np.unpackbits(bitmap, count=count) for bitmap, count in zip(bitmaps, sent)])
-    return local.select(["doc_id"]).filter((here + elsewhere > 1)[which])
+def _read_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_ids, copies, answers in zip(batch["doc_ids"], batch["copies"], batch["answers"].to_pylist()):
+            copies = copies.values.to_numpy()
+            suspect = copies > 1
+            for answer in answers:
+                flags = np.unpackbits(np.frombuffer(answer["bitmap"], np.uint8))
+                suspect[answer["first"] + np.flatnonzero(flags)] = True
+            yield pa.record_batch({"doc_id": doc_ids.values.filter(np.repeat(suspect, copies))})
 
 
-def exchange_fingerprints(prints: DataFrame, bits: int, parties: int) -> DataFrame:
+def exchange_fingerprints(prints: DataFrame, bits: int, owners: int) -> DataFrame:
     """The `doc_id` of every row whose `fingerprint`, an integer below 2 ** `bits`, another row has too.
 
-    A sender sends each distinct fingerprint once, so a text with any number of copies costs its owner no more
-    than one entry per sender.
+    The senders are the partitions of `prints` as they lie, so no fingerprint is ever shuffled uncoded. Each sends
+    a fingerprint once, so a text with any number of copies costs its owner no more than one entry per sender.
     """
-    per_owner = -(-(1 << bits) // parties)
-    senders = prints.withColumn("sender", F.pmod(F.xxhash64("doc_id"), F.lit(parties))).groupBy("sender")
-    messages = senders.applyInArrow(lambda local: _send(local, per_owner), "owner long, sender long, coded binary")
-    answers = messages.groupBy("owner").applyInArrow(_answer, "owner long, sender long, bitmap binary")
-    answered = senders.cogroup(answers.groupBy("sender"))
-    return answered.applyInArrow(lambda local, bitmaps: _read_answers(local, bitmaps, per_owner), "doc_id long")
+    sent = prints.mapInArrow(partial(_send, per_owner=-(-(1 << bits) // owners)), _SENDERS)
+    senders = materialize(sent.withColumn("sender", F.monotonically_increasing_id()))
+    inboxes = senders.select("sender", F.inline("messages")).groupBy("owner")
+    answers = inboxes.applyInArrow(_answer, "sender long, first long, bitmap binary")
+    by_sender = materialize(answers.groupBy("sender").agg(F.collect_list(F.struct("first", "bitmap")).alias("answers")))
+    return senders.drop("messages").join(by_sender, "sender").mapInArrow(_read_answers, "doc_id long")
 
 
 def _verify(suspects: DataFrame) -> DataFrame:
@@ -98,8 +112,8 @@ def find_exact_copies(docs: DataFrame, spare_bits: int = 12) -> DataFrame:
     bits = min(60, digests.count.bit_length() + spare_bits)
     leading = F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("long")
     prints = digests.rows.select("doc_id", F.shiftright(leading, 60 - bits).alias("fingerprint"))
-    parties = max(shuffle_width(docs.sparkSession), math.ceil(digests.count / ROWS_PER_SENDER))
-    suspects = materialize(exchange_fingerprints(prints, bits, parties))
+    owners = max(shuffle_width(docs.sparkSession), math.ceil(digests.count / ROWS_PER_OWNER))
+    suspects = materialize(exchange_fingerprints(prints, bits, owners))
     alone = without_ids(digests.rows, suspects).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
     everything = _verify(join_few(docs, suspects, "left_semi")).unionByName(alone)
     kept = F.col("doc_id") == F.col("keep_id")
