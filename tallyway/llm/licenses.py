@@ -15,7 +15,7 @@ UNRECOGNISED = "NOASSERTION"
 
 # Words of which every notice has at least one.
 CUE = r"(?i)licen[cs]|rights|copyright|public domain|redistribut"
-LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser|lib))?$"
+LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)?)?(\.(txt|md|rst|lesser|lib))?$"
 _TERM = r"[\p{L}\p{N}]+(?:\.\p{N}+)?"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
