@@ -6,6 +6,8 @@ an id, reads texts of any length whole, carries null `lang`, `source` and `n_cha
 table into an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tallyway.llm.exact_dedup import drop_exact_copies
 from tallyway.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from tallyway.llm.queries import sequence_pieces, standard_mix, standard_sequences
 from tallyway.llm.simhash import drop_near_copies
-from tallyway.plans.scratch import materialize, stage
+from tallyway.plans.scratch import materialize, stage_result
 from tallyway.sources.tables import read_table
 
 
@@ -80,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
     docs, spent = read_table(spark, sf_dir, "documents"), None
     for _, apply in STAGES:
-        written = stage(apply(spark, docs, sf_dir))
+        written = stage_result(partial(apply, spark, docs, sf_dir))
         if spent:
             spent.discard()
         docs, spent = written.rows, written
