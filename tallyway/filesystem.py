@@ -1,12 +1,13 @@
 """Folder operations on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from time import gmtime, strftime
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession | SparkContext, path: str):
@@ -28,6 +29,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """The files that a scan lists, spelled as in its column `_metadata.file_path`."""
+    return [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]
+
+
+def read_head(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, named as Spark reports it, after any decompression."""
+    system, location = _resolve(spark, unquote(uri))
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    codec, stored = codecs.getCodec(location), system.open(location)
+    with closing(stored if codec is None else codec.createInputStream(stored)) as stream:
+        return bytes(stream.readNBytes(n_bytes))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = _resolve(spark, path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Only space, tab, line feed, carriage return and form feed separate words.
 WORD_SEPARATORS = " \t\n\r\f"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _LETTER_MARK_OR_NUMBER = r"[\p{L}\p{M}\p{N}]"
 

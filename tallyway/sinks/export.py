@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.functions.text import BYTE_ORDER_MARK
 from tallyway.plans.scratch import scratch_path
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def _as_one_line(text: Column) -> Column:
     flat = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     # Line readers drop a byte order mark that opens a file, which would change the first word.
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), flat)).otherwise(flat)
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), flat)).otherwise(flat)
 
 
 def export_lines(rows: DataFrame, column: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.arrays import length_of
 from tallyway.functions.text import parse_long, words_of
+from tallyway.sources.text_files import read_verbatim_lines
 
 
 @dataclass(frozen=True)
@@ -44,5 +45,4 @@ def parse_counts(lines: DataFrame) -> SavedCounts:
 
 def read_counts(spark: SparkSession, path: str) -> SavedCounts:
     """Read count files; both results name the `file` that a row came from."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-    return parse_counts(lines)
+    return parse_counts(read_verbatim_lines(spark, path).select("file", "line"))

@@ -1,29 +1,32 @@
 """Files whose content only makes sense in order, such as XML.
 
 Small files are read whole, one per row. A large file would tie up one task and might not fit its memory, so
-Spark reads its byte ranges in parallel and each task passes on ordered pieces of a few thousand records.
+Spark reads its byte ranges in parallel and each task passes on ordered pieces of a few thousand records. A
+compressed file may expand to any size, so it always counts as large.
 """
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway import filesystem
 from tallyway.functions.text import parse_long
 from tallyway.session import session_settings
 
 MAX_WHOLE_FILE_BYTES = 16 * 2**20
+SNIFFED_BYTES = 2**16
 FILE = ["file_id", "file"]
 
 _PIECE_SCHEMA = "file string, piece array<long>, text string"
-
-Divider = Callable[[str], list[str]]
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
 @dataclass(frozen=True)
@@ -31,12 +34,20 @@ class Documents:
     """Rows of `file_id`, `file`, `piece` and `text`. `pieces` is None if every file was read `whole`.
 
     `file` is the path, and `file_id` the number in `123.txt` or `file_id=123/part.txt`, else null. Together
-    they order the files. `piece` orders the rows of a file; its last element counts the parts of a divider.
+    they order the files. `piece` orders the rows of a file.
     """
 
     whole: DataFrame
     pieces: DataFrame | None
 
+    def zero_byte_files(self, seen: DataFrame, n_seen: int) -> DataFrame | None:
+        """The files that Spark lists but skips, given the `n_seen` different ones that gave rows; None if none."""
+        listed = filesystem.input_files(self.whole)
+        if len(listed) == n_seen:
+            return None
+        names = self.whole.sparkSession.createDataFrame(pa.table({"file": listed}))
+        return _with_file_id(names.join(seen, "file", "left_anti"))
+
 
 def _with_file_id(rows: DataFrame) -> DataFrame:
     patterns = (r"/file_id=(-?[0-9]+)/[^/]*$", r"/([0-9]+)(\.[^/]*)?$")
@@ -44,39 +55,42 @@ def _with_file_id(rows: DataFrame) -> DataFrame:
     return rows.select(number.alias("file_id"), "*")
 
 
-def _scan(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
+def _scan(spark: SparkSession, path: str, source: str = "text", **options: str | bool) -> DataFrame:
     # Spark would otherwise list each subfolder in a task of its own.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        return spark.read.text(path, recursiveFileLookup=True, **options)
+        return spark.read.load(path, source, recursiveFileLookup=True, **options)
 
 
-def _join_records(batches: Iterator[pa.RecordBatch], separator: str, divide: Divider) -> Iterator[pa.RecordBatch]:
+def _join_records(batches: Iterator[pa.RecordBatch], separator: str) -> Iterator[pa.RecordBatch]:
     numbers, previous_range = count(), None
     for batch in batches:
         changes = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "offset"))
         for start, end in pairwise([0, *np.flatnonzero(pc.or_(*changes)) + 1, len(batch)]):
             byte_range = file, offset = batch["file"][start].as_py(), batch["offset"][start].as_py()
             opens_file = offset == 0 and byte_range != previous_range
-            records = batch["value"][start:end].to_pylist()
-            parts = divide(separator.join(records if opens_file else ["", *records]))
-            number, previous_range = next(numbers), byte_range
-            pieces = [[offset, number, part] for part in range(len(parts))]
-            yield pa.record_batch({"file": [file] * len(parts), "piece": pieces, "text": parts})
+            records, previous_range = batch["value"][start:end].to_pylist(), byte_range
+            if text := separator.join(records if opens_file else ["", *records]):
+                yield pa.record_batch({"file": [file], "piece": [[offset, next(numbers)]], "text": [text]})
+
+
+def _files_by_separator(spark: SparkSession, path: str, is_large: Column, separators: str) -> dict[str, Column]:
+    """Filters on the large files, by the separator that is most frequent at their beginning."""
+    if len(separators) == 1:
+        return {separators: is_large}
+    files = defaultdict(list)
+    for (file,) in _scan(spark, path, "binaryFile").where(is_large).select("_metadata.file_path").collect():
+        head = filesystem.read_head(spark, file, SNIFFED_BYTES).decode("latin-1")
+        files[max(separators, key=head.count)].append(file)
+    return {separator: F.col("_metadata.file_path").isin(names) for separator, names in files.items()}
 
 
 def read_documents(
-    spark: SparkSession,
-    path: str,
-    separator: str,
-    divide: Divider = lambda text: [text],
-    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
+    spark: SparkSession, path: str, separators: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> Documents:
-    """Read every file at or below `path`. Spark skips files of zero bytes.
-
-    Large files are cut only in front of a `separator`, and `divide` may cut each piece further.
-    """
-    file, is_large = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size") > max_whole_bytes
+    """Read every file at or below `path`, cutting large ones only in front of one of the characters `separators`."""
+    file, offset = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset")
+    is_large = (F.col("_metadata.file_size") > max_whole_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
     files = _scan(spark, path, wholetext=True)
     no_piece = F.array().cast("array<long>").alias("piece")
     whole = _with_file_id(files.where(~is_large).select(file, no_piece, F.col("value").alias("text")))
@@ -84,8 +98,9 @@ def read_documents(
         return Documents(whole, None)
     pieces = (
         _scan(spark, path, lineSep=separator)
-        .where(is_large)
-        .select(file, F.col("_metadata.file_block_start").alias("offset"), F.make_valid_utf8("value").alias("value"))
-        .mapInArrow(partial(_join_records, separator=separator, divide=divide), _PIECE_SCHEMA)
+        .where(is_cut_there)
+        .select(file, offset, F.make_valid_utf8("value").alias("value"))
+        .mapInArrow(partial(_join_records, separator=separator), _PIECE_SCHEMA)
+        for separator, is_cut_there in _files_by_separator(spark, path, is_large, separators).items()
     )
-    return Documents(whole, _with_file_id(pieces))
+    return Documents(whole, _with_file_id(reduce(DataFrame.union, pieces)))

@@ -1,16 +1,18 @@
 """Map extracts in OpenStreetMap XML: the `node` and `way` children of each file's root."""
 
-import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.functions.arrays import first_of, last_of
 from tallyway.functions.geo import is_located
 from tallyway.functions.text import parse_decimal, parse_long
 from tallyway.plans.ranking import first_per_group
-from tallyway.plans.scratch import materialize
+from tallyway.plans.scratch import Staged, materialize, stage
+from tallyway.plans.skew import broadcast_if_small
 from tallyway.sources.documents import FILE, MAX_WHOLE_FILE_BYTES, read_documents
+from tallyway.sources.xml_pieces import as_documents
 
 # Attributes are read as text, so that one unreadable number spoils an element and not its whole file.
 NODE_SCHEMA = "struct<_id: string, _lat: string, _lon: string>"
@@ -18,9 +20,6 @@ WAY_SCHEMA = "struct<_id: string, nd: array<struct<_ref: string>>, tag: array<st
 _ROOT_SCHEMA = f"node array<{NODE_SCHEMA}>, way array<{WAY_SCHEMA}>, _corrupt_record string"
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-_ELEMENT_START = re.compile(r"<(?:node|way|relation)[\s/>]")
-_HIDDEN_MARKUP = {"<!--": "-->", "<![CDATA[": "]]>"}
-
 
 @dataclass(frozen=True)
 class MapExtracts:
@@ -98,60 +97,66 @@ def _ends_with_root(text: Column) -> Column:
     return F.when(opens_as_usual & closes_as_usual, True).otherwise(_parse(cut_short)["_corrupt_record"].isNotNull())
 
 
-def _parse_documents(documents: DataFrame) -> DataFrame:
-    """Parse each `text` once, for nodes and ways together."""
+def _parse_documents(documents: DataFrame) -> Staged:
+    """Parse each `text` once, for nodes and ways together. Other columns pass through."""
     text = F.col("text")
     reason = F.when(text.rlike(r"\A\s*\z"), "empty").when(
         F.isnotnull("root._corrupt_record") | ~_ends_with_root(text), "malformed"
     )
     checked = documents.withColumn("root", _parse(text)).withColumn("reason", reason)
     elements = (F.when(F.isnull("reason"), F.col("root")[name]).alias(name) for name in ("node", "way"))
-    return materialize(checked.select(*FILE, "piece", "reason", *elements))
+    return stage(checked.select(*documents.drop("text").columns, "reason", *elements))
 
 
-def _around_whole_elements(text: str) -> list[str]:
-    """Cut a piece of a large file at its first and last element start that is not commented out."""
+def _whole_elements(name: str) -> Column:
+    """The elements of a piece, without the rest of one that began earlier and without a way that ends later."""
+    first = first_of("resumed").eqNullSafe(name).cast("int")
+    last = (F.col("unfinished").eqNullSafe(name) & F.lit(name == "way")).cast("int")
+    return F.slice(name, 1 + first, F.greatest(F.array_size(name) - first - last, F.lit(0))).alias(name)
 
-    def is_visible(at: int) -> bool:
-        for opener, closer in _HIDDEN_MARKUP.items():
-            closes = text.find(closer, at)
-            if text.rfind(opener, 0, at) > text.rfind(closer, 0, at) or text.find(opener, at, closes) < 0 <= closes:
-                return False
-        return True
 
-    starts = [match.start() for match in _ELEMENT_START.finditer(text)]
-    first, last = (next(filter(is_visible, order), None) for order in (starts, reversed(starts)))
-    return [text] if first is None else [text[:first], text[first:last], text[last:]]
+def _spanning_ways(pieces: DataFrame) -> DataFrame:
+    """Each way that spans pieces, put together again in a piece of its own right after the one where it began."""
 
+    def new_children(name: str) -> Column:
+        began_earlier = F.get("resumed", 1).eqNullSafe(name)
+        return F.filter(first_of("way")[name], lambda _, index: (index > 0) | ~began_earlier).alias(name)
 
-def _parse_pieces(pieces: DataFrame) -> DataFrame:
-    """Parse large files as many small documents, and reject a file if any of them is malformed.
+    rest = F.struct(first_of("way")["_id"].alias("_id"), new_children("nd"), new_children("tag"))
+    heads = pieces.where("unfinished = 'way'").select(*FILE, "piece", "piece", last_of("way"))
+    rests = pieces.where(first_of("resumed") == "way").select(*FILE, "resumed_from", "piece", rest)
+    parts = heads.union(rests).toDF(*FILE, "first_piece", "piece", "part")
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "part"))).part
+    children = (F.flatten(F.array_compact(in_order[name])).alias(name) for name in ("nd", "tag"))
+    way = F.array(F.struct(F.max("part._id").alias("_id"), *children)).alias("way")
+    return parts.groupBy(*FILE, F.array_append("first_piece", F.lit(0).cast("long")).alias("piece")).agg(way)
 
-    The middle part of each piece is whole elements. Only the short ends are shuffled, to be joined to the
-    ends of the neighbouring pieces. A cut in a wrong place can get a file rejected, but never misread.
-    """
-    part, seam = F.element_at("piece", -1), F.col("seam")
-    along_file = Window.partitionBy(*FILE).orderBy("piece")
-    middles = pieces.where(part == 1).withColumn("text", F.concat(F.lit("<osm>"), "text", F.lit("</osm>")))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("piece", "text"))).text, "")
-    rooted = F.concat_ws("", F.when(seam > 0, "<osm>"), joined, F.when(F.bool_and("continued"), "</osm>"))
-    seams = (
-        pieces.where(part != 1)
-        .withColumn("seam", F.count_if(part == 2).over(along_file))
-        .withColumn("continued", F.lead("piece").over(along_file).isNotNull())
-        .groupBy(*FILE, seam)
-        .agg(F.min("piece").alias("piece"), rooted.alias("text"))
-    )
-    parsed = _parse_documents(middles.unionByName(seams.drop("seam")))
-    broken = materialize(parsed.where(F.isnotnull("reason")).groupBy(*FILE).agg(F.max("reason").alias("reason")))
-    return parsed.join(broken, "file", "left_anti").unionByName(broken, allowMissingColumns=True)
+
+def _parse_pieces(pieces: DataFrame) -> tuple[DataFrame, int]:
+    """Parse large files piece by piece, and count them. A file is rejected whole if any piece is malformed."""
+    parsed = _parse_documents(as_documents(pieces)).rows
+    verdicts = stage(parsed.groupBy(*FILE).agg(F.max("reason").alias("reason")))
+    broken = verdicts.rows.where(F.isnotnull("reason"))
+    accepted = parsed.join(broadcast_if_small(broken.select("file"), verdicts.count), "file", "left_anti")
+    elements = accepted.select(*FILE, "piece", _whole_elements("node"), _whole_elements("way"))
+    elements = elements.unionByName(materialize(_spanning_ways(accepted)), allowMissingColumns=True)
+    return elements.unionByName(broken, allowMissingColumns=True), verdicts.count
 
 
 def read_map(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> MapExtracts:
-    """Read a map file, or every file below a folder. A large file is parsed by many tasks at once."""
-    documents = read_documents(spark, path, "<", _around_whole_elements, max_whole_bytes)
-    parsed = _parse_documents(documents.whole)
-    return MapExtracts(parsed if documents.pieces is None else parsed.unionByName(_parse_pieces(documents.pieces)))
+    """Read a map file, or every file below a folder.
+
+    A file above `max_whole_bytes` is parsed by many tasks at once, with the same elements and the same verdict.
+    """
+    documents = read_documents(spark, path, "<", max_whole_bytes)
+    small = _parse_documents(documents.whole)
+    files, n_files = small.rows, small.count
+    if documents.pieces is not None:
+        large, n_large = _parse_pieces(documents.pieces)
+        files, n_files = files.unionByName(large), n_files + n_large
+    if (skipped := documents.zero_byte_files(files, n_files)) is not None:
+        files = files.unionByName(materialize(skipped).withColumn("reason", F.lit("empty")), allowMissingColumns=True)
+    return MapExtracts(files)
 
 
 def read_osm_nodes(spark: SparkSession, path: str) -> DataFrame:

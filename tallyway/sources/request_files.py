@@ -55,7 +55,7 @@ def read_route_requests(spark: SparkSession, path: str, max_whole_bytes: int = M
     Reading a file stops silently at the first source that is no integer. If a destination is missing or no
     integer before that, the file is rejected whole.
     """
-    documents = read_documents(spark, path, "\n", max_whole_bytes=max_whole_bytes)
+    documents = read_documents(spark, path, "\n \t\r\v\f", max_whole_bytes)
     parsed = materialize(_with_ids(documents.whole)).withColumn("before", F.lit(0))
     if documents.pieces is not None:
         pieces = materialize(_with_ids(documents.pieces).withColumn("first_id", first_of("ids")))

@@ -24,12 +24,20 @@ SCHEMAS = {
     "route_requests": "request_id long, src long, dst long, requested_at timestamp, arrived_at timestamp",
     "saved_routes": "route_id long, src long, dst long, line string",
     "depots": "depot_id long, depot_name string, node_id long",
+    "city_nodes": "node_id long, lat double, lon double",
+    "city_ways": f"way_id long, refs array<long>, {_TAGS}",
+    "city_requests": "request_id long, src long, dst long",
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def use_all_cores(scan: DataFrame, by: str, long_rows: bool = False) -> DataFrame:

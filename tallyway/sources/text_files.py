@@ -1,8 +1,10 @@
 """Plain text files. A path may name a file, a folder or a glob."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway import filesystem
+from tallyway.functions.text import BYTE_ORDER_MARK
 from tallyway.plans.ranking import running_totals
 
 
@@ -16,8 +18,27 @@ def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
     return read_text(spark, path).withColumnRenamed("text", "word")
 
 
+def read_verbatim_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` of files that a job wrote, with its `file` and a `place` that orders the lines of a file.
+
+    Spark takes a U+FEFF that opens a file for a byte order mark. Here it is part of a word, so it is put back.
+    """
+    scan, file, row = spark.read.text(path), F.col("_metadata.file_path"), F.monotonically_increasing_id()
+
+    def lines_of(chosen: Column) -> DataFrame:
+        place = F.array("_metadata.file_block_start", row).alias("place")
+        return scan.where(chosen).select(file.alias("file"), place, F.col("value").alias("line"))
+
+    mark, first_line = BYTE_ORDER_MARK.encode(), F.array_max("place") == 0
+    marked = [name for name in filesystem.input_files(scan) if filesystem.read_head(spark, name, len(mark)) == mark]
+    lines = lines_of(~file.isin(marked))
+    for name in marked:
+        restored = F.concat_ws("", F.when(first_line, BYTE_ORDER_MARK), "line")
+        lines = lines.union(lines_of(file == name).withColumn("line", restored))
+    return lines
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each `line` with its `position` from 1 when the files are read one after another in name order."""
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path).select(place.alias("place"), F.col("value").alias("line"))
-    return running_totals(lines, [F.col("place")], position=F.lit(1)).select("position", "line")
+    lines = read_verbatim_lines(spark, path)
+    return running_totals(lines, [F.col("file"), F.col("place")], position=F.lit(1)).select("position", "line")

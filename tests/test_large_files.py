@@ -4,6 +4,7 @@ import gzip
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyway.session import session_settings
 from tallyway.sources.documents import read_documents
@@ -32,17 +33,53 @@ def test_pieces_add_up_to_the_file(spark, tmp_path):
 
 def test_map_files(spark, awkward_folder, tmp_path):
     first, second = (row["xml_text"] for row in load(awkward_folder, "map_files")[:2])
-    hidden = '<!-- <node id="5555" lat="1" lon="1"/> --><![CDATA[<way id="5555"/>]]>'
+    decoys = '<node id="5555" lat="1" lon="1"/><way id="5555">-' * 150
+    refs = "".join(f'<nd ref="{ref}"/><tag k="k{ref}" v="a>b/>"></tag>' for ref in range(150))
+    nested = f'<node id="7001" lat="1" lon="1">{"<a>" * 60}{decoys.replace(">-", "/>")}{"</a>" * 60}</node>'
+    spanning = f'<!--{decoys} --><![CDATA[<!--{decoys}]]><?note {decoys}?>{nested}<way id="7002">{refs}</way>'
+    misc = "<!-- <osm> -->\n" * 60
+    well_formed = [
+        first.replace("<node", '<!-- <node id="5555" lat="1" lon="1"/> --><![CDATA[<way id="5555"/>]]><node'),
+        second,
+        "<osm/>",
+        f'<?xml version="1.0"?>{misc}<map>{spanning}<way id="7002"/><way id="7003">{refs}</way></map>{misc}',
+        f"<!DOCTYPE osm [{'<!ELEMENT osm ANY>' * 60}]>{misc}<osm/>{misc}",
+    ]
     # This damage is made up for the test.
-    damaged = [first[:-900], first * 2, first.replace("</way>", "", 1)]
-    texts = [first.replace("<node", f"{hidden}<node"), second, "<osm/>", *damaged]
-    for number, text in enumerate(texts):
+    damaged = [
+        first[:-900],
+        first * 2,
+        first.replace("</way>", "", 1),
+        f"<map>{spanning}</osm>",
+        f"<osm><!--{decoys}</osm>",
+        f"<osm><!--{decoys} -- {decoys} --></osm>",
+        f"<osm/>{misc}<osm/>",
+        f'{misc}<?xml version="1.0"?><osm/>',
+    ]
+    for number, text in enumerate([*well_formed, *damaged, "", " \n" * 100]):
         (tmp_path / f"{number}.osm").write_bytes(text.encode())
-    (tmp_path / "9.osm.gz").write_bytes(gzip.compress(second.encode()))
+    (tmp_path / "99.osm.gz").write_bytes(gzip.compress(second.encode()))
     whole, in_pieces = read_map(spark, str(tmp_path)), read_map(spark, str(tmp_path), max_whole_bytes=100)
-    assert sorted(row.file_id for row in in_pieces.rejected_files().collect()) == [3, 4, 5]
+    reasons = list(enumerate(["malformed"] * len(damaged) + ["empty"] * 2, len(well_formed)))
+    for extracts in (whole, in_pieces):
+        assert_same_rows(extracts.rejected_files().drop("file"), reasons)
     assert_same_rows(in_pieces.nodes(), whole.nodes())
     assert_same_rows(in_pieces.ways(), whole.ways())
+    assert in_pieces.ways().where("way_id = 7002").first().refs == list(range(150))
+
+
+def test_a_small_compressed_file_is_never_one_row(spark, tmp_path):
+    (tmp_path / "1.txt.gz").write_bytes(gzip.compress(b"1 2 " * 500))
+    documents = read_documents(spark, str(tmp_path), "\n ")
+    assert documents.whole.isEmpty() and documents.pieces.count() > 40
+
+
+def test_a_long_line_is_read_by_many_tasks(spark, tmp_path):
+    for name, space in {"with spaces": " ", "with tabs": "\t"}.items():
+        (tmp_path / name).write_text(space.join(map(str, range(3000))))
+    pieces = read_documents(spark, str(tmp_path), "\n \t", max_whole_bytes=100).pieces
+    longest, tasks = zip(*pieces.select(F.length("text"), F.spark_partition_id()).collect())
+    assert max(longest) < 200 and len(set(tasks)) > 8
 
 
 def test_request_files(spark, tmp_path):
@@ -51,7 +88,8 @@ def test_request_files(spark, tmp_path):
     for number, ending in enumerate(["", "end " + body, "7", "7 x " + body]):
         (tmp_path / f"{number}.txt").write_text(body + ending)
     (tmp_path / "4.txt").write_text("# heading\n" + body)
+    (tmp_path / "5.txt").write_text("\t".join(body.split()))
     files = read_route_requests(spark, str(tmp_path), max_whole_bytes=100)
-    pairs = [(file_id, number + 1, 2 * number, 2 * number + 1) for file_id in (0, 1) for number in range(500)]
+    pairs = [(file_id, number + 1, 2 * number, 2 * number + 1) for file_id in (0, 1, 5) for number in range(500)]
     assert_same_rows(files.requests.drop("file"), pairs)
     assert_same_rows(files.rejected.drop("file"), [(2, "missing_destination"), (3, "bad_destination")])
