@@ -2,24 +2,28 @@
 
 A road starts from the median limit of its class. A ridge regression on its other tags and its shape adds a
 correction. Limits are posted in steps, so the correction may be snapped to a step, or dropped altogether if
-it does not clearly help on training roads that the regression has not seen.
+it does not clearly help on training roads that a trial fit has not seen. The final fit uses them all.
 """
 
 import json
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.functions.tags import first_value
+from tallyway.models.features import collect_vector
 from tallyway.operators.roads.geometry import measured_segments
 from tallyway.operators.roads.network import filter_highways
 from tallyway.operators.routing.profiles import stated_speed
-from tallyway.plans.scratch import materialize
+from tallyway.plans.concurrent import side_by_side
+from tallyway.plans.ranking import running_totals
+from tallyway.plans.scratch import materialize, stage
+from tallyway.plans.skew import hot_keys, salted_join
 
-MAX_TRAITS = 256
+MAX_COLUMNS = 2048
 MIN_ROADS_PER_TRAIT = 10
 MAX_RESIDUAL_KMH = 40.0
 STEPS_KMH = (1, 5, 10)
@@ -42,33 +46,48 @@ def describe_for_speed(nodes: DataFrame, ways: DataFrame) -> DataFrame:
     return roads.distinct().join(shapes, "way_id", "left").withColumn("traits", traits).drop("shape")
 
 
-def _correction(weights: dict[str, float], step: int) -> Column:
-    if not step:
-        return F.lit(0.0)
-    table = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-    total = F.aggregate("traits", F.lit(0.0), lambda sum_, trait: sum_ + F.coalesce(table[trait], F.lit(0.0)))
-    return F.rint(total / step) * step
+def _with_traits(roads: DataFrame, traits: DataFrame) -> DataFrame:
+    """A row for each trait of each road that is among `traits`, which say in how many roads they were seen."""
+    exploded = roads.withColumn("trait", F.explode("traits")).drop("traits")
+    return salted_join(exploded, traits, "trait", hot_keys(traits, "trait", "n_roads"))
 
 
-def _fit_weights(examples: DataFrame) -> dict[str, float]:
-    usage = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = usage.where(F.col("count") >= MIN_ROADS_PER_TRAIT).orderBy(F.desc("count"), "trait").limit(MAX_TRAITS)
-    traits = [row.trait for row in common.collect()]
-    if not traits or examples.agg(F.min("residual") == F.max("residual")).first()[0]:
-        return {}
-    encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
-    regression = LinearRegression(labelCol="residual", regParam=0.05, standardization=False, solver="normal")
-    model = regression.setFitIntercept(False).fit(encoder.transform(examples))
-    return dict(zip(traits, model.coefficients.toArray().tolist()))
+def _with_effect(roads: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add the `effect` of each road's traits: the sum of their weights."""
+    effects = _with_traits(roads.select("way_id", "traits"), weights).groupBy("way_id")
+    return roads.join(effects.agg(F.sum("weight").alias("effect")), "way_id", "left")
+
+
+def _correction(step: int) -> Column:
+    return F.rint(F.coalesce("effect", F.lit(0.0)) / step) * step if step else F.lit(0.0)
+
+
+def _fit_weights(examples: DataFrame) -> DataFrame:
+    """The `weight` of every `trait` that enough roads have. Beyond `MAX_COLUMNS` of them, traits share columns."""
+    usage = examples.select(F.explode("traits").alias("trait")).groupBy("trait").agg(F.count("*").alias("n_roads"))
+    common = usage.where(F.col("n_roads") >= MIN_ROADS_PER_TRAIT)
+    numbered = stage(running_totals(common, [F.xxhash64("trait"), F.col("trait")], number=F.lit(1)))
+    width = max(1, min(numbered.count, MAX_COLUMNS))
+    traits, coefficients = numbered.rows.withColumn("column", (F.col("number") % width).cast("int")), np.zeros(width)
+    cells = _with_traits(examples, traits).groupBy("way_id", "residual", "column").count()
+    # The solver refuses labels that are all equal. A row of zeros prevents that and changes no weight.
+    cells = cells.union(examples.sparkSession.range(1, numPartitions=1).selectExpr("NULL", "0D", "0", "0"))
+    features = collect_vector("column", "count", width).alias("features")
+    vectors = stage(cells.groupBy("way_id", "residual").agg(features), varied=F.min("residual") < F.max("residual"))
+    if vectors.metrics["varied"]:
+        regression = LinearRegression(labelCol="residual", regParam=0.05, standardization=False, solver="normal")
+        coefficients = regression.setFitIntercept(False).fit(vectors.rows).coefficients.toArray()
+    vectors.discard()
+    return traits.select("trait", "n_roads", F.lit(coefficients)[F.col("column")].alias("weight"))
 
 
 @dataclass(frozen=True)
 class SpeedModel:
-    """`class_medians` has `road_class` and `median_kmh`. A `step` of 0 turns the correction off."""
+    """`class_medians` has `road_class` and `median_kmh`, `weights` a row per trait. A `step` of 0 turns those off."""
 
     class_medians: DataFrame
+    weights: DataFrame
     overall_kmh: float | None
-    weights: dict[str, float]
     step: int
 
     @classmethod
@@ -77,30 +96,32 @@ class SpeedModel:
         stated = roads.where(F.isnotnull("stated_kmh"))
         medians = materialize(stated.groupBy("road_class").agg(F.median("stated_kmh").alias("median_kmh")))
         overall = stated.agg(F.median("stated_kmh")).first()[0]
-        residual = F.col("stated_kmh") - F.col("predicted_kmh")
+        residual = F.col("stated_kmh") - F.coalesce("median_kmh", F.lit(overall))
         clipped = F.greatest(F.least(residual, F.lit(MAX_RESIDUAL_KMH)), F.lit(-MAX_RESIDUAL_KMH))
-        examples = materialize(cls(medians, overall, {}, 0).predict(stated).withColumn("residual", clipped))
+        classed = stated.join(medians, "road_class", "left")
+        examples = materialize(classed.select("way_id", "traits", clipped.alias("residual")))
 
-        for_checking = F.pmod(F.xxhash64("way_id"), 4) == 0
-        weights = _fit_weights(examples.where(~for_checking))
-        steps = (0, *STEPS_KMH) if weights else (0,)
-        misses = (F.avg(F.abs(F.col("residual") - _correction(weights, step))) for step in steps)
-        errors = [error or 0.0 for error in examples.where(for_checking).agg(*misses).first()]
+        for_checking, steps = F.pmod(F.xxhash64("way_id"), 4) == 0, (0, *STEPS_KMH)
+        trial, weights = side_by_side(
+            roads.sparkSession, lambda: _fit_weights(examples.where(~for_checking)), lambda: _fit_weights(examples)
+        )
+        misses = (F.avg(F.abs(F.col("residual") - _correction(step))) for step in steps)
+        errors = [error or 0.0 for error in _with_effect(examples.where(for_checking), trial).agg(*misses).first()]
         errors[0] *= 1 - MIN_GAIN
-        return cls(medians, overall, weights, steps[errors.index(min(errors))])
+        return cls(medians, weights, overall, steps[errors.index(min(errors))])
 
     def predict(self, roads: DataFrame) -> DataFrame:
         """Add a positive `predicted_kmh`, which is null only if the model had nothing to learn from."""
         typical = F.coalesce("median_kmh", F.lit(self.overall_kmh))
-        corrected = F.greatest(typical + _correction(self.weights, self.step), typical / 2)
-        return roads.join(self.class_medians, "road_class", "left").select(
-            *roads.columns, corrected.alias("predicted_kmh")
-        )
+        corrected = F.greatest(typical + _correction(self.step), typical / 2)
+        described = _with_effect(roads, self.weights).join(self.class_medians, "road_class", "left")
+        return described.select(*roads.columns, corrected.alias("predicted_kmh"))
 
     def save(self, path: str) -> None:
         """Store the model in a new folder."""
         self.class_medians.write.parquet(f"{path}/class_medians")
-        settings = json.dumps({"overall_kmh": self.overall_kmh, "weights": self.weights, "step": self.step})
+        self.weights.write.parquet(f"{path}/weights")
+        settings = json.dumps({"overall_kmh": self.overall_kmh, "step": self.step})
         one_row = self.class_medians.sparkSession.range(1, numPartitions=1)
         one_row.select(F.lit(settings)).write.text(f"{path}/settings")
 
@@ -108,7 +129,7 @@ class SpeedModel:
     def load(cls, spark: SparkSession, path: str) -> "SpeedModel":
         """Read a model that `save` wrote."""
         settings = json.loads(spark.read.text(f"{path}/settings").first().value)
-        return cls(spark.read.parquet(f"{path}/class_medians"), **settings)
+        return cls(spark.read.parquet(f"{path}/class_medians"), spark.read.parquet(f"{path}/weights"), **settings)
 
 
 def prediction_error(predictions: DataFrame) -> DataFrame:

@@ -1,84 +1,73 @@
 """Topics of files, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyway.operators.words.counting import top_k, word_count
-from tallyway.plans.scratch import Staged, materialize, stage
-from tallyway.plans.skew import spread_over_cores
+from tallyway.models.features import collect_vector
+from tallyway.operators.words.counting import word_count
+from tallyway.plans.ranking import top_per_group
+from tallyway.plans.scratch import materialize, stage
+from tallyway.plans.skew import spread_over_cores, with_group_sum
 
-FILES_PER_CORE = 100
 LABEL_WORDS = 10
 
 
-def _sparse_vector(entries: Column, size: int) -> Column:
-    """An ML vector from ascending (`term`, `cnt`) entries. Going through JSON avoids a Python UDF."""
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": entries["term"], "values": entries["cnt"]}
-    vector = F.struct(*(part.alias(name) for name, part in parts.items()))
-    return F.from_json(F.to_json(F.struct(vector.alias("v"))), StructType().add("v", VectorUDT())).v
+def _weighted_words(counts: DataFrame, max_files: float) -> DataFrame:
+    """Each word's `amount` in each file: its count, damped if the word is background found in over `max_files`."""
+    spread = with_group_sum(counts, "word", F.lit(1), "n_files")
+    damping = F.least(F.lit(1.0), max_files / F.col("n_files")) ** 2
+    return spread.select("file_id", "word", (F.col("cnt") * damping).alias("amount"))
 
 
-def _vocabulary(counts: DataFrame, max_files: float, size: int) -> DataFrame:
-    """`word` and `term` number of the words in the most files, without background words found in too many.
+def _file_vectors(words: DataFrame, width: int) -> DataFrame:
+    """Words are hashed and summed before they are gathered, so a file of any length is one vector of bounded size."""
+    terms = words.groupBy("file_id", F.pmod(F.hash("word"), width).alias("term")).agg(F.sum("amount").alias("amount"))
+    vector = collect_vector("term", "amount", width).alias("features")
+    return spread_over_cores(terms, "file_id").groupBy("file_id").agg(vector)
 
-    Where most shared words exceed `max_files`, the text has few topics and their median applies instead.
-    """
-    shared = counts.groupBy("word").agg(F.count("*").alias("cnt")).where("cnt > 1")
-    ceiling = F.greatest(F.lit(max_files), shared.agg(F.percentile_approx("cnt", 0.5)).scalar())
-    return top_k(shared.where(F.col("cnt") <= ceiling), size).select("word", (F.col("position") - 1).alias("term"))
-
-
-def _file_vectors(counts: DataFrame, vocabulary: Staged) -> DataFrame:
-    """Words are counted before they are gathered, so a file of any length is one vector of bounded size."""
-    known = spread_over_cores(counts.join(F.broadcast(vocabulary.rows), "word"), "file_id")
-    entries = F.sort_array(F.collect_list(F.struct("term", "cnt")))
-    return known.groupBy("file_id").agg(_sparse_vector(entries, vocabulary.count).alias("features"))
 
-
-def _topic_labels(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
-    return (
-        model.describeTopics(LABEL_WORDS)
-        .select(F.col("topic").alias("topic_no"), F.posexplode("termIndices").alias("rank", "term"))
-        .join(vocabulary, "term")
-        .groupBy("topic_no")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word"))).word, " ").alias("top_words"))
-    )
+def _topic_labels(words: DataFrame, mixes: DataFrame, n_topics: int) -> DataFrame:
+    """The words that weigh most in each topic and least in the others, judged by the mixes of their files."""
+    sums = F.array(*(F.sum(F.col("amount") * F.col("mix")[topic]) for topic in range(n_topics)))
+    by_word = words.join(mixes, "file_id").groupBy("word").agg(sums.alias("sums"), F.sum("amount").alias("total"))
+    by_topic = by_word.select("word", "total", F.posexplode("sums").alias("topic_no", "amount"))
+    order = [F.round(F.col("amount") ** 2 / F.col("total"), 6).desc(), F.col("word")]
+    label = F.array_join(F.sort_array(F.collect_list(F.struct("position", "word"))).word, " ").alias("top_words")
+    return top_per_group(by_topic, ["topic_no"], order, LABEL_WORDS).groupBy("topic_no").agg(label)
 
 
 def file_topics(
     lines: DataFrame,
     stop_words: DataFrame,
     n_topics: int = 12,
-    vocabulary_size: int = 5000,
-    iterations: int = 20,
+    width: int = 1 << 14,
+    iterations: int = 15,
     seed: int = 0,
 ) -> DataFrame:
     """One row per file and `topic_no`, with the topic's `weight` in the file and its `top_words`.
 
-    The model knows `vocabulary_size` words, each in no more files than two topics would account for. It is
-    learned online, from a fresh random batch of files per iteration, and then applied to every file. A
-    file's weights sum to 1, and are even if it has none of the vocabulary.
+    Every word is hashed to one of `width` features, and every file takes part in every iteration. Words in more
+    files than two topics would account for weigh less. A file's weights sum to 1, and are even if it has no words.
     """
     files = stage(lines.select("file_id").distinct())
-    counts = materialize(word_count(lines, "file_id", stop_words=stop_words))
-    vocabulary = stage(_vocabulary(counts, 2 * files.count / n_topics, vocabulary_size))
+    counts = stage(word_count(lines, "file_id", stop_words=stop_words))
     even = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    if not vocabulary.count:
+    if not counts.count:
         unlabelled = F.lit("").alias("top_words")
         return files.rows.select("file_id", F.posexplode(even).alias("topic_no", "weight"), unlabelled)
 
-    vectors = materialize(_file_vectors(counts, vocabulary))
-    batch_share = min(1.0, FILES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism / files.count)
-    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-    model = lda.fit(vectors)
-    mixes = model.transform(vectors).select("file_id", vector_to_array("topicDistribution").alias("mix"))
+    words = materialize(_weighted_words(counts.rows, max(1, 2 * files.count / n_topics)))
+    counts.discard()
+    vectors = stage(_file_vectors(words, width))
+    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+    mix = vector_to_array("topicDistribution").alias("mix")
+    mixes = materialize(lda.fit(vectors.rows).transform(vectors.rows).select("file_id", mix))
+    vectors.discard()
     return (
         files.rows.join(mixes, "file_id", "left")
         .select("file_id", F.posexplode(F.coalesce("mix", even)).alias("topic_no", "weight"))
-        .join(F.broadcast(_topic_labels(model, vocabulary.rows)), "topic_no")
+        .join(F.broadcast(_topic_labels(words, mixes, n_topics)), "topic_no")
         .select("file_id", "topic_no", "weight", "top_words")
     )
