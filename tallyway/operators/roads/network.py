@@ -114,19 +114,15 @@ def both_ends(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*ends)))
 
 
-def adjacency_of(ends: DataFrame) -> DataFrame:
-    """Group the rows of `both_ends` into `node_id`, ascending out-`neighbours` and the `line` of text."""
-    neighbours = F.sort_array(F.collect_set(F.when(F.col("outgoing"), F.col("neighbour"))))
-    return (
-        ends.groupBy("node_id")
-        .agg(neighbours.alias("neighbours"))
-        .withColumn("line", F.concat_ws(" ", "node_id", F.col("neighbours").cast("array<string>")))
-    )
+def adjacency_line(neighbours: Column) -> Column:
+    """`node_id` and its neighbours, joined by spaces."""
+    return F.concat_ws(" ", "node_id", neighbours.cast("array<string>"))
 
 
 def adjacency_list(edges: DataFrame) -> DataFrame:
-    """The out-neighbours of every id that ends an edge, also of those that have none."""
-    return adjacency_of(both_ends(edges))
+    """Every `node_id` that ends an edge with its ascending out-`neighbours`, if any, and the `line` of text."""
+    neighbours = F.sort_array(F.collect_set(F.when(F.col("outgoing"), F.col("neighbour")))).alias("neighbours")
+    return both_ends(edges).groupBy("node_id").agg(neighbours).withColumn("line", adjacency_line(F.col("neighbours")))
 
 
 def located_nodes(nodes: DataFrame) -> DataFrame:

@@ -52,15 +52,25 @@ class _SteppedTable:
 
 
 class AppendTable(_SteppedTable):
-    """A table that only grows."""
+    """A table that only grows. Every `fan_in` folders of one size are merged, so a read lists only a few."""
+
+    fan_in = 16
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless this label has been applied."""
         self._commit(rows.select(self.columns), "append", label)
+        while len(last := self._current()[-self.fan_in :]) == self.fan_in and last[0].kind == last[-1].kind:
+            self._commit(self._scan(last, self.schema), f"{last[0].kind}-merged", f"{last[-1].label}/merged")
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        return self._scan(self._steps(), self.schema)
+        return self._scan(self._current(), self.schema)
+
+    def _current(self) -> list[_Step]:
+        current = []
+        for step in self._steps():
+            current = [*(current if step.kind == "append" else current[: -self.fan_in]), step]
+        return current
 
     def read_touched(self, label: str, time_column: str, *other_keys: str) -> DataFrame:
         """The rows of all steps that agree in these columns with a row of the step `label`.

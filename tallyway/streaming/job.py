@@ -1,6 +1,5 @@
 """What all streaming jobs share."""
 
-import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,15 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyway.functions.times import later_than
+from tallyway.plans.ranking import first_per_group
 from tallyway.plans.scratch import short_lived_tables, stage
 from tallyway.session import session_settings
 from tallyway.sinks.versioned import AppendTable
 
-logger = logging.getLogger(__name__)
-
 MAX_DELAY_HOURS = 24
 
-# State as large as a vocabulary belongs on disk. No job waits for a watermark, so empty batches are useless.
+# State as large as a vocabulary belongs on disk. No job has a watermark, so empty batches are useless.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,6 +24,15 @@ _STREAM_DEFAULTS = {
 }
 
 
+def unseen_rows(batch: DataFrame, seen: DataFrame, key: list[str]) -> DataFrame:
+    """One row of `batch` for each key that `seen` lacks: the first to arrive."""
+    once = first_per_group(batch, key, "arrived_at")
+    arrived = stage(once, seen.sparkSession, low=F.min(key[0]), high=F.max(key[0]))
+    # Ids mostly rise, so their range lets the scan skip nearly all earlier keys.
+    nearby = seen.where(F.col(key[0]).between(arrived.metrics["low"], arrived.metrics["high"]))
+    return arrived.rows.join(nearby, key, "left_anti")
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and results live together in one shared folder.
 
@@ -67,11 +74,7 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> None:
         """`start` the job and wait for its end."""
-        query = self.start(stream, every, partitions)
-        query.awaitTermination()
-        operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-        if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-            logger.warning("%d rows came over %d hours out of arrival order and were ignored", dropped, MAX_DELAY_HOURS)
+        self.start(stream, every, partitions).awaitTermination()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_tables():
@@ -82,11 +85,10 @@ class StreamJob(ABC):
 class TimelyStreamJob(StreamJob):
     """A job on event time that counts each row once and sets aside rows that are too late to count.
 
-    The watermark follows `arrived_at` rather than event time. One row stamped in the future would otherwise
-    make Spark drop good rows, and lateness would depend on how the stream was cut into batches.
+    Lateness is a row's own `arrived_at` against its event time, and repeats are found among the stored keys of
+    all earlier rows. There is no watermark, so neither the order of delivery nor the cut into batches matters.
     """
 
-    keeps_state = True
     schema: str
     row_key: list[str]
     event_time: str
@@ -95,18 +97,18 @@ class TimelyStreamJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", f"{self.schema}, reason string")
+        self.seen = AppendTable(spark, f"{folder}/seen", ", ".join(f"{name} long" for name in self.row_key))
 
     @abstractmethod
     def count(self, timely: DataFrame, label: str) -> None:
         """Add one batch of new, timely rows to the stored results."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        watermarked = stream.withWatermark("arrived_at", f"{MAX_DELAY_HOURS} hours")
-        return watermarked.dropDuplicatesWithinWatermark(self.row_key).withColumn("reason", self._reason())
-
     def process(self, batch: DataFrame, label: str) -> None:
-        self.set_aside.append(batch.where(F.isnotnull("reason")), label)
-        self.count(batch.where(F.isnull("reason")), label)
+        new = unseen_rows(batch, self.seen.read(), self.row_key).withColumn("reason", self._reason())
+        self.set_aside.append(new.where(F.isnotnull("reason")), label)
+        self.count(new.where(F.isnull("reason")), label)
+        # The keys go last: until they are written, a repeated batch finds the same rows new again.
+        self.seen.append(new, label)
 
     def _reason(self) -> Column:
         missing = (F.when(F.isnull(name), f"no_{name}") for name in (*self.required, self.event_time))

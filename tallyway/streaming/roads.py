@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.operators.roads.changes import MapTable
-from tallyway.operators.roads.network import adjacency_list, adjacency_of, both_ends, road_edges
-from tallyway.operators.routing.router import Router, distinct_requests
-from tallyway.plans.scratch import materialize, stage
+from tallyway.operators.roads.network import adjacency_line, both_ends, road_edges
+from tallyway.operators.routing.router import Router
+from tallyway.plans.scratch import materialize
 from tallyway.sinks.versioned import AppendTable, KeyedTable
 from tallyway.sources.tables import SCHEMAS
-from tallyway.streaming.job import StreamJob, TimelyStreamJob
+from tallyway.streaming.job import StreamJob, TimelyStreamJob, unseen_rows
 
 
 class RouteAnswers(StreamJob):
@@ -22,10 +22,7 @@ class RouteAnswers(StreamJob):
         self.answers = AppendTable(spark, f"{folder}/answers", schema)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        arrived = stage(distinct_requests(batch), self.spark, low=F.min("request_id"), high=F.max("request_id"))
-        # Ids mostly rise, so their range lets the scan skip nearly all earlier answers.
-        answered = self.result().where(F.col("request_id").between(arrived.metrics["low"], arrived.metrics["high"]))
-        unanswered = arrived.rows.join(answered, "request_id", "left_anti")
+        unanswered = unseen_rows(batch, self.result(), ["request_id"]).select("request_id", "src", "dst")
         self.answers.append(self.router.route(unanswered).withColumnRenamed("cost", "metres"), label)
 
     def result(self) -> DataFrame:
@@ -62,30 +59,48 @@ class OriginDemand(TimelyStreamJob):
         return self.demand.read()
 
 
+def _edge_ends(ways: DataFrame, sign: int) -> DataFrame:
+    return both_ends(road_edges(ways)).withColumn("uses", F.lit(sign))
+
+
+def _adjacency_rows(ends: DataFrame) -> DataFrame:
+    """Sum up the `uses` of each node's edge ends, and keep those still in use along with the node's line."""
+    in_use = F.when(F.col("uses") > 0, F.struct("neighbour", "outgoing", "uses"))
+    return (
+        ends.groupBy("node_id", "neighbour", "outgoing")
+        .agg(F.sum("uses").alias("uses"))
+        .groupBy("node_id")
+        .agg(F.sort_array(F.collect_list(in_use)).alias("ends"))
+        .withColumn("line", adjacency_line(F.filter("ends", lambda end: end.outgoing).neighbour))
+    )
+
+
 class AdjacencyUpkeep(StreamJob):
-    """Keeps the road adjacency list current from way changes. A batch rewrites only the nodes it touches."""
+    """Keeps the road adjacency list current from way changes.
+
+    Each node stores how often ways give each of its edges. A batch expands only the old and new versions of the
+    ways that it changes, and applies the difference to the nodes on them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.ways = MapTable(spark, f"{folder}/ways", "way_id")
-        self.adjacency = KeyedTable(spark, f"{folder}/adjacency", "node_id long, line string", ["node_id"])
+        schema = "node_id long, line string, ends array<struct<neighbour: long, outgoing: boolean, uses: long>>"
+        self.adjacency = KeyedTable(spark, f"{folder}/adjacency", schema, ["node_id"])
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Store a snapshot of ways and its adjacency list, unless an earlier run has."""
         self.ways.start_from(snapshot)
-        self.adjacency.replace(adjacency_list(road_edges(snapshot)), "snapshot")
+        self.adjacency.replace(_adjacency_rows(_edge_ends(self.ways.read(), 1)), "snapshot")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        before, updates = self.ways.read(), materialize(self.ways.updates(batch))
-        replacements = updates.where(~F.col("deleted")).select(before.columns)
-        old_and_new = before.join(updates, "way_id", "left_semi").unionByName(replacements)
-        touched = materialize(both_ends(road_edges(old_and_new)).select("node_id").distinct())
-
-        after = before.join(updates, "way_id", "left_anti").unionByName(replacements)
-        lines = adjacency_of(both_ends(road_edges(after)).join(touched, "node_id", "left_semi"))
-        self.adjacency.upsert(touched.join(lines, "node_id", "left"), label, delete=F.isnull("line"))
+        updates = materialize(self.ways.updates(batch))
+        replaced = self.ways.read().join(updates, "way_id", "left_semi")
+        difference = materialize(_edge_ends(replaced, -1).union(_edge_ends(updates.where(~F.col("deleted")), 1)))
+        stored = self.adjacency.read().join(difference, "node_id", "left_semi").select("node_id", F.inline("ends"))
+        self.adjacency.upsert(_adjacency_rows(stored.union(difference)), label, delete=F.array_size("ends") == 0)
         # The ways go last: until they are written, a repeated batch finds the same updates again.
         self.ways.commit(updates, label)
 
     def result(self) -> DataFrame:
-        return self.adjacency.read()
+        return self.adjacency.read().drop("ends")

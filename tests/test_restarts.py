@@ -13,14 +13,15 @@ from tallyway.operators.routing.router import Router
 from tallyway.operators.words.totals import WordTotals
 from tallyway.queries import inputs, streams_sql
 from tallyway.queries.inputs_sql import MERGED_NODES
-from tallyway.sinks.versioned import KeyedTable
+from tallyway.sinks.versioned import AppendTable, KeyedTable
 from tallyway.sources.tables import read_table
-from tallyway.streaming.replay import replay
+from tallyway.streaming import roads
+from tallyway.streaming.replay import replay, watch_folder
 from tallyway.streaming.roads import AdjacencyUpkeep, OriginDemand, RouteAnswers
 from tallyway.streaming.words import DailyTopWords, NewWords, RunningCommonWords, RunningWordCount
 from tests.support import plain
 from tests.support.compare import assert_same_rows
-from tests.support.tables import run_sql
+from tests.support.tables import load, run_sql
 
 
 def stop_at_next_commit(monkeypatch, committed: bool) -> None:
@@ -74,6 +75,41 @@ def test_demand_survives_a_crash_and_sets_each_late_row_aside_once(spark, awkwar
     assert len(aside) + demand.agg(F.sum("n_requests")).first()[0] / 4 == len(plain.requests(awkward_folder))
 
 
+def test_rows_delivered_days_out_of_order_and_twice_are_handled_once(spark, awkward_folder, table, tmp_path):
+    job, requests, inbox = OriginDemand(spark, str(tmp_path / "state")), table("route_requests"), tmp_path / "inbox"
+    newest = requests.orderBy(F.desc("arrived_at")).limit(30)
+    much_later = requests.withColumn("arrived_at", F.col("arrived_at") + F.expr("INTERVAL 30 DAYS"))
+    for number, delivery in enumerate([newest, requests, much_later]):
+        delivery.write.parquet(str(inbox / str(number)))
+        job.run(watch_folder(spark, str(inbox), requests.schema))
+    assert_same_rows(job.result(), run_sql(awkward_folder, streams_sql.STREAM_ORIGIN_DEMAND))
+    counted = job.result().agg(F.sum("n_requests")).first()[0] / 4
+    assert counted + job.set_aside.read().count() == len(plain.requests(awkward_folder))
+
+
+def test_a_batch_expands_only_the_ways_that_it_changes(spark, awkward_folder, table, tmp_path, monkeypatch):
+    job, expanded, road_edges = AdjacencyUpkeep(spark, str(tmp_path)), set(), roads.road_edges
+
+    def noting_ways(ways):
+        expanded.update(row.way_id for row in ways.collect())
+        return road_edges(ways)
+
+    job.start_from(table("map_ways"))
+    monkeypatch.setattr(roads, "road_edges", noting_ways)
+    way_id = max(load(awkward_folder, "way_changes"), key=lambda change: change["version"])["way_id"]
+    job.process(table("way_changes").where(F.col("way_id") == way_id), "one way")
+    assert expanded == {way_id}
+
+
+def test_an_append_table_merges_its_folders_and_keeps_every_row(spark, tmp_path):
+    stored = AppendTable(spark, str(tmp_path), "id long")
+    stored.fan_in = 2
+    for step in (0, 1, 2, 1, 3, 4):
+        stored.append(spark.range(step, step + 1, numPartitions=1), f"step {step}")
+    assert_same_rows(stored.read(), [(step,) for step in range(5)])
+    assert len({name.rpartition("/")[0] for name in stored.read().inputFiles()}) == 2
+
+
 def test_adjacency_survives_a_crash_between_its_two_tables(spark, awkward_folder, table, tmp_path):
     job = AdjacencyUpkeep(spark, str(tmp_path))
     job.start_from(table("map_ways"))
