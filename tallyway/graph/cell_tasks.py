@@ -3,6 +3,8 @@
 Every task gets the cell's rows: its inner arcs, and its gates as rows with a null `dst`.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,11 +13,11 @@ from tallyway.graph.local_groups import linked_groups
 from tallyway.graph.local_search import UNREACHED, Adjacency, Paths, best_paths, grow_trees
 
 _ARC_SCHEMA = "src long, dst long, cost double, tie double, first_hop long, turns binary, via array<long>"
-SHORTCUT_SCHEMA = f"{_ARC_SCHEMA}, node_id long, fragment long, load long, cell long"
+SHORTCUT_SCHEMA = f"{_ARC_SCHEMA}, node_id long, fragment long, n_arcs long, cell long"
 LEG_SCHEMA = f"origin long, target long, floor double, fragment long, settled boolean, {_ARC_SCHEMA}"
 LABEL_SCHEMA = "search long, node_id long, cost double, tie double"
 
-LEGS_PER_BATCH = 1 << 20
+PAIRS_PER_BATCH = 1 << 18
 
 _NOTHING = np.empty(0, np.int64)
 
@@ -72,6 +74,14 @@ class _Cell:
     def paths(self, starts: np.ndarray, ends: np.ndarray, barriers: np.ndarray) -> Paths:
         return best_paths(self.forward, self.backward, starts, ends, barriers)
 
+    def gate_paths(self, vertices: np.ndarray, outward: bool) -> Iterator[tuple[np.ndarray, Paths]]:
+        """Batches of the paths from `vertices` to all other gates, or back, each with its place in `vertices`."""
+        for some in np.array_split(np.arange(len(vertices)), 1 + len(vertices) * len(self.gates) // PAIRS_PER_BATCH):
+            places, gates = (grid.ravel() for grid in np.meshgrid(some, self.gates))
+            places, gates = places[vertices[places] != gates], gates[vertices[places] != gates]
+            paths = self.paths(*((vertices[places], gates) if outward else (gates, vertices[places])), self.gates)
+            yield places[paths.pairs], paths
+
     def fragments(self) -> np.ndarray:
         """For each vertex that is connected to a gate within the cell, the smallest id of such a gate."""
         group = linked_groups(self.tails, self.heads, self.size)
@@ -127,14 +137,15 @@ def find_shortcuts(key: tuple, rows: pa.Table, traced: bool, is_box: bool) -> pa
     """
     cell = _Cell(rows)
     name, slice_no, slices = (part.as_py() for part in key)
-    starts, ends = (grid.ravel() for grid in np.meshgrid(cell.gates, cell.gates[slice_no::slices]))
-    shortcuts = cell.as_arcs(cell.paths(starts[starts != ends], ends[starts != ends], cell.gates), traced)
-
-    fragments = cell.fragments()[cell.gates] if is_box else np.full(len(cell.gates), name)
-    _, which, loads = np.unique(fragments, return_inverse=True, return_counts=True)
-    gates = pa.table({"node_id": cell.ids[cell.gates], "fragment": fragments, "load": loads[which]})
-    gates = gates.append_column("cell", pa.repeat(key[0], len(gates))).take(np.arange(slice_no, len(gates), slices))
-    return pa.concat_tables([shortcuts, gates], promote_options="default")
+    own = cell.gates[slice_no::slices]
+    places, shortcuts = zip(*((into, cell.as_arcs(paths, traced)) for into, paths in cell.gate_paths(own, False)))
+    gates = {
+        "node_id": cell.ids[own],
+        "fragment": cell.fragments()[own] if is_box else np.full(len(own), name),
+        "n_arcs": np.bincount(np.concatenate(places), minlength=len(own)),
+        "cell": np.full(len(own), name),
+    }
+    return pa.concat_tables([*shortcuts, pa.table(gates)], promote_options="default")
 
 
 class _Requests:
@@ -142,6 +153,7 @@ class _Requests:
 
     def __init__(self, cell: _Cell, legs: pa.Table):
         heading = ["origin", "target", "floor"]
+        legs = legs.filter(pc.and_(legs["origin"].is_valid(), legs["target"].is_valid()))
         requests = (
             legs.select(heading)
             .append_column("leaves", legs["src"].is_null())
@@ -162,21 +174,27 @@ class _Requests:
         return pa.table([*headings.columns, *arcs.columns], names=[*headings.column_names, *arcs.column_names])
 
 
-def _extend_to_gates(cell: _Cell, requests: _Requests, chosen: np.ndarray, traced: bool) -> pa.Table:
-    """The next level's legs of the `chosen` requests. Requests that share an end share its search."""
-    leaves, arrives = requests.leaves[chosen], requests.arrives[chosen]
-    outbound, exits = (grid.ravel() for grid in np.meshgrid(chosen[leaves], cell.gates))
-    inbound, entries = (grid.ravel() for grid in np.meshgrid(chosen[arrives], cell.gates))
-    direct = chosen[leaves & arrives]
-    owners = np.concatenate([outbound, inbound, direct])
-    starts = np.concatenate([requests.origin[outbound], entries, requests.origin[direct]])
-    ends = np.concatenate([exits, requests.target[inbound], requests.target[direct]])
+def _extend_to_gates(cell: _Cell, requests: _Requests, chosen: np.ndarray, traced: bool) -> Iterator[pa.Table]:
+    """The next level's legs of the `chosen` requests.
 
-    wanted, pair_of_leg = np.unique(starts * cell.size + ends, return_inverse=True)
-    paths = cell.paths(wanted // cell.size, wanted % cell.size, cell.gates)
-    found = np.isin(pair_of_leg, paths.pairs)
-    arcs = cell.as_arcs(paths, traced).take(np.searchsorted(paths.pairs, pair_of_leg[found]))
-    return requests.as_legs(arcs, owners[found], settled=False)
+    The legs of an origin or a target are given once, with the other end null. Each request gets a copy of just
+    one of them, which takes it to the same cell of the next level.
+    """
+    direct = chosen[requests.leaves[chosen] & requests.arrives[chosen]]
+    paths = cell.paths(requests.origin[direct], requests.target[direct], cell.gates)
+    yield requests.as_legs(cell.as_arcs(paths, traced), direct[paths.pairs], settled=False)
+
+    sides = (requests.origin, requests.leaves, "target"), (requests.target, requests.arrives, "origin")
+    for ends, is_here, other_end in sides:
+        owners = chosen[is_here[chosen]]
+        vertices, first_owner, place_of_owner = np.unique(ends[owners], return_index=True, return_inverse=True)
+        for places, paths in cell.gate_paths(vertices, outward=other_end == "target"):
+            arcs, one_leg = cell.as_arcs(paths, traced), np.full(len(vertices), -1)
+            shared = requests.as_legs(arcs, owners[first_owner[places]], settled=False)
+            yield shared.set_column(shared.column_names.index(other_end), other_end, pa.nulls(len(arcs), pa.int64()))
+            one_leg[places] = np.arange(len(places))
+            copied = one_leg[place_of_owner]
+            yield requests.as_legs(arcs.take(copied[copied >= 0]), owners[copied >= 0], settled=False)
 
 
 def advance_requests(rows: pa.Table, legs: pa.Table, traced: bool, slack: float) -> pa.Table:
@@ -195,8 +213,7 @@ def advance_requests(rows: pa.Table, legs: pa.Table, traced: bool, slack: float)
 
     is_trapped = (requests.leaves & np.isinf(way_out)) | (requests.arrives & np.isinf(way_in))
     going_on = np.setdiff1d(np.flatnonzero(~is_trapped), settled)
-    batches = np.array_split(going_on, 1 + len(going_on) * len(cell.gates) // LEGS_PER_BATCH)
-    return pa.concat_tables([answers, *(_extend_to_gates(cell, requests, batch, traced) for batch in batches)])
+    return pa.concat_tables([answers, *_extend_to_gates(cell, requests, going_on, traced)])
 
 
 def spread_labels(rows: pa.Table, seeds: pa.Table, limit: float, reverse: bool, gates_only: bool) -> pa.Table:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.plans.ranking import top_per_group
@@ -47,11 +47,12 @@ def plan_boxes(vertices: DataFrame, max_vertices: int) -> DataFrame:
     )
 
 
-def _merge_greedily(batches: Iterator[pa.RecordBatch], max_vertices: int) -> Iterator[pa.RecordBatch]:
+def _merge_greedily(batches: Iterator[pa.RecordBatch], max_vertices: int, max_arcs: int) -> Iterator[pa.RecordBatch]:
     """Merge the best-connected small groups first (Delling et al., "Graph Partitioning with Natural Cuts")."""
     fragments = [row for batch in batches for row in batch.to_pylist()]
     members = {row["fragment"]: [row] for row in fragments}
     load = {row["fragment"]: row["load"] for row in fragments}
+    inner = {row["fragment"]: row["n_arcs"] for row in fragments}
     arcs = defaultdict(Counter)
     for row in fragments:
         for link in row["links"]:
@@ -66,13 +67,15 @@ def _merge_greedily(batches: Iterator[pa.RecordBatch], max_vertices: int) -> Ite
         queued_score, a, b = heapq.heappop(queue)
         if a not in members or b not in members or load[a] + load[b] > max_vertices:
             continue
+        if (merged_arcs := inner[a] + inner[b] + arcs[a][b]) > max_arcs:
+            continue
         # Scores fade as groups grow. Requeueing at every small change would be quadratic around a hub.
         if entry(a, b)[0] > 0.8 * queued_score:
             heapq.heappush(queue, entry(a, b))
             continue
         small, large = sorted((a, b), key=load.get)
         members[large] += members.pop(small)
-        load[large] += load[small]
+        load[large], inner[large] = load[large] + load[small], merged_arcs
         for other, count in arcs.pop(small).items():
             if other in members and other != large:
                 arcs[large][other] = arcs[other][large] = arcs[large][other] + count
@@ -82,20 +85,24 @@ def _merge_greedily(batches: Iterator[pa.RecordBatch], max_vertices: int) -> Ite
     yield pa.RecordBatch.from_pylist(cells, pa.schema({"fragment": pa.int64(), "cell": pa.int64()}))
 
 
-def plan_merges(vertices: DataFrame, n_vertices: int, between_cells: DataFrame, max_vertices: int) -> DataFrame:
-    """Map each vertex to a group of whole fragments that is not too full.
+def plan_merges(
+    vertices: DataFrame, n_vertices: int, between_cells: DataFrame, max_arcs: int, max_vertices: int
+) -> DataFrame:
+    """Map each vertex to a group of whole fragments with neither too many vertices nor too many arcs.
 
-    `vertices` has `node_id`, its `fragment`, that fragment's number of vertices `load` and its old `cell`.
+    `vertices` has `node_id`, the number `n_arcs` of shortcuts into it, its `fragment` and its old `cell`.
     A fragment goes to the task that handles the area of its largest partner, or its own area if it is larger.
     """
-    described = vertices.select("node_id", F.struct("load", "cell", "fragment"))
+    of_fragment = Window.partitionBy("fragment")
+    totals = {"load": F.count("*").over(of_fragment), "n_arcs": F.sum("n_arcs").over(of_fragment)}
+    described = vertices.withColumns(totals).select("node_id", F.struct("load", "cell", "fragment", "n_arcs"))
     for end in ("src", "dst"):
         between_cells = between_cells.join(described.toDF(end, f"{end}_side"), end)
     sides = F.expr("array(struct(src_side as own, dst_side as other), struct(dst_side as own, src_side as other))")
     links = between_cells.select(F.inline(sides)).groupBy("own", "other").count()
     merged = (
         top_per_group(links, ["own"], [F.desc("count"), F.desc("other")], PARTNERS_CONSIDERED)
-        .groupBy("own.fragment", "own.load")
+        .groupBy("own.fragment", "own.load", "own.n_arcs")
         .agg(
             F.max(F.greatest("own", "other")).cell.alias("area"),
             F.sort_array(F.collect_list(F.struct(F.col("other.fragment").alias("partner"), "count"))).alias("links"),
@@ -103,7 +110,7 @@ def plan_merges(vertices: DataFrame, n_vertices: int, between_cells: DataFrame,
         .repartitionByRange(math.ceil(n_vertices / VERTICES_PER_MERGE_TASK), "area", "fragment")
         .sortWithinPartitions("area", "fragment")
         .withColumn("number", F.monotonically_increasing_id())
-        .mapInArrow(partial(_merge_greedily, max_vertices=max_vertices), "fragment long, cell long")
+        .mapInArrow(partial(_merge_greedily, max_vertices=max_vertices, max_arcs=max_arcs), "fragment long, cell long")
     )
     units = vertices.select(F.col("node_id").alias("unit"), "fragment", F.lit(1).alias("parts"))
     return units.join(merged, "fragment").drop("fragment")

@@ -3,24 +3,31 @@
 This is the way out for graphs that cannot be cut into cells with few connections between them.
 """
 
+import math
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.plans.scratch import Staged, stage
+from tallyway.plans.scratch import Staged, materialize, stage
 from tallyway.plans.skew import splittable
 
 TRAIL_TYPE = "array<struct<first_hop: long, turns: binary, dst: long>>"
+MAX_LABELS = 500_000_000
 
 
 def frontier_search(
-    arcs: DataFrame, seeds: DataFrame, prune: Callable[[DataFrame, DataFrame], DataFrame]
+    arcs: DataFrame,
+    seeds: DataFrame,
+    prune: Callable[[DataFrame, DataFrame], DataFrame],
+    allowed: Column | str = "true",
 ) -> DataFrame:
     """The least `cost`, `tie` of each `search` at every `node_id` it reaches, by synchronous Bellman-Ford.
 
     If the seeds have a `trail`, each arc taken is added to it and the smallest trail wins a tie.
-    `prune(offers, labels)` returns the offers that are still worth following.
+    `prune(offers, labels)` returns the offers that are still worth following. `allowed` is a condition on a
+    label together with an arc that it may take.
     """
     key = ["search", "node_id"]
     extended = {"cost": F.col("cost") + F.col("arc_cost"), "tie": F.col("tie") + F.col("arc_tie")}
@@ -37,6 +44,7 @@ def frontier_search(
         offers = (
             state.rows.where("fresh")
             .join(steps, "node_id")
+            .where(allowed)
             .withColumns({**extended, "node_id": F.col("dst")})
             .select(state.rows.columns)
         )
@@ -46,14 +54,27 @@ def frontier_search(
     return state.rows.drop("fresh")
 
 
-def frontier_routes(arcs: DataFrame, legs: DataFrame) -> DataFrame:
-    """Connect each request's outbound legs to its inbound legs, with one search per origin."""
+def frontier_routes(arcs: DataFrame, n_arcs: int, requests: DataFrame, legs: DataFrame) -> DataFrame:
+    """Connect the legs of each request's `origin` to those of its `target`, with one search per origin.
+
+    Origins are taken in batches small enough that their searches cannot have over about `MAX_LABELS` labels.
+    """
+    pairs = stage(requests.select("origin", "target").distinct(), origins=F.approx_count_distinct("origin"))
+    batches = max(1, min(pairs.metrics["origins"], math.ceil(pairs.metrics["origins"] * n_arcs / MAX_LABELS)))
+    batch = F.pmod(F.xxhash64("origin"), F.lit(batches))
+    routes = (materialize(_connect(arcs, pairs.rows.where(batch == number), legs)) for number in range(batches))
+    return reduce(DataFrame.union, routes)
+
+
+def _connect(arcs: DataFrame, pairs: DataFrame, legs: DataFrame) -> DataFrame:
     step = F.struct("first_hop", "turns", "dst")
     search = F.col("origin").alias("search")
-    from_origin = legs.where(F.isnull("src")).withColumn("trail", F.array(step).cast(TRAIL_TYPE))
+    from_origin = legs.where(F.isnull("src")).join(pairs, "origin", "left_semi")
+    from_origin = from_origin.withColumn("trail", F.array(step).cast(TRAIL_TYPE))
     seeds = from_origin.where(F.isnotnull("dst")).select(search, F.col("dst").alias("node_id"), "cost", "tie", "trail")
     direct = from_origin.where(F.isnull("dst")).select(search, "target", "cost", "tie", "trail")
-    inbound = legs.where(F.isnotnull("src")).select(
+    into_target = legs.where(F.isnotnull("src")).drop("origin").dropDuplicates(["target", "src"])
+    inbound = into_target.join(pairs, "target").select(
         search, F.col("src").alias("node_id"), "target", F.struct("cost", "tie", step.alias("step")).alias("leg")
     )
 

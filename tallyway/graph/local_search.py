@@ -53,11 +53,13 @@ def grow_trees(
     seed_labels: np.ndarray | complex,
     limit: float = np.inf,
     goals: np.ndarray | None = None,
+    closed: np.ndarray | None = None,
 ) -> Trees:
     """Relax arcs outward from the seed states until no label up to `limit` improves.
 
     `goals` are states, grouped by search and at least one for each. A search then goes no further than
     its dearest goal. Of equally good arcs into a state, the first is kept and the state is marked `tied`.
+    `closed` names, for each slot, a search that may not use it.
     """
     labels = np.full(searches * graph.size, UNREACHED)
     no_arc = len(graph.arcs)
@@ -83,6 +85,8 @@ def grow_trees(
         offer = labels[frontier][owner] + graph.weights[slot]
 
         promising = np.flatnonzero(offer.real <= labels.real[state])
+        if closed is not None:
+            promising = promising[closed[slot[promising]] != state[promising] // graph.size]
         state, arc, offer = state[promising], graph.arcs[slot[promising]], offer[promising]
         better = offer < labels[state]
         np.minimum.at(labels, state, offer)

@@ -35,6 +35,7 @@ WEIGHT_STEP = 2.0**-26
 ARC = ["src", "dst", "cost", "tie", "first_hop", "turns"]
 ARCS_PER_PARTITION = 100_000
 WORK_ROWS_PER_PARTITION = 10_000
+MAX_CELL_COPIES = 4
 
 
 @dataclass(frozen=True)
@@ -43,10 +44,11 @@ class OverlayLimits:
 
     cell_vertices: int = 2048  # doubles after each cut that shrinks the graph only a little
     max_cell_vertices: int = 16_384
+    max_cell_arcs: int = 400_000  # cells are not merged beyond this
     top_vertices: int = 4096  # a level this small becomes one cell
     max_top_arcs: int = 2_000_000  # a larger level that no cut shrinks is searched with joins
     max_gate_share: float = 0.7  # a cut that leaves more of the vertices as gates is not worth a level
-    gates_per_task: int = 64
+    gates_per_task: int = 64  # only as far as cores would be idle otherwise
     searches_per_task: int = 2048
     max_unpruned_arcs: int = 20_000_000  # on a larger level, a small batch reads only its own cells
 
@@ -113,7 +115,8 @@ class Overlay:
             if gate_share < limits.max_gate_share:
                 reduced = _reduce_cells(level, traced, is_lowest=not levels, gates_per_task=limits.gates_per_task)
                 will_be_cut = n_gates > limits.top_vertices
-                arcs, plan_cells = _next_graph(level, materialize(reduced) if will_be_cut else reduced, n_gates)
+                reduced = materialize(reduced) if will_be_cut else reduced
+                arcs, plan_cells = _next_graph(level, reduced, n_gates, limits.max_cell_arcs)
                 levels, n_vertices = [*levels, level], n_gates
             elif cell_vertices >= limits.max_cell_vertices:
                 break
@@ -127,17 +130,28 @@ class Overlay:
         return level.plan is None and level.n_arcs > self.limits.max_top_arcs
 
     def per_cell(
-        self, level: Level, work: DataFrame, n_rows: int, search: Column, task: Callable, schema: str
+        self,
+        level: Level,
+        work: DataFrame,
+        n_rows: int,
+        search: Column,
+        task: Callable,
+        schema: str,
+        shared: DataFrame | None = None,
     ) -> DataFrame:
         """Run `task` on each cell's rows together with those of the `n_rows` of `work` that name the `cell`.
 
-        A busy cell is copied to several slices, among which its work is divided by the hash `search`.
+        A busy cell is copied to several slices, among which its work is divided by the hash `search`. The rows
+        of `shared` are added once to each slice that has work with the same `end`.
         """
         spark = work.sparkSession
         full_tasks = (F.approx_count_distinct(search, 0.1) + 1) / self.limits.searches_per_task
         to_use_all_cores = F.least(16 * full_tasks, F.lit(2 * spark.sparkContext.defaultParallelism / level.n_cells))
         with_slices = level.slicing(work, F.ceil(F.greatest(full_tasks, to_use_all_cores)))
         shares = with_slices(work).withColumn("slice", F.pmod(search, F.col("slices")))
+        if shared is not None:
+            needs = shares.select("end", "cell", "slice", "slices").distinct()
+            shares = shares.unionByName(shared.join(needs, "end")).drop("end")
 
         if level.n_arcs > self.limits.max_unpruned_arcs:
             level = replace(level, arcs=level.arcs.where(pruning_filter("src_cell", work.select("cell"))))
@@ -233,17 +247,21 @@ def _copy_per_slice(rows: DataFrame, tasks: int) -> GroupedData:
 
 
 def _reduce_cells(level: Level, traced: bool, is_lowest: bool, gates_per_task: int) -> DataFrame:
-    """The rows of `find_shortcuts` for every cell that has gates."""
-    with_slices = level.slicing(level.gates, F.ceil(F.count("*") / gates_per_task))
-    tasks = task_count(level.arcs.sparkSession, level.n_arcs, ARCS_PER_PARTITION)
+    """The rows of `find_shortcuts` for every cell that has gates. Cells are copied only if there are few."""
+    spark = level.arcs.sparkSession
+    max_copies = min(MAX_CELL_COPIES, math.ceil(2 * spark.sparkContext.defaultParallelism / level.n_cells))
+    with_slices = level.slicing(level.gates, F.least(F.ceil(F.count("*") / gates_per_task), F.lit(max_copies)))
+    tasks = task_count(spark, level.n_arcs * max_copies, ARCS_PER_PARTITION)
     cells = _copy_per_slice(with_slices(level.cell_rows()), tasks)
     return cells.applyInArrow(lambda key, rows: find_shortcuts(key, rows, traced, is_lowest), SHORTCUT_SCHEMA)
 
 
-def _next_graph(level: Level, reduced: DataFrame, n_gates: int) -> tuple[DataFrame, Callable[[int], DataFrame]]:
+def _next_graph(
+    level: Level, reduced: DataFrame, n_gates: int, max_arcs: int
+) -> tuple[DataFrame, Callable[[int], DataFrame]]:
     """The arcs of the level above, and a function that plans its cells for a given cell size."""
     between_cells = level.arcs.where("src_cell != dst_cell").select(*ARC, "via")
     shortcuts, gates = reduced.where("node_id is null"), reduced.where("node_id is not null")
     arcs = between_cells.union(shortcuts.select(between_cells.columns))
     unplaced = arcs.withColumns({"src_cell": F.col("src"), "dst_cell": F.col("dst")})
-    return unplaced, partial(plan_merges, gates, n_gates, between_cells)
+    return unplaced, partial(plan_merges, gates, n_gates, between_cells, max_arcs)

@@ -2,7 +2,8 @@
 
 A route request climbs the levels as *legs*: its best paths from the origin to the gates around it (null
 `src`), from the gates around the target to it (null `dst`), and straight from one to the other (both null).
-It is *settled* as soon as no path through a gate can do better, so local requests never reach the top.
+Requests with a common end share the legs of that end.
+A request is *settled* as soon as no path through a gate can do better, so local requests never reach the top.
 """
 
 import math
@@ -20,6 +21,11 @@ from tallyway.plans.scratch import materialize, stage
 _REQUEST = ["origin", "target"]
 
 
+def _end(src: Column, dst: Column) -> list[Column]:
+    """Whose arc this is: an origin's, a target's, both of them for a direct leg, and neither for any other."""
+    return [F.when(src.isNull(), F.col("origin")), F.when(dst.isNull(), F.col("target"))]
+
+
 def _first_legs(pairs: DataFrame) -> DataFrame:
     """Two legs of no cost per request: onto the origin's vertex and off the target's."""
     nowhere = F.lit(None).cast("long")
@@ -42,9 +48,7 @@ def _unpack(routes: DataFrame, arcs: DataFrame, legs: DataFrame) -> DataFrame:
     """Rewrite the `via` of routes from one level's vertices to those of the level below."""
 
     def hop_key(src: Column, dst: Column) -> Column:
-        # Legs belong to one request; all other arcs are shared.
-        is_leg = F.isnull(src) | F.isnull(dst)
-        return F.array(src, dst, *(F.when(is_leg, F.col(name)) for name in _REQUEST)).alias("hop")
+        return F.array(src, dst, *_end(src, dst)).alias("hop")
 
     ends = F.arrays_zip(F.array_prepend("via", F.lit(None).cast("long")).alias("src"), F.col("via").alias("dst"))
     hops = routes.select(*_REQUEST, "cost", "tie", F.posexplode(ends).alias("place", "ends")).select(
@@ -72,22 +76,27 @@ def find_routes(overlay: Overlay, pairs: DataFrame, n_pairs: int, slack: float =
     `slack`, a request settles for a route that is provably within that share of the best.
     """
     advance = partial(advance_requests, traced=overlay.traced, slack=slack)
-    legs, n_legs, climbed = _first_legs(pairs), 2 * n_pairs, []
+    end = F.array(*_end(F.col("src"), F.col("dst")))
+    own = legs = _first_legs(pairs)
+    shared, n_legs, climbed = None, 2 * n_pairs, []
     for level in overlay.levels:
         if overlay.needs_joins(level):
-            climbed.append((level, legs, materialize(frontier_routes(level.arcs.select(ARC), legs))))
+            climbed.append((level, legs, frontier_routes(level.arcs.select(ARC), level.n_arcs, own, legs)))
             break
-        placed = move_to_cells(legs.drop("via"), level.plan, "cell", F.coalesce("src", "dst"))
+        placed = move_to_cells(own.drop("via"), level.plan, "cell", F.coalesce("src", "dst"))
         advanced = stage(
-            overlay.per_cell(level, placed, n_legs, F.xxhash64(*_REQUEST), advance, LEG_SCHEMA),
+            overlay.per_cell(level, placed, n_legs, F.xxhash64(*_REQUEST), advance, LEG_SCHEMA, shared),
             open_legs=F.count_if(~F.col("settled")),
         )
         climbed.append((level, legs, advanced.rows.where("settled").select(*_REQUEST, "cost", "tie", "via")))
         if not (n_legs := advanced.metrics["open_legs"]):
             break
-        # A leg follows its gate into the next level's cell. A direct leg has none and follows its fragment.
-        legs = advanced.rows.where("not settled").withColumn("cell", F.coalesce("src", "dst", "fragment"))
-        legs = legs.drop("settled", "fragment")
+        going_on = advanced.rows.where("not settled").drop("settled").withColumn("end", end)
+        # Each slice of a busy cell has given the legs of the ends that it saw.
+        of_ends = going_on.where("origin is null or target is null").dropDuplicates(["end", "src", "dst"])
+        legs, shared = of_ends.union(going_on.where("src is null and dst is null")), of_ends.drop("via", "fragment")
+        # A request follows its own leg's gate into the next level's cell. A direct leg follows its fragment.
+        own = going_on.dropna(subset=_REQUEST).withColumn("cell", F.coalesce("src", "dst", "fragment")).drop("fragment")
 
     routes = None
     for level, legs, answers in reversed(climbed):
