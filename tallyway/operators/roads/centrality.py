@@ -71,7 +71,8 @@ def reach_counts(graph: RoadGraph, hops: int = 20, sketch_bits: int = 10) -> Dat
 
     Every vertex repeatedly merges the HyperLogLog sketches of its out-neighbours (Boldi, Rosa and Vigna,
     "HyperANF", 2011). The work per edge is fixed however large the neighbourhoods grow, and the standard
-    error is about `1.04 / 2 ** (sketch_bits / 2)`.
+    error is about `1.04 / 2 ** (sketch_bits / 2)`. Each task merges its sketches for a vertex before they are
+    shuffled, so a hub gets at most one from each.
     """
     steps = materialize(graph.edges.select("src", "dst").union(graph.vertices.select("node_id", "node_id")))
     sketches = graph.vertices.groupBy("node_id").agg(F.hll_sketch_agg("node_id", sketch_bits).alias("sketch"))
@@ -79,7 +80,6 @@ def reach_counts(graph: RoadGraph, hops: int = 20, sketch_bits: int = 10) -> Dat
         sketches = (
             sketches.withColumnRenamed("node_id", "dst")
             .join(steps, "dst")
-            .hint("rebalance", "src")
             .groupBy(F.col("src").alias("node_id"))
             .agg(F.hll_union_agg("sketch").alias("sketch"))
         )

@@ -17,12 +17,12 @@ POINTS_PER_SALT = 2000
 
 
 def points_within(probes: DataFrame, points: DataFrame, radius: float) -> DataFrame:
-    """`node_id` of each probe with `near_id` and `metres` of every point at most `radius` metres away.
+    """Each probe with `near_id` and `metres` of every point at most `radius` metres away.
 
     Both tables have `node_id`, `lat` and `lon`. They meet in an equi-join on cubes in space rather than on
     degrees, so the poles and longitude 180 need no special care. Crowded cubes are salted.
     """
-    side, reach = 3 * radius, 1.001 * radius
+    side, reach, carried = 3 * radius, 1.001 * radius, probes.columns
     position = dict(zip("xyz", (axis * EARTH_RADIUS_METRES for axis in unit_vector("lat", "lon"))))
     homes = points.select(
         F.array(*(F.floor(value / side) for value in position.values())).alias("cube"),
@@ -33,10 +33,10 @@ def points_within(probes: DataFrame, points: DataFrame, radius: float) -> DataFr
     for axis, value in position.items():
         cubes = F.sequence(F.floor((value - reach) / side), F.floor((value + reach) / side))
         probes = probes.withColumn(axis, F.explode(cubes))
-    visits = probes.select(F.array(*position).alias("cube"), "node_id", "lat", "lon")
+    visits = probes.select(F.array(*position).alias("cube"), *carried)
     crowded = hot_keys(homes.groupBy("cube").count(), "cube", "count", POINTS_PER_SALT)
     metres = haversine_metres(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon"))
-    pairs = salted_join(homes, visits, "cube", crowded).select("node_id", "near_id", metres.alias("metres"))
+    pairs = salted_join(homes, visits, "cube", crowded).select(*carried, "near_id", metres.alias("metres"))
     return pairs.where(F.col("metres") <= radius)
 
 
@@ -77,5 +77,5 @@ def unjoined_dead_ends(graph: RoadGraph, gap_metres: float = 10.0) -> DataFrame:
         .where("neighbour = other_neighbour")
         .join(graph.vertices, "node_id")
     )
-    near = points_within(dead_ends, graph.vertices, gap_metres).join(dead_ends, "node_id")
+    near = points_within(dead_ends, graph.vertices, gap_metres)
     return near.where("near_id != node_id and near_id != neighbour").select("node_id", "near_id", "metres")

@@ -1,6 +1,6 @@
 """Words by file: a lookup index, keywords, and a check of the stop list."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.operators.words.counting import remove_stopwords, tokenize, word_count
@@ -8,13 +8,8 @@ from tallyway.plans.ranking import top_per_group
 from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import with_group_sum
 
-INDEX_BUCKETS = 8
 LINE_BLOCK_BITS = 16
-_INDEX_SCHEMA = "word string, file_id long, block long, cnt long, line_nos array<long>, bucket int"
-
-
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), INDEX_BUCKETS).cast("int")
+_INDEX_SCHEMA = "word string, file_id long, block long, cnt long, line_nos array<long>"
 
 
 def _with_file_count(counts: DataFrame) -> DataFrame:
@@ -35,17 +30,19 @@ def postings(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def write_index(blocks: DataFrame, path: str) -> None:
-    """Store `postings` in a new folder, in hash buckets that are sorted by word within each file."""
-    bucketed = blocks.withColumn("bucket", _bucket(F.col("word"))).sortWithinPartitions("bucket", "word")
-    bucketed.write.partitionBy("bucket").parquet(path)
+    """Store `postings` in a new folder, sorted by word and file, with the range of words in each part file."""
+    blocks.orderBy("word", "file_id", "block").write.parquet(f"{path}/postings")
+    parts = read_index(blocks.sparkSession, path).groupBy(F.col("_metadata.file_name").alias("part"))
+    parts.agg(F.min("word").alias("first"), F.max("word").alias("last")).write.parquet(f"{path}/ranges")
 
 
 def read_index(spark: SparkSession, path: str, word: str | None = None) -> DataFrame:
-    """Read an index. For one `word`, only the pages of one bucket whose word range holds it are read."""
-    index = spark.read.schema(_INDEX_SCHEMA).parquet(path)
-    if word is not None:
-        index = index.where((F.col("bucket") == _bucket(F.lit(word))) & (F.col("word") == word))
-    return index.drop("bucket")
+    """Read an index. For one `word`, only the part files whose range holds it are opened, usually one."""
+    reader = spark.read.schema(_INDEX_SCHEMA)
+    if word is None:
+        return reader.parquet(f"{path}/postings")
+    ranges = spark.read.parquet(f"{path}/ranges").where(F.lit(word).between(F.col("first"), F.col("last")))
+    return reader.parquet(*(f"{path}/postings/{row.part}" for row in ranges.collect())).where(F.col("word") == word)
 
 
 def postings_by_file(blocks: DataFrame) -> DataFrame:

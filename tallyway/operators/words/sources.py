@@ -27,6 +27,7 @@ def source_counts(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def source_pairs(summaries: DataFrame) -> DataFrame:
     """Each pair of one-row source summaries side by side, with the suffixes `_a` and `_b`."""
+    summaries = materialize(summaries)
     sides = (summaries.toDF(*(f"{name}_{side}" for name in summaries.columns)) for side in "ab")
     return pair_grid(*sides).where("source_a < source_b")
 
@@ -60,7 +61,7 @@ def top_common_words_per_pair(counts: DataFrame, k: int = RANKING_SIZE, depth: i
     leaders = top_per_group(counts, ["source"], ranking_order(), depth).drop("position")
     shared_leaders = materialize(leaders.join(others, "word").where("source != other"))
 
-    sizes = counts.groupBy("source").agg(F.count("*").alias("size"))
+    sizes = materialize(counts.groupBy("source").agg(F.count("*").alias("size")))
     satisfied = shared_leaders.groupBy("source", "other").count().where(F.col("count") >= k)
     by_size = F.sort_array(
         F.array(F.struct("size", "source"), F.struct(F.col("other_size").alias("size"), F.col("other").alias("source")))

@@ -1,22 +1,25 @@
 """The frame of a report that has one row per pair, such as a distance matrix."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pair_grid(left: DataFrame, right: DataFrame, blocks: int = 8) -> DataFrame:
-    """One row for each row of `left` with each row of `right`; their column names must differ.
+def pair_grid(left: DataFrame, right: DataFrame, block_rows: int = 1000) -> DataFrame:
+    """The cross product of two stored tables, whose column names must differ.
 
-    Meant only for results that list every pair anyway. The matrix is cut into `blocks` by `blocks`
-    squares and built by an equi-join, so its rows are spread over tasks from the start.
+    Meant only for results that list every pair anyway. The matrix is cut into squares of about `block_rows` a
+    side, one for each task, so tasks stay equally small however many rows there are.
     """
+    n_blocks = {name: math.ceil((rows.count() + 1) / block_rows) for name, rows in (("_row", left), ("_column", right))}
 
     def in_squares(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(
             "*",
-            F.pmod(F.hash(rows.columns[0]), blocks).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(other),
-        )
+            F.pmod(F.hash(rows.columns[0]), n_blocks[own]).alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))).alias(other),
+        ).repartition(math.prod(n_blocks.values()), *n_blocks)
 
-    square = ["_row", "_column"]
+    square = list(n_blocks)
     return in_squares(left, *square).join(in_squares(right, *reversed(square)), square).drop(*square)

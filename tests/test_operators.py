@@ -14,6 +14,7 @@ from tallyway.operators.roads.tiles import read_tiles, write_tiles
 from tallyway.operators.words import files, sketches, sources
 from tallyway.operators.words.counting import top_k
 from tallyway.queries import inputs, words_sql
+from tallyway.session import session_settings
 from tests.support import plain
 from tests.support.compare import assert_same_rows
 from tests.support.tables import load, run_sql
@@ -65,15 +66,17 @@ def test_source_pair_reports_do_not_depend_on_their_tuning(spark, awkward_folder
     assert_same_rows(overlap, run_sql(awkward_folder, words_sql.SOURCE_VOCABULARY_OVERLAP))
 
 
-def test_one_word_is_looked_up_in_one_bucket(spark, awkward_folder, tmp_path, capsys):
+def test_one_word_is_looked_up_in_few_files(spark, awkward_folder, tmp_path, capsys):
     index = str(tmp_path / "index")
-    files.write_index(files.postings(*inputs.text_and_stop_words(spark, awkward_folder)), index)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files.write_index(files.postings(*inputs.text_and_stop_words(spark, awkward_folder)), index)
     found = files.read_index(spark, index, "The")
     lines = {(row["file_id"], row["line_no"]) for row, kept in plain.kept_words(awkward_folder) if "The" in kept}
     assert_same_rows(found.select("file_id", F.explode("line_nos")), lines)
     found.explain("formatted")
-    plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(word,The)" in plan
+    assert "EqualTo(word,The)" in capsys.readouterr().out
+    assert len(found.inputFiles()) <= 2 < 6 < len(files.read_index(spark, index).inputFiles())
+    assert files.read_index(spark, index, "").isEmpty()
 
 
 def test_any_range_of_days_is_estimated_from_the_sketches(spark, awkward_folder):
@@ -111,6 +114,15 @@ def test_a_saved_speed_model_scores_later_roads(spark, tmp_path):
     assert prediction_error(SpeedModel.load(spark, str(tmp_path)).predict(later)).first() == (3, 0.0)
 
 
+def test_the_speed_model_heeds_a_trait_that_hundreds_of_others_outnumber(spark):
+    common = [f"common{number}" for number in range(300)]
+    roads = [(id_, "lane", 50, common[id_ % 10 :: 10]) for id_ in range(400)]
+    rare = [(id_, "lane", 30, ["ford"]) for id_ in range(400, 430)]
+    model = SpeedModel.fit(spark.createDataFrame(roads + rare, ROAD_TRAITS))
+    assert model.weights.where("trait = 'ford'").first().n_roads == len(rare)
+    assert prediction_error(model.predict(spark.createDataFrame(rare, ROAD_TRAITS))).first() == (30, 0.0)
+
+
 def test_speeds_are_null_without_any_stated_limit(spark):
     roads = spark.createDataFrame([(1, "lane", None, [])], ROAD_TRAITS)
     assert SpeedModel.fit(roads).predict(roads).first().predicted_kmh is None

@@ -1,5 +1,6 @@
 """The shared plan shapes are exact under skew, and intermediates go where the cluster says."""
 
+import re
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyway.filesystem import TemporaryFolder, replacing
+from tallyway.operators.roads.centrality import reach_counts
+from tallyway.operators.words.neighbours import nearby_pairs
 from tallyway.plans.pairs import pair_grid
 from tallyway.plans.ranking import running_totals
 from tallyway.plans.scratch import materialize, shared_folder, short_lived_tables
 from tallyway.plans.skew import hot_keys, salted_join, with_group_sum
-from tallyway.queries import roads, routes, words
+from tallyway.queries import inputs, roads, routes, words
 from tallyway.session import session_settings
 from tests.support.compare import assert_same_rows
 
@@ -53,11 +56,20 @@ def test_running_totals_continue_across_partitions(skewed):
     assert_same_rows(totals.drop("key"), zip(ids, range(1, 3001), accumulate(ids)))
 
 
-def test_a_pair_grid_has_each_pair_once_without_a_cross_join(spark, capsys):
-    grid = pair_grid(spark.range(5).toDF("a"), spark.range(20).toDF("b"))
-    assert_same_rows(grid, [(a, b) for a in range(5) for b in range(20)])
-    plan = plan_of(grid, capsys)
-    assert "Cartesian" not in plan and "NestedLoop" not in plan
+def test_a_pair_grid_has_each_pair_once_and_more_tasks_for_more_rows(spark):
+    small, large = (pair_grid(spark.range(n).toDF("a"), spark.range(20).toDF("b"), block_rows=8) for n in (5, 30))
+    assert_same_rows(large, [(a, b) for a in range(30) for b in range(20)])
+    assert (small.rdd.getNumPartitions(), large.rdd.getNumPartitions()) == (3, 12)
+
+
+def test_nearby_pairs_shuffle_the_text_once(spark, awkward_folder, capsys):
+    plan = plan_of(nearby_pairs(*inputs.text_and_stop_words(spark, awkward_folder)), capsys)
+    assert len(re.findall(r"\) Exchange\nInput .*\b(text|place)#", plan)) == 1
+
+
+def test_reach_sketches_are_merged_before_they_are_shuffled(spark, awkward_folder, capsys):
+    plan = plan_of(reach_counts(inputs.snapshot_graph(spark, awkward_folder), hops=2), capsys)
+    assert len(re.findall(r"partial_hll_union_agg.*\n(?:.+\n)+\n\(\d+\) Exchange", plan)) == 2
 
 
 def test_the_common_words_ranking_is_one_pruned_scan_without_a_full_sort(spark, awkward_folder, capsys):
