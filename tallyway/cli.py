@@ -42,6 +42,9 @@ COMMANDS = {
     "adjacency": maps.export_adjacency,
     "build-index": maps.build_route_index,
     "routes-from-index": maps.answer_from_index,
+    "index-tables": maps.index_tables,
+    "answer-table": maps.answer_table_from_index,
+    "cut-extracts": maps.cut_extracts,
     "load-nodes": maps.load_nodes,
     "load-ways": maps.load_ways,
     "load-requests": maps.load_requests,
@@ -63,7 +66,10 @@ ARGUMENT_OPTIONS = {
     "counts": {"help": "count file or folder"},
     "map_path": {"help": "map XML file or folder"},
     "requests": {"help": "route request file or folder"},
-    "index": {"help": "folder written by build-index"},
+    "nodes": {"help": "Parquet table of node_id, lat and lon"},
+    "ways": {"help": "Parquet table of way_id, refs and tags"},
+    "table": {"help": "Parquet table of request_id, src and dst"},
+    "index": {"help": "folder written by build-index or index-tables"},
     "inbox": {"help": "folder into which Parquet files arrive"},
     "state": {"help": "folder for the job's checkpoint and results"},
     "every": {"help": "keep polling at this interval, such as '1 minute'"},

@@ -26,6 +26,14 @@ def metres_between(a: str, b: str) -> Column:
     return haversine_metres(F.col(f"{a}_lat"), F.col(f"{a}_lon"), F.col(f"{b}_lat"), F.col(f"{b}_lon"))
 
 
+def bearing_between(a: str, b: str) -> Column:
+    """The initial great-circle bearing between points named as for `metres_between`, in degrees from north."""
+    lat_a, lat_b = F.radians(f"{a}_lat"), F.radians(f"{b}_lat")
+    across = F.radians(F.col(f"{b}_lon") - F.col(f"{a}_lon"))
+    north = F.cos(lat_a) * F.sin(lat_b) - F.sin(lat_a) * F.cos(lat_b) * F.cos(across)
+    return F.degrees(F.atan2(F.sin(across) * F.cos(lat_b), north))
+
+
 def unit_vector(lat: Column | str, lon: Column | str) -> list[Column]:
     """A point as x, y and z on the unit sphere, where neither the poles nor longitude 180 are special."""
     phi, lam = F.radians(lat), F.radians(lon)

@@ -5,14 +5,18 @@ reason, in a subfolder for each kind.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyway.filesystem import replacing
 from tallyway.graph.overlay import OverlayLimits
 from tallyway.operators.roads.network import RoadGraph, adjacency_list, road_edges, road_graph
-from tallyway.operators.routing.router import Router, format_routes, shortest_path
+from tallyway.operators.roads.tiles import road_extracts
+from tallyway.operators.routing.router import Router, distinct_requests, format_routes, path_as_text
+from tallyway.operators.routing.single import shortest_path
 from tallyway.plans.concurrent import side_by_side
 from tallyway.plans.scratch import materialize
 from tallyway.sinks.lines import write_adjacency, write_routes
+from tallyway.sinks.map_xml import write_extracts
 from tallyway.sinks.quarantine import report_rejected
 from tallyway.sources.map_xml import MapExtracts, read_map
 from tallyway.sources.request_files import REQUEST_ORDER, read_route_requests
@@ -101,10 +105,19 @@ def single_route(spark: SparkSession, map_path: str, src: int, dst: int, rejecte
     return format_routes(shortest_path(_graph_of(_accepted_map(spark, map_path, rejected)), src, dst))
 
 
+def store_index(graph: RoadGraph, output: str) -> None:
+    """Store a road graph with its shortcuts in a new folder."""
+    Router.build(graph, limits=OverlayLimits.for_reuse(graph.vertices.count())).save(output)
+
+
 def build_route_index(spark: SparkSession, map_path: str, output: str, rejected: str | None = None) -> None:
     """Store a map's road graph with its shortcuts in a new folder, for later batches of requests."""
-    graph = _graph_of(_accepted_map(spark, map_path, rejected))
-    Router.build(graph, limits=OverlayLimits.for_reuse(graph.vertices.count())).save(output)
+    store_index(_graph_of(_accepted_map(spark, map_path, rejected)), output)
+
+
+def index_tables(spark: SparkSession, nodes: str, ways: str, output: str) -> None:
+    """Store the road graph of Parquet tables of nodes and ways with its shortcuts in a new folder."""
+    store_index(road_graph(spark.read.parquet(nodes), spark.read.parquet(ways)), output)
 
 
 def answer_from_index(
@@ -112,3 +125,20 @@ def answer_from_index(
 ) -> DataFrame:
     """Write the shortest route for every request from a stored index, replacing earlier output."""
     return _write_answers(Router.load(spark, index), _accepted_requests(spark, requests, rejected), output)
+
+
+def answer_table_from_index(spark: SparkSession, index: str, table: str, output: str) -> None:
+    """Answer a Parquet table of `request_id`, `src` and `dst` from a stored index, replacing earlier output.
+
+    The answers are a Parquet table in `request_id` order. The index is only read; one that is missing or was not
+    written to its end is an error.
+    """
+    routes = Router.load(spark, index).route(distinct_requests(spark.read.parquet(table)))
+    answers = routes.select("request_id", "src", "dst", "status", F.col("cost").alias("metres"), "path")
+    with replacing(spark, output) as folder:
+        materialize(answers).orderBy("request_id").withColumn("path", path_as_text()).write.parquet(folder)
+
+
+def cut_extracts(spark: SparkSession, nodes: str, ways: str, output: str) -> None:
+    """Cut Parquet tables of nodes and ways into one self-contained XML map per tile, replacing earlier output."""
+    write_extracts(*road_extracts(spark.read.parquet(nodes), spark.read.parquet(ways)), output)

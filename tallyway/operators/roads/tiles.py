@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyway.filesystem import replacing
 from tallyway.functions.geo import tile_index
-from tallyway.operators.roads.network import RoadGraph, join_ends
+from tallyway.operators.roads.network import RoadGraph, filter_highways, join_ends, located_nodes
+from tallyway.plans.ranking import first_per_group
+from tallyway.plans.scratch import materialize
 
 TILE = ["tile_lat", "tile_lon"]
 _SCHEMAS = {
@@ -52,3 +54,15 @@ def tile_contents(tiled: RoadGraph) -> DataFrame:
         F.count("*").alias("n_edges"), F.count_if("leaving").alias("n_leaving"), F.sum("metres").alias("metres")
     )
     return vertices.join(edges, TILE, "left").fillna(0)
+
+
+def road_extracts(nodes: DataFrame, ways: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes and the ways that make each `TILE` a map of its own.
+
+    A tile gets every whole road with a node in it, and all located nodes of those roads wherever they lie.
+    """
+    roads = materialize(first_per_group(filter_highways(ways).select("way_id", "refs", "tags"), ["way_id"], "refs"))
+    named = roads.select("way_id", F.explode(F.array_distinct("refs")).alias("node_id"))
+    points = materialize(named.join(located_nodes(nodes), "node_id"))
+    crossed = materialize(points.select("way_id", *_tile_of("")).distinct())
+    return points.join(crossed, "way_id").drop("way_id").distinct(), roads.join(crossed, "way_id")

@@ -27,6 +27,8 @@ FIRST_DETOUR_METRES = 500.0
 WIDENING = 64
 WIDEST_DETOUR_METRES = 1e6
 MARGIN_METRES = 0.01
+# The map is labelled only this many times as far as the longest corridor needs, and again if one outgrows that.
+LABEL_RESERVE = 2
 
 _PAIR = ["origin", "target"]
 _ROUTE_SCHEMA = "origin long, target long, position int, metres double, path array<long>"
@@ -165,26 +167,30 @@ def alternative_routes(
     Each route adds `position` from 1, `metres` and `path`. A request without a route gives no rows.
     """
     spark = requests.sparkSession
-    wanted = materialize(requests.where("src != dst").select("src", "dst").distinct().toDF(*_PAIR))
+    wanted = materialize(requests.where("src != dst").select("src", "dst").distinct())
     router = Router.build(graph, paths=False)
 
-    def distances(end: str, name: str) -> DataFrame:
-        starts = wanted.select(F.col(end).alias("search"), F.col(end).alias("node_id")).distinct()
-        labels = router.distances(starts, reverse=end == "target")
+    def distances(end: str, name: str, limit: float) -> DataFrame:
+        starts = pairs.rows.select(F.col(end).alias("search"), F.col(end).alias("node_id")).distinct()
+        labels = router.distances(starts, limit + MARGIN_METRES, reverse=end == "target")
         return materialize(labels.select("search", "node_id", "cost").toDF(end, "node_id", name))
 
-    from_origin, to_target = side_by_side(
-        spark, lambda: distances("origin", "so_far"), lambda: distances("target", "to_go")
-    )
-    connected = wanted.join(from_origin.toDF(*_PAIR, "best"), _PAIR)
-    pairs, results = stage(connected.withColumn("detour", F.lit(FIRST_DETOUR_METRES))), []
+    longest = F.coalesce(F.max(F.col("best") + F.col("detour")), F.lit(0.0))
+    connected = router.route(wanted).where("status = 'ok'").select("src", "dst", "cost").toDF(*_PAIR, "best")
+    pairs = stage(connected.withColumn("detour", F.lit(FIRST_DETOUR_METRES)), longest=longest)
+    labelled, results = -1.0, []
     while pairs.count or not results:
+        if pairs.metrics["longest"] > labelled:
+            labelled = LABEL_RESERVE * pairs.metrics["longest"]
+            from_origin, to_target = side_by_side(
+                spark, lambda: distances("origin", "so_far", labelled), lambda: distances("target", "to_go", labelled)
+            )
         corridors = stage(_corridors(pairs.rows, graph.edges, from_origin, to_target))
         narrow, fitting = corridors.rows, pairs.rows
         if corridors.count > max_corridor_edges:
             too_wide = stage(narrow.groupBy(*_PAIR).count().where(F.col("count") > max_corridor_edges))
             if too_wide.count:
-                results.append(_search_by_joins(too_wide.rows, graph.edges, to_target, k))
+                results.append(_search_by_joins(too_wide.rows, graph.edges, distances("target", "to_go", math.inf), k))
                 narrow, fitting = (rows.join(too_wide.rows, _PAIR, "left_anti") for rows in (narrow, fitting))
         found = materialize(
             narrow.repartition(task_count(spark, corridors.count, max_corridor_edges), *_PAIR)
@@ -196,7 +202,8 @@ def alternative_routes(
             fitting.join(found.where(F.col("position") == k), _PAIR, "left")
             .where(F.coalesce(excess, F.lit(math.inf)) > F.col("detour"))
             .withColumn("detour", F.coalesce(excess, F.when(wider < WIDEST_DETOUR_METRES, wider), F.lit(math.inf)))
-            .select(fitting.columns)
+            .select(fitting.columns),
+            longest=longest,
         )
         results.append(found.join(pairs.rows, _PAIR, "left_anti"))
     routes = reduce(DataFrame.unionByName, results).withColumnsRenamed({"origin": "src", "target": "dst"})

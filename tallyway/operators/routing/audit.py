@@ -1,6 +1,6 @@
 """Checking routes that another system wrote against the road graph."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.arrays import first_of, last_of, with_successors
@@ -11,6 +11,11 @@ from tallyway.operators.routing.router import NO_ROUTE, ROUTE_ARROW, route_batch
 from tallyway.plans.scratch import materialize
 
 
+def route_ids() -> Column:
+    """The ids of a written `line`, null where one is no integer."""
+    return F.transform(F.split("line", ROUTE_ARROW), parse_long)
+
+
 def validate_routes(graph: RoadGraph, saved: DataFrame) -> DataFrame:
     """Give each saved `line` the first `verdict` that applies, and a valid one its length in `metres`.
 
@@ -23,7 +28,7 @@ def validate_routes(graph: RoadGraph, saved: DataFrame) -> DataFrame:
         .when(F.isnull("line") | F.exists("ids", F.isnull), "malformed")
         .when(~right_ends, "wrong_ends")
     )
-    parsed = saved.withColumn("ids", F.transform(F.split("line", ROUTE_ARROW), parse_long))
+    parsed = saved.withColumn("ids", route_ids())
     parsed = materialize(parsed.select("route_id", "src", "dst", "ids", text_verdict.alias("verdict")))
 
     place = F.col("index") + 1

@@ -117,12 +117,6 @@ def route_batch(graph: RoadGraph, requests: DataFrame, paths: bool = True) -> Da
     return Router.build(graph, paths=paths).route(requests).withColumnRenamed("cost", "metres").drop("tie")
 
 
-def shortest_path(graph: RoadGraph, src: int, dst: int) -> DataFrame:
-    """The shortest route for one pair, as a single row of `route_batch`."""
-    ends = [F.lit(node_id).cast("long").alias(name) for name, node_id in (("src", src), ("dst", dst))]
-    return route_batch(graph, graph.edges.sparkSession.range(1, numPartitions=1).select(ends))
-
-
 def path_as_text() -> Column:
     """The column `path` as `a -> b -> c`; null where there is no route."""
     return join_ids(F.col("path"), ROUTE_ARROW)

@@ -5,18 +5,20 @@ Each query exports its tables as the files that the job reads, runs the job, and
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.functions.arrays import join_ids
 from tallyway.functions.tags import tags_as_text
 from tallyway.jobs import maps, words
+from tallyway.operators.roads.tiles import TILE
 from tallyway.plans.concurrent import side_by_side
 from tallyway.plans.scratch import scratch_path
 from tallyway.queries.inputs import text_lines
 from tallyway.sinks.export import export_documents, export_lines
 from tallyway.sources.count_files import parse_counts, read_counts
-from tallyway.sources.tables import read_table, use_all_cores
+from tallyway.sources.map_xml import read_map
+from tallyway.sources.tables import read_table, table_path, use_all_cores
 
 
 def text_files(spark: SparkSession, folder: str, corpus: int | None = None) -> str:
@@ -134,3 +136,17 @@ def road_routes_job(spark: SparkSession, folder: str) -> DataFrame:
     """From map XML and request files, write the adjacency list and the shortest route for every request."""
     inputs = side_by_side(spark, partial(map_files, spark, folder), partial(request_files, spark, folder))
     return maps.road_routes(spark, *inputs, scratch_path(spark, "adjacency"), *_output_and_rejected(spark)).drop("file")
+
+
+def road_extracts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut the map snapshot into one XML extract of whole roads per tile, and list what each file holds."""
+    output = scratch_path(spark, "extracts")
+    maps.cut_extracts(spark, table_path(folder, "map_nodes"), table_path(folder, "map_ways"), output)
+    extracts = read_map(spark, output)
+    tile = [F.regexp_extract("file", f".*/{name}=(-?[0-9]+)/", 1).cast("int").alias(name) for name in TILE]
+
+    def listed(elements: DataFrame, kind: str, *content: Column | str) -> DataFrame:
+        return elements.select(*tile, F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("element_id"), *content)
+
+    ways = listed(extracts.way_elements(), "way", join_ids(F.col("refs")).alias("refs"), tags_as_text().alias("tags"))
+    return listed(extracts.node_elements(), "node", "lat", "lon").unionByName(ways, allowMissingColumns=True)

@@ -1,16 +1,26 @@
-"""Queries that search routes on the map snapshot."""
+"""Queries that search routes on the map snapshot, or in the city."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.functions.arrays import join_ids
-from tallyway.graph.overlay import OverlayLimits
+from tallyway.jobs import maps
 from tallyway.operators.roads.network import road_edges, road_graph, road_vertices
-from tallyway.operators.routing import alternatives, audit, coverage, demand, profiles, router
+from tallyway.operators.routing import (
+    alternatives,
+    audit,
+    closures,
+    coverage,
+    demand,
+    directions,
+    profiles,
+    router,
+    single,
+)
 from tallyway.plans.concurrent import side_by_side
 from tallyway.plans.scratch import materialize, scratch_path
 from tallyway.queries.inputs import changed_map, nodes_and_ways, requests, snapshot_graph
-from tallyway.sources.tables import read_table
+from tallyway.sources.tables import read_table, table_path
 
 
 def check_route_endpoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +43,7 @@ def single_shortest_route(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by("node_id", "depot_id").alias("dst"),
         F.count("*").alias("n"),
     )
-    routes = router.route_batch(snapshot_graph(spark, folder), request.where("n = 2").drop("n"))
+    routes = single.first_route(snapshot_graph(spark, folder), request.where("n = 2"))
     return routes.withColumn("path", router.path_as_text())
 
 
@@ -56,8 +66,8 @@ def approx_route_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_shortcut_index(spark: SparkSession, folder: str) -> DataFrame:
     """Store the shortcut index for later route batches and list its arcs, level by level."""
-    graph, path = snapshot_graph(spark, folder), scratch_path(spark, "route-index")
-    router.Router.build(graph, limits=OverlayLimits.for_reuse(graph.vertices.count())).save(path)
+    path = scratch_path(spark, "route-index")
+    maps.store_index(snapshot_graph(spark, folder), path)
     arcs = router.Router.load(spark, path).overlay.all_arcs()
     return arcs.select(
         "level",
@@ -130,3 +140,22 @@ def validate_saved_routes(spark: SparkSession, folder: str) -> DataFrame:
 def saved_route_excess(spark: SparkSession, folder: str) -> DataFrame:
     """Check whether saved routes are really shortest, and whether a saved `No path` is true."""
     return audit.route_excess(snapshot_graph(spark, folder), read_table(spark, folder, "saved_routes"))
+
+
+def route_directions(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn the valid saved routes into street-by-street directions with turns and distances."""
+    graph = directions.street_graph(*nodes_and_ways(spark, folder))
+    return directions.directions(graph, read_table(spark, folder, "saved_routes"))
+
+
+def road_closure_detours(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure for every road how long the detour between its ends would be if it alone were closed."""
+    return closures.closure_detours(*nodes_and_ways(spark, folder))
+
+
+def routes_from_stored_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the city's shortcut index, and answer its requests from that alone."""
+    index, output = scratch_path(spark, "route-index"), scratch_path(spark, "output")
+    maps.index_tables(spark, table_path(folder, "city_nodes"), table_path(folder, "city_ways"), index)
+    maps.answer_table_from_index(spark, index, table_path(folder, "city_requests"), output)
+    return spark.read.parquet(output)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyway.functions.arrays import join_ids
 from tallyway.functions.tags import tags_as_text
 from tallyway.operators.roads import network
-from tallyway.operators.routing import demand, router
+from tallyway.operators.routing import demand, router, single
 from tallyway.operators.words import corpora, counting
+from tallyway.plans.ranking import running_totals
 from tallyway.plans.scratch import materialize, scratch_path
 from tallyway.queries import files, words
 from tallyway.queries.inputs import nodes_and_ways, requests, snapshot_graph, text_and_stop_words, text_lines
@@ -110,8 +111,10 @@ def max_per_word(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Sort the word counts by the UTF-8 bytes of the word."""
-    return lines.sort_by_key(words.word_count(spark, folder), "word")
+    """Sort the word counts by the UTF-8 bytes of the word, and number the rows in the order they then have."""
+    in_order = lines.sort_by_key(words.word_count(spark, folder), "word")
+    rows = materialize(in_order.withColumn("place", F.monotonically_increasing_id()))
+    return running_totals(rows, [F.col("place")], position=F.lit(1)).select("position", "word", "cnt")
 
 
 def top_k(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +171,7 @@ def shortest_path(spark: SparkSession, folder: str) -> DataFrame:
     """Find the shortest route for the pair that is requested most often."""
     pairs = demand.requests_per_pair(requests(spark, folder).where("src != dst"))
     favourite = pairs.orderBy(F.desc("n_requests"), "src", "dst").limit(1).drop("n_requests")
-    return router.route_batch(snapshot_graph(spark, folder), favourite).withColumn("path", router.path_as_text())
+    return single.first_route(snapshot_graph(spark, folder), favourite).withColumn("path", router.path_as_text())
 
 
 def format_routes(spark: SparkSession, folder: str) -> DataFrame:

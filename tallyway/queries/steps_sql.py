@@ -42,7 +42,7 @@ COMMON_WORDS = f"WITH {WORDS} SELECT word, cnt FROM common"
 
 MAX_PER_WORD = f"WITH {SAVED_COUNTS} SELECT word, max(cnt) AS cnt FROM saved GROUP BY word"
 
-SORT_BY_KEY = f"WITH {WORDS} SELECT word, cnt FROM counts ORDER BY word"
+SORT_BY_KEY = f"WITH {WORDS} SELECT row_number() OVER (ORDER BY word) AS position, word, cnt FROM counts"
 
 TOP_K = f"WITH {WORDS} {ranking('FROM counts')}"
 
