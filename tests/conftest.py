@@ -8,6 +8,7 @@ from tests.support import awkward
 from tests.support.tables import write_tables
 
 DEFAULT_DATA_SETS = ["sf0.001", "awkward"]
+MULTI_LEVEL_DATA_SETS = ["sf0.01", "awkward"]
 
 
 def pytest_addoption(parser):
@@ -20,7 +21,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "folder" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--data-set") or DEFAULT_DATA_SETS
+        defaults = MULTI_LEVEL_DATA_SETS if metafunc.definition.get_closest_marker("routing") else DEFAULT_DATA_SETS
+        names = metafunc.config.getoption("--data-set") or defaults
         metafunc.parametrize("folder", names, indirect=True, scope="session")
 
 

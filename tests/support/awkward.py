@@ -202,4 +202,6 @@ def map_tables(random: Random) -> dict[str, list[tuple]]:
 
 def tables(seed: int = 1) -> dict[str, list[tuple]]:
     random = Random(seed)
-    return text_tables(random) | map_tables(random)
+    made = text_tables(random) | map_tables(random)
+    city = {"city_nodes": "map_nodes", "city_ways": "map_ways", "city_requests": "route_requests"}
+    return made | {name: made[alike] for name, alike in city.items()}

@@ -129,6 +129,24 @@ def requests(folder: str) -> dict[int, tuple]:
     return {row["request_id"]: (row["src"], row["dst"]) for row in load(folder, "route_requests")}
 
 
+def closure_detours(folder: str) -> list[tuple]:
+    """(way_id, src, dst, open metres, closed metres) of each road, by two searches of its own."""
+    graph, rows = snapshot(folder), {}
+
+    def metres(src: int, dst: int, closed: int | None) -> float | None:
+        def weight(a: int, b: int) -> float:
+            return graph.length(a, b) if any(way["way_id"] != closed for way in graph.ways[a, b]) else math.inf
+
+        best = graph.search(src, weight, [dst]).get(dst, [math.inf])[0]
+        return best if best < math.inf else None
+
+    for way in filter(is_road, load(folder, "map_ways")):
+        src, dst = (way["refs"][0], way["refs"][-1]) if way["refs"] else (None, None)
+        if src != dst and src in graph.exits and dst in graph.exits:
+            rows[way["way_id"]] = way["way_id"], src, dst, metres(src, dst, None), metres(src, dst, way["way_id"])
+    return list(rows.values())
+
+
 def components(graph: Graph) -> list[tuple]:
     rows = {}
     for vertex in sorted(graph.exits):

@@ -28,6 +28,9 @@ COLUMNS = {
     "route_requests": {"request_id": _LONG, "src": _LONG, "dst": _LONG, "requested_at": _TIME, "arrived_at": _TIME},
     "saved_routes": {"route_id": _LONG, "src": _LONG, "dst": _LONG, "line": _TEXT},
     "depots": {"depot_id": _LONG, "depot_name": _TEXT, "node_id": _LONG},
+    "city_nodes": {"node_id": _LONG, "lat": pa.float64(), "lon": pa.float64()},
+    "city_ways": {"way_id": _LONG, "refs": pa.list_(_LONG), "tags": _TAGS},
+    "city_requests": {"request_id": _LONG, "src": _LONG, "dst": _LONG},
 }
 
 

@@ -11,6 +11,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
+from tallyway.models.word_vectors import similar_words
 from tallyway.queries import models, roads, routes, words
 from tests.support import plain
 from tests.support.awkward import START
@@ -77,6 +78,7 @@ def test_reach_counts_are_close(spark, folder):
     assert sum(error > 0.15 for error in errors) <= 0.05 * len(true) and max(errors, default=0) <= 0.5
 
 
+@pytest.mark.routing
 def test_quoted_lengths_are_at_most_a_tenth_too_long(spark, folder):
     asked = plain.requests(folder)
     answers = plain.snapshot(folder).answers(asked.values())
@@ -96,7 +98,9 @@ def test_betweenness_is_within_five_points(spark, folder):
         for _, _, path in graph.search(origin).values():
             passages.update(path[1:-1])
     expected = {vertex: passages[vertex] / (n * (n - 1)) for vertex in graph.exits}
-    assert dict(roads.approx_betweenness(spark, folder).collect()) == pytest.approx(expected, abs=0.05)
+    shares = dict(roads.approx_betweenness(spark, folder).collect())
+    assert shares == pytest.approx(expected, abs=0.05)
+    assert all(shares[vertex] == 0 for vertex in graph.exits if not passages[vertex])
 
 
 def test_regions_are_balanced_and_cut_few_roads(spark, data_dir):
@@ -132,7 +136,8 @@ def test_origin_clusters_are_stable(spark, folder):
     assert weights @ gaps.min(axis=1) >= 0.99 * (weights @ gaps[np.arange(len(rows)), cluster])
 
 
-def test_speed_limits_beat_the_class_median(spark, folder):
+def speed_errors(spark, folder):
+    """Check every prediction, and return the errors of the model and of the class median on each held-out road."""
     ways = {way["way_id"]: way for way in load(folder, "map_ways") if plain.is_road(way)}
     rows = models.predict_speed_limits(spark, folder).collect()
     assert sorted(row.way_id for row in rows) == sorted(ways)
@@ -143,25 +148,31 @@ def test_speed_limits_beat_the_class_median(spark, folder):
         assert row.held_out == (row.way_id % 5 == 0) and 0 < row.predicted_kmh < math.inf
         if row.stated_kmh and not row.held_out:
             training[plain.first_tag(ways[row.way_id], "highway")].append(row.stated_kmh)
+    limits = [limit for of_class in training.values() for limit in of_class]
+    medians = {name: median(of_class) for name, of_class in training.items() if name is not None}
     judged = [row for row in rows if row.held_out and row.stated_kmh]
-    if len(judged) >= 100:
-        overall = median(limit for limits in training.values() for limit in limits)
-        medians = {name: median(limits) for name, limits in training.items() if name is not None}
-        baseline = [medians.get(plain.first_tag(ways[row.way_id], "highway"), overall) for row in judged]
-        error = mean(abs(row.stated_kmh - row.predicted_kmh) for row in judged)
-        assert error < mean(abs(row.stated_kmh - guess) for row, guess in zip(judged, baseline))
+    guesses = [medians.get(plain.first_tag(ways[row.way_id], "highway")) or median(limits) for row in judged]
+    return [(abs(row.stated_kmh - row.predicted_kmh), abs(row.stated_kmh - kmh)) for row, kmh in zip(judged, guesses)]
+
+
+def test_every_road_gets_a_speed_limit(spark, awkward_folder):
+    speed_errors(spark, awkward_folder)
+
+
+def test_speed_limits_beat_the_class_median(spark, data_dir):
+    model, baseline = zip(*speed_errors(spark, str(data_dir / "sf0.01")))
+    assert len(model) >= 100 and mean(model) < mean(baseline)
 
 
 @pytest.fixture(scope="module")
 def themed_folder(tmp_path_factory):
-    """Made-up files that each draw their words from one of three themes."""
+    """90 made-up files on three themes, whose words are rarer than each of 5,200 others that fill 40 more files."""
     random = Random(3)
     themes = [[f"{letter}{number}" for number in range(25)] for letter in "abc"]
-    lines = [
-        (file_id, line_no, 1, "s", " ".join(random.choices(themes[file_id % 3], k=12)), START, START)
-        for file_id in range(90)
-        for line_no in range(10)
-    ]
+    filler = [f"x{number}" for number in range(5200)]
+    texts = [(file_id, " ".join(random.sample(themes[file_id % 3], 25))) for file_id in range(90)]
+    texts += [(file_id, " ".join(filler[start::100])) for file_id in range(91, 131) for start in range(100)]
+    lines = [(file_id, line_no, 1, "s", text, START, START) for line_no, (file_id, text) in enumerate(texts)]
     wordless = (90, 1, 1, "s", "the", START, START)
     return write_tables(tmp_path_factory.mktemp("themed"), text_lines=[*lines, wordless], stop_words=[(1, "the")])
 
@@ -170,7 +181,7 @@ def test_topics_recover_the_themes_of_files(spark, themed_folder):
     mixes = defaultdict(list)
     for row in models.file_topics(spark, themed_folder).collect():
         mixes[row.file_id].append(row)
-    assert sorted(mixes) == list(range(91))
+    assert sorted(mixes) == list(range(131))
     for file_id, mix in mixes.items():
         assert sum(row.weight for row in mix) == pytest.approx(1)
         if file_id < 90:
@@ -180,6 +191,17 @@ def test_topics_recover_the_themes_of_files(spark, themed_folder):
 
 def test_similar_words_share_a_theme(spark, themed_folder):
     rows = models.word_vectors(spark, themed_folder).collect()
-    assert Counter(row.position for row in rows) == dict.fromkeys(range(1, 11), 75)
+    assert Counter(row.position for row in rows) == dict.fromkeys(range(1, 11), 5275)
     assert all(row.word != row.similar_word and -1 <= row.similarity <= 1 for row in rows)
-    assert all(row.word[0] == row.similar_word[0] for row in rows)
+    assert all(row.word[0] == row.similar_word[0] for row in rows if row.word[0] != "x")
+
+
+def test_buckets_find_most_of_the_truly_closest_words(spark):
+    random = np.random.default_rng(0)
+    matrix = np.repeat(random.standard_normal((100, 48)), 12, axis=0) + 0.6 * random.standard_normal((1200, 48))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = [(str(number), 19 + number % 2, vector) for number, vector in enumerate(matrix.tolist())]
+    vectors = spark.createDataFrame(rows, "word string, cnt long, vector array<float>")
+    found = {(int(row.word), int(row.similar_word)) for row in similar_words(vectors, bucket_words=128).collect()}
+    closest = {(word, other) for word in range(1, 1200, 2) for other in np.argsort(-matrix @ matrix[word])[1:11]}
+    assert len(found) == len(closest) and len(found & closest) > 0.9 * len(closest)

@@ -1,12 +1,15 @@
 """The exact queries that SQL cannot state agree with direct single-machine versions."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 
 import pytest
 
+from tallyway.operators.routing.router import Router
 from tallyway.queries import files, files_sql, roads, routes, steps, streams
+from tallyway.queries.inputs import snapshot_graph
 from tests.support import plain
 from tests.support.compare import as_tuples, assert_same_rows, close
 from tests.support.tables import load, run_sql
@@ -55,18 +58,25 @@ def test_road_routes_job(spark, folder):
     assert_best_routes(plain.Graph(*plain.map_elements(folder)), asked, answered)
 
 
+def test_the_map_for_routing_tests_has_several_levels(spark, data_dir):
+    assert len(Router.build(snapshot_graph(spark, str(data_dir / "sf0.01"))).overlay.levels) > 1
+
+
+@pytest.mark.routing
 @pytest.mark.parametrize("query", [routes.route_batch, streams.stream_route_answers])
 def test_shortest_routes(spark, folder, query):
     answered = query(spark, folder).select("request_id", "status", "metres", "path").collect()
     assert_best_routes(plain.snapshot(folder), plain.requests(folder), answered)
 
 
+@pytest.mark.routing
 def test_single_shortest_route(spark, folder):
     pair = tuple(row["node_id"] for row in sorted(load(folder, "depots"), key=lambda row: row["depot_id"])[:2])
     answered = [(row[:2], *row[2:]) for row in routes.single_shortest_route(spark, folder).collect()]
     assert_best_routes(plain.snapshot(folder), {pair: pair} if len(pair) == 2 else {}, answered)
 
 
+@pytest.mark.routing
 def test_fastest_car_routes(spark, folder):
     closed = {("highway", value) for value in ("footway", "cycleway", "path", "steps", "pedestrian")}
     open_ways = [way for way in load(folder, "map_ways") if closed.isdisjoint(plain.tags_of(way))]
@@ -81,6 +91,7 @@ def test_fastest_car_routes(spark, folder):
     assert_best_routes(graph, plain.requests(folder), answered, lambda *edge: seconds[edge])
 
 
+@pytest.mark.routing
 def test_fewest_hop_routes(spark, folder):
     graph, asked = plain.snapshot(folder), plain.requests(folder)
     expected = graph.answers(asked.values(), lambda a, b: 10**24 + round(graph.length(a, b) * 10**12))
@@ -97,6 +108,7 @@ def test_fewest_hop_routes(spark, folder):
             assert row[2:] == (None, None, None)
 
 
+@pytest.mark.routing
 def test_edge_route_load(spark, folder):
     graph, pairs = plain.snapshot(folder), plain.requests(folder).values()
     answers = graph.answers(pairs, lambda a, b: round(graph.length(a, b) * 1000))
@@ -104,6 +116,30 @@ def test_edge_route_load(spark, folder):
     assert_same_rows(routes.edge_route_load(spark, folder), [(*edge, n) for edge, n in loads.items()])
 
 
+@pytest.mark.routing
+def test_routes_from_stored_index(spark, folder):
+    asked = {row["request_id"]: (row["src"], row["dst"]) for row in load(folder, "city_requests")}
+    answered = routes.routes_from_stored_index(spark, folder).drop("src", "dst").collect()
+    assert_best_routes(plain.Graph(load(folder, "city_nodes"), load(folder, "city_ways")), asked, answered)
+
+
+def test_road_closure_detours(spark, folder):
+    assert_same_rows(routes.road_closure_detours(spark, folder).drop("effect"), plain.closure_detours(folder))
+
+
+def test_road_extracts_job(spark, folder):
+    spots, expected = plain.locations(load(folder, "map_nodes")), set()
+    for way in filter(plain.is_road, load(folder, "map_ways")):
+        located = [ref for ref in way["refs"] or [] if ref in spots]
+        refs = " ".join("?" if ref is None else str(ref) for ref in way["refs"] or [])
+        tags = "|".join(f"{key or ''}={value or ''}" for key, value in plain.tags_of(way))
+        tags = re.sub("[ --￾￿]", "�", tags)
+        for tile in {tuple(math.floor(degrees * 10) for degrees in spots[ref]) for ref in located}:
+            expected.add((*tile, "way", way["way_id"], None, None, refs, tags))
+            expected.update((*tile, "node", ref, *spots[ref], None, None) for ref in located)
+    assert_same_rows(files.road_extracts_job(spark, folder), expected)
+
+
 def test_alternative_routes(spark, folder):
     graph = plain.snapshot(folder)
     sites = {row["depot_id"]: row["node_id"] for row in load(folder, "depots") if row["node_id"] in graph.exits}
@@ -117,6 +153,7 @@ def test_alternative_routes(spark, folder):
         assert len({row.path for row in found[a, b]}) == len(lengths)
 
 
+@pytest.mark.routing
 def test_shortest_path_tree(spark, folder):
     graph = plain.snapshot(folder)
     demand = Counter(src for src, _ in plain.requests(folder).values() if src in graph.exits)

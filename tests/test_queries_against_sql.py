@@ -10,13 +10,24 @@ from tests.support.tables import run_sql
 
 QUERIES = all_queries()
 SQL = {name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()}
+SEARCHES = ["bus_stop_catchments", "depot_distance_matrix", "nearest_depot", "saved_route_excess"]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
-def test_query_matches_its_sql(spark, folder, name):
+def assert_matches_sql(spark, folder, name):
     expected = run_sql(folder, SQL[name])
     actual = QUERIES[name](spark, folder).toArrow()
     assert [(field.name, field.type.id) for field in actual.schema] == [
         (field.name, field.type.id) for field in expected.schema
     ]
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name] and name not in SEARCHES])
+def test_query_matches_its_sql(spark, folder, name):
+    assert_matches_sql(spark, folder, name)
+
+
+@pytest.mark.routing
+@pytest.mark.parametrize("name", SEARCHES)
+def test_search_matches_its_sql(spark, folder, name):
+    assert_matches_sql(spark, folder, name)

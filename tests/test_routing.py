@@ -6,14 +6,19 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyway.graph import frontier, overlay, searches
 from tallyway.graph.overlay import OverlayLimits
+from tallyway.operators.routing import single
 from tallyway.operators.routing.alternatives import alternative_routes
+from tallyway.operators.routing.closures import closure_detours
 from tallyway.operators.routing.router import Router
+from tallyway.queries.inputs import nodes_and_ways
 from tallyway.queries.routes import route_shortcut_index
 from tests.support import plain
 from tests.support.awkward import ONE_WAY, ROAD
 from tests.support.compare import assert_same_rows, close
 from tests.support.maps import both_graphs, patchy_grid, street_grids, tangle
+from tests.support.tables import write_tables
 
 TINY = OverlayLimits(cell_vertices=48, top_vertices=8, max_gate_share=0.95, gates_per_task=8, searches_per_task=16)
 
@@ -41,6 +46,18 @@ def assert_canonical_routes(spark, router, graph, pairs, weight):
     assert {row[:2]: (row.status, row.cost, row.path and tuple(row.path)) for row in routes} == expected
 
 
+def record_calls(monkeypatch, owner, name):
+    """A list that gets the arguments and the result of each call of a function."""
+    calls, original = [], getattr(owner, name)
+
+    def recording(*arguments, **options):
+        calls.append((arguments, result := original(*arguments, **options)))
+        return result
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls
+
+
 @pytest.fixture(scope="module")
 def grids(spark, tmp_path_factory):
     return both_graphs(spark, tmp_path_factory.mktemp("grids"), *street_grids())
@@ -98,6 +115,63 @@ def test_distances_reach_every_vertex_within_the_limit(spark, grids, deep_router
     assert_same_rows(deep_router.distances(starts, limit).drop("tie"), [row for row in labels if row[2] <= limit])
 
 
+def test_cells_are_bounded_by_arcs_and_many_cells_are_not_copied(spark, tmp_path, monkeypatch):
+    graph, expected = both_graphs(spark, tmp_path, *patchy_grid(40))
+    copied = record_calls(monkeypatch, overlay, "_copy_per_slice")
+    router = Router.build(graph, limits=replace(TINY, cell_vertices=32, max_cell_vertices=64, max_cell_arcs=120))
+    inner = router.overlay.levels[1].arcs.where("src_cell = dst_cell").groupBy("src_cell").count()
+    assert 60 < inner.agg(F.max("count")).first()[0] <= 120
+    (cell_rows, _), _ = copied[0]
+    assert cell_rows.agg(F.max("slices")).first()[0] == 1
+    cost = {row[:2]: row.cost for row in router.route(as_requests(spark, random_pairs(expected, 30))).collect()}
+    assert all(close(cost[pair], answer[1]) for pair, answer in expected.answers(cost).items())
+
+
+def test_requests_from_one_origin_share_its_legs(spark, grids, deep_router, monkeypatch):
+    ids, staged = sorted(grids[1].exits), record_calls(monkeypatch, searches, "stage")
+    roomy = replace(deep_router, overlay=replace(deep_router.overlay, limits=OverlayLimits(searches_per_task=10**6)))
+    roomy.route(as_requests(spark, [(ids[150], dst) for dst in ids[500:700]]))
+    outbound = staged[0][1].rows.where("src IS NULL AND dst IS NOT NULL")
+    gates = outbound.select("dst").distinct().count()
+    assert gates > 1 and outbound.count() == gates + 200
+
+
+def test_far_off_towns_add_no_search_work_for_a_near_pair(spark, grids, monkeypatch):
+    graph, expected = grids
+    src = sorted(expected.exits)[150]
+    pair = src, max(vertex for vertex in plain.flood(src, expected.exits, 3) if vertex < 900)
+    searched = record_calls(monkeypatch, single, "route_batch")
+    labelled = record_calls(monkeypatch, Router, "distances")
+    assert close(single.shortest_path(graph, *pair, min_vertices=10).first().metres, expected.answers([pair])[pair][1])
+    assert alternative_routes(graph, as_requests(spark, [pair])).count() == 3
+    touched = [part.vertices for (part, _), _ in searched] + [labels for _, labels in labelled]
+    spots = [expected.spots[row.node_id] for vertices in touched for row in vertices.collect()]
+    assert max(plain.haversine(expected.spots[src], spot) for spot in spots) < 5000
+
+
+@pytest.mark.parametrize("pair", [(1, 2), (1, 9), (1, 404)], ids=["long way round", "unreachable", "unknown"])
+def test_a_single_search_widens_until_its_route_is_proven_best(spark, tmp_path, pair):
+    winding = [(id_, 0.001 * (-1) ** id_, 0.0) for id_ in range(10, 30)]
+    nodes = [(1, 0.0, 0.0), (2, 0.0, 0.001), (3, 0.01, 0.0), (9, 0.0, 0.0005), *winding]
+    far_off = [(id_, 40.0, 0.001 * id_) for id_ in range(100, 200)]
+    ways = [([1, *range(10, 30), 2], ROAD), ([1, 3, 2], ROAD), ([9, 1], ONE_WAY), (list(range(100, 200)), ROAD)]
+    graph, expected = both_graphs(spark, tmp_path, nodes + far_off, ways)
+    route = single.shortest_path(graph, *pair, min_vertices=2).first()
+    status, _, path = expected.answers([pair])[pair]
+    assert (route.status, route.path and tuple(route.path)) == (status, path)
+
+
+@pytest.mark.parametrize(
+    ("layout", "limits"),
+    [(patchy_grid(16), replace(TINY, top_vertices=60)), (tangle(12, 22), OverlayLimits(max_top_arcs=10))],
+    ids=["levels", "joins"],
+)
+def test_closure_detours_may_lead_through_any_level(spark, tmp_path, layout, limits):
+    folder = write_tables(tmp_path, map_nodes=layout[0], map_ways=[(n, *way) for n, way in enumerate(layout[1])])
+    detours = closure_detours(*nodes_and_ways(spark, folder), limits)
+    assert_same_rows(detours.drop("effect"), plain.closure_detours(folder))
+
+
 def test_cells_stay_small_when_a_third_of_the_map_is_in_one_spot(spark, tmp_path):
     graph, expected = both_graphs(spark, tmp_path, *tangle(900, 1300))
     cost, weight = in_whole_units(expected, 20_000)
@@ -106,7 +180,8 @@ def test_cells_stay_small_when_a_third_of_the_map_is_in_one_spot(spark, tmp_path
     assert_canonical_routes(spark, router, expected, random_pairs(expected, 40), weight)
 
 
-def test_a_graph_that_no_cut_shrinks_is_searched_with_joins(spark, tmp_path):
+def test_a_graph_that_no_cut_shrinks_is_searched_with_joins(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frontier, "MAX_LABELS", 12_000)
     graph, expected = both_graphs(spark, tmp_path, *tangle(120, 330))
     cost, weight = in_whole_units(expected, 40_000)
     limits = replace(TINY, max_cell_vertices=48, max_gate_share=0.995, max_top_arcs=10)
