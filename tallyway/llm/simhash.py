@@ -45,14 +45,18 @@ def _fingerprint_rows(batches: Iterator[pa.RecordBatch], shingle_words: int) ->
         yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(prints, pa.int64())})
 
 
+def _ball(max_distance: int) -> list[int]:
+    """The bits to flip in a segment for every other value within half of `max_distance`."""
+    radii = range(1, max_distance // SEGMENTS + 1)
+    return [sum(1 << bit for bit in bits) for radius in radii for bits in combinations(range(SEGMENT_BITS), radius)]
+
+
 def _bucket_entries(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each fingerprint in the `bucket` of each of its segments, where it is `stored`, and in the buckets it probes.
 
     Two fingerprints within `max_distance` differ by at most half of that in one of their two segments, so probing
     a Hamming ball of that radius finds them. Only the one with the greater segment needs to probe.
     """
-    radii = range(1, max_distance // SEGMENTS + 1)
-    ball = [sum(1 << bit for bit in bits) for radius in radii for bits in combinations(range(SEGMENT_BITS), radius)]
     segments = (
         F.shiftrightunsigned("fingerprint", number * SEGMENT_BITS).bitwiseAND((1 << SEGMENT_BITS) - 1)
         + (number << SEGMENT_BITS)
@@ -60,7 +64,7 @@ def _bucket_entries(prints: DataFrame, max_distance: int) -> DataFrame:
     )
     table = prints.select("fingerprint", F.posexplode(F.array(*segments)).alias("segment", "bucket"))
     probes = (
-        table.withColumn("flips", F.explode(F.lit(np.array(ball, np.int64))))
+        table.withColumn("flips", F.explode(F.lit(np.array(_ball(max_distance), np.int64))))
         .where(F.col("bucket").bitwiseXOR(F.col("flips")) < F.col("bucket"))
         .select("fingerprint", "segment", F.col("bucket").bitwiseXOR(F.col("flips")).alias("bucket"))
     )
@@ -102,14 +106,17 @@ def _verify_buckets(batches: Iterator[pa.RecordBatch], max_distance: int) -> Ite
 def spanning_links(prints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
     """Links `src`, `dst` that connect distinct fingerprints exactly as all pairs within `max_distance` do.
 
-    A bucket that stores more than `max_bucket` fingerprints is not compared but split on further bits until its
-    parts are small enough. That loses no pair, and bounds the work of a task however dense a cluster is.
+    A bucket that stores more than `max_bucket` fingerprints, or is probed by more than that many per neighbouring
+    bucket, is not compared but split on further bits until its parts are small enough. That loses no pair, and
+    bounds the work of a task however dense a cluster is.
     """
+    most_stored = max(max_bucket, 1 << max_distance)
+    is_crowded = (F.col("n_stored") > most_stored) | (F.col("size") > most_stored * (1 + len(_ball(max_distance))))
     entries, rounds = _bucket_entries(prints, max_distance), []
     while not rounds or rounds[-1].metrics["crowded"]:
         listed = stage(entries)
         sizes = listed.rows.groupBy("bucket").agg(F.count_if("stored").alias("n_stored"), F.count("*").alias("size"))
-        shared = sizes.where("n_stored > 0 AND size > 1").selectExpr("bucket", f"n_stored > {max_bucket} AS crowded")
+        shared = sizes.where("n_stored > 0 AND size > 1").select("bucket", is_crowded.alias("crowded"))
         rounds.append(stage(listed.rows.join(splittable(shared), "bucket"), crowded=F.count_if("crowded")))
         listed.discard()
         crowded = rounds[-1].rows.where("crowded")
