@@ -76,6 +76,7 @@ def reach_counts(graph: RoadGraph, hops: int = 20, sketch_bits: int = 10) -> Dat
     """
     steps = materialize(graph.edges.select("src", "dst").union(graph.vertices.select("node_id", "node_id")))
     sketches = graph.vertices.groupBy("node_id").agg(F.hll_sketch_agg("node_id", sketch_bits).alias("sketch"))
+    spent = None
     for hop in range(1, hops + 1):
         sketches = (
             sketches.withColumnRenamed("node_id", "dst")
@@ -84,7 +85,10 @@ def reach_counts(graph: RoadGraph, hops: int = 20, sketch_bits: int = 10) -> Dat
             .agg(F.hll_union_agg("sketch").alias("sketch"))
         )
         if hop % STEPS_PER_CHECKPOINT == 0 and hop < hops:
-            sketches = materialize(sketches)
+            staged = stage(sketches)
+            if spent:
+                spent.discard()
+            sketches, spent = staged.rows, staged
     return sketches.select("node_id", F.hll_sketch_estimate("sketch").alias("reach"))
 
 

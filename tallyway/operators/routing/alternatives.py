@@ -197,6 +197,7 @@ def alternative_routes(
             .groupBy(*_PAIR)
             .applyInArrow(lambda key, corridor: _search_corridor(key, corridor, k), _ROUTE_SCHEMA)
         )
+        corridors.discard()
         excess, wider = F.col("metres") - F.col("best"), F.col("detour") * WIDENING
         pairs = stage(
             fitting.join(found.where(F.col("position") == k), _PAIR, "left")

@@ -13,7 +13,7 @@ from tallyway.operators.roads.centrality import reach_counts
 from tallyway.operators.words.neighbours import nearby_pairs
 from tallyway.plans.pairs import pair_grid
 from tallyway.plans.ranking import running_totals
-from tallyway.plans.scratch import materialize, shared_folder, short_lived_tables
+from tallyway.plans.scratch import materialize, shared_folder, short_lived_tables, stage_result
 from tallyway.plans.skew import hot_keys, salted_join, with_group_sum
 from tallyway.queries import inputs, roads, routes, words
 from tallyway.session import session_settings
@@ -122,6 +122,10 @@ def test_short_lived_tables_are_removed_and_others_kept(spark):
         assert is_stored(passing)
     assert is_stored(kept) and not is_stored(passing)
 
+    steps = []
+    result = stage_result(lambda: steps.append(materialize(kept)) or steps[0])
+    assert result.rows.count() == 3 and not is_stored(steps[0])
+
 
 def test_a_temporary_folder_removes_only_what_it_handed_out(spark, tmp_path):
     (tmp_path / "foreign").write_text("keep")
