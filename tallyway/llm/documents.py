@@ -8,7 +8,8 @@ from tallyway.plans.skew import splittable
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
-FILTER_WORDS = 1 << 21
+FILTER_BITS_PER_ID = 32
+MAX_FILTER_BITS = 1 << 28
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -26,29 +27,31 @@ def utf8_texts(docs: DataFrame) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
 
 
-def _filtered(docs: DataFrame, ids: DataFrame, hit: bool) -> DataFrame:
-    """The rows that hit, or miss, a one-hash Bloom filter of `ids`.
+def _probe(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each document as one `row`, and whether it is a `hit` in a one-hash Bloom filter of the stored table `ids`.
 
-    The filter is broadcast as at most `FILTER_WORDS` words of 64 bits, however many ids there are. Beyond some
-    tens of millions of ids it fills up, and more and more rows are left to the exact join that follows.
+    The filter is broadcast in pages and never exceeds `MAX_FILTER_BITS`, 32 MB. Beyond some hundred million ids
+    it fills up, and more and more rows are left to the exact join that follows.
     """
-    word = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_WORDS))
-    bit = F.expr("shiftleft(1L, hash(CAST(doc_id AS long)) & 63)")
-    bloom = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    probed = docs.select(F.struct("*").alias("row"), word.alias("word"), bit.alias("bit"))
-    hits = F.coalesce(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.lit(False))
-    return probed.join(F.broadcast(bloom), "word", "left").where(hits == hit).select("row.*")
+    n_bits = min(MAX_FILTER_BITS, FILTER_BITS_PER_ID * (ids.count() + 1))
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(n_bits)) + 1
+    page, bit = F.bitmap_bucket_number(place).alias("page"), F.bitmap_bit_position(place)
+    pages = ids.groupBy(page).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    probed = docs.select(F.struct("*").alias("row"), page, bit.alias("bit")).join(F.broadcast(pages), "page", "left")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3) + 1, 1)), 16, 10).cast("int")
+    return probed.select("row", F.getbit(byte, F.col("bit") % 8).eqNullSafe(1).alias("hit"))
 
 
 def join_few(docs: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
     """An inner or semi join on `doc_id` that shuffles only the documents that may have a partner."""
-    return _filtered(docs, few, hit=True).join(few, "doc_id", how)
+    return _probe(docs, few).where("hit").select("row.*").join(few, "doc_id", how)
 
 
 def without_ids(docs: DataFrame, few: DataFrame) -> DataFrame:
     """An anti join on `doc_id` that shuffles only the documents that may have a partner."""
-    doubtful = _filtered(docs, few, hit=True).join(few, "doc_id", "left_anti")
-    return _filtered(docs, few, hit=False).unionByName(doubtful)
+    probed = _probe(docs, few)
+    doubtful = probed.where("hit").select("row.*").join(few, "doc_id", "left_anti")
+    return probed.where("NOT hit").select("row.*").unionByName(doubtful)
 
 
 def keep_representatives(docs: DataFrame, members: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def test_the_query_matches_its_sql(spark, sample_folder):
 
 
 def test_a_saturated_filter_still_picks_exactly(spark, monkeypatch):
-    monkeypatch.setattr(documents, "FILTER_WORDS", 1)
+    monkeypatch.setattr(documents, "MAX_FILTER_BITS", 64)
     docs, few = spark.range(200).toDF("doc_id"), spark.range(0, 300, 5).toDF("doc_id")
     assert_same_rows(documents.join_few(docs, few), [(n,) for n in range(0, 200, 5)])
     assert_same_rows(documents.without_ids(docs, few), [(n,) for n in range(200) if n % 5])
