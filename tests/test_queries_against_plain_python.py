@@ -132,8 +132,8 @@ def test_road_extracts_job(spark, folder):
     for way in filter(plain.is_road, load(folder, "map_ways")):
         located = [ref for ref in way["refs"] or [] if ref in spots]
         refs = " ".join("?" if ref is None else str(ref) for ref in way["refs"] or [])
-        tags = "|".join(f"{key or ''}={value or ''}" for key, value in plain.tags_of(way))
-        tags = re.sub("[ --￾￿]", "�", tags)
+        tags = "|".join("=".join((tag or {}).get(side) or "" for side in "kv") for tag in way["tags"] or [])
+        tags = re.sub(r"[\x00-\x08\v\f\x0e-\x1f\ufffe\uffff]", "\N{REPLACEMENT CHARACTER}", tags)
         for tile in {tuple(math.floor(degrees * 10) for degrees in spots[ref]) for ref in located}:
             expected.add((*tile, "way", way["way_id"], None, None, refs, tags))
             expected.update((*tile, "node", ref, *spots[ref], None, None) for ref in located)

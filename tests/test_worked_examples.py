@@ -100,5 +100,5 @@ def test_query_gives_the_rows_worked_out_by_hand(spark, example, query):
 
 
 def test_a_word_that_looks_like_a_byte_order_mark_may_open_a_part_file(spark, tmp_path):
-    folder = write_tables(tmp_path, text_lines=[(1, 1, 1, "s", "﻿a ﻿b ﻿a", START, START)])
-    assert_same_rows(files.word_count_job(spark, folder), [("﻿a", 2), ("﻿b", 1)])
+    folder = write_tables(tmp_path, text_lines=[(1, 1, 1, "s", "\ufeffa \ufeffb \ufeffa", START, START)])
+    assert_same_rows(files.word_count_job(spark, folder), [("\ufeffa", 2), ("\ufeffb", 1)])
