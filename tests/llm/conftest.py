@@ -36,7 +36,7 @@ def odd_rows():
         (1, " \t\n\v\f\r", "bb"),
         (2, "12 + 34", "aa"),
         (3, "One", None),
-        (4, "one  TWO É <|endoftext|> <|ENDOFTEXT|> J̌ It's x.y, Ab,c \0\0 😀", "aa"),
+        (4, "one  TWO É <|endoftext|> <|ENDOFTEXT|> J\u030c It's x.y, Ab,c \0\0 😀", "aa"),
         (50, original, "aa"),
         (51, original, "aa"),
         (52, original.replace(" ", "\t "), "aa"),

@@ -25,9 +25,8 @@ from tests.llm import plain
 from tests.support.tables import load
 
 examples = settings(max_examples=200, deadline=None, database=None)
-tricky = st.sampled_from(
-    [*"aAzZ.,'!1 \t\n\v\0\x1c\x85\xa0éÉßΣİ×÷ÿ́̌中😀", "'s", "'LL", "Ja", "<|endoftext|>", "x" * 23, "Word"]
-)
+TRICKY_CHARACTERS = "aAzZ.,'!1 \t\n\v\0\x1c\x85\xa0éÉßΣİ×÷ÿ\u0301\u030c中😀"
+tricky = st.sampled_from([*TRICKY_CHARACTERS, "'s", "'LL", "Ja", "<|endoftext|>", "x" * 23, "Word"])
 
 
 def encoder(name):
