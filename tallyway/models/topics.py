@@ -14,11 +14,10 @@ from tallyway.plans.skew import spread_over_cores, with_group_sum
 LABEL_WORDS = 10
 
 
-def _weighted_words(counts: DataFrame, max_files: float) -> DataFrame:
-    """Each word's `amount` in each file: its count, damped if the word is background found in over `max_files`."""
-    spread = with_group_sum(counts, "word", F.lit(1), "n_files")
-    damping = F.least(F.lit(1.0), max_files / F.col("n_files")) ** 2
-    return spread.select("file_id", "word", (F.col("cnt") * damping).alias("amount"))
+def _weighted_words(counts: DataFrame, topical_files: float) -> DataFrame:
+    """Each word's `amount` in each file: its count, damped as far as it is in more or fewer than `topical_files`."""
+    spread, ratio = with_group_sum(counts, "word", F.lit(1), "n_files"), F.col("n_files") / topical_files
+    return spread.select("file_id", "word", (F.col("cnt") * F.least(ratio, ratio**-3)).alias("amount"))
 
 
 def _file_vectors(words: DataFrame, width: int) -> DataFrame:
@@ -48,8 +47,9 @@ def file_topics(
 ) -> DataFrame:
     """One row per file and `topic_no`, with the topic's `weight` in the file and its `top_words`.
 
-    Every word is hashed to one of `width` features, and every file takes part in every iteration. Words in more
-    files than two topics would account for weigh less. A file's weights sum to 1, and are even if it has no words.
+    Every word is hashed to one of `width` features, and every file takes part in every iteration. A word weighs
+    most if it is in about as many files as one topic accounts for; background words and rare ones weigh less. A
+    file's weights sum to 1, and are even if it has no words.
     """
     files = stage(lines.select("file_id").distinct())
     counts = stage(word_count(lines, "file_id", stop_words=stop_words))
@@ -58,7 +58,7 @@ def file_topics(
         unlabelled = F.lit("").alias("top_words")
         return files.rows.select("file_id", F.posexplode(even).alias("topic_no", "weight"), unlabelled)
 
-    words = materialize(_weighted_words(counts.rows, max(1, 2 * files.count / n_topics)))
+    words = materialize(_weighted_words(counts.rows, max(1, files.count / n_topics)))
     counts.discard()
     vectors = stage(_file_vectors(words, width))
     lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
