@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyway.llm.documents import identified
 from tallyway.llm.license_templates import RESERVED, TEMPLATES
 from tallyway.plans.scratch import materialize, stage
-from tallyway.plans.skew import broadcast_if_small, hot_keys, salted_join
+from tallyway.plans.skew import broadcast_if_small, hot_keys, salted_join, spread_over_cores
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -35,7 +35,7 @@ def _term_weights(texts: DataFrame, *keys: str) -> DataFrame:
 def _postings(spark: SparkSession, wordings: list[tuple[str, str]]) -> DataFrame:
     """For each `term` of the templates its `idf`, and the templates that have it with its weight there."""
     rows = [(number, *wording) for number, wording in enumerate(wordings)]
-    templates = spark.createDataFrame(rows, "template int, license string, passage string")
+    templates = spark.createDataFrame(rows, "template int, license string, passage string").repartition(1)
     idf = 1 + F.log((1 + len(wordings)) / (1 + F.count("*").over(Window.partitionBy("term"))))
     weights = _term_weights(templates, "template", "license").withColumn("idf", idf)
     weight = F.col("tf") * F.col("idf")
@@ -52,7 +52,9 @@ def match_passages(passages: DataFrame, templates: Mapping[str, Sequence[str]])
     does not depend on the corpus; a term of no template is as rare as can be. Ties go to the name that sorts first.
     """
     wordings = [(name, wording) for name, of_name in templates.items() for wording in of_name]
-    terms = _term_weights(passages, "passage_id").join(_postings(passages.sparkSession, wordings), "term", "left")
+    # Every step below groups by passage, so passages are shuffled once and their terms never.
+    terms = _term_weights(spread_over_cores(passages, "passage_id"), "passage_id")
+    terms = terms.join(_postings(passages.sparkSession, wordings), "term", "left")
     own = F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(1 + len(wordings))))
     unit = terms.withColumn("own", own / F.sqrt(F.sum(own * own).over(Window.partitionBy("passage_id"))))
     shared = unit.select("passage_id", "own", F.inline("entries")).groupBy("passage_id", "template", "license", "norm")
