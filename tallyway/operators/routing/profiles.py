@@ -1,11 +1,17 @@
 """Routing by other measures than distance."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.functions.geo import haversine_metres
 from tallyway.functions.tags import first_value, has_tag
+from tallyway.graph.overlay import DEFAULT_LIMITS
 from tallyway.operators.roads.network import RoadGraph, filter_highways, graph_of_edges, is_oneway, way_edges
 from tallyway.operators.routing.router import Router
+from tallyway.operators.routing.single import widening_parts
+from tallyway.plans.scratch import stage
 
 CLOSED_TO_CARS = ("footway", "cycleway", "path", "steps", "pedestrian")
 DEFAULT_KMH = 50.0
@@ -38,10 +44,26 @@ def fewest_hop_routes(graph: RoadGraph, requests: DataFrame) -> DataFrame:
     return routes.withColumn("cost", F.col("cost").cast("int")).withColumnsRenamed({"cost": "hops", "tie": "metres"})
 
 
-def quoted_lengths(graph: RoadGraph, requests: DataFrame, slack: float = 0.1) -> DataFrame:
+def quoted_lengths(
+    graph: RoadGraph, requests: DataFrame, slack: float = 0.1, min_vertices: int = DEFAULT_LIMITS.cell_vertices
+) -> DataFrame:
     """Add an exact `status` and `est_metres`, the length of a real route at most `slack` above the shortest.
 
-    A request stops searching as soon as its route is provably that close, for example to the straight line.
+    A request stops searching as soon as its route is provably that close, for example to the straight line. Only
+    a circle around the requests is indexed, and widened if leaving it could still gain more than `slack`.
     """
-    routes = Router.build(graph, paths=False).route(requests, slack)
+    named = requests.select(F.explode(F.array("src", "dst")).alias("node_id")).distinct()
+    first = {name: F.min_by(name, "node_id") for name in ("node_id", "lat", "lon")}
+    ends = stage(graph.vertices.join(named, "node_id", "left_semi"), **first)
+    centre, lat, lon = (ends.metrics[name] for name in first)
+    length = F.when(F.col("status") == "unreachable", math.inf).otherwise(F.col("cost"))
+    radius = ends.rows.agg(F.max(haversine_metres(F.lit(lat), F.lit(lon), F.col("lat"), F.col("lon")))).first()[0] or 0
+    for part, round_trip in widening_parts(graph, centre, centre, min_vertices, min_metres=5 * radius):
+        routes = Router.build(part, paths=False).route(requests, slack)
+        if math.isinf(round_trip):
+            break
+        quotes = stage(routes, longest=F.max(length))
+        routes = quotes.rows
+        if (quotes.metrics["longest"] or 0) <= (1 + slack) * (round_trip - 2 * radius):
+            break
     return routes.withColumnRenamed("cost", "est_metres").drop("tie")

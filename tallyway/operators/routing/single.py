@@ -31,11 +31,13 @@ def _part(graph: RoadGraph, inside: Column, n_vertices: int) -> RoadGraph:
     return RoadGraph(vertices, join_ends(graph.edges, ids, "left_semi"))
 
 
-def widening_parts(graph: RoadGraph, src: int, dst: int, min_vertices: int) -> Iterator[tuple[RoadGraph, float]]:
+def widening_parts(
+    graph: RoadGraph, src: int | None, dst: int | None, min_vertices: int, min_metres: float = 0.0
+) -> Iterator[tuple[RoadGraph, float]]:
     """Ever larger parts of the graph, each with a length up to which it holds all routes between the two ids.
 
-    The first is as wide as `min_vertices` allow, and each has `GROWTH` times the vertices of the one before, so
-    all of them together cost little more than the last. That is the whole graph.
+    The first holds routes of `min_metres` and is as wide as `min_vertices` allow. Each has `GROWTH` times the
+    vertices of the one before, so all of them together cost little more than the last. That is the whole graph.
     """
     is_end = F.col("node_id").isin(src, dst)
     spots = {row.node_id: (F.lit(row.lat), F.lit(row.lon)) for row in graph.vertices.where(is_end).collect()}
@@ -43,7 +45,7 @@ def widening_parts(graph: RoadGraph, src: int, dst: int, min_vertices: int) -> I
         yield _part(graph, is_end, len(spots)), math.inf
         return
     through = sum(haversine_metres(*spots[end], F.col("lat"), F.col("lon")) for end in (src, dst))
-    narrowest = FIRST_STRETCH * haversine_metres(*spots[src], *spots[dst]) + FIRST_SLACK_METRES
+    narrowest = FIRST_STRETCH * haversine_metres(*spots[src], *spots[dst]) + FIRST_SLACK_METRES + min_metres
     ring = F.ceil(F.log(WIDENING, F.greatest(through / narrowest, F.lit(1.0))))
     rings = sorted(graph.vertices.groupBy(ring).agg(F.count("*"), F.min(through)).collect())
     total, inside, searched = sum(count for _, count, _ in rings), 0, 0

@@ -11,6 +11,7 @@ from tallyway.graph.overlay import OverlayLimits
 from tallyway.operators.routing import single
 from tallyway.operators.routing.alternatives import alternative_routes
 from tallyway.operators.routing.closures import closure_detours
+from tallyway.operators.routing.profiles import quoted_lengths
 from tallyway.operators.routing.router import Router
 from tallyway.queries.inputs import nodes_and_ways
 from tallyway.queries.routes import route_shortcut_index
@@ -140,11 +141,13 @@ def test_far_off_towns_add_no_search_work_for_a_near_pair(spark, grids, monkeypa
     graph, expected = grids
     src = sorted(expected.exits)[150]
     pair = src, max(vertex for vertex in plain.flood(src, expected.exits, 3) if vertex < 900)
-    searched = record_calls(monkeypatch, single, "route_batch")
+    request, metres = as_requests(spark, [pair]), expected.answers([pair])[pair][1]
     labelled = record_calls(monkeypatch, Router, "distances")
-    assert close(single.shortest_path(graph, *pair, min_vertices=10).first().metres, expected.answers([pair])[pair][1])
-    assert alternative_routes(graph, as_requests(spark, [pair])).count() == 3
-    touched = [part.vertices for (part, _), _ in searched] + [labels for _, labels in labelled]
+    assert alternative_routes(graph, request).count() == 3
+    indexed = record_calls(monkeypatch, Router, "build")
+    assert close(single.shortest_path(graph, *pair, min_vertices=10).first().metres, metres)
+    assert metres - 1e-6 <= quoted_lengths(graph, request, min_vertices=10).first().est_metres <= 1.1 * metres
+    touched = [router.vertices for _, router in indexed] + [labels for _, labels in labelled]
     spots = [expected.spots[row.node_id] for vertices in touched for row in vertices.collect()]
     assert max(plain.haversine(expected.spots[src], spot) for spot in spots) < 5000
 
