@@ -112,21 +112,21 @@ def spanning_links(prints: DataFrame, max_distance: int, max_bucket: int) -> Dat
     """
     most_stored = max(max_bucket, 1 << max_distance)
     is_crowded = (F.col("n_stored") > most_stored) | (F.col("size") > most_stored * (1 + len(_ball(max_distance))))
-    entries, rounds = _bucket_entries(prints, max_distance), []
-    while not rounds or rounds[-1].metrics["crowded"]:
+    entries, passes = _bucket_entries(prints, max_distance), []
+    while not passes or passes[-1].metrics["crowded"]:
         listed = stage(entries)
         sizes = listed.rows.groupBy("bucket").agg(F.count_if("stored").alias("n_stored"), F.count("*").alias("size"))
         shared = sizes.where("n_stored > 0 AND size > 1").select("bucket", is_crowded.alias("crowded"))
-        rounds.append(stage(listed.rows.join(splittable(shared), "bucket"), crowded=F.count_if("crowded")))
+        passes.append(stage(listed.rows.join(splittable(shared), "bucket"), crowded=F.count_if("crowded")))
         listed.discard()
-        crowded = rounds[-1].rows.where("crowded")
+        crowded = passes[-1].rows.where("crowded")
         if "free" not in crowded.columns:
             crowded = crowded.withColumn("free", _other_bits())
         entries = _split_buckets(crowded, max_distance)
-    small = (staged.rows.where("NOT crowded").select("bucket", "fingerprint", "stored") for staged in rounds)
+    small = (staged.rows.where("NOT crowded").select("bucket", "fingerprint", "stored") for staged in passes)
     by_bucket = reduce(DataFrame.union, small).repartition("bucket").sortWithinPartitions("bucket")
     links = materialize(by_bucket.mapInArrow(partial(_verify_buckets, max_distance=max_distance), "src long, dst long"))
-    for staged in rounds:
+    for staged in passes:
         staged.discard()
     return links
 
