@@ -1,17 +1,29 @@
-"""Topics of files, by latent Dirichlet allocation."""
+"""Topics of files, by expectation maximisation (Hofmann, "Probabilistic Latent Semantic Analysis", 1999).
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+Tasks fit the mix of each file to the current topics, and Spark sums up what the files say about each topic. Only
+the topics, a matrix of fixed size, are ever gathered.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.models.features import collect_vector
 from tallyway.operators.words.counting import word_count
 from tallyway.plans.ranking import top_per_group
 from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import spread_over_cores, with_group_sum
 
 LABEL_WORDS = 10
+FILES_PER_STEP = 64
+MIX_STEPS = 12
+SEED_CHOICES = 4
+SMOOTHING = 1e-3
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def _weighted_words(counts: DataFrame, topical_files: float) -> DataFrame:
@@ -23,8 +35,68 @@ def _weighted_words(counts: DataFrame, topical_files: float) -> DataFrame:
 def _file_vectors(words: DataFrame, width: int) -> DataFrame:
     """Words are hashed and summed before they are gathered, so a file of any length is one vector of bounded size."""
     terms = words.groupBy("file_id", F.pmod(F.hash("word"), width).alias("term")).agg(F.sum("amount").alias("amount"))
-    vector = collect_vector("term", "amount", width).alias("features")
-    return spread_over_cores(terms, "file_id").groupBy("file_id").agg(vector)
+    entries = F.sort_array(F.collect_list(F.struct("term", "amount"))).alias("entries")
+    return spread_over_cores(terms, "file_id").groupBy("file_id").agg(entries)
+
+
+def _shares(files: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each file's entries begin, and each entry's file, term and share of its file. All files weigh alike."""
+    sizes = files["entries"].value_lengths().to_numpy()
+    starts, owners = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(files)), sizes)
+    terms, amounts = (field.to_numpy() for field in files["entries"].flatten().flatten())
+    return starts, owners, terms, amounts / np.add.reduceat(amounts, starts)[owners]
+
+
+def _fit_mixes(batches: Batches, topics: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few files at a time: their ids, their mixes, their terms, and how much of each term each topic explains."""
+    steps = (batch.slice(row, FILES_PER_STEP) for batch in batches for row in range(0, len(batch), FILES_PER_STEP))
+    for files in steps:
+        starts, owners, terms, shares = _shares(files)
+        mixes, chances = np.ones((len(files), topics.shape[1])), topics[terms]
+        for _ in range(MIX_STEPS):
+            explained = mixes[owners] * chances
+            explained *= (shares / explained.sum(axis=1))[:, None]
+            mixes = np.add.reduceat(explained, starts)
+        yield files["file_id"], mixes, terms, explained
+
+
+def _topic_sums(batches: Batches, topics: np.ndarray) -> Batches:
+    sums = np.zeros(topics.shape[::-1])
+    for _, _, terms, explained in _fit_mixes(batches, topics):
+        sums += [np.bincount(terms, of_topic, len(topics)) for of_topic in explained.T]
+    columns = {f"topic_{number}": of_topic for number, of_topic in enumerate(sums)}
+    yield pa.record_batch({"term": np.arange(len(topics)), **columns}).filter(sums.any(axis=0))
+
+
+def _mix_rows(batches: Batches, topics: np.ndarray) -> Batches:
+    for file_ids, mixes, _, _ in _fit_mixes(batches, topics):
+        yield pa.record_batch({"file_id": file_ids, "mix": list(mixes)})
+
+
+def _as_topics(sums: np.ndarray, smoothing: float) -> np.ndarray:
+    return (sums + smoothing / len(sums)) / (sums.sum(axis=0) + smoothing)
+
+
+def _first_topics(vectors: DataFrame, n_topics: int, width: int, seed: int) -> np.ndarray:
+    """Start each topic from a file, choosing among a few random ones the least like those chosen before."""
+    files = vectors.orderBy(F.xxhash64("file_id", F.lit(seed))).limit(SEED_CHOICES * n_topics).toArrow()
+    _, owners, terms, shares = _shares(files.combine_chunks().to_batches()[0])
+    roots, chosen = np.zeros((len(files), width)), [0]
+    roots[owners, terms] = np.sqrt(shares)
+    for _ in range(n_topics - 1):
+        chosen.append((roots @ roots[chosen].T).max(axis=1).argmin())
+    return _as_topics(roots[chosen].T ** 2, smoothing=1.0)
+
+
+def _learn_topics(vectors: DataFrame, topics: np.ndarray, iterations: int) -> np.ndarray:
+    names = [f"topic_{number}" for number in range(topics.shape[1])]
+    schema = ", ".join(["term long", *(f"{name} double" for name in names)])
+    for _ in range(iterations):
+        totals = vectors.mapInArrow(partial(_topic_sums, topics=topics), schema).groupBy("term").sum(*names)
+        (terms, *columns), sums = totals.toArrow().columns, np.zeros_like(topics)
+        sums[terms.to_numpy()] = np.column_stack(columns)
+        topics = _as_topics(sums, SMOOTHING)
+    return topics
 
 
 def _topic_labels(words: DataFrame, mixes: DataFrame, n_topics: int) -> DataFrame:
@@ -41,7 +113,7 @@ def file_topics(
     lines: DataFrame,
     stop_words: DataFrame,
     n_topics: int = 12,
-    width: int = 1 << 14,
+    width: int = 1 << 15,
     iterations: int = 15,
     seed: int = 0,
 ) -> DataFrame:
@@ -61,9 +133,8 @@ def file_topics(
     words = materialize(_weighted_words(counts.rows, max(1, files.count / n_topics)))
     counts.discard()
     vectors = stage(_file_vectors(words, width))
-    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    mix = vector_to_array("topicDistribution").alias("mix")
-    mixes = materialize(lda.fit(vectors.rows).transform(vectors.rows).select("file_id", mix))
+    topics = _learn_topics(vectors.rows, _first_topics(vectors.rows, n_topics, width, seed), iterations)
+    mixes = materialize(vectors.rows.mapInArrow(partial(_mix_rows, topics=topics), "file_id long, mix array<double>"))
     vectors.discard()
     return (
         files.rows.join(mixes, "file_id", "left")
