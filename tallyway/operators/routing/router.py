@@ -112,9 +112,12 @@ def check_endpoints(requests: DataFrame, vertices: DataFrame) -> DataFrame:
     return marked.select(*requests.columns, "src_known", "dst_known").fillna(False, ["src_known", "dst_known"])
 
 
-def route_batch(graph: RoadGraph, requests: DataFrame, paths: bool = True) -> DataFrame:
+def route_batch(
+    graph: RoadGraph, requests: DataFrame, paths: bool = True, limits: OverlayLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Add `status`, `metres` and optionally the `path` of the shortest route to rows with `src` and `dst`."""
-    return Router.build(graph, paths=paths).route(requests).withColumnRenamed("cost", "metres").drop("tie")
+    routes = Router.build(graph, paths=paths, limits=limits).route(requests)
+    return routes.withColumnRenamed("cost", "metres").drop("tie")
 
 
 def path_as_text() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.geo import haversine_metres
-from tallyway.graph.overlay import DEFAULT_LIMITS
+from tallyway.graph.overlay import DEFAULT_LIMITS, OverlayLimits
 from tallyway.operators.roads.network import RoadGraph, join_ends
 from tallyway.operators.routing.router import route_batch
 from tallyway.plans.scratch import stage
@@ -23,6 +23,8 @@ FIRST_SLACK_METRES = 500.0
 WIDENING = math.sqrt(2)
 GROWTH = 4
 MARGIN_METRES = 0.01
+# Shortcuts cost hundreds of searches per cell, so for one pair they are worth it only to keep tasks small.
+ONE_SEARCH_LIMITS = OverlayLimits(top_vertices=32_768)
 
 
 def _part(graph: RoadGraph, inside: Column, n_vertices: int) -> RoadGraph:
@@ -63,8 +65,9 @@ def shortest_path(
     """The shortest route for one pair, as a single row of `route_batch`."""
     ends = [F.lit(node_id).cast("long").alias(name) for name, node_id in (("src", src), ("dst", dst))]
     request = graph.edges.sparkSession.range(1, numPartitions=1).select(ends)
+    length = F.coalesce(F.max("metres"), F.lit(math.inf))
     for part, complete_up_to in widening_parts(graph, src, dst, min_vertices):
-        answer = stage(route_batch(part, request), metres=F.coalesce(F.max("metres"), F.lit(math.inf)))
+        answer = stage(route_batch(part, request, limits=ONE_SEARCH_LIMITS), metres=length)
         if answer.metrics["metres"] <= complete_up_to:
             break
     return answer.rows
