@@ -16,8 +16,8 @@ from tallyway.llm.buffers import binary_column, bounded_slices, flat_bytes, offs
 from tallyway.llm.sharing import share
 
 SLICE_BYTES = 1 << 19
-CACHE_SLOT_BITS = 21
-CACHED_IDS = 1 << 23
+CACHE_SLOT_BITS = 20
+CACHED_IDS = 6 << 20
 
 # The settings of a lower-casing word tokenizer. Under them no token depends on anything beyond its own word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
