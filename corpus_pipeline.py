@@ -19,8 +19,14 @@ from tallyway.llm.simhash import drop_near_copies
 from tallyway.plans.scratch import materialize, stage_result
 from tallyway.sources.tables import read_table
 
+# Spark's default of 64 MB per batch ties up hundreds of megabytes outside each executor's heap.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def _documents(docs: DataFrame) -> DataFrame:
+    """A stage's input. Unless the session has chosen a size, texts go to Python in small batches from now on."""
+    settings = docs.sparkSession.conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, BATCH_SIZE))
     return identified(docs).select("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -66,7 +72,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just the end id.
     """
-    return sequence_pieces(standard_sequences(docs))
+    return sequence_pieces(standard_sequences(_documents(docs)))
 
 
 STAGES = [
