@@ -27,8 +27,8 @@ def utf8_texts(docs: DataFrame) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
 
 
-def _probe(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Each document as one `row`, and whether it is a `hit` in a one-hash Bloom filter of the stored table `ids`.
+def sift(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be in the stored table `ids` and those that cannot, by a one-hash Bloom filter.
 
     The filter is broadcast in pages and never exceeds `MAX_FILTER_BITS`, 32 MB. Beyond some hundred million ids
     it fills up, and more and more rows are left to the exact join that follows.
@@ -39,19 +39,19 @@ def _probe(docs: DataFrame, ids: DataFrame) -> DataFrame:
     pages = ids.groupBy(page).agg(F.bitmap_construct_agg(bit).alias("bits"))
     probed = docs.select(F.struct("*").alias("row"), page, bit.alias("bit")).join(F.broadcast(pages), "page", "left")
     byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3) + 1, 1)), 16, 10).cast("int")
-    return probed.select("row", F.getbit(byte, F.col("bit") % 8).eqNullSafe(1).alias("hit"))
+    hit = F.getbit(byte, F.col("bit") % 8).eqNullSafe(1)
+    return probed.where(hit).select("row.*"), probed.where(~hit).select("row.*")
 
 
 def join_few(docs: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
     """An inner or semi join on `doc_id` that shuffles only the documents that may have a partner."""
-    return _probe(docs, few).where("hit").select("row.*").join(few, "doc_id", how)
+    return sift(docs, few)[0].join(few, "doc_id", how)
 
 
 def without_ids(docs: DataFrame, few: DataFrame) -> DataFrame:
     """An anti join on `doc_id` that shuffles only the documents that may have a partner."""
-    probed = _probe(docs, few)
-    doubtful = probed.where("hit").select("row.*").join(few, "doc_id", "left_anti")
-    return probed.where("NOT hit").select("row.*").unionByName(doubtful)
+    doubtful, others = sift(docs, few)
+    return others.unionByName(doubtful.join(few, "doc_id", "left_anti"))
 
 
 def keep_representatives(docs: DataFrame, members: DataFrame) -> DataFrame:

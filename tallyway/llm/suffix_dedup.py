@@ -14,7 +14,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,7 +28,7 @@ from tallyway.llm.buffers import (
     text_slices,
     whole_groups,
 )
-from tallyway.llm.documents import join_few, utf8_texts, without_ids
+from tallyway.llm.documents import join_few, sift, utf8_texts
 from tallyway.llm.suffix_arrays import (
     SEED_BYTES,
     SuffixArray,
@@ -55,6 +55,7 @@ _RECORD = pa.schema(
     [("shard", pa.int64()), ("rank", pa.int64()), ("suffixes", pa.list_(pa.binary())), ("suspects", pa.list_(_SPAN))]
 )
 _RECORDS = from_arrow_schema(_RECORD)
+_CLEANED = "doc_id long, removed array<struct<start: long, length: long>>, kept binary"
 _SHARD_MIX = np.random.default_rng(0).integers(1 << 64, size=SEED_BYTES // 8, dtype=np.uint64) | np.uint64(1)
 
 
@@ -219,10 +220,6 @@ def _by_document(spans: DataFrame, name: str) -> DataFrame:
     return materialize(spans.groupBy("doc_id").agg(listed, F.sum("count").alias(f"n_{name}")))
 
 
-def _no_spans(second_field: str) -> Column:
-    return F.array().cast(f"array<struct<start: long, {second_field}: long>>")
-
-
 class RepeatIndex:
     """The passages of a corpus that arrives in instalments, kept in the session's shared folder.
 
@@ -253,15 +250,15 @@ class RepeatIndex:
             compared = reduce(DataFrame.unionByName, rivals, fragments.rows)
             firsts = _by_document(_find_firsts(compared, self._window, self._max_bucket), "firsts")
             marks = suspects.join(firsts, "doc_id", "left").where("n_suspects > coalesce(n_firsts, 0)")
-            marks = materialize(marks.select("doc_id", "suspects", F.nvl("firsts", _no_spans("count")).alias("firsts")))
+            marks = materialize(marks.select("doc_id", "suspects", "firsts"))
         if remember:
             self._texts.append(texts)
             self._fragments.append(fragments.rows)
         else:
             fragments.discard()
-        untouched = without_ids(texts, marks).select("doc_id", _no_spans("length"), "text")
-        schema = "doc_id long, removed array<struct<start: long, length: long>>, kept binary"
-        return join_few(texts, marks).mapInArrow(partial(_cut, window=self._window), schema).union(untouched)
+        touched, untouched = sift(texts, marks)
+        cut = touched.join(marks, "doc_id", "left").mapInArrow(partial(_cut, window=self._window), _CLEANED)
+        return cut.union(untouched.select("doc_id", F.array(), "text"))
 
     def _scan(self, texts: DataFrame, remember: bool) -> DataFrame:
         """Put the texts' suffixes into the family, writing only the levels that change, and list the suspects."""
