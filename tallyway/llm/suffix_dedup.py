@@ -1,6 +1,7 @@
 """Removing every long passage that has occurred before, with a logarithmic family of suffix arrays.
 
-1. Each batch of text gets a sparse suffix array, which is dealt out to shards by the hash of its seeds.
+1. Each batch of text gets a sparse suffix array, which is dealt out to shards by the hash of its seeds. No array
+   is cut into more than a few thousand parts; relays merge the parts for a run of shards and deal them on.
 2. A shard scans the batches against its levels one after another, merging levels of equal size as it goes.
    The windows around seeds that match are suspects. All others are unique and never looked at again.
 3. The bytes of suspects meet by seed, which settles exactly which windows are the first of their kind.
@@ -10,6 +11,7 @@
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,10 +77,27 @@ def _records(arrays: list[dict], shard: int, suspects: list[pa.StructArray]) ->
     return pa.concat_tables([pa.Table.from_pylist(arrays, _RECORD), last])
 
 
+def _carried_suspects(records: pa.Table) -> list[pa.StructArray]:
+    return pc.list_flatten(records["suspects"]).cast(_SPAN).chunks
+
+
+def _deal(parts: list[SuffixArray], suspects: list[pa.StructArray], shards: int, stride: int) -> pa.Table:
+    """Merge arrays and cut the result into a record for each run of `stride` shards, addressed to its first.
+
+    A seed is sent once, so no shard gets more of a common passage.
+    """
+    array, repeated = scan_neighbours(merge(*parts))
+    owner = (array.seed.view(np.uint64).reshape(len(array.seed), -1) @ _SHARD_MIX >> np.uint64(32)) % shards
+    address = owner - owner % stride
+    order = np.argsort(address, kind="stable")
+    shares = np.split(order, run_starts(address[order])[1:])
+    arrays = [{"shard": int(address[rows[0]]), "suffixes": array.take(rows).pack()} for rows in shares]
+    return _records(arrays, int(owner.sum() % shards), [*suspects, _joined_spans(*repeated[1:])])
+
+
 def _index_batches(
-    batches: Iterator[pa.RecordBatch], window: int, batch_bytes: int, shards: int
+    batches: Iterator[pa.RecordBatch], window: int, batch_bytes: int, shards: int, stride: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each batch's suffix array by shard. A seed is sent once, so no shard gets more of a common passage."""
     for batch in text_slices(batches, batch_bytes):
         (data, offsets), doc_ids = flat_bytes(batch["text"]), batch["doc_id"].to_numpy()
         inside = covered(offsets[:-1], (np.diff(offsets) - window + 1).clip(0), len(data))
@@ -90,13 +109,33 @@ def _index_batches(
             parts.append(distinct)
             suspects.append(_joined_spans(*repeated[1:]))
         if parts:
-            array, repeated = scan_neighbours(merge(*parts))
-            owner = (array.seed.view(np.uint64).reshape(len(array.seed), -1) @ _SHARD_MIX >> np.uint64(32)) % shards
-            order = np.argsort(owner, kind="stable")
-            shares = np.split(order, run_starts(owner[order])[1:])
-            arrays = [{"shard": int(owner[rows[0]]), "suffixes": array.take(rows).pack()} for rows in shares]
-            suspects.append(_joined_spans(*repeated[1:]))
-            yield from _records(arrays, int(owner.sum() % shards), suspects).to_batches()
+            yield from _deal(parts, suspects, shards, stride).to_batches()
+
+
+def _relay(records: DataFrame, shards: int, wide: int, narrow: int) -> DataFrame:
+    """Deal records for runs of `wide` shards on to runs of `narrow`. Each relay gets about as much as one shard."""
+
+    def deal_on(received: pa.Table) -> pa.Table:
+        parts = [SuffixArray.unpack(columns) for columns in received["suffixes"].drop_null().to_pylist()]
+        return _deal(parts, _carried_suspects(received), shards, narrow) if parts else received
+
+    return records.groupBy("shard", F.pmod(F.xxhash64("suffixes"), F.lit(wide))).applyInArrow(deal_on, _RECORDS)
+
+
+def deal_suffixes(texts: DataFrame, window: int, batch_bytes: int, shards: int, fan_out: int) -> DataFrame:
+    """The suffix arrays of UTF-8 texts as records for each `shard`, along with the suspects found on the way.
+
+    Among millions of shards, a batch would have one suffix or none for each. So an array is cut into at most
+    `fan_out` parts at a time, at the price of one more shuffle for every further factor of `fan_out` in `shards`.
+    """
+    strides = [1]
+    while strides[0] * fan_out < shards:
+        strides.insert(0, strides[0] * fan_out)
+    index = partial(_index_batches, window=window, batch_bytes=batch_bytes, shards=shards, stride=strides[0])
+    records = texts.mapInArrow(index, _RECORDS)
+    for wide, narrow in pairwise(strides):
+        records = _relay(records, shards, wide, narrow)
+    return records
 
 
 def _update_shard(records: pa.Table, remember: bool) -> pa.Table:
@@ -107,7 +146,7 @@ def _update_shard(records: pa.Table, remember: bool) -> pa.Table:
     for rank, columns in zip(ranks, packed):
         if not rank and columns.is_valid:
             matches += [match[1:] for match in insert(levels, SuffixArray.unpack(columns.as_py())) if len(match.seed)]
-    suspects = pc.list_flatten(records["suspects"]).cast(_SPAN).chunks
+    suspects = _carried_suspects(records)
     if matches:
         suspects.append(_joined_spans(*map(np.concatenate, zip(*matches))))
     shard = records["shard"][0].as_py()
@@ -224,14 +263,18 @@ class RepeatIndex:
     """The passages of a corpus that arrives in instalments, kept in the session's shared folder.
 
     Choose `shards` for the final size, at about one per `TEXT_BYTES_PER_SHARD`. Neither that, nor `batch_bytes`
-    of text per suffix array, nor `max_bucket` changes any result.
+    of text per suffix array, nor `max_bucket`, nor the `fan_out` of `deal_suffixes` changes any result.
     """
 
-    def __init__(self, shards: int, min_bytes: int = 100, batch_bytes: int = 8 << 20, max_bucket: int = 2048):
+    def __init__(
+        self, shards: int, min_bytes: int = 100, batch_bytes: int = 8 << 20, max_bucket: int = 2048, fan_out: int = 2048
+    ):
         if min_bytes < SEED_BYTES:
             raise ValueError(f"matches must have at least {SEED_BYTES} bytes")
+        if fan_out < 2:
+            raise ValueError("arrays must be cut into at least two parts")
         self._window, self._max_bucket = min_bytes, max_bucket
-        self._index = partial(_index_batches, window=min_bytes, batch_bytes=batch_bytes, shards=shards)
+        self._deal = partial(deal_suffixes, window=min_bytes, batch_bytes=batch_bytes, shards=shards, fan_out=fan_out)
         self._texts: list[DataFrame] = []
         self._fragments: list[DataFrame] = []
         self.levels: DataFrame | None = None
@@ -262,7 +305,7 @@ class RepeatIndex:
 
     def _scan(self, texts: DataFrame, remember: bool) -> DataFrame:
         """Put the texts' suffixes into the family, writing only the levels that change, and list the suspects."""
-        records = texts.mapInArrow(self._index, _RECORDS)
+        records = self._deal(texts)
         if self.levels is not None:
             records = records.union(self.levels)
         update = stage(records.groupBy("shard").applyInArrow(lambda rows: _update_shard(rows, remember), _RECORDS))

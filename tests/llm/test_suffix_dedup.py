@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyway.llm import queries
+from tallyway.llm.documents import utf8_texts
 from tallyway.llm.suffix_arrays import SEED_BYTES, SuffixArray, insert, seed_runs
-from tallyway.llm.suffix_dedup import RepeatIndex, remove_repeats
+from tallyway.llm.suffix_dedup import RepeatIndex, deal_suffixes, remove_repeats
 from tests.llm import plain
 from tests.support.compare import assert_same_rows
 from tests.support.tables import load
@@ -75,6 +76,14 @@ def test_tiny_batches_and_crowded_seeds_change_nothing(table):
     assert as_plain(cleaned) == sorted(plain.repeats(docs).items())
 
 
+def test_relays_change_no_result_and_send_shards_fewer_records(table):
+    docs = patchwork(150)
+    cleaned = RepeatIndex(shards=11, batch_bytes=1000, fan_out=3).add(table(docs), remember=False)
+    assert as_plain(cleaned) == sorted(plain.repeats(docs).items())
+    direct, relayed = (deal_suffixes(utf8_texts(table(docs)), 100, 1000, 11, fan_out).count() for fan_out in (11, 3))
+    assert relayed < direct / 3
+
+
 def test_instalments_give_the_result_of_one_pass(table):
     docs, index = patchwork(90), RepeatIndex(shards=2, min_bytes=64, batch_bytes=3000)
     cleaned = [row for first in (0, 30, 60) for row in as_plain(index.add(table(docs[first : first + 30])))]
