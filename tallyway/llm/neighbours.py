@@ -15,10 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.llm.buffers import offsets_of, run_starts
+from tallyway.llm.model_files import load_model, save_model
 from tallyway.llm.sharing import share
 from tallyway.plans.ranking import first_per_group, top_per_group
 from tallyway.plans.scratch import materialize, stage
@@ -93,6 +94,16 @@ class VectorIndex:
     rows: DataFrame
     layout: Broadcast
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. The layout goes last, so a stopped write cannot be loaded."""
+        self.rows.write.parquet(f"{path}/vectors")
+        save_model(self.rows.sparkSession, self.layout.value, f"{path}/layout")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        """Read an index that `save` wrote."""
+        return cls(spark.read.parquet(f"{path}/vectors"), share(spark, load_model(spark, Layout, f"{path}/layout")))
+
 
 def build_index(
     embeddings: DataFrame, max_training_rows: int = 16_384, shard_rows: int = 16_384, seed: int = 0

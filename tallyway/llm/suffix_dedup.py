@@ -12,11 +12,12 @@ import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,6 +32,7 @@ from tallyway.llm.buffers import (
     whole_groups,
 )
 from tallyway.llm.documents import join_few, sift, utf8_texts
+from tallyway.llm.model_files import load_model, save_model
 from tallyway.llm.suffix_arrays import (
     SEED_BYTES,
     SuffixArray,
@@ -259,8 +261,15 @@ def _by_document(spans: DataFrame, name: str) -> DataFrame:
     return materialize(spans.groupBy("doc_id").agg(listed, F.sum("count").alias(f"n_{name}")))
 
 
+class _Shape(NamedTuple):
+    """The settings that decide which suffixes an index holds, and in which shard."""
+
+    shards: int
+    min_bytes: int
+
+
 class RepeatIndex:
-    """The passages of a corpus that arrives in instalments, kept in the session's shared folder.
+    """The passages of a corpus that arrives in instalments, kept in the session's shared folder until it is saved.
 
     Choose `shards` for the final size, at about one per `TEXT_BYTES_PER_SHARD`. Neither that, nor `batch_bytes`
     of text per suffix array, nor `max_bucket`, nor the `fan_out` of `deal_suffixes` changes any result.
@@ -273,7 +282,7 @@ class RepeatIndex:
             raise ValueError(f"matches must have at least {SEED_BYTES} bytes")
         if fan_out < 2:
             raise ValueError("arrays must be cut into at least two parts")
-        self._window, self._max_bucket = min_bytes, max_bucket
+        self._shape, self._window, self._max_bucket = _Shape(shards, min_bytes), min_bytes, max_bucket
         self._deal = partial(deal_suffixes, window=min_bytes, batch_bytes=batch_bytes, shards=shards, fan_out=fan_out)
         self._texts: list[DataFrame] = []
         self._fragments: list[DataFrame] = []
@@ -303,6 +312,22 @@ class RepeatIndex:
         cut = touched.join(marks, "doc_id", "left").mapInArrow(partial(_cut, window=self._window), _CLEANED)
         return cut.union(untouched.select("doc_id", F.array(), "text"))
 
+    def save(self, path: str) -> None:
+        """Write the index, without its texts, to a new folder. A stopped write cannot be loaded."""
+        if self.levels is None:
+            raise ValueError("no instalment has been added")
+        self.levels.write.parquet(f"{path}/levels")
+        reduce(DataFrame.unionByName, self._fragments).write.parquet(f"{path}/fragments")
+        save_model(self.levels.sparkSession, self._shape, f"{path}/shape")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, indexed: DataFrame, **tuning: int) -> "RepeatIndex":
+        """Go on with an index that `save` wrote. `indexed` are all the documents it was given, before cleaning."""
+        index = cls(*load_model(spark, _Shape, f"{path}/shape"), **tuning)
+        index.levels = spark.read.schema(_RECORDS).parquet(f"{path}/levels")
+        index._texts, index._fragments = [utf8_texts(indexed)], [spark.read.parquet(f"{path}/fragments")]
+        return index
+
     def _scan(self, texts: DataFrame, remember: bool) -> DataFrame:
         """Put the texts' suffixes into the family, writing only the levels that change, and list the suspects."""
         records = self._deal(texts)

@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 
 from tallyway.llm import queries
-from tallyway.llm.boosting import Boosting, fit_forest
-from tallyway.llm.language_id import codewords, identify_languages, ngram_profiles, train_language_model
+from tallyway.llm.boosting import Boosting, Forest, fit_forest
+from tallyway.llm.language_id import LanguageModel, codewords, identify_languages, ngram_profiles, train_language_model
+from tallyway.llm.model_files import load_model, save_model
 from tallyway.llm.quality import STATISTICS, score_quality, text_statistics, train_quality_model
 from tests.llm import plain
 from tests.support.tables import load
@@ -39,6 +40,19 @@ def test_decoding_corrects_any_one_wrong_bit(language_model):
         assert (language_model.decode(codeword * (1 - 2 * np.eye(len(codeword))))[0] == number).all()
 
 
+def test_loaded_models_predict_like_those_that_were_saved(spark, table, language_model, tmp_path):
+    docs = table([(n, plain.prose(n, 30, lang)) for n, lang in enumerate(plain.SYLLABLES)])
+    statistics = np.random.default_rng(0).random((200, 3))
+    forest = fit_forest(statistics, (statistics[:, 0] > 0.5).astype(int), Boosting(trees=5))
+    save_model(spark, language_model, str(tmp_path / "languages"))
+    save_model(spark, forest, str(tmp_path / "forest"))
+    languages = load_model(spark, LanguageModel, str(tmp_path / "languages"))
+    assert identify_languages(docs, languages).collect() == identify_languages(docs, language_model).collect()
+    assert (load_model(spark, Forest, str(tmp_path / "forest")).predict(statistics) == forest.predict(statistics)).all()
+    with pytest.raises(ValueError, match="does not hold a Forest"):
+        load_model(spark, Forest, str(tmp_path / "languages"))
+
+
 def test_a_profile_does_not_depend_on_neighbouring_rows():
     texts = ["ab", "", "Ção " * 200_000, "x"]
     assert np.array_equal(ngram_profiles(column(*texts), 10), np.vstack([ngram_profiles(column(t), 10) for t in texts]))

@@ -6,7 +6,15 @@ from collections import defaultdict
 import numpy as np
 
 from tallyway.llm import queries
-from tallyway.llm.neighbours import Rotated, adaptive_scan, build_index, critical_shares, probes_for_recall, search
+from tallyway.llm.neighbours import (
+    Rotated,
+    VectorIndex,
+    adaptive_scan,
+    build_index,
+    critical_shares,
+    probes_for_recall,
+    search,
+)
 from tests.llm import plain
 from tests.support.tables import load
 
@@ -60,6 +68,14 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_listed(table):
     assert found[1] == [(2, 2.0), (3, 2.0), (5, 2.0), (4, -3.0)]
 
 
+def test_a_loaded_index_answers_like_the_one_that_was_saved(spark, table, tmp_path):
+    rows = table(enumerate(np.random.default_rng(2).standard_normal((200, 20)).tolist()), EMBEDDINGS)
+    built = build_index(rows, shard_rows=50)
+    built.save(str(tmp_path / "index"))
+    found = answers(search(VectorIndex.load(spark, str(tmp_path / "index")), rows, k=3, n_probes=2))
+    assert len(found) == 200 and found == answers(search(built, rows, k=3, n_probes=2))
+
+
 def test_no_vectors_give_no_rows(table):
     nothing, one = table([], EMBEDDINGS), table([(1, [1.0, 2.0])], EMBEDDINGS)
     index = build_index(nothing)

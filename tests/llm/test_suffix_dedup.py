@@ -84,9 +84,12 @@ def test_relays_change_no_result_and_send_shards_fewer_records(table):
     assert relayed < direct / 3
 
 
-def test_instalments_give_the_result_of_one_pass(table):
-    docs, index = patchwork(90), RepeatIndex(shards=2, min_bytes=64, batch_bytes=3000)
+def test_instalments_give_the_result_of_one_pass_also_after_saving_and_loading(spark, table, tmp_path):
+    docs, index = patchwork(120), RepeatIndex(shards=2, min_bytes=64, batch_bytes=3000)
     cleaned = [row for first in (0, 30, 60) for row in as_plain(index.add(table(docs[first : first + 30])))]
+    index.save(str(tmp_path / "index"))
+    index = RepeatIndex.load(spark, str(tmp_path / "index"), table(docs[:90]), batch_bytes=3000)
+    cleaned += as_plain(index.add(table(docs[90:])))
     assert cleaned == sorted(plain.repeats(docs, 64).items())
     levels = index.levels.select("shard", "rank").collect()
     assert 2 <= len(levels) == len(set(levels)) <= 16
