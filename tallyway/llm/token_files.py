@@ -23,7 +23,7 @@ from tallyway.llm.buffers import binary_column, offsets_of, text_slices
 from tallyway.llm.documents import utf8_texts
 from tallyway.llm.tokens import SLICE_BYTES, shared_encoder
 from tallyway.plans.ranking import running_totals
-from tallyway.plans.skew import broadcast_if_small, shuffle_width
+from tallyway.plans.skew import broadcast_if_small, shuffle_width, task_count
 
 _ENTRY = "first_doc_id long, last_doc_id long, start_in_shard long, n_ids long, n_bytes long"
 _CONTENT = "doc_ids array<long>, lengths array<long>, block_ids int, plane_bits int, blocks array<array<binary>>"
@@ -55,12 +55,16 @@ def from_planes(planes: list[np.ndarray], plane_bits: int, n_ids: int) -> np.nda
 
 @dataclass(frozen=True)
 class Layout:
-    """How ids are stored. A chunk is closed at the first document end after `chunk_ids` ids."""
+    """How ids are stored. A chunk is closed at the first document end after `chunk_ids` ids.
+
+    One task sorts and writes a shard of at most about `shard_docs` documents.
+    """
 
     block_ids: int = 1 << 16
     chunk_ids: int = 1 << 20
     plane_bits: int = 8
     zstd_level: int = 3
+    shard_docs: int = 50_000
 
     def __post_init__(self):
         if self.plane_bits not in (1, 8):
@@ -121,8 +125,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     A null or empty text is that one id. A very long one makes a long chunk of many blocks. Every repeat of an id
     is stored, in the order of the texts. Rows without an id are left out; no rows give a valid, empty store.
     """
-    spark = docs.sparkSession
-    shards = utf8_texts(docs).repartitionByRange(shuffle_width(spark), "doc_id").sortWithinPartitions("doc_id", "text")
+    spark, texts = docs.sparkSession, utf8_texts(docs)
+    n_shards = max(shuffle_width(spark), task_count(spark, texts.count(), layout.shard_docs))
+    shards = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
     write = partial(_write_shard, encoder=shared_encoder(spark, tokenizer_path, end_id), layout=layout)
     chunks = shards.mapInArrow(write, f"{_ENTRY}, {_CONTENT}").select(F.spark_partition_id().alias("shard"), "*")
     chunks.write.options(**_CHUNK_OPTIONS).parquet(f"{path}/chunks")

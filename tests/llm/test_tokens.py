@@ -129,6 +129,13 @@ def test_the_store_gives_back_odd_rows_in_id_order(spark, odd_docs, odd_texts, t
     assert len(index) > 8 and sum(row.n_bytes for row in index) < 2.2 * starts[-1]
 
 
+def test_more_documents_make_more_shards_not_larger_ones(spark, table, tmp_path):
+    path, docs = str(tmp_path / "store"), table([(n, "one two") for n in range(120)])
+    write_token_store(docs, path, tokenizer_file(queries.TOKENIZER), 2, Layout(shard_docs=5))
+    assert max(row.last_doc_id - row.first_doc_id + 1 for row in read_chunk_index(spark, path).collect()) <= 5
+    assert sorted(row[:2] for row in read_token_store(spark, path).collect()) == [(n, 3 * n) for n in range(120)]
+
+
 def test_no_documents_give_no_sequences_and_an_empty_store(spark, no_docs, tmp_path):
     assert queries.sequence_pieces(queries.standard_sequences(no_docs)).count() == 0
     write_token_store(no_docs, str(tmp_path / "store"), tokenizer_file(queries.TOKENIZER), 2)
