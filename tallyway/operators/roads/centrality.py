@@ -6,14 +6,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.graph.cells import move_to_cells, plan_boxes
 from tallyway.operators.roads.network import RoadGraph, join_ends
 from tallyway.operators.routing.router import Router
 from tallyway.plans.ranking import running_totals
 from tallyway.plans.scratch import materialize, stage
-from tallyway.plans.skew import splittable
+from tallyway.plans.skew import splittable, spread_over_cores
+from tallyway.session import session_settings
 
 STEPS_PER_CHECKPOINT = 7
 
+# Lets a join on a box and a vertex use two sides that are partitioned by the box alone.
+_JOIN_WITHIN_BOXES = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def _advance_wave(wave: DataFrame, moves: DataFrame, age: int) -> DataFrame:
     """Add the column `age_<age>`: the travellers one step on. A move with a null `share` keeps older columns."""
@@ -66,29 +71,48 @@ def page_rank(graph: RoadGraph, iterations: int = 20, damping: float = 0.85) ->
     return parts.groupBy("node_id").agg(F.sum("part").alias("score"))
 
 
-def reach_counts(graph: RoadGraph, hops: int = 20, sketch_bits: int = 10) -> DataFrame:
+def _merged(sketches: DataFrame, *keys: str) -> DataFrame:
+    return sketches.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def boxed_steps(graph: RoadGraph, box_vertices: int) -> DataFrame:
+    """The edges, and a step from every vertex to itself, with the geographic `src_box` and `dst_box` of the ends."""
+    boxes = materialize(plan_boxes(graph.vertices, box_vertices))
+    staying = graph.vertices.select("node_id", "node_id", "quad", "quad")
+    steps = graph.edges.selectExpr("src", "dst", "src_quad AS src_box", "dst_quad AS dst_box").union(staying)
+    for end in ("src", "dst"):
+        steps = move_to_cells(steps, boxes, f"{end}_box", F.col(end))
+    return materialize(steps)
+
+
+def sketches_to_send(sketches: DataFrame, steps: DataFrame) -> DataFrame:
+    """What each box tells the vertices one step before it: one merged `sketch` per `node_id`, with its `box`."""
+    arriving = sketches.toDF("dst_box", "dst", "sketch").join(spread_over_cores(steps, "dst_box"), ["dst_box", "dst"])
+    return _merged(arriving, "dst_box", "src_box", "src").drop("dst_box").toDF("box", "node_id", "sketch")
+
+
+def reach_counts(graph: RoadGraph, hops: int = 20, sketch_bits: int = 10, box_vertices: int = 2048) -> DataFrame:
     """Estimate how many vertices each vertex reaches within `hops` edges, itself included.
 
     Every vertex repeatedly merges the HyperLogLog sketches of its out-neighbours (Boldi, Rosa and Vigna,
     "HyperANF", 2011). The work per edge is fixed however large the neighbourhoods grow, and the standard
-    error is about `1.04 / 2 ** (sketch_bits / 2)`. Each task merges its sketches for a vertex before they are
-    shuffled, so a hub gets at most one from each.
+    error is about `1.04 / 2 ** (sketch_bits / 2)`.
+
+    Sketches are kept in boxes of up to `box_vertices` nearby vertices and merged there before they are shuffled.
+    A hop thus moves little more than one per vertex, not one per edge, and a hub gets at most one from each box.
     """
-    steps = materialize(graph.edges.select("src", "dst").union(graph.vertices.select("node_id", "node_id")))
-    sketches = graph.vertices.groupBy("node_id").agg(F.hll_sketch_agg("node_id", sketch_bits).alias("sketch"))
+    steps = boxed_steps(graph, box_vertices)
+    vertices = spread_over_cores(steps.where("src = dst").selectExpr("src_box AS box", "src AS node_id"), "box")
+    sketches = vertices.groupBy("box", "node_id").agg(F.hll_sketch_agg("node_id", sketch_bits).alias("sketch"))
     spent = None
     for hop in range(1, hops + 1):
-        sketches = (
-            sketches.withColumnRenamed("node_id", "dst")
-            .join(steps, "dst")
-            .groupBy(F.col("src").alias("node_id"))
-            .agg(F.hll_union_agg("sketch").alias("sketch"))
-        )
-        if hop % STEPS_PER_CHECKPOINT == 0 and hop < hops:
-            staged = stage(sketches)
+        sketches = _merged(spread_over_cores(sketches_to_send(sketches, steps), "box"), "box", "node_id")
+        if hop % STEPS_PER_CHECKPOINT == 0 or hop == hops:
+            with session_settings(steps.sparkSession, _JOIN_WITHIN_BOXES):
+                staged = stage(sketches)
             if spent:
                 spent.discard()
-            sketches, spent = staged.rows, staged
+            sketches, spent = spread_over_cores(staged.rows, "box") if hop < hops else staged.rows, staged
     return sketches.select("node_id", F.hll_sketch_estimate("sketch").alias("reach"))
 
 

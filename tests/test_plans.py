@@ -9,15 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyway.filesystem import TemporaryFolder, replacing
-from tallyway.operators.roads.centrality import reach_counts
+from tallyway.operators.roads import centrality
 from tallyway.operators.words.neighbours import nearby_pairs
 from tallyway.plans.pairs import pair_grid
 from tallyway.plans.ranking import running_totals
-from tallyway.plans.scratch import materialize, shared_folder, short_lived_tables, stage_result
+from tallyway.plans.scratch import materialize, shared_folder, short_lived_tables, stage, stage_result
 from tallyway.plans.skew import hot_keys, salted_join, with_group_sum
 from tallyway.queries import inputs, roads, routes, words
 from tallyway.session import session_settings
+from tallyway.sources.tables import read_table
 from tests.support.compare import assert_same_rows
+from tests.support.maps import both_graphs, street_grids
 
 SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -62,14 +64,32 @@ def test_a_pair_grid_has_each_pair_once_and_more_tasks_for_more_rows(spark):
     assert (small.rdd.getNumPartitions(), large.rdd.getNumPartitions()) == (3, 12)
 
 
-def test_nearby_pairs_shuffle_the_text_once(spark, awkward_folder, capsys):
-    plan = plan_of(nearby_pairs(*inputs.text_and_stop_words(spark, awkward_folder)), capsys)
-    assert len(re.findall(r"\) Exchange\nInput .*\b(text|place)#", plan)) == 1
+def test_nearby_pairs_shuffle_only_counts_and_sort_nothing(spark, awkward_folder, capsys):
+    lines, stop_words = (read_table(spark, awkward_folder, name) for name in ("text_lines", "stop_words"))
+    plan = plan_of(nearby_pairs(lines, stop_words), capsys)
+    assert plan.count(") Exchange") == 1 and re.search(r"\) Exchange\nInput .*\bsum#", plan)
+    assert "Sort" not in plan and "ReadSchema: struct<text:string>" in plan
 
 
-def test_reach_sketches_are_merged_before_they_are_shuffled(spark, awkward_folder, capsys):
-    plan = plan_of(reach_counts(inputs.snapshot_graph(spark, awkward_folder), hops=2), capsys)
-    assert len(re.findall(r"partial_hll_union_agg.*\n(?:.+\n)+\n\(\d+\) Exchange", plan)) == 2
+def test_a_long_stop_list_shuffles_the_text_once_and_gives_the_same_pairs(spark, awkward_folder, capsys):
+    lines, stop_words = inputs.text_and_stop_words(spark, awkward_folder)
+    joined = nearby_pairs(lines, stop_words, max_inline_bytes=0)
+    assert len(re.findall(r"\) Exchange\nInput .*\b(text|place)#", plan_of(joined, capsys))) == 1
+    assert_same_rows(joined, nearby_pairs(lines, stop_words).collect())
+
+
+def test_reach_sketches_are_shuffled_once_per_hop_and_merged_before(spark, awkward_folder, capsys, monkeypatch):
+    monkeypatch.setattr(centrality, "stage", lambda rows: rows.explain("formatted") or stage(rows))
+    centrality.reach_counts(inputs.snapshot_graph(spark, awkward_folder), hops=2)
+    plan, shuffle = capsys.readouterr().out, r"\(\d+\) Exchange\nInput .*\b(?:sketch|buf)#"
+    assert len(re.findall(shuffle, plan)) == len(re.findall(rf"hll_union_agg.*\n(?:.+\n)+\n{shuffle}", plan)) == 2
+
+
+def test_boxes_send_little_more_than_one_reach_sketch_per_vertex(spark, tmp_path):
+    graph, _ = both_graphs(spark, tmp_path, *street_grids())
+    steps = centrality.boxed_steps(graph, box_vertices=200)
+    sketches = steps.groupBy("dst_box", "dst").agg(F.hll_sketch_agg("dst"))
+    assert centrality.sketches_to_send(sketches, steps).count() < 1.4 * graph.vertices.count() < steps.count() / 2
 
 
 def test_the_common_words_ranking_is_one_pruned_scan_without_a_full_sort(spark, awkward_folder, capsys):
