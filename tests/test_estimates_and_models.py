@@ -205,3 +205,19 @@ def test_buckets_find_most_of_the_truly_closest_words(spark):
     found = {(int(row.word), int(row.similar_word)) for row in similar_words(vectors, bucket_words=128).collect()}
     closest = {(word, other) for word in range(1, 1200, 2) for other in np.argsort(-matrix @ matrix[word])[1:11]}
     assert len(found) == len(closest) and len(found & closest) > 0.9 * len(closest)
+
+
+@pytest.mark.parametrize(("n_words", "bucket_words"), [(1500, 64), (7, 1), (1, 64), (0, 64)])
+def test_closest_words_are_exact_however_many_buckets_there_are(spark, n_words, bucket_words):
+    matrix = np.random.default_rng(1).standard_normal((n_words, 48))
+    matrix[::50] = matrix[:1]
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32).astype(np.float64)
+    rows = [(f"{number:04}", 19 if number % 5 else 20, vector) for number, vector in enumerate(matrix.tolist())]
+    vectors = spark.createDataFrame(rows, "word string, cnt long, vector array<float>")
+    expected = []
+    for word in range(0, n_words, 5):
+        scores = (matrix @ matrix[word]).clip(-1, 1).round(6)
+        others = [other for other in np.argsort(-scores, kind="stable") if other != word][:10]
+        for position, other in enumerate(others, 1):
+            expected.append((f"{word:04}", position, f"{other:04}", pytest.approx(scores[other])))
+    assert sorted(map(tuple, similar_words(vectors, bucket_words=bucket_words).collect())) == expected
