@@ -1,20 +1,27 @@
 """Finding the licence of every file in a tree, from its own notice or from the nearest licence file above it."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyway.llm.buffers import text_slices
 from tallyway.llm.documents import identified
+from tallyway.llm.license_notices import NoticeFinder, words_of
 from tallyway.llm.license_templates import RESERVED, TEMPLATES
+from tallyway.llm.sharing import share
 from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import broadcast_if_small, hot_keys, salted_join, spread_over_cores
 
 UNRECOGNISED = "NOASSERTION"
+SLICE_BYTES = 1 << 20
 
 # Words of which every notice has at least one.
-CUE = r"(?i)licen[cs]|rights|copyright|public domain|redistribut"
+CUE = r"(?i)licen[cs]|rights|copyright|public\W+domain|redistribut"
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)?)?(\.(txt|md|rst|lesser|lib))?$"
 _TERM = r"[\p{L}\p{N}]+(?:\.\p{N}+)?"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
@@ -32,6 +39,14 @@ def _term_weights(texts: DataFrame, *keys: str) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
+def _wordings(templates: Mapping[str, Sequence[str]]) -> list[tuple[str, str]]:
+    return [(name, wording) for name, of_name in templates.items() for wording in of_name]
+
+
+def _unknown_idf(wordings: list[tuple[str, str]]) -> float:
+    return 1 + math.log(1 + len(wordings))
+
+
 def _postings(spark: SparkSession, wordings: list[tuple[str, str]]) -> DataFrame:
     """For each `term` of the templates its `idf`, and the templates that have it with its weight there."""
     rows = [(number, *wording) for number, wording in enumerate(wordings)]
@@ -51,11 +66,11 @@ def match_passages(passages: DataFrame, templates: Mapping[str, Sequence[str]])
     Similarity is the cosine of TF-IDF vectors. Frequencies are those among the templates, so a passage's result
     does not depend on the corpus; a term of no template is as rare as can be. Ties go to the name that sorts first.
     """
-    wordings = [(name, wording) for name, of_name in templates.items() for wording in of_name]
+    wordings = _wordings(templates)
     # Every step below groups by passage, so passages are shuffled once and their terms never.
     terms = _term_weights(spread_over_cores(passages, "passage_id"), "passage_id")
     terms = terms.join(_postings(passages.sparkSession, wordings), "term", "left")
-    own = F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(1 + len(wordings))))
+    own = F.col("tf") * F.coalesce("idf", F.lit(_unknown_idf(wordings)))
     unit = terms.withColumn("own", own / F.sqrt(F.sum(own * own).over(Window.partitionBy("passage_id"))))
     shared = unit.select("passage_id", "own", F.inline("entries")).groupBy("passage_id", "template", "license", "norm")
     cosines = shared.agg(F.round(F.sum(F.col("own") * F.col("weight")) / F.col("norm"), 9).alias("similarity"))
@@ -65,17 +80,41 @@ def match_passages(passages: DataFrame, templates: Mapping[str, Sequence[str]])
 
 
 def _passages() -> Column:
-    """Where in `text` a notice may stand: any sentence, any comment, a whole licence file, or their paragraphs."""
+    """Where in `text` a notice may stand: any sentence, any comment, any paragraph, or a whole licence file."""
     comments = F.concat(F.split("text", _CODE_LINE), F.regexp_extract_all("text", F.lit(_BLOCK_COMMENT), 0))
     blocks = F.when(F.col("is_license_file"), F.array("text")).otherwise(comments)
-    paragraphs = F.flatten(F.transform(blocks, lambda block: F.split(block, _BLANK_LINE)))
-    everything = F.concat(F.split("text", _SENTENCE_BREAK), blocks, paragraphs)
+    paragraphs = F.transform(F.array_union(blocks, F.array("text")), lambda block: F.split(block, _BLANK_LINE))
+    everything = F.concat(F.split("text", _SENTENCE_BREAK), blocks, F.flatten(paragraphs))
     return F.array_distinct(F.filter(everything, lambda passage: passage.rlike(CUE)))
 
 
+def _notice_finder(spark: SparkSession, templates: Mapping[str, Sequence[str]], min_similarity: float) -> NoticeFinder:
+    wordings = _wordings(templates)
+    rows = _postings(spark, wordings).collect()
+    return NoticeFinder(
+        postings={row.term: (row.idf, [(entry.template, entry.weight) for entry in row.entries]) for row in rows},
+        unknown_idf=_unknown_idf(wordings),
+        licenses=[name for name, _ in wordings],
+        norms={entry.template: entry.norm for row in rows for entry in row.entries},
+        longest=max((len(words_of(wording)) for _, wording in wordings), default=0),
+        cue=CUE,
+        min_similarity=min_similarity,
+    )
+
+
+def _with_notices(batches: Iterator[pa.RecordBatch], finder: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, SLICE_BYTES):
+        passages = list(map(finder.value.complete, batch["text"].to_pylist(), batch["passages"].to_pylist()))
+        yield batch.select(["doc_id"]).append_column("passages", pa.array(passages, batch["passages"].type))
+
+
 def _own_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
-    """The licences that each `doc_id` states itself. A notice that many files share is scored once."""
-    exploded = files.where(F.col("text").rlike(CUE)).select("doc_id", F.explode(_passages()).alias("passage"))
+    """The licences that each `doc_id` states itself. A notice that many files share is matched once."""
+    finder = share(files.sparkSession, _notice_finder(files.sparkSession, templates, min_similarity))
+    texts = files.where(F.col("text").rlike(CUE)).withColumn("text", F.make_valid_utf8("text"))
+    texts = texts.select("doc_id", "text", _passages().alias("passages"))
+    completed = texts.mapInArrow(partial(_with_notices, finder=finder), texts.drop("text").schema)
+    exploded = completed.select("doc_id", F.explode("passages").alias("passage"))
     found = materialize(exploded.withColumn("passage_id", F.unhex(F.sha2("passage", 256))))
     distinct = materialize(found.groupBy("passage_id", "passage").count())
     matches = match_passages(distinct, templates).where(F.col("similarity") >= min_similarity)

@@ -4,7 +4,7 @@ import math
 import re
 import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -76,5 +76,19 @@ def test_notices_and_inheritance_in_an_odd_tree(table):
     assert {"BSD-3-Clause", RESERVED} <= set(next(row.stated for row in rows if row.path == "app/src/own.c"))
 
 
+def test_notices_are_found_in_prose_however_they_are_wrapped(table):
+    def document(names, width, gap):
+        notices = " | ".join(TEMPLATES[name][-1] for name in names)
+        paragraphs = re.split(r" \| | (?=\d\. [RN]|The above|Th\w+ software is provided)", notices)
+        return gap.join(textwrap.fill(part, width) for part in [prose("before", 900), *paragraphs, prose("after", 900)])
+
+    names = ["BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", "MPL-2.0", "Unlicense"]
+    cases = list(product([*([name] for name in names), names], [40, 66, 78, 10_000], ["\n\n", "\r\n\r\n", "\n"]))
+    files = [(doc_id, "docs/README", document(*case)) for doc_id, case in enumerate(cases)]
+    rows = sorted(scan_licenses(table(files, FILES)).collect())
+    assert [row.stated for row in rows] == [stated for stated, *_ in cases]
+    assert [row.license for row in rows] == ["BSD-3-Clause" if stated == names else stated[0] for stated, *_ in cases]
+
+
 def test_no_files_give_no_rows(table):
     assert scan_licenses(table([], FILES)).count() == 0
