@@ -1,4 +1,4 @@
-"""The published notices, titles and short texts of common licences, by SPDX identifier."""
+"""The published notices, titles, short texts and distinctive paragraphs of common licences, by SPDX identifier."""
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -55,6 +55,19 @@ _MOZILLA = (
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was"
     " not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
 )
+_CC0_WAIVER = (
+    "To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer hereby overtly,"
+    " fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's"
+    " Copyright and Related Rights and associated claims and causes of action, whether now known or unknown"
+    " (including existing as well as future claims and causes of action), in the Work (i) in all territories"
+    " worldwide, (ii) for the maximum duration provided by applicable law or treaty (including future time"
+    " extensions), (iii) in any current or future medium and for any number of copies, and (iv) for any purpose"
+    ' whatsoever, including without limitation commercial, advertising or promotional purposes (the "Waiver").'
+    " Affirmer makes the Waiver for the benefit of each member of the public at large and to the detriment of"
+    " Affirmer's heirs and successors, fully intending that such Waiver shall not be subject to revocation,"
+    " rescission, cancellation, termination, or any other legal or equitable action to disrupt the quiet enjoyment of"
+    " the Work by the public as contemplated by Affirmer's express Statement of Purpose."
+)
 
 
 def _gnu(name: str, version: str, date: str) -> list[str]:
@@ -71,6 +84,12 @@ def _creative_commons(code: str, name: str) -> list[str]:
     return [
         f"Licensed under CC {code} 4.0.",
         f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"Creative Commons {name} 4.0 International Public License. By exercising the Licensed Rights (defined"
+        f" below), You accept and agree to be bound by the terms and conditions of this Creative Commons {name} 4.0"
+        ' International Public License ("Public License"). To the extent this Public License may be interpreted as a'
+        " contract, You are granted the Licensed Rights in consideration of Your acceptance of these terms and"
+        " conditions, and the Licensor grants You such rights in consideration of benefits the Licensor receives from"
+        " making the Licensed Material available under these terms and conditions.",
     ]
 
 
@@ -92,7 +111,7 @@ _WORDINGS = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal."],
+    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal.", _CC0_WAIVER],
     "GPL-2.0": _gnu("General", "2", "June 1991"),
     "GPL-3.0": _gnu("General", "3", "29 June 2007"),
     "ISC": ["Licensed under the ISC License.", _ISC],

@@ -14,6 +14,42 @@ from tests.llm.plain import prose
 
 FILES = "doc_id long, path string, text string"
 
+CC0_EXCERPT = """\
+Creative Commons Legal Code
+
+CC0 1.0 Universal
+
+2. Waiver. To the greatest extent permitted by, but not in contravention
+of, applicable law, Affirmer hereby overtly, fully, permanently,
+irrevocably and unconditionally waives, abandons, and surrenders all of
+Affirmer's Copyright and Related Rights and associated claims and causes
+of action, whether now known or unknown (including existing as well as
+future claims and causes of action), in the Work (i) in all territories
+worldwide, (ii) for the maximum duration provided by applicable law or
+treaty (including future time extensions), (iii) in any current or future
+medium and for any number of copies, and (iv) for any purpose whatsoever,
+including without limitation commercial, advertising or promotional
+purposes (the "Waiver"). Affirmer makes the Waiver for the benefit of each
+member of the public at large and to the detriment of Affirmer's heirs and
+successors, fully intending that such Waiver shall not be subject to
+revocation, rescission, cancellation, termination, or any other legal or
+equitable action to disrupt the quiet enjoyment of the Work by the public
+as contemplated by Affirmer's express Statement of Purpose.
+"""
+CC_BY_EXCERPT = """\
+Creative Commons {name} 4.0 International Public
+License
+
+By exercising the Licensed Rights (defined below), You accept and agree
+to be bound by the terms and conditions of this Creative Commons {name}
+4.0 International Public License ("Public License"). To the extent this
+Public License may be interpreted as a contract, You are granted the
+Licensed Rights in consideration of Your acceptance of these terms and
+conditions, and the Licensor grants You such rights in consideration of
+benefits the Licensor receives from making the Licensed Material
+available under these terms and conditions.
+"""
+
 
 def comment(text, marker):
     return textwrap.indent(textwrap.fill(text, 70), marker)
@@ -90,5 +126,24 @@ def test_notices_are_found_in_prose_however_they_are_wrapped(table):
     assert [row.license for row in rows] == ["BSD-3-Clause" if stated == names else stated[0] for stated, *_ in cases]
 
 
+def test_creative_commons_legal_codes_are_recognised_and_inherited(table):
+    names = {
+        "CC-BY-4.0": "Attribution",
+        "CC-BY-NC-4.0": "Attribution-NonCommercial",
+        "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+        "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+        "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+        "CC-BY-SA-4.0": "Attribution-ShareAlike",
+    }
+    excerpts = {"CC0-1.0": CC0_EXCERPT} | {code: CC_BY_EXCERPT.format(name=name) for code, name in names.items()}
+    tree = []
+    for code, excerpt in excerpts.items():
+        # The text that stands for the remaining sections is made up for the test.
+        tree.append((f"{code}/LICENSE", f"{excerpt}\n{prose('terms', 2000)}", code, "license_file", [code]))
+        tree.append((f"{code}/data.csv", "1,2", code, "inherited", []))
+    rows = sorted(scan_licenses(table([(doc_id, *row[:2]) for doc_id, row in enumerate(tree)], FILES)).collect())
+    assert [(row.license, row.origin, row.stated) for row in rows] == [row[2:] for row in tree]
+
+
 def test_no_files_give_no_rows(table):
     assert scan_licenses(table([], FILES)).count() == 0
