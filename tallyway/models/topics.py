@@ -18,7 +18,8 @@ from tallyway.plans.scratch import materialize, stage
 from tallyway.plans.skew import spread_over_cores, with_group_sum
 
 LABEL_WORDS = 10
-FILES_PER_STEP = 64
+ENTRIES_PER_STEP = 8192
+FILES_PER_SORT = 2048
 MIX_STEPS = 12
 SEED_CHOICES = 4
 SMOOTHING = 1e-3
@@ -47,23 +48,42 @@ def _shares(files: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return starts, owners, terms, amounts / np.add.reduceat(amounts, starts)[owners]
 
 
+def _steps(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of files of similar size that fit the processor cache when all are padded to the largest."""
+    waiting = np.argsort(-sizes, kind="stable")
+    while len(waiting):
+        step, waiting = np.split(waiting, [max(1, ENTRIES_PER_STEP // sizes[waiting[0]])])
+        yield step
+
+
 def _fit_mixes(batches: Batches, topics: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """For a few files at a time: their ids, their mixes, their terms, and how much of each term each topic explains."""
-    steps = (batch.slice(row, FILES_PER_STEP) for batch in batches for row in range(0, len(batch), FILES_PER_STEP))
-    for files in steps:
-        starts, owners, terms, shares = _shares(files)
-        mixes, chances = np.ones((len(files), topics.shape[1])), topics[terms]
-        for _ in range(MIX_STEPS):
-            explained = mixes[owners] * chances
-            explained *= (shares / explained.sum(axis=1))[:, None]
-            mixes = np.add.reduceat(explained, starts)
-        yield files["file_id"], mixes, terms, explained
+    """For a few files at a time: their ids, their mixes, their terms, and how much of each term each topic explains.
+
+    A file is padded with terms of share 0, so that a step of all its mixes takes two matrix products.
+    """
+    slices = (batch.slice(row, FILES_PER_SORT) for batch in batches for row in range(0, len(batch), FILES_PER_SORT))
+    for files in slices:
+        starts, _, terms, shares = _shares(files)
+        sizes = np.diff(starts, append=len(terms))
+        for step in _steps(sizes):
+            places = np.arange(sizes[step[0]])
+            entries = starts[step, None] + np.minimum(places, sizes[step, None] - 1)
+            padded = np.where(places < sizes[step, None], shares[entries], 0)[:, None]
+            chances = topics.take(terms[entries], axis=0).mT.copy()
+            mixes = np.ones((len(step), 1, topics.shape[1]))
+            for _ in range(MIX_STEPS):
+                before, ratios = mixes, padded / (mixes @ chances)
+                mixes = before * (ratios @ chances.mT)
+            chances *= ratios
+            chances *= before.mT
+            yield files["file_id"].take(step), mixes[:, 0], terms[entries].ravel(), np.hstack(chances).T
 
 
 def _topic_sums(batches: Batches, topics: np.ndarray) -> Batches:
     sums = np.zeros(topics.shape[::-1])
     for _, _, terms, explained in _fit_mixes(batches, topics):
-        sums += [np.bincount(terms, of_topic, len(topics)) for of_topic in explained.T]
+        for total, of_topic in zip(sums, explained.T):
+            np.add.at(total, terms, of_topic)
     columns = {f"topic_{number}": of_topic for number, of_topic in enumerate(sums)}
     yield pa.record_batch({"term": np.arange(len(topics)), **columns}).filter(sums.any(axis=0))
 
