@@ -82,6 +82,11 @@ def test_reach_sketches_are_shuffled_once_per_hop_and_merged_before(spark, awkwa
     monkeypatch.setattr(centrality, "stage", lambda rows: rows.explain("formatted") or stage(rows))
     centrality.reach_counts(inputs.snapshot_graph(spark, awkward_folder), hops=2)
     plan, shuffle = capsys.readouterr().out, r"\(\d+\) Exchange\nInput .*\b(?:sketch|buf)#"
+    assert len(re.findall(shuffle, plan)) == len(re.findall(rf"hll_union_agg.*\n(?:.+\n)+\n{shuffle}", plan)) == 0
+
+    monkeypatch.setattr(centrality, "MAX_MARGIN_DEPTH", 0)
+    centrality.reach_counts(inputs.snapshot_graph(spark, awkward_folder), hops=2)
+    plan = capsys.readouterr().out
     assert len(re.findall(shuffle, plan)) == len(re.findall(rf"hll_union_agg.*\n(?:.+\n)+\n{shuffle}", plan)) == 2
 
 
