@@ -10,7 +10,7 @@ from tallyway.operators.words import files
 def test_tasks_follow_the_size_of_the_text(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "TEXT_BYTES_PER_TASK", 1000)
     monkeypatch.setattr(files, "POSTINGS_PER_TASK", 200)
-    lines = spark.range(4000).selectExpr("id AS file_id", "id % 7 AS line_no", "concat('a', id, ' b', id div 4) AS text")
+    lines = spark.range(4000).selectExpr("id AS file_id", "id AS line_no", "concat('a', id, ' b', id div 4) AS text")
     blocks, path = files.postings(lines, spark.sql("SELECT 'the' AS word")), str(tmp_path / "index")
     files.write_index(blocks, path)
     stored = files.read_index(spark, path)
