@@ -1,8 +1,15 @@
 """Text columns written out as the plain files that the file-based jobs read."""
 
+import os
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.filesystem import mounted_path
 from tallyway.functions.text import BYTE_ORDER_MARK
 from tallyway.plans.scratch import scratch_path
 
@@ -23,8 +30,37 @@ def export_lines(rows: DataFrame, column: str) -> str:
     return path
 
 
+def _write_documents(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write a task's files under a name that readers skip. The first attempt to finish puts its files in place."""
+    task = TaskContext.get()
+    attempt, finished = f"{folder}/_attempt-{task.taskAttemptId()}", f"{folder}/part-{task.partitionId():05}"
+    os.makedirs(attempt)
+    for batch in batches:
+        for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+            if parent := os.path.dirname(name):
+                os.makedirs(f"{attempt}/{parent}", exist_ok=True)
+            with open(f"{attempt}/{name}", "ab") as file:
+                file.writelines([content.as_py() or b"", b"\n"])
+    try:
+        os.rename(attempt, finished)
+    except OSError:
+        if not os.path.isdir(finished):
+            raise
+    yield from ()
+
+
 def export_documents(rows: DataFrame, column: str) -> str:
-    """Write a column to a new folder, one file per `file_id`, and return the folder."""
+    """Write a column to a new folder, one file per `file_id`, and return the folder.
+
+    On a mounted file system the tasks write the files themselves. Spark's writer would add a folder and a checksum
+    to each, may start a process to set the permissions of all three, and moves them one by one at the end.
+    """
     path = scratch_path(rows.sparkSession, "documents")
-    rows.select("file_id", column).write.partitionBy("file_id").text(path)
+    if (folder := mounted_path(rows.sparkSession, path)) is None:
+        rows.select("file_id", column).write.partitionBy("file_id").text(path)
+        return path
+    name = F.printf(F.when(F.col("file_id") >= 0, "%s.txt").otherwise("file_id=%s/part.txt"), "file_id")
+    files = rows.select(name.alias("name"), F.col(column).cast("binary").alias("content"))
+    os.makedirs(folder)
+    files.mapInArrow(partial(_write_documents, folder=folder), "name string").write.save(format="noop", mode="append")
     return path
