word_cooccurrence: hold fewer pair counts in each task

Symptom: Counting nearby words spilled to disk once a scan split held more distinct pairs than fit in a task's memory.
Evidence: On 0.06 GB of text, the partial count of one 7.5 MB file already took 352 MB and the final count 226 MB; neither task count followed the size of the text.
Fix: Deal the lines and their partial counts to one task per 4 MB of measured text, and key each pair by one string instead of two. word_vectors keeps its grouping, so its results do not move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1955 -> 1938 s, shuffle 5.28 -> 6.48 GB, spill 3.68 -> 0.00 GB, read 0.95 -> 1.44 GB, longest task 103 -> 13 s, peak JVM execution memory of a task 885 -> 218 MB; at 6 GB of input CPU 13170 -> 11581 s, shuffle 28.55 -> 39.33 GB, spill 21.77 -> 0.00 GB, read 5.82 -> 8.54 GB, longest task 304 -> 31 s, peak JVM execution memory of a task 1805 -> 302 MB; with hot keys, at 1 GB of input CPU 1994 -> 2096 s, shuffle 5.28 -> 6.48 GB, spill 3.68 -> 0.00 GB, read 0.95 -> 1.44 GB, longest task 99 -> 12 s, peak JVM execution memory of a task 885 -> 218 MB.

@@ -76,7 +76,7 @@ def word_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
 def word_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Find the words that occur near each other, with their lift over chance."""
     lines, stop_words = (read_table(spark, folder, name) for name in ("text_lines", "stop_words"))
-    return neighbours.with_lift(neighbours.nearby_pairs(lines, stop_words))
+    return neighbours.cooccurrence(lines, stop_words)
 
 
 def inverted_word_index(spark: SparkSession, folder: str) -> DataFrame:
