@@ -83,8 +83,9 @@ def inverted_word_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write an index from words to the files and lines that hold them, and list its content."""
     lines, stop_words = (read_table(spark, folder, name) for name in ("text_lines", "stop_words"))
     path = scratch_path(spark, "word-index")
-    files.write_index(files.postings(lines, stop_words), path)
-    return files.postings_by_file(files.read_index(spark, path)).withColumn("line_nos", join_ids(F.col("line_nos")))
+    summary = files.write_index(files.postings(lines, stop_words), path)
+    by_file = files.postings_by_file(files.read_index(spark, path), summary)
+    return by_file.withColumn("line_nos", join_ids(F.col("line_nos")))
 
 
 def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
